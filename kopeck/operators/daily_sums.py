@@ -83,15 +83,22 @@ def round_and_add(sums: DataFrame, names: Sequence[str], money: Money = Money.DE
     An account has at most one row per day and rate by now, so shuffling by account alone is safe. Later joins
     and windows by account reuse that partitioning.
     """
-    totals = [
-        to_kopecks(F.sum(to_kopecks(money.roubles(F.col(name), F.col("rate")) * F.col("rate_copies"))))
-        for name in names
-    ]
-    return (
-        sums.repartition("account_id")
-        .groupBy("account_id", "date_op")
-        .agg(*[total.alias(name) for total, name in zip(totals, names)], *_presences(names))
-    )
+    totals = [_rounded_total(name, money) for name in names]
+    return sums.repartition("account_id").groupBy("account_id", "date_op").agg(*totals, *_presences(names))
+
+
+def labelled_daily_sums(rated: DataFrame, label: str, name: str) -> DataFrame:
+    """Both stages in long form, for rows that already carry an ``account_id`` and a metric's ``label``.
+
+    With many metrics that each take few operations, this shuffles less than one column per metric would.
+    """
+    sums = rated.groupBy(label, *_RATE_GRAIN).agg(F.sum("amount").alias(name))
+    return sums.groupBy(label, "account_id", "date_op").agg(_rounded_total(name, Money.DECIMAL))
+
+
+def _rounded_total(name: str, money: Money) -> Column:
+    per_rate = to_kopecks(money.roubles(F.col(name), F.col("rate")) * F.col("rate_copies"))
+    return to_kopecks(F.sum(per_rate)).alias(name)
 
 
 def _presences(names: Sequence[str]) -> list[Column]:

@@ -64,6 +64,15 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), times)))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)``, for a condition on columns that are costly to compute.
+
+    Spark would push a plain filter below those columns and compute them again for every mention. It does not
+    move a generator, so this one emits a row where the condition holds and none elsewhere.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def collect_settings(settings: DataFrame) -> list[Row]:
     """The rows of a hand-kept table of masks or rules, to be compiled into expressions.
 

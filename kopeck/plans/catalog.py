@@ -3,7 +3,7 @@
 import importlib
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 from string import Template
@@ -37,15 +37,19 @@ def names_with_statement() -> list[str]:
 def statement(name: str) -> str:
     """A complete DuckDB statement for the query ``name``, over views named like the input tables.
 
-    A ``-- uses:`` line in a file names the other files that it reads like tables.
+    A ``-- uses:`` line in a file names the other files that it reads like tables. ``x as y`` puts the file x in
+    the place of the input table y.
     """
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in dict.fromkeys(_steps(name)))
+    steps = ",\n".join(f"{table} AS (\n{_statements()[step]})" for step, table in dict.fromkeys(_steps(name, name)))
     return Template(f"WITH {steps}\nSELECT * FROM {name}").safe_substitute(_MASK_LISTS)
 
 
-def _steps(name: str) -> list[str]:
-    used = [step for line in _USES.findall(_statements()[name]) for step in line.split(", ")]
-    return [*(earlier for step in used for earlier in _steps(step)), name]
+def _steps(name: str, table: str) -> Iterator[tuple[str, str]]:
+    for line in _USES.findall(_statements()[name]):
+        for used in line.split(", "):
+            step, _, alias = used.partition(" as ")
+            yield from _steps(step, alias or step)
+    yield name, table
 
 
 @cache

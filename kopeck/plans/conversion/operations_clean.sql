@@ -1,7 +1,7 @@
-SELECT account_db, account_cr, date_op,
-       TRY_CAST(regexp_extract(
-           replace(amount, ',', '.'),
-           '\A[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z', 1
-       ) AS DECIMAL(18, 2)) AS amount,
-       currency, comment_text, load_date
+SELECT * REPLACE (
+    TRY_CAST(regexp_extract(
+        replace(amount, ',', '.'),
+        '\A[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z', 1
+    ) AS DECIMAL(18, 2)) AS amount
+)
 FROM ledger_operations

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from kopeck.sources import files
+from kopeck.sources.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +47,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     The better choice for large results with several readers: they are compressed, and each reader scans only
     the columns it needs. The files stay, as the caller may read them at any later time.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return replace_table(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -54,12 +55,7 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`stage`, for rows needed only inside a ``with`` block; their folder is removed after it."""
     folder = new_folder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, folder)
+        yield replace_table(rows, folder)
     finally:
         filesystem, path = files.resolve(rows.sparkSession, folder)
         filesystem.delete(path, True)
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kopeck.sources import files, schemas
 from kopeck.sources.partitioned import DatedTable
+from kopeck.sources.tables import read_parquet
 
 _INTAKE_LOG = schemas.schema(load_date=schemas.DATE)
 
@@ -36,8 +37,7 @@ class MartStore:
         """The last delivery day that a refresh has completely taken in, if any."""
         if not files.exists(self.spark, self._intake_log):
             return None
-        log = self.spark.read.schema(_INTAKE_LOG).parquet(files.escape_glob(self._intake_log))
-        return log.agg(F.max("load_date")).first()[0]
+        return read_parquet(self.spark, self._intake_log, _INTAKE_LOG).agg(F.max("load_date")).first()[0]
 
     def record_load_date(self, day: date) -> None:
         """Note that the marts cover the deliveries up to ``day``. Appending cannot lose an earlier note."""

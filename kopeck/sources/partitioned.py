@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kopeck.sources import files
+from kopeck.sources.tables import read_parquet
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class DatedTable:
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored rows. With ``first`` or ``last`` (inclusive), other partitions are not opened."""
-        rows = self.spark.read.schema(self.schema).parquet(files.escape_glob(self.path))
+        rows = read_parquet(self.spark, self.path, self.schema)
         if first is not None:
             rows = rows.where(F.col(self.partition) >= first)
         if last is not None:

@@ -1,11 +1,23 @@
-"""Input tables kept as Parquet, each at ``<folder>/<table name>.parquet``."""
+"""Plain Parquet tables. The inputs lie together in one folder, each at ``<table name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kopeck.bank import Bank
 from kopeck.sources import files, schemas
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet file or folder at exactly ``path``. With the schema given, an empty folder is readable too."""
+    return spark.read.schema(schema).parquet(files.escape_glob(path))
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the unpartitioned Parquet table at ``path``, and return it as stored."""
+    rows.write.mode("overwrite").parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies: one file, or a folder of them."""
     return files.join(folder, f"{name}.parquet")
@@ -13,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in :data:`kopeck.sources.schemas.TABLES`."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), schemas.TABLES[name])
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
