@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kopeck.functions.columns import month_start
 from kopeck.functions.money import or_zero
 from kopeck.operators.ledger import clean_operations, legs
 from kopeck.operators.ownership import resolved_accounts
@@ -97,3 +98,23 @@ def pass_through_accounts(account_days: DataFrame, min_percent: int | Decimal =
         )
         .where(F.col("transit_days") >= min_days)
     )
+
+
+def monthly_limit_alerts(account_days: DataFrame, metric: str, limit: int | Decimal) -> DataFrame:
+    """The accounts and months in which the running sum of ``metric`` ends some day at ``limit`` or above.
+
+    Gives the first such day with the sum then, and the month's final sum, which reversals may have lowered.
+    """
+    so_far = Window.partitionBy("account_id", "month_start").orderBy("date_op")
+    reached_on = F.when(F.col("running") >= limit, F.col("date_op"))
+    return (
+        account_days.withColumn("month_start", month_start("date_op"))
+        .withColumn("running", F.sum(or_zero(metric)).over(so_far))
+        .groupBy("account_id", "month_start")
+        .agg(
+            F.min(reached_on).alias("alert_date"),
+            F.min_by("running", reached_on).alias("alert_amt"),
+            F.max_by("running", "date_op").alias("month_amt"),
+        )
+        .dropna(subset="alert_date")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from kopeck.bank import Bank
-from kopeck.functions.columns import any_null, labels_that_apply
+from kopeck.functions.columns import any_null, any_of, labels_that_apply
 from kopeck.functions.money import parse_amount
 from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import clean_operations, legs, side_name
@@ -16,6 +16,8 @@ from kopeck.operators.rows import union_all
 from kopeck.sources import schemas
 from kopeck.sources.schemas import POSTING_COLUMNS
 
+DELIVERY_COUNTERS = ("op_count", "incomplete_count", "zero_count", "unknown_account_count")
+
 
 def summary(operations: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """The five basic counts as ``check_name`` and ``n``, from one scan of each table.
@@ -39,6 +41,24 @@ def summary(operations: DataFrame, accounts: DataFrame, clients: DataFrame) -> D
     return union_all(checks.unpivot([], None, "check_name", "n") for checks in per_table).fillna(0)
 
 
+def delivery_counters(operations: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per ``load_date``: all operations, the incomplete, the zero ones, and those naming an unknown account."""
+    checked = clean_operations(operations).select(
+        "load_date",
+        "account_db",
+        "account_cr",
+        any_null(POSTING_COLUMNS).alias("is_incomplete"),
+        (F.col("amount") == 0).alias("is_zero"),
+    )
+    known = accounts.select("account_id", F.lit(True)).distinct()
+    unknown = []
+    for side in ("account_db", "account_cr"):
+        checked = lookup(checked, known.toDF(side, f"knows_{side}"), side, source=accounts)
+        unknown.append(F.isnotnull(side) & F.isnull(f"knows_{side}"))
+    counters = [F.count("*"), F.count_if("is_incomplete"), F.count_if("is_zero"), F.count_if(any_of(unknown))]
+    return checked.groupBy("load_date").agg(*counters).toDF("load_date", *DELIVERY_COUNTERS)
+
+
 def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` with several rows. A ``variant_count`` above 1 means that the rows conflict."""
     return (

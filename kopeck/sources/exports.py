@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from kopeck.bank import Bank
 from kopeck.sources import files, schemas
+from kopeck.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -82,11 +83,7 @@ def stream_export(
     spark: SparkSession, folder: str, kind: ExportKind, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_export` as a stream of the files that land in ``folder``, with each row's ``file_name``."""
-    reader = spark.readStream.schema(kind.text_schema).options(**_FILE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a stream ignores files modified a week before the newest one, which a copied-in backlog can be.
-    raw = reader.option("maxFileAge", "36500d").csv(file_pattern(folder, kind))
+    raw = file_stream(spark, kind.text_schema, files_per_batch).options(**_FILE_OPTIONS).csv(file_pattern(folder, kind))
     return raw.select(source_file_name().alias("file_name"), *_typed_columns(kind))
 
 

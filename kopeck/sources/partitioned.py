@@ -49,16 +49,16 @@ class DatedTable:
             files.join(self.path, self._folder_name(day))
         )
 
-    def replace_dates(self, rows: DataFrame, days: Collection[date]) -> None:
-        """:meth:`replace_date` for many dates in one job.
+    def overwrite_dates(self, rows: DataFrame) -> None:
+        """Replace the partitions of the dates that occur in ``rows``."""
+        self._write_partitions(rows, "dynamic")
 
-        A dynamic overwrite leaves a partition alone if no row goes there, so stored dates that no longer have
-        rows are emptied separately.
-        """
+    def replace_dates(self, rows: DataFrame, days: Collection[date]) -> None:
+        """:meth:`replace_date` for many dates in one job. Stored dates that no longer have rows are emptied."""
         of_days = rows.where(F.col(self.partition).isin(list(days)))
         folders = set(files.names_in(self.spark, self.path))
         stored = {day for day in days if self._folder_name(day) in folders}
-        self._write_partitions(of_days, "dynamic")
+        self.overwrite_dates(of_days)
         if stored:
             filled = {day for (day,) in of_days.select(self.partition).distinct().collect()}
             for day in sorted(stored - filled):

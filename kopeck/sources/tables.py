@@ -1,6 +1,7 @@
 """Plain Parquet tables. The inputs lie together in one folder, each at ``<table name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kopeck.bank import Bank
@@ -18,6 +19,15 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that land in a folder.
+
+    By default Spark ignores files modified over a week before the newest one, as a copied-in backlog can be.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies: one file, or a folder of them."""
     return files.join(folder, f"{name}.parquet")

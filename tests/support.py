@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -116,19 +115,3 @@ def file_states(folder):
         for path in Path(folder).rglob("*")
         if path.is_file()
     }
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
