@@ -1 +1,25 @@
 """Kopeck: payment marts, checks and analytics over a bank's double-entry ledger, on PySpark."""
+
+from kopeck.bank import Bank
+from kopeck.functions.arithmetic import EXACT, FLOAT32
+from kopeck.jobs.checks import check_exports
+from kopeck.jobs.publish import build_from_exports, publish_date, publish_marts, refresh_marts
+from kopeck.operators.metrics import MartRules
+from kopeck.sources.exports import read_exports
+from kopeck.sources.mart_store import MartStore
+from kopeck.sources.tables import read_bank
+
+__all__ = [
+    "EXACT",
+    "FLOAT32",
+    "Bank",
+    "MartRules",
+    "MartStore",
+    "build_from_exports",
+    "check_exports",
+    "publish_date",
+    "publish_marts",
+    "read_bank",
+    "read_exports",
+    "refresh_marts",
+]

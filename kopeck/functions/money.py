@@ -1,7 +1,5 @@
 """Reading decimal-comma numbers and calculating with them."""
 
-from enum import Enum
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -31,6 +29,11 @@ def parse_rate(text: Column) -> Column:
     return _parse_decimal(text, RATE)
 
 
+def nearest_float(text: Column) -> Column:
+    """The 32-bit float nearest to the number in a readable ``text``, without rounding to decimals first."""
+    return _with_point(text).try_cast("float")
+
+
 def to_kopecks(value: Column) -> Column:
     """Round to two decimals, halves away from zero."""
     return F.round(value, 2)
@@ -57,41 +60,6 @@ def totals_as_doubles(rows: DataFrame) -> DataFrame:
     )
 
 
-class Money(Enum):
-    """The arithmetic in which amounts are converted and summed.
-
-    ``DECIMAL`` is exact. ``FLOAT`` holds amounts, rates and their products in 32-bit floats, as legacy marts
-    did; it loses kopecks from about 130,000 roubles up and exists only to reproduce their figures.
-    """
-
-    DECIMAL = "decimal"
-    FLOAT = "float"
-
-    def amount(self, text: Column) -> Column:
-        """The amount in ``text``."""
-        return self._number(text, parse_amount(text))
-
-    def rate(self, text: Column) -> Column:
-        """The rate in ``text``."""
-        return self._number(text, parse_rate(text))
-
-    def summand(self, amount: Column, rate: Column) -> Column:
-        """What one operation adds to a sum over operations with the same rate.
-
-        Exact amounts can be converted after summing, which saves a wide multiplication per row.
-        """
-        return amount if self is Money.DECIMAL else (amount * rate).cast("double")
-
-    def roubles(self, total: Column, rate: Column) -> Column:
-        """The rouble value of a sum of :meth:`summand` values."""
-        return total * rate if self is Money.DECIMAL else total
-
-    def _number(self, text: Column, exact: Column) -> Column:
-        if self is Money.DECIMAL:
-            return exact
-        return F.when(exact.isNotNull(), _with_point(text).try_cast("float"))
-
-
 def _with_point(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))
 

@@ -1,5 +1,5 @@
 """The payment network: accounts are its nodes, and payments its edges.
 
-Iterative algorithms checkpoint their state to the shared folder, so their plans stay short and a lost executor
+Iterative algorithms store their state in the shared folder, so their plans stay short and a lost executor
 costs at most the step in progress.
 """

@@ -6,17 +6,17 @@ merged into one node, and the same is done to the smaller graph.
 """
 
 import logging
-from itertools import count
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.functions.money import or_zero
 from kopeck.graph.edges import both_directions, undirected
-from kopeck.graph.merging import final_labels, name_by_lowest, relabel
+from kopeck.graph.merging import final_labels, name_by_lowest, relabel, with_labels
 from kopeck.operators.joins import lookup
 from kopeck.operators.rows import union_all
-from kopeck.scratch import checkpoint
+from kopeck.scratch import Store, stage, workspace
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +28,29 @@ def find_communities(flows: DataFrame, resolution: float = 1.0, sweeps: int = 3,
     directions, that stays inside it. A higher ``resolution`` gives smaller communities. Nodes move ``sweeps``
     times between merges, and merging stops once it adds less than ``min_gain`` to the modularity.
     """
-    network = edges = checkpoint(_summed(undirected(flows, "payer", "payee")))
-    nodes = checkpoint(_singletons(edges))
+    with workspace(flows.sparkSession, "communities") as keep:
+        network = keep(_summed(undirected(flows, "payer", "payee")))
+        labels = keep(final_labels(_merges(network, keep, resolution, sweeps, min_gain)))
+        return stage(_described(labels, network), "communities")
+
+
+def _merges(edges: DataFrame, keep: Store, resolution: float, sweeps: int, min_gain: float) -> list[DataFrame]:
+    nodes = keep(_singletons(edges))
     volume, modularity = _modularity(nodes, resolution)
-    merges = []
-    for level in count():
+    merges, gain = [], math.inf
+    while gain > min_gain:
         merge = nodes
         for sweep in range(sweeps):
-            coin = F.lit(sweep > 0) & (F.xxhash64("node", F.lit(level), F.lit(sweep)) > 0)
-            merge = checkpoint(_moved(merge, edges, nodes, resolution / volume, coin))
-        merged_edges = checkpoint(_summed(relabel(edges, merge)))
-        merged_nodes = checkpoint(_singletons(merged_edges))
-        gain = _modularity(merged_nodes, resolution)[1] - modularity
-        if gain > 0:
+            coin = F.lit(sweep > 0) & (F.xxhash64("node", F.lit(len(merges)), F.lit(sweep)) > 0)
+            merge = keep(_moved(merge, edges, nodes, resolution / volume, coin))
+        edges = keep(_summed(relabel(edges, merge)))
+        nodes = keep(_singletons(edges))
+        gain = _modularity(nodes, resolution)[1] - modularity
+        if gain > 0 or not merges:
             merges.append(merge)
-            edges, nodes, modularity = merged_edges, merged_nodes, modularity + gain
-        if gain <= min_gain:
-            break
+            modularity += gain
     log.info("communities have modularity %.3f after %d merges", modularity, len(merges))
-    return _described(checkpoint(name_by_lowest(final_labels(merges or [nodes]))), network)
+    return merges
 
 
 def _summed(edges: DataFrame) -> DataFrame:
@@ -96,9 +100,8 @@ def _moved(members: DataFrame, edges: DataFrame, nodes: DataFrame, penalty: floa
     return choices.select("node", "strength", label.alias("label"))
 
 
-def _described(named: DataFrame, network: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        network = lookup(network, named.select("node", "lowest").toDF(end, f"{end}_community"), end, source=named)
-    inside = F.when(F.col("low_community") == F.col("high_community"), F.col("weight"))
-    shares = both_directions(network).groupBy("node").agg(or_zero(F.sum(inside)) / F.sum("weight"))
-    return named.join(shares, "node").toDF("account_id", "community_id", "community_size", "internal_share")
+def _described(labels: DataFrame, network: DataFrame) -> DataFrame:
+    inside = F.when(F.col("low_label") == F.col("high_label"), F.col("weight"))
+    shares = both_directions(with_labels(network, labels)).groupBy("node").agg(or_zero(F.sum(inside)) / F.sum("weight"))
+    described = name_by_lowest(labels).join(shares, "node")
+    return described.toDF("account_id", "community_id", "community_size", "internal_share")

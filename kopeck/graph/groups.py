@@ -1,16 +1,21 @@
 """Groups of accounts that regular payments tie together, directly or through others."""
 
-from collections.abc import Collection
-from itertools import count
+import random
+from collections.abc import Callable, Collection, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.bank import TECHNICAL_ACCOUNTS
 from kopeck.graph.edges import between_accounts, both_directions, undirected
-from kopeck.graph.merging import final_labels, name_by_lowest, relabel
-from kopeck.operators.joins import row_count
-from kopeck.scratch import checkpoint
+from kopeck.graph.merging import final_labels, name_by_lowest
+from kopeck.scratch import stage, workspace
+
+EDGES_PER_CHUNK = 2_000_000
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def regular_groups(
@@ -30,28 +35,53 @@ def regular_groups(
     return name_by_lowest(connected_components(ties)).toDF("account_id", "group_id", "group_size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` of the ``low``-``high`` edges with a ``label`` that it shares with exactly its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). Every node merges into whichever of itself and its neighbours comes first in a fresh pseudo-random
-    order. Each step removes a constant fraction of the nodes in expectation, so even a long chain takes only
-    logarithmically many steps, on ever fewer edges.
+    2020), done a chunk of edges at a time. Edges are partitioned by node, with hubs split over several tasks.
+    Within a chunk, connected nodes merge into the one that comes first in a fresh random order. A node that
+    occurs in several chunks ties their roots together, and those ties are the next, smaller graph. Even a long
+    chain loses a constant fraction of its nodes in each step.
     """
-    merges = []
-    for step in count():
-        edges = checkpoint(edges)
-        merge = checkpoint(_first_in_neighbourhood(edges, step))
-        if row_count(merge) == 0:
-            return final_labels(merges or [merge])
-        merges.append(merge)
-        edges = relabel(edges, merge).where(F.col("low") != F.col("high")).distinct()
-
-
-def _first_in_neighbourhood(edges: DataFrame, step: int) -> DataFrame:
-    def place(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node)
-
-    best = both_directions(edges).groupBy("node").agg(F.min_by("neighbour", place("neighbour")).alias("neighbour"))
-    label = F.when(place("neighbour") < place("node"), F.col("neighbour")).otherwise(F.col("node"))
-    return best.select("node", label.alias("label"))
+    with workspace(edges.sparkSession, "components") as keep:
+        merges = []
+        while not merges or not edges.isEmpty():
+            neighbourhoods = both_directions(edges.distinct()).hint("rebalance", "node")
+            # Sorting makes the chunks, and so the roots, the same when a task has to run again.
+            rooted = neighbourhoods.sortWithinPartitions("node", "neighbour").mapInArrow(
+                _root_finder(len(merges), edges_per_chunk), "node long, root long"
+            )
+            merge = keep(rooted.groupBy("node").agg(F.min("root").alias("label"), F.collect_set("root").alias("roots")))
+            merges.append(merge)
+            edges = merge.select(F.col("label").alias("low"), F.explode("roots").alias("high")).where("low != high")
+        return stage(final_labels(merges), "components")
+
+
+def _root_finder(step: int, edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
+    """The work of one task. It is self-contained, so executors need not have this package installed."""
+    # Multiplying by an odd number permutes the 64-bit integers.
+    scramble = np.uint64(random.Random(step).getrandbits(64) | 1)
+
+    def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([batch[end].to_numpy() for end in ("node", "neighbour") for batch in chunk])
+        _, first_seen, places = np.unique(ends.astype(np.uint64) * scramble, return_index=True, return_inverse=True)
+        nodes, (one, other) = ends[first_seen], np.split(places, 2)
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    def find_roots(batches: _Batches) -> _Batches:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield roots_of(chunk)
+                chunk = []
+        if chunk:
+            yield roots_of(chunk)
+
+    return find_roots

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from kopeck.graph.edges import undirected
 from kopeck.operators.joins import lookup
-from kopeck.scratch import checkpoint
 
 
-def relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The ``low``-``high`` edges with both ends replaced by their labels; loops and parallel edges stay."""
+def with_labels(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The ``low``-``high`` edges with the labels of their ends, ``low_label`` and ``high_label``."""
     for end in ("low", "high"):
         edges = lookup(edges, merge.select("node", "label").toDF(end, f"{end}_label"), end, "inner", source=merge)
-    return undirected(edges, "low_label", "high_label").drop("low_label", "high_label")
+    return edges
+
+
+def relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by their labels; loops and parallel edges stay."""
+    return undirected(with_labels(edges, merge), "low_label", "high_label").drop("low_label", "high_label")
 
 
 def final_labels(merges: Sequence[DataFrame]) -> DataFrame:
@@ -29,7 +33,7 @@ def final_labels(merges: Sequence[DataFrame]) -> DataFrame:
     for merge in reversed(merges[:-1]):
         traced = lookup(merge, labels.toDF("label", "later_label"), "label", source=source)
         labels, source = traced.select("node", F.coalesce("later_label", "label").alias("label")), merge
-    return checkpoint(labels)
+    return labels
 
 
 def name_by_lowest(labels: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from kopeck.functions.money import or_zero
 from kopeck.operators.joins import lookup
 from kopeck.operators.rows import union_all
-from kopeck.scratch import checkpoint
+from kopeck.scratch import Store, stage, workspace
+from kopeck.session import overridden
 
 EDGES_PER_TASK = 2_000_000
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_TABLE = 5
 
 # The common node is the one with a null account. Joins address it through a flag, as nulls would not match.
 _ADDRESS = ["node", "is_common", "shard"]
@@ -33,41 +34,52 @@ def page_rank(
     All start at 1. In each iteration an account hands its score to its payees in proportion to the weights, or
     to all accounts alike if it has none, and its new score is ``1 - damping`` plus ``damping`` times its receipts.
     """
-    flows = checkpoint(flows)
-    ends = [flows.select(F.col("payer").alias("account_id"), "weight"), flows.select(F.col("payee").alias("account_id"))]
-    accounts = checkpoint(
-        union_all(ends).groupBy("account_id").agg(F.sum("weight").alias("paid"), F.count("weight").alias("payees"))
-    )
-    # At most one account per task's worth of edges can be a hub, which bounds the list.
-    is_hub = F.col("payees") > edges_per_task
-    total, flow_count, hubs = accounts.agg(
-        F.count("*"), F.sum("payees"), F.collect_list(F.when(is_hub, F.struct("account_id", "payees")))
-    ).first()
-    if total == 0:
-        return accounts.select("account_id", F.lit(1.0).alias("score"))
-
+    with workspace(flows.sparkSession, "rank") as keep:
+        flows = keep(flows)
+        payers, payees = flows.select("payer", "weight"), flows.select(F.col("payee").alias("payer"))
+        accounts = keep(
+            union_all([payers, payees]).groupBy("payer").agg(F.sum("weight").alias("paid"), F.count("weight").alias("edges"))
+        )
+        parts = _parts(flows, accounts, keep, iterations, damping, edges_per_task)
+        common = parts.where(F.isnull("payer")).first().part
+        scores = accounts.join(parts, "payer", "left").select("payer", common + or_zero("part"))
+        return stage(scores.toDF("account_id", "score"), "scores")
+
+
+def _parts(
+    flows: DataFrame, accounts: DataFrame, keep: Store, iterations: int, damping: float, edges_per_task: int
+) -> DataFrame:
+    """Each account's own ``part`` of its score, and under a null ``payer`` the common one."""
+    spark = flows.sparkSession
+    # There can be only one hub per task's worth of edges, which bounds their list.
+    hub = F.when(F.col("edges") > edges_per_task, F.struct("payer", "edges"))
+    total, flow_count, hubs = accounts.agg(F.greatest(F.count("*"), F.lit(1)), F.sum("edges"), F.collect_list(hub)).first()
     shards = _shard_count({**dict(hubs), None: total}, edges_per_task)
-    tasks = max(flows.sparkSession.sparkContext.defaultParallelism, math.ceil((flow_count + total) / edges_per_task))
-    edges = _addressed(_transitions(flows, accounts, total), F.pmod(F.hash("payee"), shards))
-    edges = edges.select(*_ADDRESS, "payee", "share").repartition(tasks, *_ADDRESS).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(((flow_count or 0) + total) / edges_per_task))
+    edges = (
+        _addressed(_transitions(flows, accounts, total), F.pmod(F.hash("payee"), shards))
+        .drop("payer")
+        .repartition(tasks, *_ADDRESS)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
+        # The planner sees the partitioning of a cached table only once it is filled.
         edges.count()
-        parts = flows.sparkSession.range(1).select(F.lit(None).cast("long").alias("payer"), F.lit(1.0).alias("part"))
-        for remaining in reversed(range(iterations)):
-            parts = _iterate(parts, edges, shards, damping)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                parts = checkpoint(parts)
+        parts = spark.range(1).select(F.lit(None).cast("long").alias("payer"), F.lit(1.0).alias("part"))
+        # All iterations have the same balanced plan, so planning again after every shuffle would only cost time.
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+            for remaining in reversed(range(iterations)):
+                parts = _iterate(parts, edges, shards, damping)
+                if remaining % _ITERATIONS_PER_TABLE == 0:
+                    parts = keep(parts)
+        return parts
     finally:
         edges.unpersist()
 
-    common = parts.where(F.isnull("payer")).first().part
-    scored = accounts.join(parts.withColumnRenamed("payer", "account_id"), "account_id", "left")
-    return scored.select("account_id", (common + or_zero("part")).alias("score"))
-
 
 def _transitions(flows: DataFrame, accounts: DataFrame, total: int) -> DataFrame:
     """The ``share`` of its part that each ``payer`` hands each ``payee``, null being the common node."""
-    paid = accounts.select(F.col("account_id").alias("payer"), "paid")
+    paid = accounts.select("payer", "paid")
     own = union_all(
         [
             lookup(flows, paid, "payer", "inner", source=accounts).withColumn("share", F.col("weight") / F.col("paid")),

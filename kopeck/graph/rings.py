@@ -21,7 +21,7 @@ from kopeck.functions.columns import all_of
 from kopeck.graph.edges import between_accounts
 from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.ledger import payments
-from kopeck.scratch import checkpoint, stage
+from kopeck.scratch import stage, workspace
 
 _CELL = ["payer", "payee", "currency", "day", "band"]
 
@@ -40,8 +40,11 @@ def find_rings(
     transfers = between_accounts(payments(operations.dropna(subset="currency")), excluded).withColumns(
         {"day": F.unix_date("date_op"), "band": F.floor(F.log("amount") / band_width)}
     )
-    cells = stage(transfers.groupBy(_CELL).agg(F.min("amount").alias("min"), F.max("amount").alias("max")), "cells")
-    openings = checkpoint(_openings(_triangles(cells, reach={"day": max_days, "band": 2}), max_days))
+    with workspace(operations.sparkSession, "rings") as keep:
+        cells = keep(transfers.groupBy(_CELL).agg(F.min("amount").alias("min"), F.max("amount").alias("max")))
+        busyness = keep(cells.select(F.explode(F.array("payer", "payee")).alias("account")).groupBy("account").count())
+        triangles = _triangles(cells, busyness, reach={"day": max_days, "band": 2})
+        openings = stage(_openings(triangles, max_days), "ring-openings")
     opening_cells = openings.select(_CELL).distinct()
     first_payments = lookup(transfers, opening_cells, _CELL, "left_semi", source=openings).select(*_CELL, "amount")
 
@@ -63,9 +66,8 @@ def find_rings(
     )
 
 
-def _triangles(cells: DataFrame, reach: Mapping[str, int]) -> DataFrame:
+def _triangles(cells: DataFrame, busyness: DataFrame, reach: Mapping[str, int]) -> DataFrame:
     """Cells ``into`` an account, ``out`` of it, and ``back`` from that payee to the first payer."""
-    busyness = checkpoint(cells.select(F.explode(F.array("payer", "payee")).alias("account")).groupBy("account").count())
     weighed = cells
     for end in ("payer", "payee"):
         weighed = lookup(weighed, busyness.toDF(end, f"{end}_cells"), end, "inner", source=busyness)

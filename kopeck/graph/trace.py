@@ -11,7 +11,7 @@ from kopeck.bank import TAX_ACCOUNT
 from kopeck.graph.edges import between_accounts
 from kopeck.operators.joins import lookup, row_count
 from kopeck.operators.ledger import payments
-from kopeck.scratch import checkpoint, stage
+from kopeck.scratch import stage, workspace
 
 
 def trace_funds(
@@ -27,16 +27,16 @@ def trace_funds(
     """
     followed = operations.where((F.col("date_op") >= start) & ~F.col("account_db").isin(list(dead_ends)))
     onward = between_accounts(payments(followed)).where(F.col("payee") != source)
-    edges = stage(onward.select("payer", "payee", "date_op").distinct(), "trace-edges")
-
-    reached = None
-    usable = edges.where(F.col("payer") == source)
-    for hops in count(1):
-        reached = checkpoint(_with_arrivals(reached, usable, hops))
-        improved = reached.where("improved").select(F.col("account_id").alias("payer"), "first_date")
-        if row_count(improved) == 0:
-            return reached.drop("improved")
-        usable = lookup(edges, improved, "payer", "inner").where(F.col("date_op") >= F.col("first_date"))
+    with workspace(operations.sparkSession, "trace") as keep:
+        # Sorted by payer, the table lets the first step read little more than the source's own payments.
+        edges = keep(onward.select("payer", "payee", "date_op").distinct().sortWithinPartitions("payer"))
+        reached, usable = None, edges.where(F.col("payer") == source)
+        for hops in count(1):
+            reached = keep(_with_arrivals(reached, usable, hops))
+            improved = reached.where("improved").select(F.col("account_id").alias("payer"), "first_date")
+            if row_count(improved) == 0:
+                return stage(reached.drop("improved"), "reached")
+            usable = lookup(edges, improved, "payer", "inner").where(F.col("date_op") >= F.col("first_date"))
 
 
 def _with_arrivals(reached: DataFrame | None, usable: DataFrame, hops: int) -> DataFrame:

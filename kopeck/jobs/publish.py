@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kopeck.bank import Bank
 from kopeck.operators.marts import derive_mart, metrics_needed, owned_days
 from kopeck.operators.metrics import STANDARD_RULES, MartRules
-from kopeck.scratch import staged
+from kopeck.scratch import workspace
 from kopeck.sources.exports import read_exports
 from kopeck.sources.mart_store import MartStore
 from kopeck.sources.partitioned import DatedTable
@@ -95,7 +95,8 @@ def _publish(
     if len(marts) == 1:
         write(store[marts[0]], derive_mart(marts[0], owned, bank))
         return
-    with staged(owned, "owned-days") as base, ThreadPoolExecutor(len(marts)) as pool:
+    with workspace(store.spark, "publish") as keep, ThreadPoolExecutor(len(marts)) as pool:
+        base = keep(owned)
 
         def write_mart(name: str) -> None:
             write(store[name], derive_mart(name, base, bank))

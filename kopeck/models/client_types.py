@@ -15,7 +15,7 @@ from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import legs
 from kopeck.operators.ownership import resolved_accounts, resolved_clients
 from kopeck.operators.rates import at_newest_rate
-from kopeck.scratch import checkpoint
+from kopeck.scratch import stage
 
 
 def score_persons(bank: Bank, held_out_from: date) -> Outcome:
@@ -28,11 +28,12 @@ def score_persons(bank: Bank, held_out_from: date) -> Outcome:
     """
     is_person = F.when(F.col("client_type").isin(PERSON, BUSINESS), F.col("client_type") == PERSON)
     in_training = (is_person.isNotNull() & (F.col("register_date") < held_out_from)).eqNullSafe(True)
-    clients = checkpoint(
+    described = (
         _behaviour(bank)
         .join(resolved_clients(bank.clients), "client_id", "left")
         .select("client_id", is_person.alias("is_person"), in_training.alias("in_training"), "features")
-    ).withColumn("label", F.col("is_person").cast("double"))
+    )
+    clients = stage(described, "client-behaviour").withColumn("label", F.col("is_person").cast("double"))
     kinds = {tuple(row) for row in clients.select("in_training", "is_person").distinct().collect()}
 
     scored = clients.withColumn("person_score", F.lit(0.5))

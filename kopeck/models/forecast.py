@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kopeck.functions.columns import month_number
 from kopeck.functions.money import or_zero, to_kopecks
 from kopeck.models.outcome import Outcome
-from kopeck.scratch import checkpoint
+from kopeck.scratch import stage
 
 _RECENT_MONTHS = 3
 
@@ -23,12 +23,13 @@ def forecast_payments(account_days: DataFrame, month: date) -> Outcome:
     that, the forecast is the previous month. ``log_rmse`` is its error, and ``previous_month_log_rmse`` the one
     to beat.
     """
-    monthly = checkpoint(
+    monthly = stage(
         account_days.dropna(subset="account_id")
         .withColumn("age", month_number(F.lit(month)) - month_number("date_op"))
         .where(F.col("age") >= 0)
         .groupBy("account_id", "age")
-        .agg(F.greatest(F.sum("PaymentAmt"), F.lit(0)).cast("double").alias("paid"), F.count("*").alias("days"))
+        .agg(F.greatest(F.sum("PaymentAmt"), F.lit(0)).cast("double").alias("paid"), F.count("*").alias("days")),
+        "monthly-payments",
     )
     examples, cases = _looking_back(monthly, target_age=1), _looking_back(monthly, target_age=0)
     highest = examples.agg(F.max(F.greatest("label", F.log1p("previous_amt")))).first()[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.models.outcome import Outcome
-from kopeck.scratch import checkpoint
+from kopeck.scratch import stage
 
 FEATURES = {
     "paid": "PaymentAmt",
@@ -29,7 +29,7 @@ def segment_clients(owned: DataFrame, segments: int = 8, seed: int = 0) -> Outco
         F.log1p(F.greatest(F.sum(F.col(metric) * F.col("copies")), F.lit(0))).alias(feature)
         for feature, metric in FEATURES.items()
     ]
-    clients = checkpoint(owned.dropna(subset="ClientId").groupBy("ClientId").agg(*totals))
+    clients = stage(owned.dropna(subset="ClientId").groupBy("ClientId").agg(*totals), "client-totals")
     scatter = clients.agg(sum(F.var_pop(name) for name in FEATURES) * F.count("*")).first()[0]
     if not scatter:
         return Outcome(clients.withColumn("segment", F.lit(0)), {"unexplained_variance": None})

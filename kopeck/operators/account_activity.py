@@ -31,14 +31,14 @@ def running_balances(operations: DataFrame) -> DataFrame:
 
 
 def turnover_spikes(
-    counted_account_mart: DataFrame, lookback_days: int = 30, min_days: int = 5, factor: int | Decimal = 5
+    account_mart: DataFrame, lookback_days: int = 30, min_days: int = 5, factor: int | Decimal = 5
 ) -> DataFrame:
     """Each account's daily turnover beside that of its previous ``lookback_days`` calendar days.
 
     A day is a spike if it exceeds ``factor`` times the positive average of at least ``min_days`` active days.
     The look-back is the difference of two running totals, so its cost does not grow with its length.
     """
-    daily = counted_account_mart.groupBy("AccountId", "CutoffDt").agg(
+    daily = account_mart.groupBy("AccountId", "CutoffDt").agg(
         F.sum(F.col("TotalAmt") * F.col("copies")).alias("TotalAmt")
     )
     days = Window.partitionBy("AccountId").orderBy("day")

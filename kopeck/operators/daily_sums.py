@@ -5,31 +5,32 @@ decimals, and then over these rounded sums. The first stage is additive until it
 of its own that streaming jobs can store and merge.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kopeck.functions.columns import any_of
-from kopeck.functions.money import Money, to_kopecks
+from kopeck.functions.arithmetic import EXACT, Money
 from kopeck.operators.ledger import DEBIT, OWN_ACCOUNT, clean_operations, legs
 from kopeck.operators.rates import attach_rates, counted_rates
 
-_RATE_GRAIN = ("account_id", "date_op", "currency", "rate", "rate_copies")
+_DAY_GRAIN = ("account_id", "date_op")
+_RATE_GRAIN = (*_DAY_GRAIN, "currency", "rate", "rate_copies")
 
 
 @dataclass(frozen=True, eq=False)
 class Metric:
     """The roubles that an account pays (``side`` is debit) or receives (credit).
 
-    Only operations that meet ``when`` count, and each counts ``times`` times.
+    Only operations that meet ``when`` count, each as often as its column ``times`` says. Names must be plain
+    SQL identifiers.
     """
 
     name: str
     side: str
     when: Column | None = None
-    times: Column | None = None
+    times: str | None = None
 
 
 def presence(name: str) -> str:
@@ -37,69 +38,77 @@ def presence(name: str) -> str:
     return f"has_{name}"
 
 
-def rated_operations(operations: DataFrame, rates: DataFrame, money: Money = Money.DECIMAL) -> DataFrame:
+def rated_operations(operations: DataFrame, rates: DataFrame, money: Money = EXACT) -> DataFrame:
     """The input of :func:`daily_sums`: cleaned operations with their newest ``rate`` and ``rate_copies``."""
     return attach_rates(clean_operations(operations, money), counted_rates(rates, money), source=rates)
 
 
-def daily_sums(rated: DataFrame, metrics: Sequence[Metric], money: Money = Money.DECIMAL) -> DataFrame:
-    """One row per ``account_id`` and ``date_op`` on which any of ``metrics`` has an operation.
+def daily_sums(
+    rated: DataFrame, metrics: Sequence[Metric], money: Money = EXACT, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``account_id``, ``date_op`` and further columns ``by`` that has an operation of any metric.
 
     Each metric gives a column of its name, null if nothing with a value counts, and a :func:`presence` flag.
     A null account is a group like any other.
     """
-    return round_and_add(sums_per_rate(rated, metrics, money), [metric.name for metric in metrics], money)
+    return round_and_add(sums_per_rate(rated, metrics, money, by), [metric.name for metric in metrics], money, by)
 
 
-def sums_per_rate(rated: DataFrame, metrics: Sequence[Metric], money: Money = Money.DECIMAL) -> DataFrame:
+def sums_per_rate(
+    rated: DataFrame, metrics: Sequence[Metric], money: Money = EXACT, by: Sequence[str] = ()
+) -> DataFrame:
     """The first stage, not yet rounded. Map tasks combine it, so a hot account ships a few rows per day."""
+    values = _parts("value", money)
+    valued = rated.withColumns(dict(zip(values, map(F.expr, money.summands()))))
     sides = {metric.side for metric in metrics}
     if len(sides) == 1:
         (side,) = sides
-        sided = rated.withColumns({"is_debit": F.lit(side == DEBIT), "account_id": F.col(OWN_ACCOUNT[side])})
+        sided = valued.withColumns({"is_debit": F.lit(side == DEBIT), "account_id": F.col(OWN_ACCOUNT[side])})
     else:
-        sided = legs(rated)
+        sided = legs(valued)
 
-    value = money.summand(F.col("amount"), F.col("rate"))
-    conditions, sums = [], []
+    flags, sums = {}, {}
     for metric in metrics:
-        on_side = F.col("is_debit") == (metric.side == DEBIT)
-        counts = on_side if metric.when is None else on_side & metric.when.eqNullSafe(True)
-        weighted = value if metric.times is None else value * metric.times
-        conditions.append(counts)
-        sums.append(F.sum(F.when(counts, weighted)).alias(metric.name))
-        sums.append(F.bool_or(counts).alias(presence(metric.name)))
-    return sided.where(any_of(conditions)).groupBy(*_RATE_GRAIN).agg(*sums)
-
-
-def merge_sums(sums: DataFrame, names: Sequence[str]) -> DataFrame:
+        flag = presence(metric.name)
+        flags[flag] = F.expr("is_debit" if metric.side == DEBIT else "NOT is_debit")
+        if metric.when is not None:
+            flags[flag] &= metric.when.eqNullSafe(True)
+        sums[flag] = f"bool_or({flag})"
+        for part, value in zip(_parts(metric.name, money), values):
+            weighted = f"{value} * {metric.times}" if metric.times else value
+            sums[part] = f"sum(if({flag}, {weighted}, NULL))"
+    return sided.withColumns(flags).where(" OR ".join(flags)).groupBy(*by, *_RATE_GRAIN).agg(*_named(sums))
+
+
+def merge_sums(sums: DataFrame, names: Sequence[str], money: Money = EXACT) -> DataFrame:
     """Add up :func:`sums_per_rate` results that were computed from different parts of the ledger."""
-    return sums.groupBy(*_RATE_GRAIN).agg(*[F.sum(name).alias(name) for name in names], *_presences(names))
+    parts = {part: f"sum({part})" for name in names for part in _parts(name, money)}
+    return sums.groupBy(*_RATE_GRAIN).agg(*_named(parts | _presences(names)))
 
 
-def round_and_add(sums: DataFrame, names: Sequence[str], money: Money = Money.DECIMAL) -> DataFrame:
+def round_and_add(sums: DataFrame, names: Sequence[str], money: Money = EXACT, by: Sequence[str] = ()) -> DataFrame:
     """The second stage.
 
     An account has at most one row per day and rate by now, so shuffling by account alone is safe. Later joins
     and windows by account reuse that partitioning.
     """
-    totals = [_rounded_total(name, money) for name in names]
-    return sums.repartition("account_id").groupBy("account_id", "date_op").agg(*totals, *_presences(names))
+    converted = {f"{name}_converted": money.converted(_parts(name, money)) for name in names}
+    totals = {name: money.total(f"{name}_converted", _parts(name, money)) for name in names}
+    return (
+        sums.repartition("account_id")
+        .select("*", *_named(converted))
+        .groupBy(*by, *_DAY_GRAIN)
+        .agg(*_named(totals | _presences(names)))
+    )
 
 
-def labelled_daily_sums(rated: DataFrame, label: str, name: str) -> DataFrame:
-    """Both stages in long form, for rows that already carry an ``account_id`` and a metric's ``label``.
-
-    With many metrics that each take few operations, this shuffles less than one column per metric would.
-    """
-    sums = rated.groupBy(label, *_RATE_GRAIN).agg(F.sum("amount").alias(name))
-    return sums.groupBy(label, "account_id", "date_op").agg(_rounded_total(name, Money.DECIMAL))
+def _parts(name: str, money: Money) -> list[str]:
+    return [f"{name}_{part}" for part in money.parts]
 
 
-def _rounded_total(name: str, money: Money) -> Column:
-    per_rate = to_kopecks(money.roubles(F.col(name), F.col("rate")) * F.col("rate_copies"))
-    return to_kopecks(F.sum(per_rate)).alias(name)
+def _presences(names: Sequence[str]) -> dict[str, str]:
+    return {flag: f"bool_or({flag})" for flag in map(presence, names)}
 
 
-def _presences(names: Sequence[str]) -> list[Column]:
-    return [F.bool_or(presence(name)).alias(presence(name)) for name in names]
+def _named(formulas: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]

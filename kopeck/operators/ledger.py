@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kopeck.functions.money import Money
+from kopeck.functions.arithmetic import EXACT, Money
 
 DEBIT, CREDIT = "debit", "credit"
 OWN_ACCOUNT = {DEBIT: "account_db", CREDIT: "account_cr"}
 COUNTER_ACCOUNT = {DEBIT: "account_cr", CREDIT: "account_db"}
 
 
-def clean_operations(operations: DataFrame, money: Money = Money.DECIMAL) -> DataFrame:
+def clean_operations(operations: DataFrame, money: Money = EXACT) -> DataFrame:
     """The operations with ``amount`` as a number, null where the text is unreadable. No row is dropped."""
     return operations.withColumn("amount", money.amount(F.col("amount")))
 

@@ -2,7 +2,8 @@
 
 The marts are defined by plain joins with the account and client tables, so repeated ids multiply rows and
 totals; the quality checks exist to find such ids. Here the repeats are counted instead of joined. Every join
-then meets one row per distinct value, and rows are repeated only at the very end, in marts that show them.
+then meets one row per distinct value. The payments and account marts come with a column ``copies`` that says how
+often they hold each row; writing them, or :func:`kopeck.operators.rows.repeat_rows`, makes the repeats.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,8 @@ from kopeck.bank import Bank
 from kopeck.functions.money import or_zero
 from kopeck.operators.daily_sums import presence
 from kopeck.operators.joins import fits_broadcast, lookup
+from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.metrics import STANDARD_RULES, TURNOVER, MartRules, account_days
-from kopeck.operators.rows import repeat_rows
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
 
 _DEBIT_METRICS = ("PaymentAmt", "TaxAmt", "CarsAmt", "FLAmt")
@@ -51,21 +52,13 @@ def attach_owners(days: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def payments_mart(owned: DataFrame) -> DataFrame:
     """The seven metrics per account, owner and day. A metric without operations is null, not 0."""
-    unpaired, copies = F.col("unpaired"), F.col("copies")
-    is_credit_row = F.col("copy_no") > copies
-    shown = {name: ~is_credit_row if name in _DEBIT_METRICS else is_credit_row | ~unpaired for name in METRICS}
-    return repeat_rows(owned, F.when(unpaired, copies * 2).otherwise(copies)).select(
-        "AccountId", "ClientId", *[F.when(shown[name], F.col(name)).alias(name) for name in METRICS], "CutoffDt"
-    )
+    sides = F.expr(f"explode(if(unpaired, array('{DEBIT}', '{CREDIT}'), array('both')))")
+    metrics = [f"if(side = '{CREDIT if name in _DEBIT_METRICS else DEBIT}', NULL, {name}) AS {name}" for name in METRICS]
+    return owned.withColumn("side", sides).selectExpr("AccountId", "ClientId", *metrics, "CutoffDt", "copies")
 
 
 def account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
     """Daily turnover per account, with its number, opening date and owner; unknown owners drop out."""
-    return repeat_rows(counted_account_mart(owned, bank), F.col("copies")).drop("copies", "copy_no")
-
-
-def counted_account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
-    """The distinct rows of :func:`account_mart`, with ``copies`` saying how often it holds each."""
     details = bank.accounts.groupBy("account_id", "account_num", "date_open").agg(
         F.count("*").alias("account_rows")
     )

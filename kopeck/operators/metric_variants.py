@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
-from kopeck.functions.money import Money, to_kopecks
+from kopeck.functions.arithmetic import FLOAT32
+from kopeck.functions.money import to_kopecks
 from kopeck.operators.daily_sums import Metric, daily_sums, presence, rated_operations
 from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import CREDIT, DEBIT, clean_operations
@@ -38,12 +39,12 @@ def restated_payments(operations: DataFrame, rates: DataFrame, known_until: date
 def payments_in_both_arithmetics(operations: DataFrame, rates: DataFrame) -> DataFrame:
     """Exact daily payments beside ``float_amt``, the same figure in 32-bit money, from one scan."""
     quotes = (
-        newest_rates(rates.withColumn("float_rate", Money.FLOAT.rate(F.col("rate"))))
+        newest_rates(rates.withColumn("float_rate", FLOAT32.rate(F.col("rate"))))
         .groupBy("currency", "rate_date", "rate", "float_rate")
         .agg(F.count("*").alias("rate_copies"))
     )
-    cleaned = clean_operations(operations.withColumn("float_amount", Money.FLOAT.amount(F.col("amount"))))
-    float_product = Money.FLOAT.summand(F.col("float_amount"), F.col("float_rate"))
+    cleaned = clean_operations(operations.withColumn("float_amount", FLOAT32.amount(F.col("amount"))))
+    float_product = (F.col("float_amount") * F.col("float_rate")).cast("double")
     return (
         attach_rates(cleaned, quotes, source=rates)
         .groupBy(F.col("account_db").alias("AccountDB"), F.col("date_op").alias("CutoffDt"), "currency", "rate")

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.bank import CLEARING_ACCOUNT, PERSON, TAX_ACCOUNT, Bank
+from kopeck.functions.arithmetic import EXACT, Money
 from kopeck.functions.mask_lists import CAR_MASKS, FOOD_MASKS, repaired
 from kopeck.functions.masks import matches_any, matches_none
-from kopeck.functions.money import Money
 from kopeck.operators.daily_sums import Metric, daily_sums, rated_operations, round_and_add, sums_per_rate
 from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import CREDIT, DEBIT
@@ -46,7 +46,7 @@ class MartRules:
     car_masks: Sequence[str] = CAR_MASKS
     food_masks: Sequence[str] = FOOD_MASKS
     loose_masks: bool = False
-    money: Money = Money.DECIMAL
+    money: Money = EXACT
 
     def with_repaired_masks(self) -> "MartRules":
         """These rules with the backslash abbreviations restored and the run-together car mask split."""
@@ -93,7 +93,7 @@ def _definitions(rules: MartRules) -> dict[str, Metric]:
         Metric("ClearAmt", CREDIT, when=F.col("account_db") == rules.clearing_account),
         Metric("CarsAmt", DEBIT, when=F.col("not_for_cars")),
         Metric("FoodAmt", CREDIT, when=F.col("for_food")),
-        Metric("FLAmt", DEBIT, when=F.col("person_links").isNotNull(), times=F.col("person_links")),
+        Metric("FLAmt", DEBIT, when=F.col("person_links").isNotNull(), times="person_links"),
     )
     return {metric.name: metric for metric in metrics}
 

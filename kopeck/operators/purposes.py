@@ -10,9 +10,9 @@ from kopeck.functions.columns import all_of, month_start
 from kopeck.functions.masks import match_flags, matches_any
 from kopeck.functions.money import to_kopecks
 from kopeck.functions.text import distinct_words
-from kopeck.operators.daily_sums import labelled_daily_sums, rated_operations
+from kopeck.operators.daily_sums import Metric, daily_sums, rated_operations
 from kopeck.operators.joins import lookup
-from kopeck.operators.ledger import COUNTER_ACCOUNT, OWN_ACCOUNT
+from kopeck.operators.ledger import COUNTER_ACCOUNT, DEBIT, OWN_ACCOUNT
 from kopeck.operators.rates import at_newest_rate
 from kopeck.operators.rows import collect_settings
 
@@ -116,12 +116,15 @@ def metrics_from_rules(bank: Bank, lists: MaskLists, metric_rules: DataFrame) ->
             owner_types = _owner_types(bank, flags).withColumnRenamed("account_id", COUNTER_ACCOUNT[side])
             rated = lookup(rated, owner_types, COUNTER_ACCOUNT[side], source=bank.accounts)
 
+    # Each operation is repeated for the rules that take it, and then summed as if it were that account's payment.
     accounts = [F.when(_applies(rule, list_flags, type_flags), F.col(OWN_ACCOUNT[rule.side])) for rule in rules]
-    taken = rated.select(
-        "*", F.posexplode(F.array(*accounts).cast("array<bigint>")).alias("rule_no", "account_id")
-    ).dropna(subset="account_id")
+    taken = (
+        rated.select("*", F.posexplode(F.array(*accounts).cast("array<bigint>")).alias("rule_no", "own_account"))
+        .dropna(subset="own_account")
+        .withColumn(OWN_ACCOUNT[DEBIT], F.col("own_account"))
+    )
     names = F.lit([rule.metric_name for rule in rules]).cast("array<string>")
-    return labelled_daily_sums(taken, "rule_no", "metric_amt").select(
+    return daily_sums(taken, [Metric("metric_amt", DEBIT)], by=["rule_no"]).select(
         names[F.col("rule_no")].alias("metric_name"),
         F.col("account_id").alias("AccountId"),
         F.col("date_op").alias("CutoffDt"),

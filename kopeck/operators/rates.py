@@ -4,25 +4,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.bank import BASE_CURRENCY
-from kopeck.functions.money import PRODUCT, Money, to_kopecks
+from kopeck.functions.arithmetic import EXACT, Money
+from kopeck.functions.money import PRODUCT, to_kopecks
 from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import clean_operations, legs
 from kopeck.sources.schemas import POSTING_COLUMNS
 
 
-def clean_rates(rates: DataFrame, money: Money = Money.DECIMAL) -> DataFrame:
+def clean_rates(rates: DataFrame, money: Money = EXACT) -> DataFrame:
     """The rates with ``rate`` as a number, null where the text is unreadable. No row is dropped."""
     return rates.withColumn("rate", money.rate(F.col("rate")))
 
 
-def newest_rates(rates: DataFrame, money: Money = Money.DECIMAL) -> DataFrame:
+def newest_rates(rates: DataFrame, money: Money = EXACT) -> DataFrame:
     """All rows of each currency's newest date. Ties and repeats stay, and so does an unreadable rate."""
     age = F.rank().over(Window.partitionBy("currency").orderBy(F.desc("rate_date")))
     newest = rates.dropna(subset=["currency", "rate_date"]).withColumn("age", age).where(F.col("age") == 1)
     return clean_rates(newest.drop("age"), money)
 
 
-def counted_rates(rates: DataFrame, money: Money = Money.DECIMAL) -> DataFrame:
+def counted_rates(rates: DataFrame, money: Money = EXACT) -> DataFrame:
     """:func:`newest_rates` with repeats counted in ``rate_copies``, so that a join does not multiply rows."""
     distinct = newest_rates(rates, money).groupBy("currency", "rate_date", "rate")
     return distinct.agg(F.count("*").alias("rate_copies"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kopeck.scratch import stage
 
 MAX_SETTINGS_ROWS = 100_000
+_COPIES_PER_LOT = 250_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,9 +60,17 @@ def rank_with_total(rows: DataFrame, per: str, order: Sequence[Column | str], va
     )
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times (at least once), with the repeats numbered from 1 in ``copy_no``."""
-    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), times)))
+def repeat_rows(rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Each row as often as its column ``copies`` says (at least once), without that column.
+
+    Copies are made in lots of limited size. With ``spread_by``, the lots are first rebalanced by those columns,
+    so that the shuffle carries no repeats and a row with very many copies is expanded by many tasks.
+    """
+    lots = rows.withColumn("_lot", F.expr(f"explode(sequence(0, (copies - 1) div {_COPIES_PER_LOT}))"))
+    if spread_by is not None:
+        lots = lots.hint("rebalance", *spread_by, "_lot") if spread_by else lots.hint("rebalance")
+    in_lot = F.expr(f"explode(sequence(1, least(copies - _lot * {_COPIES_PER_LOT}, {_COPIES_PER_LOT})))")
+    return lots.withColumn("_copy", in_lot).drop("copies", "_lot", "_copy")
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kopeck.functions.columns import fingerprint
 from kopeck.operators.joins import lookup
 from kopeck.operators.rows import first_rows, repeat_rows
-from kopeck.scratch import checkpoint
+from kopeck.scratch import stage
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -20,15 +20,16 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     """
     keyed = rows.withColumns({"stratum": fingerprint(strata), "content": fingerprint(rows.columns)})
     contents = keyed.groupBy("stratum", "content").agg(F.count("*").alias("copies"))
-    arrivals = repeat_rows(contents, F.least("copies", F.lit(size))).withColumn("arrival", _arrival_time(seed))
-    drawn = checkpoint(
+    copy_no = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
+    arrivals = contents.withColumn("copy_no", copy_no).withColumn("arrival", _arrival_time(seed))
+    drawn = (
         first_rows(arrivals, ["stratum"], ["arrival", "content"], size)
         .groupBy("stratum", "content")
-        .agg(F.count("*").alias("times"))
+        .agg(F.count("*").alias("copies"))
         .join(keyed.groupBy("stratum").agg(F.count("*").alias("stratum_rows")), "stratum")
     )
-    fetched = lookup(keyed, drawn, ["stratum", "content"], "inner").distinct()
-    return repeat_rows(fetched, F.col("times")).select(*rows.columns, "stratum_rows")
+    fetched = lookup(keyed, stage(drawn, "drawn"), ["stratum", "content"], "inner").distinct()
+    return repeat_rows(fetched).select(*rows.columns, "stratum_rows")
 
 
 def _arrival_time(seed: int) -> Column:

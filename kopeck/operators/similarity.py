@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kopeck.functions.text import plain_name
 from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.rows import where_computed
-from kopeck.scratch import checkpoint
+from kopeck.scratch import stage
 
 IDS_PER_BLOCK = 1_000
 
@@ -22,7 +22,7 @@ def similar_pairs(clients: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> Dat
         "client_id", "register_date", plain_name(F.col("client_name")).alias("name")
     )
     usable = where_computed(named, F.col("name") != "").distinct()
-    entries = checkpoint(usable.withColumn("spelling", F.xxhash64("register_date", "name")))
+    entries = stage(usable.withColumn("spelling", F.xxhash64("register_date", "name")), "names")
     spellings = entries.groupBy("spelling", "register_date", "name").agg(F.count("*").alias("ids"))
     blocks = F.ceil(F.col("ids") / ids_per_block)
 

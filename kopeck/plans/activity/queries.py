@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kopeck.functions.money import totals_as_doubles
 from kopeck.operators import account_activity, payment_patterns
-from kopeck.operators.marts import counted_account_mart, owned_days
+from kopeck.operators.marts import account_mart, owned_days
 from kopeck.operators.metrics import TURNOVER, account_days
 from kopeck.sources.tables import read_accounts, read_bank, read_ledger
 
@@ -21,7 +21,7 @@ def account_rolling_turnover(
 ) -> DataFrame:
     """The account mart's daily turnover against the account's recent past, with spikes flagged."""
     bank = read_bank(spark, data_dir)
-    mart = counted_account_mart(owned_days(bank, TURNOVER), bank)
+    mart = account_mart(owned_days(bank, TURNOVER), bank)
     return totals_as_doubles(account_activity.turnover_spikes(mart, lookback_days, min_days, factor))
 
 

@@ -1,33 +1,37 @@
 """Intermediate results that outlive a lost executor.
 
-Everything here is kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They are Parquet tables in the shared folder that the cluster names in ``spark.checkpoint.dir``. A table cuts the
+lineage like ``DataFrame.checkpoint``, but is compressed, can be read column by column and has a true size. A
+checkpoint keeps the planner's estimate instead, which every join of a loop multiplies until planning stalls.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kopeck.sources import files
-from kopeck.sources.tables import replace_table
+from kopeck.sources.tables import read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="kopeck-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kopeck-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -35,27 +39,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"kopeck-{label}-{uuid.uuid4().hex}")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. The cheaper choice for the narrow state of a loop."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
-
-    The better choice for large results with several readers: they are compressed, and each reader scans only
-    the columns it needs. The files stay, as the caller may read them at any later time.
-    """
-    return replace_table(rows, new_folder(rows.sparkSession, label))
+    """Compute and store ``rows`` now, and return them as stored. The files stay, for reading at any later time."""
+    return _stored(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for rows needed only inside a ``with`` block; their folder is removed after it."""
-    folder = new_folder(rows.sparkSession, label)
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`stage` for rows needed only inside the ``with`` block; they are removed after it."""
+    folder, numbers = new_folder(spark, label), count()
     try:
-        yield replace_table(rows, folder)
+        yield lambda rows: _stored(rows, files.join(folder, str(next(numbers))))
     finally:
-        filesystem, path = files.resolve(rows.sparkSession, folder)
-        filesystem.delete(path, True)
+        filesystem, own_folder = files.resolve(spark, folder)
+        filesystem.delete(own_folder, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)

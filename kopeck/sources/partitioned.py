@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kopeck.operators.rows import repeat_rows
 from kopeck.sources import files
 from kopeck.sources.tables import read_parquet
 
@@ -16,7 +17,8 @@ from kopeck.sources.tables import read_parquet
 class DatedTable:
     """A folder with one subfolder per value of the date column ``partition``, its files sorted by ``order``.
 
-    Every write is an overwrite, so repeating one, also after an interruption, gives the same table.
+    Every write is an overwrite, so repeating one, also after an interruption, gives the same table. Rows that
+    come with a column ``copies`` are stored that many times.
     """
 
     spark: SparkSession
@@ -34,20 +36,15 @@ class DatedTable:
             rows = rows.where(F.col(self.partition) <= last)
         return rows.select(self.schema.names)
 
-    def create_if_missing(self) -> None:
-        """Make the table readable, as empty, before its first rows arrive."""
-        files.make_folder(self.spark, self.path)
-
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write_partitions(rows, "static")
 
     def replace_date(self, rows: DataFrame, day: date) -> None:
         """Make the ``rows`` of ``day`` that date's partition, even if there are none."""
-        of_day = self._conformed(rows).where(F.col(self.partition) == day).drop(self.partition)
-        _overwriting(of_day.hint("rebalance").sortWithinPartitions(self.order), "static").parquet(
-            files.join(self.path, self._folder_name(day))
-        )
+        of_day = self._balanced(rows.where(F.col(self.partition) == day)).drop(self.partition)
+        folder = files.join(self.path, self._folder_name(day))
+        _overwriting(of_day.sortWithinPartitions(self.order), "static").parquet(folder)
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions of the dates that occur in ``rows``."""
@@ -65,13 +62,15 @@ class DatedTable:
                 self.replace_date(rows.limit(0), day)
 
     def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a small date one file and spreads a large date over as many tasks as it needs.
-        arranged = self._conformed(rows).hint("rebalance", self.partition)
-        writer = _overwriting(arranged.sortWithinPartitions(self.partition, self.order), overwrite_mode)
-        writer.partitionBy(self.partition).parquet(self.path)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema])
+        arranged = self._balanced(rows, self.partition).sortWithinPartitions(self.partition, self.order)
+        _overwriting(arranged, overwrite_mode).partitionBy(self.partition).parquet(self.path)
+
+    def _balanced(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The rows in the table's types. A small date goes to one task, and a large one to as many as it needs."""
+        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        if "copies" in rows.columns:
+            return repeat_rows(rows.selectExpr(*columns, "copies"), spread_by=by)
+        return rows.selectExpr(*columns).hint("rebalance", *by)
 
     def _folder_name(self, day: date) -> str:
         return f"{self.partition}={day.isoformat()}"
