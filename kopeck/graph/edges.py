@@ -28,5 +28,5 @@ def undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each ``low``-``high`` edge as seen from either end, as ``node`` and ``neighbour``."""
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (("low", "high"), ("high", "low"))]
-    return edges.select(F.inline(F.array(*ends)), *[name for name in edges.columns if name not in ("low", "high")])
+    ends = F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour")
+    return edges.select(ends, "*").drop("low", "high")

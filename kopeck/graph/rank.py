@@ -36,10 +36,8 @@ def page_rank(
     """
     with workspace(flows.sparkSession, "rank") as keep:
         flows = keep(flows)
-        payers, payees = flows.select("payer", "weight"), flows.select(F.col("payee").alias("payer"))
-        accounts = keep(
-            union_all([payers, payees]).groupBy("payer").agg(F.sum("weight").alias("paid"), F.count("weight").alias("edges"))
-        )
+        ends = union_all([flows.select("payer", "weight"), flows.select(F.col("payee").alias("payer"))])
+        accounts = keep(ends.groupBy("payer").agg(F.sum("weight").alias("paid"), F.count("weight").alias("edges")))
         parts = _parts(flows, accounts, keep, iterations, damping, edges_per_task)
         common = parts.where(F.isnull("payer")).first().part
         scores = accounts.join(parts, "payer", "left").select("payer", common + or_zero("part"))
@@ -53,7 +51,8 @@ def _parts(
     spark = flows.sparkSession
     # There can be only one hub per task's worth of edges, which bounds their list.
     hub = F.when(F.col("edges") > edges_per_task, F.struct("payer", "edges"))
-    total, flow_count, hubs = accounts.agg(F.greatest(F.count("*"), F.lit(1)), F.sum("edges"), F.collect_list(hub)).first()
+    account_count, flow_count, hubs = accounts.agg(F.count("*"), F.sum("edges"), F.collect_list(hub)).first()
+    total = max(account_count, 1)
     shards = _shard_count({**dict(hubs), None: total}, edges_per_task)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(((flow_count or 0) + total) / edges_per_task))
     edges = (

@@ -100,14 +100,10 @@ def _join_near(paths: DataFrame, cells: DataFrame, cell: str, on: Sequence[str],
 
 def _openings(triangles: DataFrame, max_days: int) -> DataFrame:
     """The cells from which a triangle runs in date order, with the extremes of the two cells that follow."""
-    sides = ("into", "out", "back")
-    rotations = [
-        F.struct(*[F.col(sides[(start + step) % 3]).alias(name) for step, name in enumerate(("first", "second", "third"))])
-        for start in range(3)
-    ]
+    rotations = F.stack(F.lit(3), *("into", "out", "back"), *("out", "back", "into"), *("back", "into", "out"))
     first_day, second_day, third_day = F.col("first.day"), F.col("second.day"), F.col("third.day")
     return (
-        triangles.select(F.inline(F.array(*rotations)))
+        triangles.select(rotations.alias("first", "second", "third"))
         .where(second_day.between(first_day, third_day) & (third_day <= first_day + max_days))
         .select(
             *[f"first.{name}" for name in _CELL],

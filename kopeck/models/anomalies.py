@@ -4,7 +4,8 @@ Three scores are added up. All are on the scale of natural logarithms of likelih
 
 * ``amount_score``: how far the logarithm of the rouble value lies from that of the payer's other operations.
 * ``payee_score``: how much rarer this payee is for the payer than the payee of its average operation.
-* ``purpose_score``: the same for the words of the purpose.
+* ``purpose_score``: the same for the purpose's ``key_word``. That is its rarest word in the whole ledger, which
+  tends to name what is paid for, where the others are the usual phrases about invoices and VAT.
 
 Measuring against the payer's own habits keeps accounts that pay somebody new every day from filling the queue.
 """
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from kopeck.functions.money import or_zero
 from kopeck.functions.text import distinct_words
-from kopeck.operators.joins import lookup, skew_join
-from kopeck.scratch import stage
+from kopeck.operators.joins import lookup
+from kopeck.operators.rows import first_row
+from kopeck.scratch import stage, workspace
 from kopeck.sources.schemas import POSTING_COLUMNS
 
-# Operations that agree in these are alike in all but date and amount.
-_CASE = ["account_db", "payee_key", "purpose_key"]
+_PAYER = "account_db"
 
 # A payer's spread of log amounts starts from this variance, which weighs as much as this many operations.
 _PRIOR_VARIANCE, _PRIOR_OPERATIONS = 1.0, 3
@@ -29,65 +30,63 @@ _DEGREES_OF_FREEDOM = 8
 def score_operations(converted: DataFrame) -> DataFrame:
     """Every row of ``converted``, which carries ``rub_amount``, with the three scores and ``anomaly_score``.
 
-    A payer's history is summed up by aggregates and joined back, never gathered in a window, and the full rows
-    are joined only once. Where there is nothing to compare with, as for a null payer, a score is 0.
+    A payer's history is summed up by aggregates and joined back, never gathered in a window. Where there is
+    nothing to compare with, as for a null payer, a score is 0.
     """
-    operations = converted.withColumns(
-        {
-            "payee_key": F.xxhash64("account_cr"),
-            "purpose_key": F.xxhash64("comment_text"),
-            "size": F.log1p(F.abs("rub_amount")),
-        }
+    # Hashes serve as keys so that a missing payee or purpose is a value like any other.
+    keyed = converted.withColumns({"payee": F.xxhash64("account_cr"), "wording": F.xxhash64(_wording())})
+    operations = lookup(keyed, _key_words(converted), "wording").withColumns(
+        {"purpose": F.xxhash64("key_word"), "size": F.log1p(F.abs("rub_amount"))}
     )
-    cases = stage(_with_familiarity(stage(_cases(operations), "cases")), "familiarity")
-    habits = cases.groupBy("account_db").agg(
-        *[F.sum(name).alias(f"payer_{name}") for name in ("sized", "size_sum", "size_squares")],
-        *[(F.sum(F.col(name) * F.col("ops")) / F.sum("ops")).alias(f"usual_{name}") for name in ("payee", "purpose")],
-    )
-    profiles = lookup(cases.select(*_CASE, "payee", "purpose"), habits, "account_db", source=cases)
+    with workspace(converted.sparkSession, "anomalies") as keep:
+        history = keep(operations.dropna(subset=_PAYER).select(_PAYER, "payee", "purpose", "size"))
+        habits = history.groupBy(_PAYER).agg(
+            F.count("size").alias("sizes"), F.sum("size").alias("size_sum"), F.sum(F.pow("size", 2)).alias("squares")
+        )
+        payees, purposes = (stage(_uses(history, trait), f"{trait}-uses") for trait in ("payee", "purpose"))
+        habits = habits.join(_usual(payees, "payee"), _PAYER).join(_usual(purposes, "purpose"), _PAYER)
+        habits = stage(habits, "habits")
+
+    # The habits ride along with the payees, which saves a shuffle of the full rows.
+    payees_with_habits = lookup(payees, habits, _PAYER)
+    operations = lookup(operations, purposes, [_PAYER, "purpose"])
+    operations = lookup(operations, payees_with_habits, [_PAYER, "payee"], source=payees)
     scores = {
         "amount_score": _amount_score(),
-        "payee_score": F.col("usual_payee") - F.col("payee"),
-        "purpose_score": F.col("usual_purpose") - F.col("purpose"),
+        "payee_score": F.col("usual_payee") - F.log("payee_uses"),
+        "purpose_score": F.col("usual_purpose") - F.log("purpose_uses"),
     }
-    return (
-        skew_join(operations, profiles, _CASE, "left")
-        .select(
-            *POSTING_COLUMNS,
-            F.col("rub_amount").cast("double"),
-            *[F.round(F.greatest(score, F.lit(0.0)), 6).alias(name) for name, score in scores.items()],
-        )
-        .withColumn("anomaly_score", sum(F.col(name) for name in scores))
-    )
+    return operations.select(
+        *POSTING_COLUMNS,
+        F.col("rub_amount").cast("double"),
+        "key_word",
+        *[F.greatest(score, F.lit(0.0)).alias(name) for name, score in scores.items()],
+    ).withColumn("anomaly_score", sum(map(F.col, scores)))
 
 
-def _cases(operations: DataFrame) -> DataFrame:
-    return (
-        operations.dropna(subset="account_db")
-        .groupBy(*_CASE, "comment_text")
-        .agg(
-            F.count("*").alias("ops"),
-            F.count("size").alias("sized"),
-            F.sum("size").alias("size_sum"),
-            F.sum(F.pow("size", 2)).alias("size_squares"),
-        )
-        .withColumn("words", distinct_words(F.col("comment_text"), min_length=3))
-        .drop("comment_text")
-    )
+def _wording() -> Column:
+    """A purpose without its numbers. Far fewer of these are distinct, and only they are split into words."""
+    return F.regexp_replace("comment_text", "[0-9]+", " ")
 
 
-def _with_familiarity(cases: DataFrame) -> DataFrame:
-    """The logarithm of how often the payer uses the case's ``payee`` and, on average, its ``purpose`` words."""
-    statistics = ["ops", "sized", "size_sum", "size_squares"]
-    uses = cases.withColumn("word", F.explode_outer("words")).select(*_CASE, *statistics, F.xxhash64("word").alias("word"))
-    word_counts = uses.groupBy("account_db", "word").agg(F.log(F.sum("ops")).alias("familiarity"))
-    by_words = (
-        skew_join(uses, word_counts, ["account_db", "word"])
-        .groupBy(_CASE)
-        .agg(F.avg("familiarity").alias("purpose"), *[F.first(name).alias(name) for name in statistics])
-    )
-    payee_counts = cases.groupBy("account_db", "payee_key").agg(F.log(F.sum("ops")).alias("payee"))
-    return lookup(by_words, payee_counts, ["account_db", "payee_key"], "inner", source=cases)
+def _key_words(operations: DataFrame) -> DataFrame:
+    with workspace(operations.sparkSession, "wordings") as keep:
+        wordings = operations.groupBy(_wording().alias("text")).count()
+        words = F.explode(distinct_words(F.col("text"), min_length=3)).alias("key_word")
+        uses = keep(wordings.select(F.xxhash64("text").alias("wording"), "count", words))
+        frequencies = uses.groupBy("key_word").agg(F.sum("count").alias("frequency"))
+        rarest = first_row(lookup(uses, frequencies, "key_word"), ["wording"], ["frequency", "key_word"])
+        return stage(rarest.select("wording", "key_word"), "key-words")
+
+
+def _uses(history: DataFrame, trait: str) -> DataFrame:
+    return history.groupBy(_PAYER, trait).agg(F.count("*").alias(f"{trait}_uses"))
+
+
+def _usual(uses: DataFrame, trait: str) -> DataFrame:
+    """The mean, over a payer's operations, of the logarithm of how often it uses that operation's ``trait``."""
+    count = F.col(f"{trait}_uses")
+    return uses.groupBy(_PAYER).agg((F.sum(count * F.log(count)) / F.sum(count)).alias(f"usual_{trait}"))
 
 
 def _amount_score() -> Column:
@@ -95,9 +94,9 @@ def _amount_score() -> Column:
 
     The operation is left out of its own mean and variance, or an outlier would hide itself.
     """
-    size, others = F.col("size"), F.col("payer_sized") - 1
-    mean = F.try_divide(F.col("payer_size_sum") - size, others)
-    scatter = F.greatest(F.col("payer_size_squares") - size * size - others * mean * mean, F.lit(0.0))
+    size, others = F.col("size"), F.col("sizes") - 1
+    mean = F.try_divide(F.col("size_sum") - size, others)
+    scatter = F.greatest(F.col("squares") - size * size - others * mean * mean, F.lit(0.0))
     variance = (scatter + _PRIOR_OPERATIONS * _PRIOR_VARIANCE) / (others - 1 + _PRIOR_OPERATIONS)
     squared_distance = (size - mean) ** 2 / variance * F.try_divide(others, others + 1)
     return or_zero((_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(squared_distance / _DEGREES_OF_FREEDOM))

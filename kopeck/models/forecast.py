@@ -38,7 +38,9 @@ def forecast_payments(account_days: DataFrame, month: date) -> Outcome:
         cases = LinearRegression(solver="normal", regParam=0.01).fit(examples).transform(cases)
         # A straight line in logarithms can run away; keep it between nothing and the most that was ever paid.
         forecast = to_kopecks(F.expm1(F.greatest(F.least("prediction", F.lit(highest)), F.lit(0.0))))
-    rows = cases.select(F.col("account_id").alias("AccountDB"), "previous_amt", "actual_amt", forecast.alias("forecast_amt"))
+    rows = cases.select(
+        F.col("account_id").alias("AccountDB"), "previous_amt", "actual_amt", forecast.alias("forecast_amt")
+    )
 
     def error(name: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.log1p(name) - F.log1p("actual_amt"), 2)))

@@ -47,8 +47,8 @@ class _Classifier:
     def predict(self, purposes: DataFrame) -> DataFrame:
         if not self._categories:
             return purposes.withColumn("category", F.lit(None).cast("string"))
-        category = F.lit(self._categories)[F.col("prediction").cast("int")]
-        return self._model.transform(self._with_features(purposes)).select(*purposes.columns, category.alias("category"))
+        category = F.lit(self._categories)[F.col("prediction").cast("int")].alias("category")
+        return self._model.transform(self._with_features(purposes)).select(*purposes.columns, category)
 
     def _with_features(self, purposes: DataFrame) -> DataFrame:
         return self._hashing.transform(purposes.withColumn("words", distinct_words(F.col("comment_text"))))

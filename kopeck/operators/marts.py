@@ -16,11 +16,9 @@ from kopeck.functions.money import or_zero
 from kopeck.operators.daily_sums import presence
 from kopeck.operators.joins import fits_broadcast, lookup
 from kopeck.operators.ledger import CREDIT, DEBIT
-from kopeck.operators.metrics import STANDARD_RULES, TURNOVER, MartRules, account_days
+from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
 
-_DEBIT_METRICS = ("PaymentAmt", "TaxAmt", "CarsAmt", "FLAmt")
-
 
 def owned_days(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """The common base of the marts: the named metrics per ``AccountId``, ``ClientId`` and ``CutoffDt``."""
@@ -53,7 +51,7 @@ def attach_owners(days: DataFrame, accounts: DataFrame) -> DataFrame:
 def payments_mart(owned: DataFrame) -> DataFrame:
     """The seven metrics per account, owner and day. A metric without operations is null, not 0."""
     sides = F.expr(f"explode(if(unpaired, array('{DEBIT}', '{CREDIT}'), array('both')))")
-    metrics = [f"if(side = '{CREDIT if name in _DEBIT_METRICS else DEBIT}', NULL, {name}) AS {name}" for name in METRICS]
+    metrics = [f"if(side IN ('both', '{side}'), {name}, NULL) AS {name}" for name, side in SIDE_OF.items()]
     return owned.withColumn("side", sides).selectExpr("AccountId", "ClientId", *metrics, "CutoffDt", "copies")
 
 

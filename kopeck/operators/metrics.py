@@ -26,6 +26,16 @@ from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.sources.schemas import METRICS
 
+SIDE_OF = {
+    "PaymentAmt": DEBIT,
+    "EnrollementAmt": CREDIT,
+    "TaxAmt": DEBIT,
+    "ClearAmt": CREDIT,
+    "CarsAmt": DEBIT,
+    "FoodAmt": CREDIT,
+    "FLAmt": DEBIT,
+}
+
 # The metrics that make up an account's turnover. They need neither the purposes nor the payees' owners.
 TURNOVER = ("PaymentAmt", "EnrollementAmt")
 
@@ -81,21 +91,20 @@ def single_metric(bank: Bank, name: str, rules: MartRules = STANDARD_RULES) -> D
 
 def ledger_side(bank: Bank, side: str, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """All metrics of the debit or of the credit side, for every account in the ledger, known or not."""
-    names = [name for name, metric in _definitions(rules).items() if metric.side == side]
+    names = [name for name in METRICS if SIDE_OF[name] == side]
     return _headed(account_days(bank, names, rules), side, names)
 
 
 def _definitions(rules: MartRules) -> dict[str, Metric]:
-    metrics = (
-        Metric("PaymentAmt", DEBIT),
-        Metric("EnrollementAmt", CREDIT),
-        Metric("TaxAmt", DEBIT, when=F.col("account_cr") == rules.tax_account),
-        Metric("ClearAmt", CREDIT, when=F.col("account_db") == rules.clearing_account),
-        Metric("CarsAmt", DEBIT, when=F.col("not_for_cars")),
-        Metric("FoodAmt", CREDIT, when=F.col("for_food")),
-        Metric("FLAmt", DEBIT, when=F.col("person_links").isNotNull(), times="person_links"),
-    )
-    return {metric.name: metric for metric in metrics}
+    conditions = {
+        "TaxAmt": F.col("account_cr") == rules.tax_account,
+        "ClearAmt": F.col("account_db") == rules.clearing_account,
+        "CarsAmt": F.col("not_for_cars"),
+        "FoodAmt": F.col("for_food"),
+        "FLAmt": F.isnotnull("person_links"),
+    }
+    multiples = {"FLAmt": "person_links"}
+    return {name: Metric(name, side, conditions.get(name), multiples.get(name)) for name, side in SIDE_OF.items()}
 
 
 def _classified(bank: Bank, names: Sequence[str], rules: MartRules) -> DataFrame:

@@ -3,27 +3,15 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Applied where the deployment has not set its own value.
-_DEFAULTS = {
-    # Batches large enough that compiling a mask list is a small part of matching it.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "50000",
-    # Split a hot partition even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 
 def start_session(name: str = "kopeck", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and the shared folder come from ``spark-submit``."""
     # Recording the Python call site of every expression would double the time that building a plan takes.
-    conf = SparkConf().setAppName(name).setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()
-    for key, value in _DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

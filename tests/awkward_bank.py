@@ -122,7 +122,7 @@ def write_awkward_bank(folder, seed, operations=1500):
 
 def _export_file(rows, rng):
     header = ";".join(["Heading"] * (len(rows[0]) if rows else 6))
-    yield from rng.choice([[header], ["﻿" + header], ["", "  ", header]])
+    yield from rng.choice([[header], ["\ufeff" + header], ["", "  ", header]])
     for row in rows:
         fields = [_field(value, rng) for value in row]
         if rng.random() < 0.06:
