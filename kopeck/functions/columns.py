@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -28,14 +29,22 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, label) for label, condition in conditions.items()])
 
 
-def month_start(date: Column | str) -> Column:
-    """The first day of the month of ``date``."""
-    return F.trunc(date, "month")
+def month_start(day: Column | str) -> Column:
+    """The first day of the month of ``day``."""
+    return F.trunc(day, "month")
 
 
-def month_number(date: Column | str) -> Column:
+def month_number(day: Column | str) -> Column:
     """A number that grows by one with each calendar month."""
-    return F.year(date) * 12 + F.month(date)
+    return F.year(day) * 12 + F.month(day)
+
+
+def on_any_of(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether ``day`` is one of ``days``.
+
+    They go in as SQL literals, since Python's own conversion garbles the ancient dates that typing errors make.
+    """
+    return (F.col(day) if isinstance(day, str) else day).isin([F.expr(f"DATE '{one.isoformat()}'") for one in days])
 
 
 def fingerprint(names: Sequence[str]) -> Column:

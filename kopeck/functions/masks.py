@@ -5,13 +5,14 @@ included; everything else, the backslash too, is literal.
 
 A chain of ``LIKE`` tests reads the text once per mask, and a JVM regular expression tries every mask at every
 position. Arrow's engine turns a whole list into one automaton that reads the text once, in linear time
-whatever the masks are. For the fixed lists that is over ten times faster, transfer included, so this is where
-the library leaves the JVM. The functions sent to the workers use nothing but PyArrow.
+whatever the masks are. For the fixed lists that is over ten times faster, transfer included, which is worth
+leaving the JVM for. The functions sent to the workers use nothing but PyArrow and NumPy.
 """
 
 import re
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -54,19 +55,23 @@ def matches_none(text: Column, masks: Sequence[str], loosely: bool = False) -> C
     return ~matches_any(text, masks, loosely)
 
 
-def match_flags(text: Column, masks: Sequence[str]) -> Column:
-    """A string with one character per mask: ``1`` where ``text`` matches that mask, else ``0``.
+def matching_masks(text: Column, masks: Sequence[str]) -> Column:
+    """The positions, from 1, of those ``masks`` that ``text`` matches; none for null text.
 
     This reads the text once per mask, so filter by :func:`matches_any` first.
     """
     patterns = [mask_pattern(mask) for mask in masks]
 
-    @F.arrow_udf("string")
-    def flag_masks(texts: pa.Array) -> pa.Array:
-        flags = [pc.if_else(pc.match_substring_regex(texts, pattern), "1", "0") for pattern in patterns]
-        return pc.binary_join_element_wise(*flags, "")
+    @F.arrow_udf("array<int>")
+    def list_masks(texts: pa.Array) -> pa.Array:
+        hits = np.zeros((len(texts), len(patterns)), dtype=bool)
+        given, places = texts.drop_null(), np.flatnonzero(texts.is_valid())
+        for position, pattern in enumerate(patterns):
+            hits[places, position] = pc.match_substring_regex(given, pattern)
+        ends = np.concatenate([[0], hits.sum(axis=1).cumsum()])
+        return pa.ListArray.from_arrays(ends, pa.array(hits.nonzero()[1] + 1, pa.int32()))
 
-    return flag_masks(text)
+    return list_masks(text)
 
 
 def mask_pattern(mask: str, loosely: bool = False) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
+from kopeck.functions.columns import on_any_of
 from kopeck.operators.marts import derive_mart, metrics_needed, owned_days
 from kopeck.operators.metrics import STANDARD_RULES, MartRules
 from kopeck.scratch import workspace
@@ -75,7 +76,7 @@ def refresh_marts(
     if taken_in is None:
         publish_marts(delivered, store, rules=rules)
     elif touched:
-        affected = delivered.where(F.col("date_op").isin(touched))
+        affected = delivered.where(on_any_of("date_op", touched))
         _publish(affected, store, ALL_MARTS, rules, lambda mart, rows: mart.replace_dates(rows, touched))
     if newest_load is not None:
         store.record_load_date(newest_load)

@@ -1,13 +1,18 @@
-"""Figures about the whole ledger from summaries of fixed size, so that no row has to be shuffled."""
+"""Figures about the whole ledger from summaries of fixed size, so that next to nothing is shuffled."""
+
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.functions.columns import month_start
+from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import clean_operations, legs, side_name
 from kopeck.operators.rows import where_computed
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_FIRST_MERGERS = 512
+_BUCKETS_PER_HEAVY_SHARE = 16
 
 
 def active_accounts(operations: DataFrame, log2_buckets: int = 14) -> DataFrame:
@@ -38,38 +43,52 @@ def active_accounts(operations: DataFrame, log2_buckets: int = 14) -> DataFrame:
     return periods.select(grain.alias("grain"), period_start.alias("period_start"), "op_count", "payers", "payees")
 
 
-def amount_quantiles(operations: DataFrame, accuracy: int = 5_000) -> DataFrame:
+def amount_quantiles(operations: DataFrame, sketch_size: int = 8_000) -> DataFrame:
     """The median, 90th and 99th percentile of positive amounts per month and currency.
 
-    Each is an amount that occurs, at most ``op_count / accuracy`` ranks away from the true one.
+    Each is an amount that occurs, taken from a KLL sketch; at the default size its rank is off by under 0.04%,
+    99 times in 100. Nearly every task has a sketch for the main currency, so they are merged in two steps.
     """
     cleaned = clean_operations(operations.dropna(subset=["date_op", "currency"]))
-    quantiles = F.percentile_approx(F.col("amount").cast("double"), list(_QUANTILES.values()), accuracy)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit(list(_QUANTILES.values())))
     return (
         where_computed(cleaned, F.col("amount") > 0)
-        .groupBy(month_start("date_op").alias("month_start"), "currency")
-        .agg(F.count("*").alias("op_count"), *[quantiles[n].alias(name) for n, name in enumerate(_QUANTILES)])
+        .withColumns({"month_start": month_start("date_op"), "merger": F.spark_partition_id() % _FIRST_MERGERS})
+        .groupBy("month_start", "currency", "merger")
+        .agg(F.kll_sketch_agg_double(F.col("amount").cast("double"), sketch_size).alias("sketch"))
+        .groupBy("month_start", "currency")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .select(
+            "month_start",
+            "currency",
+            F.kll_sketch_get_n_double("sketch").alias("op_count"),
+            *[quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)],
+        )
     )
 
 
 def heavy_accounts(operations: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The accounts with at least ``min_share`` of the operations on the debit or on the credit side.
 
-    A frequent-items summary nominates at most ``2 / min_share`` accounts per side and cannot miss a heavy one.
-    A second pass counts only those, so the counts that come out are exact.
+    A first pass counts the operations in a fixed number of hash buckets. A heavy account makes its bucket heavy,
+    so the second pass need count only the accounts in the few heavy buckets, and its counts are exact.
     """
-    sided = legs(operations).dropna(subset="account_id")
-    is_debit, account = F.col("is_debit"), F.col("account_id")
-    payers, payees = (
-        operations.dropna(subset=side).freqItems([side], min_share / 2).first()[0] or []
-        for side in ("account_db", "account_cr")
-    )
-    is_nominated = F.when(is_debit, account.isin(payers)).otherwise(account.isin(payees))
-    counts = sided.groupBy("is_debit", F.when(is_nominated, account).alias("account_id")).agg(
-        F.count("*").alias("op_count")
+    buckets = math.ceil(_BUCKETS_PER_HEAVY_SHARE / min_share)
+    sided = legs(operations).dropna(subset="account_id").withColumn("bucket", F.pmod(F.xxhash64("account_id"), buckets))
+    is_heavy = F.col("count") / F.col("side_count") >= min_share
+    heavy_buckets = (
+        sided.groupBy("is_debit", "bucket")
+        .count()
+        .withColumn("side_count", F.sum("count").over(Window.partitionBy("is_debit")))
+        .where(is_heavy)
+        .drop("count")
     )
+    # Each side has room for no more than 1 / min_share heavy buckets.
+    at_most = operations.sparkSession.range(2 * math.ceil(1 / min_share))
     return (
-        counts.withColumn("side_count", F.sum("op_count").over(Window.partitionBy("is_debit")))
-        .where(account.isNotNull() & (F.col("op_count") / F.col("side_count") >= min_share))
-        .select(side_name().alias("side"), "account_id", "op_count", "side_count")
+        lookup(sided, heavy_buckets, ["is_debit", "bucket"], "inner", source=at_most)
+        .groupBy("is_debit", "account_id", "side_count")
+        .count()
+        .where(is_heavy)
+        .select(side_name().alias("side"), "account_id", F.col("count").alias("op_count"), "side_count")
     )

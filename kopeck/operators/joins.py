@@ -57,6 +57,11 @@ def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "
     return joined.select(*on, *[name for name in joined.columns if name not in on])
 
 
+def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``table``, marked for broadcast if it fits. For joins without hot keys, which can reuse a partitioning."""
+    return F.broadcast(table) if fits_broadcast(table, source) else table
+
+
 def fits_broadcast(table: DataFrame, source: DataFrame | None = None) -> bool:
     """Whether the rows of ``table`` are proven to take no more than ``spark.kopeck.broadcastBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

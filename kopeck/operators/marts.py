@@ -8,13 +8,13 @@ often they hold each row; writing them, or :func:`kopeck.operators.rows.repeat_r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
 from kopeck.functions.money import or_zero
 from kopeck.operators.daily_sums import presence
-from kopeck.operators.joins import fits_broadcast, lookup
+from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
@@ -31,20 +31,25 @@ def attach_owners(days: DataFrame, accounts: DataFrame) -> DataFrame:
     ``copies`` is how often the payments mart holds each figure. The debit and the credit figures are each
     taken once per account row and then paired by account, owner and day, so an account listed k times has k
     copies on a one-sided day and k * k on a two-sided one. A null owner pairs with nothing: ``unpaired``
-    marks the two-sided days whose sides therefore stay in separate rows.
+    marks the two-sided days whose sides therefore stay in separate rows. ``account_rows`` counts the
+    account's rows over all owners.
     """
-    owners = accounts.groupBy("account_id", "client_id").agg(F.count("*").alias("listings"))
-    if fits_broadcast(owners, source=accounts):
-        owners = F.broadcast(owners)
+    owners = (
+        accounts.dropna(subset="account_id")
+        .groupBy("account_id", "client_id")
+        .agg(F.count("*").alias("listings"))
+        .withColumn("account_rows", F.sum("listings").over(Window.partitionBy("account_id")))
+    )
     two_sided = F.col(presence("PaymentAmt")) & F.col(presence("EnrollementAmt"))
     has_owner, listings = F.col("client_id").isNotNull(), F.col("listings")
-    return days.join(owners, "account_id").select(
+    return days.join(broadcast_if_small(owners, source=accounts), "account_id").select(
         F.col("account_id").alias("AccountId"),
         F.col("client_id").alias("ClientId"),
         F.col("date_op").alias("CutoffDt"),
         *[name for name in METRICS if name in days.columns],
         F.when(two_sided & has_owner, listings * listings).otherwise(listings).alias("copies"),
         (two_sided & ~has_owner).alias("unpaired"),
+        "account_rows",
     )
 
 
@@ -57,12 +62,20 @@ def payments_mart(owned: DataFrame) -> DataFrame:
 
 def account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
     """Daily turnover per account, with its number, opening date and owner; unknown owners drop out."""
-    details = bank.accounts.groupBy("account_id", "account_num", "date_open").agg(
-        F.count("*").alias("account_rows")
-    )
-    names = bank.clients.groupBy("client_id", "client_name").agg(F.count("*").alias("client_rows"))
-    detailed = lookup(_keyed_like_inputs(owned), details, "account_id", "inner", source=bank.accounts)
-    return lookup(detailed, names, "client_id", "inner", source=bank.clients).select(
+    details = bank.accounts.groupBy("account_id", "account_num", "date_open").agg(F.count("*").alias("detail_rows"))
+    names = _names(bank.clients)
+
+    def with_headings(rows: DataFrame) -> DataFrame:
+        detailed = lookup(rows, details, "account_id", "inner", source=bank.accounts)
+        return lookup(detailed, names, "client_id", "inner", source=bank.clients)
+
+    days, ids = _keyed_like_inputs(owned), ["account_id", "client_id"]
+    if fits_broadcast(details, bank.accounts) and fits_broadcast(names, bank.clients):
+        headed = with_headings(days)
+    else:
+        # Putting the headings together first means one shuffle of the daily rows instead of two.
+        headed = days.join(with_headings(bank.accounts.select(ids).distinct()), ids)
+    return headed.select(
         F.col("account_id").alias("AccountId"),
         F.col("account_num").alias("AccountNum"),
         F.col("date_open").alias("DateOpen"),
@@ -70,7 +83,7 @@ def account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
         F.col("client_name").alias("ClientName"),
         _turnover().alias("TotalAmt"),
         "CutoffDt",
-        (F.col("copies") * F.col("account_rows") * F.col("client_rows")).alias("copies"),
+        (F.col("copies") * F.col("detail_rows") * F.col("name_rows")).alias("copies"),
     )
 
 
@@ -80,9 +93,8 @@ def client_mart(owned: DataFrame, bank: Bank) -> DataFrame:
     This is the account mart joined to the client table once more and summed. Turnover is summed by ids first,
     and the names are attached to the sums, which keeps text out of the shuffle.
     """
-    account_rows = bank.accounts.groupBy("account_id").agg(F.count("*").alias("account_rows"))
     totals = (
-        lookup(_keyed_like_inputs(owned), account_rows, "account_id", "inner", source=bank.accounts)
+        _keyed_like_inputs(owned)
         .groupBy("client_id", "CutoffDt")
         .agg(F.sum(_turnover() * (F.col("copies") * F.col("account_rows"))).alias("turnover"))
     )
@@ -109,11 +121,14 @@ def derive_mart(name: str, owned: DataFrame, bank: Bank) -> DataFrame:
     return {ACCOUNT_MART: account_mart, CLIENT_MART: client_mart}[name](owned, bank)
 
 
+def _names(clients: DataFrame) -> DataFrame:
+    return clients.groupBy("client_id", "client_name").agg(F.count("*").alias("name_rows"))
+
+
 def _client_headings(clients: DataFrame) -> DataFrame:
     """The names of each client with its kinds; ``pairs`` counts the pairs of client rows that give them."""
-    names = clients.groupBy("client_id", "client_name").agg(F.count("*").alias("name_rows"))
     kinds = clients.groupBy("client_id", "client_type", "legal_form", "register_date").count()
-    return names.join(kinds, "client_id").withColumn("pairs", F.col("name_rows") * F.col("count"))
+    return _names(clients).join(kinds, "client_id").withColumn("pairs", F.col("name_rows") * F.col("count"))
 
 
 def _keyed_like_inputs(owned: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
 from kopeck.functions.columns import all_of, month_start
-from kopeck.functions.masks import match_flags, matches_any
+from kopeck.functions.masks import matches_any, matching_masks
 from kopeck.functions.money import to_kopecks
 from kopeck.functions.text import distinct_words
 from kopeck.operators.daily_sums import Metric, daily_sums, rated_operations
@@ -31,24 +31,18 @@ def count_mask_hits(operations: DataFrame, lists: MaskLists) -> DataFrame:
     """For every mask, the operations that it matches (``hits``) and that nothing else in its list does.
 
     No hits mark a dead mask, and no ``sole_hits`` a redundant one. Only purposes that match a list at all are
-    tested mask by mask, and operations are counted per combination of masks before that is taken apart.
+    tested mask by mask.
     """
     purpose, list_name = F.col("comment_text"), F.col("list_name")
     in_lists = F.array(*[F.when(matches_any(purpose, masks), name) for name, masks in lists.items()])
-    flags = F.coalesce(*[match_flags(F.when(list_name == name, purpose), masks) for name, masks in lists.items()])
-    combinations = (
+    positions = [matching_masks(F.when(list_name == name, purpose), masks) for name, masks in lists.items()]
+    hits = (
         operations.select("comment_text", F.explode(in_lists).alias("list_name"))
         .dropna(subset="list_name")
-        .select("list_name", flags.alias("flags"))
-        .groupBy("list_name", "flags")
-        .count()
-    )
-    is_sole = F.regexp_count("flags", F.lit("1")) == 1
-    hits = (
-        combinations.select("*", F.posexplode(F.split("flags", "")).alias("position", "flag"))
-        .where(F.col("flag") == "1")
-        .groupBy("list_name", (F.col("position") + 1).alias("mask_no"))
-        .agg(F.sum("count").alias("hits"), F.sum(F.when(is_sole, F.col("count"))).alias("sole_hits"))
+        .select("list_name", F.concat(*positions).alias("matched"))
+        .withColumn("mask_no", F.explode_outer("matched"))
+        .groupBy("list_name", "mask_no")
+        .agg(F.count("*").alias("hits"), F.count_if(F.size("matched") == 1).alias("sole_hits"))
     )
     catalogue = operations.sparkSession.createDataFrame(
         [(name, number, mask) for name, masks in lists.items() for number, mask in enumerate(masks, start=1)],

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField
 from kopeck.bank import Bank
 from kopeck.functions.columns import any_null, any_of, labels_that_apply
 from kopeck.functions.money import parse_amount
-from kopeck.operators.joins import lookup
+from kopeck.operators.joins import fits_broadcast, lookup
 from kopeck.operators.ledger import clean_operations, legs, side_name
 from kopeck.operators.rates import newest_rates
 from kopeck.operators.rows import union_all
@@ -109,18 +109,9 @@ def incomplete_clients(clients: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def missing_targets(bank: Bank) -> DataFrame:
     """The accounts that operations name and the owners that accounts name, but that their table lacks."""
-    account_ids = bank.accounts.select("account_id").distinct()
-    client_ids = bank.clients.select("client_id").distinct()
-    unknown_accounts = lookup(legs(bank.operations), account_ids, "account_id", "left_anti", source=bank.accounts)
-    unknown_owners = lookup(bank.accounts, client_ids, "client_id", "left_anti", source=bank.clients)
-    return (
-        unknown_accounts.select(F.concat(side_name(), F.lit("_account")), "account_id")
-        .union(unknown_owners.select(F.lit("account_owner"), "client_id"))
-        .toDF("link_name", "missing_id")
-        .dropna(subset="missing_id")
-        .groupBy("link_name", "missing_id")
-        .agg(F.count("*").alias("row_count"))
-    )
+    used_accounts = legs(bank.operations).select(F.concat(side_name(), F.lit("_account")), "account_id")
+    used_owners = bank.accounts.select(F.lit("account_owner"), "client_id")
+    return _missing(used_accounts, bank.accounts, "account_id").union(_missing(used_owners, bank.clients, "client_id"))
 
 
 def dates_out_of_order(bank: Bank) -> DataFrame:
@@ -193,6 +184,18 @@ def operation_outcomes(bank: Bank) -> DataFrame:
     )
 
 
+def _missing(uses: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Count the ``uses`` (a link's name and an id) whose id is not in ``table``, shuffling only counts."""
+    uses, ids = uses.toDF("link_name", "missing_id").dropna(), table.select(F.col(key).alias("missing_id")).distinct()
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("link_name", "missing_id").agg(F.count("*").alias("row_count"))
+
+    if fits_broadcast(ids, source=table):
+        return counted(uses.join(F.broadcast(ids), "missing_id", "left_anti"))
+    return counted(uses).join(ids, "missing_id", "left_anti").select("link_name", "missing_id", "row_count")
+
+
 def _profile(field: StructField) -> Column:
     column = F.col(field.name)
     is_text = isinstance(field.dataType, StringType)

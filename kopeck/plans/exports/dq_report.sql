@@ -1,17 +1,3 @@
--- uses: exported_operations as ledger_operations, operations_clean, exported_accounts, exported_clients
-SELECT 'duplicate_clients' AS check_name, count(*) AS n
-FROM (SELECT client_id FROM exported_clients GROUP BY ALL HAVING count(*) > 1)
-UNION ALL
-SELECT 'duplicate_accounts', count(*)
-FROM (SELECT account_id FROM exported_accounts GROUP BY ALL HAVING count(*) > 1)
-UNION ALL
-SELECT 'incomplete_operations', count(*)
-FROM operations_clean
-WHERE account_db IS NULL OR account_cr IS NULL OR date_op IS NULL
-   OR amount IS NULL OR currency IS NULL OR comment_text IS NULL
-UNION ALL
-SELECT 'zero_operations', count(*) FROM operations_clean WHERE amount = 0
-UNION ALL
-SELECT 'incomplete_clients', count(*)
-FROM exported_clients
-WHERE client_id IS NULL OR client_name IS NULL OR client_type IS NULL OR legal_form IS NULL OR register_date IS NULL
+-- uses: exported_operations as ledger_operations, exported_accounts as bank_accounts, exported_clients as bank_clients
+-- uses: dq_table_report
+FROM dq_table_report

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from kopeck.functions.arithmetic import FLOAT32
+from kopeck.functions.columns import on_any_of
 from kopeck.functions.money import totals_as_doubles
 from kopeck.jobs import mart_reports
 from kopeck.jobs.publish import ALL_MARTS, publish_date, publish_marts, refresh_marts
+from kopeck.operators.metrics import MartRules
 from kopeck.scratch import new_folder
 from kopeck.sources.mart_store import MartStore
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, PAYMENTS_MART
@@ -20,6 +22,13 @@ def corporate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, [PAYMENTS_MART])[PAYMENTS_MART].read()
 
 
+def corporate_payments_float32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments mart in 32-bit money, for checking a migration figure by figure against a legacy mart."""
+    store = _new_store(spark)
+    publish_marts(read_bank(spark, data_dir), store, [PAYMENTS_MART], MartRules(money=FLOAT32))
+    return store[PAYMENTS_MART].read()
+
+
 def corporate_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account mart: daily turnover with the account's number, opening date and owner."""
     return _published(spark, data_dir, [ACCOUNT_MART])[ACCOUNT_MART].read()
@@ -49,7 +58,7 @@ def marts_incremental_refresh(
     bank, store = read_bank(spark, data_dir), _new_store(spark)
     refresh_marts(bank, store, published_up_to)
     refreshed = refresh_marts(bank, store)
-    return store[CLIENT_MART].read().withColumn("refreshed", F.col("CutoffDt").isin(refreshed))
+    return store[CLIENT_MART].read().withColumn("refreshed", on_any_of("CutoffDt", refreshed))
 
 
 def mart_period_query(

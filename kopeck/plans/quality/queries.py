@@ -11,6 +11,12 @@ from kopeck.scratch import new_folder
 from kopeck.sources.tables import read_accounts, read_bank, read_clients, read_ledger, read_table
 
 
+def dq_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five counts of the checking job, for the Parquet tables instead of CSV files."""
+    bank = read_bank(spark, data_dir)
+    return quality.summary(bank.operations, bank.accounts, bank.clients)
+
+
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client and account ids with several rows, and whether those rows agree."""
     return union_all(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kopeck.scratch import new_folder
 from kopeck.sources.export_lines import restore_files
 from kopeck.sources.exports import OPERATION_FILES, read_export, stream_export
-from kopeck.sources.tables import read_accounts, read_bank, read_table, table_path
+from kopeck.sources.tables import read_accounts, read_bank, read_ledger, read_table, table_path
 from kopeck.streaming.counters import DailyClose, DeliveryQuality
 from kopeck.streaming.feeds import files_per_batch, replay_ledger
 from kopeck.streaming.ingest import CsvIngest, Deduplication
@@ -13,6 +13,7 @@ from kopeck.streaming.job import StreamJob
 from kopeck.streaming.metrics import LivePaymentsMart, PersonLimitAlerts
 
 BATCHES = 3
+_POSTINGS_PER_STATE_PARTITION = 50_000_000
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -38,7 +39,9 @@ def stream_dq_counters(spark: SparkSession, data_dir: str, batches: int = BATCHE
 
 def stream_dedup_operations(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The ledger without postings that were delivered before."""
-    return _backfill(Deduplication(spark, new_folder(spark, "deduplication")), data_dir, batches)
+    needed = read_ledger(spark, data_dir).count() // _POSTINGS_PER_STATE_PARTITION
+    job = Deduplication(spark, new_folder(spark, "deduplication"), max(needed, spark.sparkContext.defaultParallelism))
+    return _backfill(job, data_dir, batches)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str, grace_days: int = 3, batches: int = BATCHES) -> DataFrame:

@@ -13,7 +13,7 @@ from kopeck.operators.joins import lookup
 from kopeck.scratch import stage
 from kopeck.sources.exports import ALL_KINDS, ExportKind, file_pattern, source_file_name
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def read_lines(spark: SparkSession, folder: str, kinds: Sequence[ExportKind] = ALL_KINDS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kopeck.functions.columns import on_any_of
 from kopeck.operators.rows import repeat_rows
 from kopeck.sources import files
 from kopeck.sources.tables import read_parquet
@@ -42,7 +43,7 @@ class DatedTable:
 
     def replace_date(self, rows: DataFrame, day: date) -> None:
         """Make the ``rows`` of ``day`` that date's partition, even if there are none."""
-        of_day = self._balanced(rows.where(F.col(self.partition) == day)).drop(self.partition)
+        of_day = self._balanced(rows.where(on_any_of(self.partition, [day]))).drop(self.partition)
         folder = files.join(self.path, self._folder_name(day))
         _overwriting(of_day.sortWithinPartitions(self.order), "static").parquet(folder)
 
@@ -52,7 +53,7 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame, days: Collection[date]) -> None:
         """:meth:`replace_date` for many dates in one job. Stored dates that no longer have rows are emptied."""
-        of_days = rows.where(F.col(self.partition).isin(list(days)))
+        of_days = rows.where(on_any_of(self.partition, days))
         folders = set(files.names_in(self.spark, self.path))
         stored = {day for day in days if self._folder_name(day) in folders}
         self.overwrite_dates(of_days)

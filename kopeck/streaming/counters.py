@@ -12,7 +12,7 @@ from kopeck.operators.quality import DELIVERY_COUNTERS, delivery_counters
 from kopeck.sources import files
 from kopeck.sources.schemas import DATE, DOUBLE, ID, OPERATIONS, TEXT, schema
 from kopeck.sources.tables import read_parquet, replace_table
-from kopeck.streaming.job import StreamJob, store_batch
+from kopeck.streaming.job import StreamJob
 
 _COUNTERS = schema(load_date=DATE, **dict.fromkeys(DELIVERY_COUNTERS, ID))
 _DAILY_TOTALS = schema(date_op=DATE, currency=TEXT, closed_count=ID, closed_amt=DOUBLE, late_count=ID, late_amt=DOUBLE)
@@ -31,9 +31,16 @@ class DeliveryQuality(StreamJob):
         return {"counters": stream.writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        _, shares = store_batch(delivery_counters(batch, self.accounts), files.join(self.folder, "shares"), batch_id)
-        counters = shares.groupBy("load_date").agg(*[F.sum(name).alias(name) for name in DELIVERY_COUNTERS])
-        replace_table(counters, self.table_path)
+        """Add the batch to the counters as they stood after the one before.
+
+        Those alternate between two folders, so a batch that is run again finds its starting point unchanged.
+        """
+        before, after = (files.join(self.folder, "running", str(number % 2)) for number in (batch_id - 1, batch_id))
+        counters = delivery_counters(batch, self.accounts)
+        if batch_id > 0:
+            both = counters.unionByName(read_parquet(self.spark, before, _COUNTERS))
+            counters = both.groupBy("load_date").agg(*[F.sum(name).alias(name) for name in DELIVERY_COUNTERS])
+        replace_table(replace_table(counters, after), self.table_path)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Streaming jobs that append operations to a table."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,13 +29,17 @@ class CsvIngest(StreamJob):
         return {"rows": typed.writeStream.format("parquet").option("path", self.table_path)}
 
 
+@dataclass(frozen=True)
 class Deduplication(StreamJob):
     """Appends each distinct posting once, however long after the first its copies are delivered.
 
     That means remembering every posting for good. To keep this affordable, the state holds only a SHA-256
-    digest of each and lies on disk in RocksDB, which checkpoints just the changes of a batch.
+    digest of each and lies on disk in RocksDB, which checkpoints just the changes of a batch. The number of
+    ``state_partitions`` is fixed by the first run and defaults to the session's shuffle partitions.
     """
 
+    state_partitions: int | None = None
+
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.table_path, OPERATION_FILES.schema)
 
@@ -43,7 +49,9 @@ class Deduplication(StreamJob):
         return {"rows": first_copies.drop("digest").writeStream.format("parquet").option("path", self.table_path)}
 
     def _settings(self) -> dict[str, str]:
+        partitions = self.state_partitions or self.spark.conf.get("spark.sql.shuffle.partitions")
         return {
+            "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.stateStore.providerClass": (
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),

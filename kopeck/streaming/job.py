@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common: starting, resuming and storing partial results exactly once."""
+"""What the streaming jobs have in common: a folder, starting, waiting and resuming."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kopeck.session import overridden
 from kopeck.sources import files
-from kopeck.sources.tables import read_parquet, replace_table
 
 
 @dataclass(frozen=True)
@@ -57,13 +56,3 @@ class StreamJob(ABC):
     def _settings(self) -> dict[str, str]:
         """Session settings that the queries are to start with."""
         return {}
-
-
-def store_batch(partial: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Store one batch's share of an additive result; returns that share and the shares of all batches so far.
-
-    Each batch has a subfolder of its own, so one that is run again after a failure replaces its share instead
-    of adding to it.
-    """
-    stored = replace_table(partial, files.join(folder, f"batch={batch_id}"))
-    return stored, read_parquet(partial.sparkSession, folder, partial.schema).drop("batch")

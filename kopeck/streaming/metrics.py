@@ -5,6 +5,7 @@ its unrounded sums, and the periods that it touches are then rebuilt from the su
 in Parquet and not in a state store, as there is one for every account and day and none ever expires.
 """
 
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kopeck.bank import Bank
-from kopeck.functions.columns import month_start
+from kopeck.functions.columns import on_any_of
 from kopeck.operators.account_activity import monthly_limit_alerts
 from kopeck.operators.daily_sums import merge_sums, round_and_add
 from kopeck.operators.marts import attach_owners, payments_mart
@@ -23,7 +24,8 @@ from kopeck.operators.metrics import STANDARD_RULES, MartRules, metric_sums
 from kopeck.sources import files
 from kopeck.sources.partitioned import DatedTable
 from kopeck.sources.schemas import DATE, DOUBLE, ID, MARTS, METRICS, PAYMENTS_MART, schema
-from kopeck.streaming.job import StreamJob, store_batch
+from kopeck.sources.tables import read_parquet, replace_table
+from kopeck.streaming.job import StreamJob
 
 _ALERTS = schema(AccountDB=ID, month_start=DATE, alert_date=DATE, alert_amt=DOUBLE, month_amt=DOUBLE)
 
@@ -36,11 +38,15 @@ class _MetricJob(StreamJob):
     rules: MartRules = STANDARD_RULES
 
     def _store_sums(self, batch: DataFrame, batch_id: int, names: Sequence[str]) -> tuple[list[date], DataFrame]:
-        """The dates on which the batch has sums, and the sums of all batches."""
+        """Store the batch's sums; returns the dates that they are on, and the sums of all batches so far.
+
+        Each batch has a subfolder of its own, so one that is run again replaces its sums instead of adding to
+        them. Sorting by date lets later batches skip the pages of the dates that they do not touch.
+        """
         sums = metric_sums(replace(self.bank, operations=batch), names, self.rules).dropna(subset="account_id")
-        # Sorted by date, the files of earlier batches can be skipped through when only some dates are wanted.
-        fresh, every = store_batch(sums.sortWithinPartitions("date_op"), files.join(self.folder, "sums"), batch_id)
-        return fresh.agg(F.collect_set("date_op")).first()[0], every
+        folder = files.join(self.folder, "sums")
+        fresh = replace_table(sums.sortWithinPartitions("date_op"), files.join(folder, f"batch={batch_id}"))
+        return fresh.agg(F.collect_set("date_op")).first()[0], read_parquet(self.spark, folder, sums.schema)
 
     def _account_days(self, sums: DataFrame, names: Sequence[str]) -> DataFrame:
         return round_and_add(merge_sums(sums, names), names, self.rules.money)
@@ -61,7 +67,7 @@ class LivePaymentsMart(_MetricJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         days, sums = self._store_sums(batch, batch_id, METRICS)
-        touched = self._account_days(sums.where(F.col("date_op").isin(days)), METRICS)
+        touched = self._account_days(sums.where(on_any_of("date_op", days)), METRICS)
         self._mart.overwrite_dates(payments_mart(attach_owners(touched, self.bank.accounts)))
 
 
@@ -88,7 +94,11 @@ class PersonLimitAlerts(_MetricJob):
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         days, sums = self._store_sums(batch, batch_id, ["FLAmt"])
         months = sorted({day.replace(day=1) for day in days})
-        if months:
-            touched = sums.where((F.col("date_op") >= months[0]) & month_start("date_op").isin(months))
-            alerts = monthly_limit_alerts(self._account_days(touched, ["FLAmt"]), "FLAmt", self.limit)
-            self._alerts.replace_dates(alerts.withColumnRenamed("account_id", "AccountDB"), months)
+        month_days = [day for month in months for day in _days_of(month)]
+        touched = self._account_days(sums.where(on_any_of("date_op", month_days)), ["FLAmt"])
+        alerts = monthly_limit_alerts(touched, "FLAmt", self.limit)
+        self._alerts.replace_dates(alerts.withColumnRenamed("account_id", "AccountDB"), months)
+
+
+def _days_of(month: date) -> list[date]:
+    return [month.replace(day=number + 1) for number in range(monthrange(month.year, month.month)[1])]

@@ -10,13 +10,15 @@ from tests.support import write_tables
 
 FIRST_DAY = date(2023, 11, 28)
 DAYS = [FIRST_DAY + timedelta(days=n) for n in (0, 4, 30, 35, 64, 66, 92, 93, 94, 95, 97, 100, 101, 108, 122, 124)]
-ACCOUNTS = [*range(1, 19), 0, -7, 40702, 40802, 2**40 + 1, 2**62]
+DAYS += [date(202, 3, 5), date(1582, 10, 10), date(9999, 1, 1)]
+ACCOUNTS = [*range(1, 19), 0, -7, 40702, 40802, 2**40 + 1, 2**62, 2**63 - 1, -(2**63)]
 OWNERS = [*range(101, 112), 0, 2**41]
 AMOUNTS = [
     "100", "100,00", "95,5", "90", "89,99", "91.005", "-100", "-95,50", "0", "0,004", "1,0E+02", " 1234,565 ",
     "+,5", "7,", "600000", "-600000", "20000001,00", "0,01", "1 000,50", "1,234,56", "12-50", "NaN", "", "١٢",
+    "9999999999999999,99", "-9999999999999999,99",
 ]
-CURRENCIES = ["RUB"] * 8 + ["USD", "USD", "EU", "KZT", "TRY", "GBP", "AED", "rub", "RUB "]
+CURRENCIES = ["RUB"] * 8 + ["USD", "USD", "EU", "KZT", "TRY", "CHF", "GBP", "AED", "rub", "RUB "]
 PURPOSES = [
     "оплата за а/м форд", "ФОРД", "Ford Focus", "рама", "мойка а\\м", "киа рио", "молоко 3,2%", "МОЛОКО",
     "мoлoкo", "осмотр", "с/х\nпродукция", "с\\х товары", "чай зелёный", "аренда офиса", "аренда и ремонт",
@@ -33,6 +35,7 @@ RATES = [
     ("EU", "91,27", DAYS[3]), ("EU", "90,0051", DAYS[3]), ("EU", None, DAYS[3]), ("EU", "88", None),
     ("KZT", "-0,1456", DAYS[1]), ("KZT", "0,15", date(2023, 1, 1)),
     ("TRY", "уточняется", DAYS[1]), ("TRY", "3,1", FIRST_DAY), ("AED", "17", None), (None, "12,34", DAYS[0]),
+    ("CHF", "99,9", date(100, 1, 1)),
 ]
 MASKS = [
     ("rent", "%аренд%"), ("rent", "%аренд%"), ("building", "%ремонт%"), ("building", "щеб_нь"),

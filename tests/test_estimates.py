@@ -58,6 +58,14 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
             assert sum(amount <= value for amount in amounts) >= (share - 0.001) * len(amounts) - 1
 
 
+def test_quantiles_hold_when_a_group_is_far_larger_than_its_sketch(spark):
+    amount = (F.col("id") + 1).cast("string").alias("amount")
+    operations = spark.range(1_000_000).select(amount, F.lit(DAY).alias("date_op"), F.lit("RUB").alias("currency"))
+    (row,) = estimates.amount_quantiles(operations).collect()
+    assert row.op_count == 1_000_000
+    assert (row.p50, row.p90, row.p99) == pytest.approx((500_000, 900_000, 990_000), abs=1_000)
+
+
 def test_a_barely_heavy_account_is_found_among_many_rare_ones(spark):
     payer = F.when(F.col("id") % 500 == 0, -1).when(F.col("id") % 600 == 1, -2).otherwise(F.col("id"))
     operations = spark.range(100_000).select(payer.alias("account_db"), F.lit(None).cast("long").alias("account_cr"))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kopeck import FLOAT32, MartRules
@@ -12,8 +13,10 @@ from kopeck.operators.ledger import clean_operations
 from kopeck.operators.metric_variants import payments_in_both_arithmetics
 from kopeck.operators.metrics import single_metric
 from kopeck.operators.rates import clean_rates
+from kopeck.plans.marts.queries import corporate_payments_float32
 from kopeck.plans.metrics.queries import payment_amt_float32
-from tests.support import DAY, assert_matches_statement, bank_of, day, ledger, op, table
+from kopeck.sources.schemas import METRICS
+from tests.support import DAY, assert_matches_statement, bank_of, day, ledger, op, stated_rows, table
 
 READABLE = {
     "1234,56": "1234.56",
@@ -120,3 +123,14 @@ def test_float_figures_come_with_the_exact_payments(spark, awkward_dir):
     both = payment_amt_float32(spark, awkward_dir)
     assert_matches_statement(both.drop("float_amt"), awkward_dir, "payment_amt")
     assert all((row.float_amt is None) == (row.PaymentAmt is None) for row in both.collect())
+
+
+def test_the_float_mart_has_the_rows_of_the_exact_one_and_nearly_its_figures(spark, tiny_dir):
+    def in_order(rows):
+        return pd.DataFrame(rows).sort_values(["AccountId", "ClientId", "CutoffDt", "PaymentAmt"], ignore_index=True)
+
+    exact = in_order(stated_rows(tiny_dir, "corporate_payments"))
+    legacy = in_order(corporate_payments_float32(spark, tiny_dir).toArrow().to_pylist())
+    assert not legacy.equals(exact)
+    assert legacy.drop(columns=list(METRICS)).equals(exact.drop(columns=list(METRICS)))
+    pd.testing.assert_frame_equal(legacy, exact, rtol=1e-6, atol=0.1)

@@ -1,6 +1,7 @@
 """Writing the marts, replacing parts of them, recovering from interruptions and reading them back."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -92,6 +93,15 @@ def test_a_refresh_rewrites_only_touched_dates_and_equals_a_full_build(store, ba
     assert file_states(store.folder) == everything
 
 
+def test_a_refresh_copes_with_operations_dated_centuries_ago(spark, store):
+    mistyped = [date(202, 3, 5), date(1582, 10, 10)]
+    operations = [op(1, 2), *[op(1, 2, on=on, loaded=day(5)) for on in mistyped]]
+    bank = bank_of(spark, operations, ACCOUNTS, CLIENTS, [("RUB", "1", date(1, 1, 1))])
+    refresh_marts(bank, store, up_to=DAY)
+    assert refresh_marts(bank, store) == mistyped
+    assert set(rows_of(store[CLIENT_MART].read(), "CutoffDt")) == {(on,) for on in [*mistyped, DAY]}
+
+
 @pytest.mark.parametrize("failing_write", ["replace_all", "replace_dates"])
 def test_an_interrupted_refresh_is_made_good_by_the_next(store, bank, full_build, monkeypatch, failing_write):
     write = getattr(DatedTable, failing_write)
