@@ -1,13 +1,15 @@
 """Small expressions shared by many operators."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_GREGORIAN_ERA = date(1583, 1, 1)
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
@@ -39,12 +41,16 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def on_any_of(day: Column | str, days: Iterable[date]) -> Column:
-    """Whether ``day`` is one of ``days``.
+def on_any_of(name: str, days: Collection[date]) -> Column:
+    """Whether the date column ``name`` is one of ``days``, as a filter that reaches the scan.
 
-    They go in as SQL literals, since Python's own conversion garbles the ancient dates that typing errors make.
+    Date literals and pushed-down filters pass through Java's old calendar, which garbles some of the ancient
+    dates that typing errors produce. Those are compared as text instead.
     """
-    return (F.col(day) if isinstance(day, str) else day).isin([F.expr(f"DATE '{one.isoformat()}'") for one in days])
+    column = F.col(name)
+    ancient = [day.isoformat() for day in days if day < _GREGORIAN_ERA]
+    modern = column.isin([day for day in days if day >= _GREGORIAN_ERA])
+    return modern | ((column < _GREGORIAN_ERA) & column.cast("string").isin(ancient)) if ancient else modern
 
 
 def fingerprint(names: Sequence[str]) -> Column:

@@ -5,7 +5,6 @@ its unrounded sums, and the periods that it touches are then rebuilt from the su
 in Parquet and not in a state store, as there is one for every account and day and none ever expires.
 """
 
-from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kopeck.bank import Bank
-from kopeck.functions.columns import on_any_of
+from kopeck.functions.columns import month_start, on_any_of
 from kopeck.operators.account_activity import monthly_limit_alerts
 from kopeck.operators.daily_sums import merge_sums, round_and_add
 from kopeck.operators.marts import attach_owners, payments_mart
@@ -38,18 +37,30 @@ class _MetricJob(StreamJob):
     rules: MartRules = STANDARD_RULES
 
     def _store_sums(self, batch: DataFrame, batch_id: int, names: Sequence[str]) -> tuple[list[date], DataFrame]:
-        """Store the batch's sums; returns the dates that they are on, and the sums of all batches so far.
+        """Store the batch's sums; returns the dates that they are on, and all sums so far of those dates' months.
 
-        Each batch has a subfolder of its own, so one that is run again replaces its sums instead of adding to
-        them. Sorting by date lets later batches skip the pages of the dates that they do not touch.
+        Sums are filed by month and batch. A batch that is run again thus replaces its own, and the months that
+        a batch does not touch are not even listed, however long the job has been running.
         """
         sums = metric_sums(replace(self.bank, operations=batch), names, self.rules).dropna(subset="account_id")
         folder = files.join(self.folder, "sums")
-        fresh = replace_table(sums.sortWithinPartitions("date_op"), files.join(folder, f"batch={batch_id}"))
-        return fresh.agg(F.collect_set("date_op")).first()[0], read_parquet(self.spark, folder, sums.schema)
+        (
+            sums.withColumns({"month": month_start("date_op"), "batch": F.lit(batch_id)})
+            .sortWithinPartitions("month", "batch", "date_op")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(folder, mode="overwrite", partitionBy=["month", "batch"])
+        )
+
+        def stored(months: str, batches: str) -> DataFrame:
+            pattern = files.join(files.escape_glob(folder), f"month={months}", f"batch={batches}")
+            found = [pattern] if files.matches_anything(self.spark, pattern) else []
+            return self.spark.read.schema(sums.schema).parquet(*found)
+
+        days = stored("*", str(batch_id)).agg(F.collect_set("date_op")).first()[0]
+        return days, stored("{" + ",".join(map(str, _months_of(days))) + "}", "*")
 
     def _account_days(self, sums: DataFrame, names: Sequence[str]) -> DataFrame:
-        return round_and_add(merge_sums(sums, names), names, self.rules.money)
+        return round_and_add(merge_sums(sums, names, self.rules.money), names, self.rules.money)
 
 
 class LivePaymentsMart(_MetricJob):
@@ -93,12 +104,9 @@ class PersonLimitAlerts(_MetricJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         days, sums = self._store_sums(batch, batch_id, ["FLAmt"])
-        months = sorted({day.replace(day=1) for day in days})
-        month_days = [day for month in months for day in _days_of(month)]
-        touched = self._account_days(sums.where(on_any_of("date_op", month_days)), ["FLAmt"])
-        alerts = monthly_limit_alerts(touched, "FLAmt", self.limit)
-        self._alerts.replace_dates(alerts.withColumnRenamed("account_id", "AccountDB"), months)
+        alerts = monthly_limit_alerts(self._account_days(sums, ["FLAmt"]), "FLAmt", self.limit)
+        self._alerts.replace_dates(alerts.withColumnRenamed("account_id", "AccountDB"), _months_of(days))
 
 
-def _days_of(month: date) -> list[date]:
-    return [month.replace(day=number + 1) for number in range(monthrange(month.year, month.month)[1])]
+def _months_of(days: Sequence[date]) -> list[date]:
+    return sorted({day.replace(day=1) for day in days})

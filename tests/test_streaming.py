@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kopeck import read_bank
+from kopeck import FLOAT32, MartRules, read_bank
 from kopeck.sources import schemas
 from kopeck.sources.exports import OPERATION_FILES, stream_export
 from kopeck.sources.partitioned import DatedTable
@@ -85,6 +85,12 @@ def test_the_live_mart_rounds_whole_sums_and_rewrites_only_touched_dates(spark,
     assert file_states(f"{job.table_path}/CutoffDt={day(1)}") == other_date != {}
 
 
+def test_the_live_mart_follows_the_rules_and_survives_a_batch_in_which_nothing_counts(spark, tmp_path, deliver):
+    job = LivePaymentsMart(spark, str(tmp_path / "job"), bank_of(spark, [], [account(1, 10)]), MartRules(money=FLOAT32))
+    assert deliver(job, [op(1, 2, currency="GBP")]).collect() == []
+    assert rows_of(deliver(job, [op(1, 2, "20000001")]), "PaymentAmt") == Counter([(20000000.0,)])
+
+
 def test_a_batch_that_fails_between_its_writes_raises_and_is_not_counted_twice(spark, tmp_path, deliver, monkeypatch):
     def fail(*_):
         raise OSError("storage went away")
