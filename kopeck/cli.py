@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kopeck.bank import CLEARING_ACCOUNT, TAX_ACCOUNT, Bank
@@ -45,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("kopeck").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except (FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(f"kopeck: {error}") from error
 
 
 def build(args: argparse.Namespace) -> None:

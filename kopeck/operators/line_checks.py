@@ -10,7 +10,9 @@ from kopeck.sources import schemas
 from kopeck.sources.export_lines import data_lines, is_of_kind
 from kopeck.sources.exports import ALL_KINDS, CSV_FORMAT, ExportKind, read_field
 
-_NUMBER_READERS = {"amount": parse_amount, "rate": parse_rate}
+# In order of precedence. The only text columns that can be unreadable are those that hold numbers.
+_REASONS = {schemas.ID: "bad_id", schemas.DATE: "bad_date", schemas.TEXT: "bad_number"}
+_NUMBERS = {"amount": parse_amount, "rate": parse_rate}
 
 
 def damaged_lines(lines: DataFrame) -> DataFrame:
@@ -32,16 +34,11 @@ def _fields(kind: ExportKind) -> Column:
 
 
 def _fault(fields: Column, kind: ExportKind) -> Column:
-    unreadable: dict[str, list[Column]] = {"bad_id": [], "bad_date": [], "bad_number": []}
-    for field in kind.schema:
-        text = fields[field.name]
-        if field.name in _NUMBER_READERS:
-            reason, value = "bad_number", _NUMBER_READERS[field.name](text)
-        elif field.dataType != schemas.TEXT:
-            reason, value = "bad_id" if field.dataType == schemas.ID else "bad_date", read_field(text, field.dataType)
-        else:
-            continue
-        unreadable[reason].append(text.isNotNull() & value.isNull())
+    unreadable: dict[str, list[Column]] = {reason: [] for reason in _REASONS.values()}
+    for heading, column in kind.columns.items():
+        text = fields[heading]
+        value = _NUMBERS[column.name](text) if column.name in _NUMBERS else read_field(text, column.dataType)
+        unreadable[_REASONS[column.dataType]].append(text.isNotNull() & value.isNull())
     fault = F.when(fields["misfit"].isNotNull(), "field_count")
     for reason, conditions in unreadable.items():
         fault = fault.when(any_of(conditions), reason)

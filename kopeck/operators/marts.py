@@ -8,7 +8,7 @@ often they hold each row; writing them, or :func:`kopeck.operators.rows.repeat_r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
@@ -34,12 +34,9 @@ def attach_owners(days: DataFrame, accounts: DataFrame) -> DataFrame:
     marks the two-sided days whose sides therefore stay in separate rows. ``account_rows`` counts the
     account's rows over all owners.
     """
-    owners = (
-        accounts.dropna(subset="account_id")
-        .groupBy("account_id", "client_id")
-        .agg(F.count("*").alias("listings"))
-        .withColumn("account_rows", F.sum("listings").over(Window.partitionBy("account_id")))
-    )
+    listed = accounts.groupBy("account_id", "client_id").agg(F.count("*").alias("listings"))
+    rows = accounts.groupBy("account_id").agg(F.count("*").alias("account_rows"))
+    owners = lookup(listed, rows, "account_id", source=accounts)
     two_sided = F.col(presence("PaymentAmt")) & F.col(presence("EnrollementAmt"))
     has_owner, listings = F.col("client_id").isNotNull(), F.col("listings")
     return days.join(broadcast_if_small(owners, source=accounts), "account_id").select(

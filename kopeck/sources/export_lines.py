@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from kopeck.functions.columns import any_of
 from kopeck.operators.joins import lookup
 from kopeck.scratch import stage
+from kopeck.sources import files
 from kopeck.sources.exports import ALL_KINDS, ExportKind, file_pattern, source_file_name
+from kopeck.sources.schemas import TEXT, schema
+from kopeck.sources.tables import read_paths
 
 LINES_PER_PART = 250_000
 
@@ -22,7 +25,10 @@ def read_lines(spark: SparkSession, folder: str, kinds: Sequence[ExportKind] = A
     Large files are read in splits as usual. Each split numbers its own lines and is then shifted by the
     number of lines in the splits before it.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(file_pattern(folder, *kinds))
+    paths = files.matching(spark, file_pattern(folder, *kinds))
+    if not paths:
+        raise FileNotFoundError(f"no export file in {folder}")
+    text = read_paths(spark, paths, schema(value=TEXT), "text", recursiveFileLookup="true")
     scanned = stage(
         text.select(
             source_file_name().alias("file_name"),

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from kopeck.bank import Bank
 from kopeck.sources import files, schemas
-from kopeck.sources.tables import file_stream
+from kopeck.sources.tables import file_stream, read_paths
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,12 @@ class ExportKind:
     @property
     def text_schema(self) -> StructType:
         """The fields as the CSV parser yields them, before ids and dates are read."""
-        return schemas.schema(**dict.fromkeys(self.schema.names, schemas.TEXT))
+        return schemas.schema(**dict.fromkeys(self.headings, schemas.TEXT))
+
+    @property
+    def columns(self) -> dict[str, StructField]:
+        """The table column that each heading stands for."""
+        return dict(zip(self.headings, self.schema))
 
 
 CLIENT_FILES = ExportKind("Clients", ("ClientId", "ClientName", "Type", "Form", "RegisterDate"), schemas.CLIENTS)
@@ -69,14 +74,12 @@ def read_export(spark: SparkSession, folder: str, kind: ExportKind, missing_ok:
 
     A folder without such a file is an error, or with ``missing_ok`` an empty table.
     """
-    pattern = file_pattern(folder, kind)
-    if files.matches_anything(spark, pattern):
-        raw = spark.read.schema(kind.text_schema).options(**_FILE_OPTIONS).csv(pattern)
-        return raw.select(_typed_columns(kind))
-    if not (missing_ok and files.exists(spark, folder)):
-        raise FileNotFoundError(f"no {kind.prefix} file in {folder}")
-    log.warning("no %s file in %s", kind.prefix, folder)
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in kind.schema])
+    paths = files.matching(spark, file_pattern(folder, kind))
+    if not paths:
+        if not (missing_ok and files.exists(spark, folder)):
+            raise FileNotFoundError(f"no {kind.prefix} file in {folder}")
+        log.warning("no %s file in %s", kind.prefix, folder)
+    return read_paths(spark, paths, kind.text_schema, "csv", **_FILE_OPTIONS).select(_typed_columns(kind))
 
 
 def stream_export(
@@ -117,4 +120,4 @@ def _unescape(path: Column) -> Column:
 
 
 def _typed_columns(kind: ExportKind) -> list[Column]:
-    return [read_field(F.col(field.name), field.dataType).alias(field.name) for field in kind.schema]
+    return [read_field(F.col(heading), field.dataType).alias(field.name) for heading, field in kind.columns.items()]

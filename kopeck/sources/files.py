@@ -28,10 +28,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether the glob ``pattern`` matches a file or folder."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that the glob ``pattern`` matches."""
     filesystem, location = resolve(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

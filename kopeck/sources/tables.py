@@ -1,5 +1,7 @@
 """Plain Parquet tables. The inputs lie together in one folder, each at ``<table name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -10,7 +12,12 @@ from kopeck.sources import files, schemas
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet file or folder at exactly ``path``. With the schema given, an empty folder is readable too."""
-    return spark.read.schema(schema).parquet(files.escape_glob(path))
+    return read_paths(spark, [path], schema, "parquet")
+
+
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType, form: str, **options: str) -> DataFrame:
+    """The rows of exactly these files or folders, which may be none, in the file format ``form``."""
+    return spark.read.load([files.escape_glob(path) for path in paths], form, schema, **options)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

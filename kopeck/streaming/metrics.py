@@ -23,7 +23,7 @@ from kopeck.operators.metrics import STANDARD_RULES, MartRules, metric_sums
 from kopeck.sources import files
 from kopeck.sources.partitioned import DatedTable
 from kopeck.sources.schemas import DATE, DOUBLE, ID, MARTS, METRICS, PAYMENTS_MART, schema
-from kopeck.sources.tables import read_parquet, replace_table
+from kopeck.sources.tables import read_paths
 from kopeck.streaming.job import StreamJob
 
 _ALERTS = schema(AccountDB=ID, month_start=DATE, alert_date=DATE, alert_amt=DOUBLE, month_amt=DOUBLE)
@@ -39,8 +39,8 @@ class _MetricJob(StreamJob):
     def _store_sums(self, batch: DataFrame, batch_id: int, names: Sequence[str]) -> tuple[list[date], DataFrame]:
         """Store the batch's sums; returns the dates that they are on, and all sums so far of those dates' months.
 
-        Sums are filed by month and batch. A batch that is run again thus replaces its own, and the months that
-        a batch does not touch are not even listed, however long the job has been running.
+        Sums are filed by month and batch. A batch that is run again thus replaces its own, and the files of months
+        that it does not touch are not opened, however long the job has been running.
         """
         sums = metric_sums(replace(self.bank, operations=batch), names, self.rules).dropna(subset="account_id")
         folder = files.join(self.folder, "sums")
@@ -53,8 +53,7 @@ class _MetricJob(StreamJob):
 
         def stored(months: str, batches: str) -> DataFrame:
             pattern = files.join(files.escape_glob(folder), f"month={months}", f"batch={batches}")
-            found = [pattern] if files.matches_anything(self.spark, pattern) else []
-            return self.spark.read.schema(sums.schema).parquet(*found)
+            return read_paths(self.spark, files.matching(self.spark, pattern), sums.schema, "parquet")
 
         days = stored("*", str(batch_id)).agg(F.collect_set("date_op")).first()[0]
         return days, stored("{" + ",".join(map(str, _months_of(days))) + "}", "*")

@@ -58,6 +58,12 @@ def test_build_one_date_with_other_rules(run, exports, tmp_path):
     assert "|9.9049384E7|" in run("sql", tmp_path / "marts", "SELECT TaxAmt FROM corporate_payments")
 
 
+@pytest.mark.parametrize("command, folders", [("build", 2), ("check", 1), ("quarantine", 2), ("show", 1)])
+def test_a_missing_folder_is_reported_in_one_line(run, tmp_path, command, folders):
+    with pytest.raises(SystemExit, match="^kopeck: .*nowhere.*$"):
+        run(command, *[tmp_path / "nowhere"] * folders)
+
+
 def test_check_and_quarantine_both_formats(run, exports, tables, tmp_path):
     assert "|incomplete_operations|1|" in run("check", exports)
     assert "|zero_operations|1|" in run("check", tables, "--format", "parquet")
