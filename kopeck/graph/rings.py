@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kopeck.bank import TECHNICAL_ACCOUNTS
 from kopeck.functions.columns import all_of
 from kopeck.graph.edges import between_accounts
-from kopeck.operators.joins import lookup, skew_join
+from kopeck.operators.joins import filter_and_reduce, lookup, skew_join
 from kopeck.operators.ledger import payments
 from kopeck.scratch import stage, workspace
 
@@ -45,14 +45,15 @@ def find_rings(
         busyness = keep(cells.select(F.explode(F.array("payer", "payee")).alias("account")).groupBy("account").count())
         triangles = _triangles(cells, busyness, reach={"day": max_days, "band": 2})
         openings = stage(_openings(triangles, max_days), "ring-openings")
-    opening_cells = openings.select(_CELL).distinct()
-    first_payments = lookup(transfers, opening_cells, _CELL, "left_semi", source=openings).select(*_CELL, "amount")
+    first_payments = filter_and_reduce(
+        transfers, openings.select(_CELL), "left_semi", lambda rows: rows.select(*_CELL, "amount").distinct(), openings
+    )
 
     def in_range(follow_up: str) -> Column:
         return (F.col(follow_up) <= F.col("amount")) & (F.col(follow_up) * 100 >= F.col("amount") * min_percent)
 
     return (
-        lookup(first_payments.distinct(), openings, _CELL, "inner")
+        lookup(first_payments, openings, _CELL, "inner")
         .where((in_range("second_min") | in_range("second_max")) & (in_range("third_min") | in_range("third_max")))
         .groupBy(
             F.col("payer").alias("account_a"),

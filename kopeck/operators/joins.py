@@ -4,7 +4,7 @@ Accounts and clients grow with the ledger, so they are broadcast only after thei
 Beyond the limit the same join is a shuffle, shaped so that adaptive execution can split its hot keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -42,6 +42,21 @@ def lookup(
     return skew_join(rows, table, keys, how)
 
 
+def filter_and_reduce(
+    rows: DataFrame, keys: DataFrame, how: str, reduce: Callable[[DataFrame], DataFrame], source: DataFrame
+) -> DataFrame:
+    """``reduce`` the ``rows`` that are (``left_semi``) or are not (``left_anti``) among ``keys``.
+
+    ``reduce`` must group by the key columns at least. If the keys can be broadcast the filter comes first, and
+    otherwise last, so that single rows are never shuffled. ``source`` is as for :func:`lookup`.
+    """
+    distinct = keys.distinct()
+    if fits_broadcast(distinct, source):
+        return reduce(rows.join(F.broadcast(distinct), keys.columns, how))
+    reduced = reduce(rows)
+    return skew_join(reduced, distinct, keys.columns, how).select(reduced.columns)
+
+
 def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
@@ -50,6 +65,8 @@ def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "
     key afterwards fails the second. Null-safe equality partitions by derived expressions that no neighbouring
     step shares, so both conditions hold; without null keys on one side it means the same as equality.
     """
+    if how in ("inner", "left_semi"):
+        rows = rows.dropna(subset=list(on))
     twins = {key: f"_{key}_of_table" for key in on}
     keyed = table.dropna(subset=list(on)).withColumnsRenamed(twins)
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.functions.arithmetic import EXACT, Money
+from kopeck.operators.rows import where_computed
 
 DEBIT, CREDIT = "debit", "credit"
 OWN_ACCOUNT = {DEBIT: "account_db", CREDIT: "account_cr"}
@@ -18,7 +19,7 @@ def clean_operations(operations: DataFrame, money: Money = EXACT) -> DataFrame:
 def payments(operations: DataFrame) -> DataFrame:
     """The cleaned operations that move money: a positive amount, with both accounts and the date given."""
     complete = operations.dropna(subset=["account_db", "account_cr", "date_op"])
-    return clean_operations(complete).where(F.col("amount") > 0)
+    return where_computed(clean_operations(complete), F.col("amount") > 0)
 
 
 def legs(operations: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.functions.columns import month_number
-from kopeck.operators.joins import lookup
+from kopeck.operators.joins import filter_and_reduce
 from kopeck.operators.ledger import clean_operations, payments
+from kopeck.operators.rows import repeat_rows
 from kopeck.scratch import stage
 
 _SERIES = ["account_db", "account_cr", "currency", "amount"]
@@ -19,22 +20,25 @@ def match_reversals(operations: DataFrame, window_days: int = 30) -> DataFrame:
     """
     shown = ["account_db", "account_cr", "date_op", "amount", "currency"]
     with_minus = clean_operations(operations.where(F.col("amount").contains("-")))
-    reversals = stage(with_minus.where(F.col("amount") < 0).select(shown), "reversals")
-
-    negated = payments(operations).withColumn("amount", -F.col("amount"))
-    payment_days = (
-        lookup(negated, reversals.select(_SERIES).distinct(), _SERIES, "left_semi", source=reversals)
-        .groupBy(*_SERIES, F.col("date_op").alias("paid_on"))
-        .count()
+    counted = with_minus.where(F.col("amount") < 0).groupBy(shown).agg(F.count("*").alias("copies"))
+    reversals = stage(counted, "reversals")
+    payment_days = filter_and_reduce(
+        payments(operations).withColumn("amount", -F.col("amount")),
+        reversals.select(_SERIES),
+        "left_semi",
+        lambda rows: rows.groupBy(*_SERIES, F.col("date_op").alias("paid_on")).count(),
+        source=reversals,
     )
-    candidates = (
-        reversals.distinct()
-        .join(payment_days, _SERIES)
-        .where(F.datediff("date_op", "paid_on").between(0, window_days))
-        .groupBy(shown)
-        .agg(F.sum("count").alias("candidate_count"), F.max("paid_on").alias("original_date"))
+    in_window = F.datediff("date_op", "paid_on").between(0, window_days)
+    matched = (
+        reversals.join(payment_days, _SERIES, "left")
+        .groupBy(*shown, "copies")
+        .agg(
+            F.sum(F.when(in_window, F.col("count")).otherwise(0)).alias("candidate_count"),
+            F.max(F.when(in_window, F.col("paid_on"))).alias("original_date"),
+        )
     )
-    return lookup(reversals, candidates, shown, source=reversals).fillna(0, "candidate_count")
+    return repeat_rows(matched, spread_by=[])
 
 
 def standing_payments(operations: DataFrame, min_months: int = 3) -> DataFrame:

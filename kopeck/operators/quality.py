@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField
 from kopeck.bank import Bank
 from kopeck.functions.columns import any_null, any_of, labels_that_apply
 from kopeck.functions.money import parse_amount
-from kopeck.operators.joins import fits_broadcast, lookup
+from kopeck.operators.joins import filter_and_reduce, lookup
 from kopeck.operators.ledger import clean_operations, legs, side_name
 from kopeck.operators.rates import newest_rates
 from kopeck.operators.rows import union_all
@@ -185,15 +185,14 @@ def operation_outcomes(bank: Bank) -> DataFrame:
 
 
 def _missing(uses: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Count the ``uses`` (a link's name and an id) whose id is not in ``table``, shuffling only counts."""
-    uses, ids = uses.toDF("link_name", "missing_id").dropna(), table.select(F.col(key).alias("missing_id")).distinct()
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("link_name", "missing_id").agg(F.count("*").alias("row_count"))
-
-    if fits_broadcast(ids, source=table):
-        return counted(uses.join(F.broadcast(ids), "missing_id", "left_anti"))
-    return counted(uses).join(ids, "missing_id", "left_anti").select("link_name", "missing_id", "row_count")
+    """Count the ``uses`` (a link's name and an id) whose id is not in ``table``."""
+    return filter_and_reduce(
+        uses.toDF("link_name", "missing_id").dropna(),
+        table.select(F.col(key).alias("missing_id")),
+        "left_anti",
+        lambda rows: rows.groupBy("link_name", "missing_id").agg(F.count("*").alias("row_count")),
+        source=table,
+    )
 
 
 def _profile(field: StructField) -> Column:

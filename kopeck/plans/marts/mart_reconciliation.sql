@@ -1,13 +1,17 @@
+-- The marts count with their figures as published, which are doubles; going by way of text rounds them correctly.
 -- uses: daily_metrics, exact_payments_mart, exact_account_mart, exact_client_mart
-WITH turnover AS (
-    SELECT CutoffDt, total AS ledger_amt FROM daily_metrics WHERE metric IN ('PaymentAmt', 'EnrollementAmt')
-    UNION ALL BY NAME
+WITH mart_figures AS (
     SELECT CutoffDt, unnest([PaymentAmt, EnrollementAmt]) AS payments_amt FROM exact_payments_mart
     UNION ALL BY NAME
     SELECT CutoffDt, TotalAmt AS account_amt FROM exact_account_mart
     UNION ALL BY NAME
     SELECT CutoffDt, TotalAmt AS info_amt FROM exact_client_mart
 ),
+turnover AS (
+    SELECT CutoffDt, total AS ledger_amt FROM daily_metrics WHERE metric IN ('PaymentAmt', 'EnrollementAmt')
+    UNION ALL BY NAME
+    SELECT CutoffDt, COLUMNS('_amt')::VARCHAR::DOUBLE::VARCHAR::DECIMAL(38, 2) FROM mart_figures
+),
 daily AS (SELECT CutoffDt, coalesce(sum(COLUMNS('_amt')), 0) FROM turnover GROUP BY CutoffDt)
 SELECT CutoffDt, COLUMNS('_amt')::DOUBLE,
        ledger_amt = payments_amt AND payments_amt = account_amt AND account_amt = info_amt AS balanced

@@ -44,22 +44,22 @@ class DatedTable:
     def replace_date(self, rows: DataFrame, day: date) -> None:
         """Make the ``rows`` of ``day`` that date's partition, even if there are none."""
         of_day = self._balanced(rows.where(on_any_of(self.partition, [day]))).drop(self.partition)
-        folder = files.join(self.path, self._folder_name(day))
-        _overwriting(of_day.sortWithinPartitions(self.order), "static").parquet(folder)
+        _overwriting(of_day.sortWithinPartitions(self.order), "static").parquet(self._folder(day))
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions of the dates that occur in ``rows``."""
         self._write_partitions(rows, "dynamic")
 
     def replace_dates(self, rows: DataFrame, days: Collection[date]) -> None:
-        """:meth:`replace_date` for many dates in one job. Stored dates that no longer have rows are emptied."""
-        of_days = rows.where(on_any_of(self.partition, days))
-        folders = set(files.names_in(self.spark, self.path))
-        stored = {day for day in days if self._folder_name(day) in folders}
-        self.overwrite_dates(of_days)
-        if stored:
-            filled = {day for (day,) in of_days.select(self.partition).distinct().collect()}
-            for day in sorted(stored - filled):
+        """:meth:`replace_date` for many dates in one job.
+
+        That job passes over a stored date that no longer has rows. Such a date shows by an old file surviving,
+        and is then emptied.
+        """
+        old_files = {day: files.any_entry(self.spark, self._folder(day)) for day in days}
+        self.overwrite_dates(rows.where(on_any_of(self.partition, days)))
+        for day, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
                 self.replace_date(rows.limit(0), day)
 
     def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
@@ -73,8 +73,8 @@ class DatedTable:
             return repeat_rows(rows.selectExpr(*columns, "copies"), spread_by=by)
         return rows.selectExpr(*columns).hint("rebalance", *by)
 
-    def _folder_name(self, day: date) -> str:
-        return f"{self.partition}={day.isoformat()}"
+    def _folder(self, day: date) -> str:
+        return files.join(self.path, f"{self.partition}={day.isoformat()}")
 
 
 def _overwriting(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

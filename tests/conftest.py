@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kopeck.operators.joins import BROADCAST_LIMIT_SETTING
 from kopeck.session import overridden
 from tests.awkward_bank import write_awkward_bank
+from tests.support import NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -55,5 +55,5 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes on tables too large to broadcast."""
-    with overridden(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, NO_BROADCASTS):
         yield

@@ -11,9 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kopeck.bank import Bank
+from kopeck.operators.joins import BROADCAST_LIMIT_SETTING
 from kopeck.plans.catalog import statement
 from kopeck.sources import schemas
 
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 DAY = date(2024, 3, 1)
 ROUBLE_RATE = ("RUB", "1", date(2020, 1, 1))
 

@@ -78,6 +78,13 @@ def test_the_daily_run_replaces_one_date_and_can_empty_it(store, bank):
     assert files_of(store, day(0), day(2)) == others
 
 
+def test_a_refresh_empties_a_touched_date_that_has_lost_all_its_rows(spark, store, bank):
+    refresh_marts(bank([op(1, 9, on=day(0)), op(1, 9, on=day(1)), op(1, 9, on=day(2))]), store)
+    late = [op(1, 9, on=day(0), loaded=day(5)), op(2, 9, on=day(1), loaded=day(5))]
+    refresh_marts(bank_of(spark, late, ACCOUNTS[1:], CLIENTS), store)
+    assert rows_of(store[PAYMENTS_MART].read(), "AccountId", "CutoffDt") == Counter([(2, day(1)), (1, day(2))])
+
+
 def test_a_refresh_rewrites_only_touched_dates_and_equals_a_full_build(store, bank, full_build):
     refresh_marts(bank(EARLY + LATE), store, up_to=day(3))
     assert store.last_load_date() == day(2)

@@ -1,28 +1,69 @@
 """Every query that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kopeck.plans.catalog import all_queries, names_with_statement
-from tests.support import assert_matches_statement, write_tables
+from tests.support import NO_BROADCASTS, assert_matches_statement, write_tables
 
 stated_queries = pytest.mark.parametrize("name", names_with_statement())
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def pool():
+    workers = ThreadPoolExecutor(4)
+    yield workers
+    workers.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def check(request, spark, pool, outcomes):
+    """Compare the test's query with its statement, or expect no rows if it has none.
+
+    Tables this small leave most cores idle, so the first case of a test starts all its selected cases, a few at a
+    time and each in a session of its own, and every case then waits for its own outcome.
+    """
+
+    def compare(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = all_queries()[name](session, data_dir)
+        if name in names_with_statement():
+            assert_matches_statement(result, data_dir, name)
+        else:
+            assert result.collect() == []
+
+    def start_and_wait(data_dir, settings=None):
+        for case in request.session.items:
+            if case.function is request.function and case not in outcomes:
+                outcomes[case] = pool.submit(compare, case.callspec.params["name"], data_dir, settings or {})
+        outcomes[request.node].result()
+
+    return start_and_wait
+
+
 @stated_queries
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_statement(all_queries()[name](spark, small_dir), small_dir, name)
+def test_on_the_sample_tables(check, small_dir, name):
+    check(small_dir)
 
 
 @stated_queries
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, without_broadcasts, name):
-    assert_matches_statement(all_queries()[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_tables_without_broadcasts(check, awkward_dir, name):
+    check(awkward_dir, NO_BROADCASTS)
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    result = all_queries()[name](spark, data_dir)
-    if name in names_with_statement():
-        assert_matches_statement(result, data_dir, name)
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(check, empty_dir, name):
+    check(empty_dir)
