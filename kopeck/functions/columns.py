@@ -31,6 +31,14 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, label) for label, condition in conditions.items()])
 
 
+def listed_or(key: Column, listed: Mapping[int, int], default: int) -> Column:
+    """The value that ``listed`` has for ``key``, or ``default``. Only listed keys pay for searching the map."""
+    if not listed:
+        return F.lit(default)
+    values = F.map_from_arrays(F.lit(list(listed)).cast("array<long>"), F.lit(list(listed.values())))
+    return F.when(key.isin(list(listed)), values[key]).otherwise(default)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month of ``day``."""
     return F.trunc(day, "month")

@@ -79,7 +79,7 @@ def _moved(members: DataFrame, edges: DataFrame, nodes: DataFrame, penalty: floa
     """
     neighbours = members.select(F.col("node").alias("neighbour"), "label")
     ends = both_directions(edges.where(F.col("low") != F.col("high")))
-    offers = lookup(ends, neighbours, "neighbour", "inner", source=nodes).select("node", "label", "weight")
+    offers = lookup(ends, neighbours, "neighbour", "inner", source=nodes, census=ends).drop("neighbour")
     staying = members.select("node", "label", F.lit(0.0).alias("weight"))
     links = union_all([offers, staying]).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
 

@@ -14,9 +14,11 @@ from kopeck.operators.joins import lookup
 
 def with_labels(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The ``low``-``high`` edges with the labels of their ends, ``low_label`` and ``high_label``."""
+    labelled = edges
     for end in ("low", "high"):
-        edges = lookup(edges, merge.select("node", "label").toDF(end, f"{end}_label"), end, "inner", source=merge)
-    return edges
+        labels = merge.select("node", "label").toDF(end, f"{end}_label")
+        labelled = lookup(labelled, labels, end, "inner", source=merge, census=edges)
+    return labelled
 
 
 def relabel(edges: DataFrame, merge: DataFrame) -> DataFrame:

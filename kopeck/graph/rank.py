@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kopeck.functions.columns import listed_or
 from kopeck.functions.money import or_zero
 from kopeck.operators.joins import lookup
 from kopeck.operators.rows import union_all
@@ -94,12 +95,8 @@ def _transitions(flows: DataFrame, accounts: DataFrame, total: int) -> DataFrame
 def _shard_count(payees: Mapping[int | None, int], edges_per_task: int) -> Column:
     """Over how many tasks the edges of a ``payer`` are spread: one, unless ``payees`` lists it with too many."""
     shards = {payer: math.ceil(count / edges_per_task) for payer, count in payees.items()}
-    payer = F.col("payer")
-    count = F.when(payer.isNull(), shards.pop(None))
-    if shards:
-        by_hub = F.map_from_arrays(F.lit(list(shards)).cast("array<long>"), F.lit(list(shards.values())))
-        count = count.when(payer.isin(list(shards)), by_hub[payer])
-    return count.otherwise(1)
+    common_shards = shards.pop(None)
+    return F.when(F.isnull("payer"), common_shards).otherwise(listed_or(F.col("payer"), shards, 1))
 
 
 def _addressed(rows: DataFrame, shard: Column) -> DataFrame:

@@ -71,7 +71,7 @@ def _triangles(cells: DataFrame, busyness: DataFrame, reach: Mapping[str, int])
     """Cells ``into`` an account, ``out`` of it, and ``back`` from that payee to the first payer."""
     weighed = cells
     for end in ("payer", "payee"):
-        weighed = lookup(weighed, busyness.toDF(end, f"{end}_cells"), end, "inner", source=busyness)
+        weighed = lookup(weighed, busyness.toDF(end, f"{end}_cells"), end, "inner", source=busyness, census=cells)
     payer_is_quieter = F.struct("payer_cells", "payer") < F.struct("payee_cells", "payee")
     cell = F.struct(*cells.columns)
 

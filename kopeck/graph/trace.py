@@ -36,7 +36,7 @@ def trace_funds(
             improved = reached.where("improved").select(F.col("account_id").alias("payer"), "first_date")
             if row_count(improved) == 0:
                 return stage(reached.drop("improved"), "reached")
-            usable = lookup(edges, improved, "payer", "inner").where(F.col("date_op") >= F.col("first_date"))
+            usable = lookup(edges, improved, "payer", "inner", census=edges).where("date_op >= first_date")
 
 
 def _with_arrivals(reached: DataFrame | None, usable: DataFrame, hops: int) -> DataFrame:

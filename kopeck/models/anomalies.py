@@ -35,7 +35,7 @@ def score_operations(converted: DataFrame) -> DataFrame:
     """
     # Hashes serve as keys so that a missing payee or purpose is a value like any other.
     keyed = converted.withColumns({"payee": F.xxhash64("account_cr"), "wording": F.xxhash64(_wording())})
-    operations = lookup(keyed, _key_words(converted), "wording").withColumns(
+    operations = lookup(keyed, _key_words(converted), "wording", census=keyed).withColumns(
         {"purpose": F.xxhash64("key_word"), "size": F.log1p(F.abs("rub_amount"))}
     )
     with workspace(converted.sparkSession, "anomalies") as keep:
@@ -45,12 +45,11 @@ def score_operations(converted: DataFrame) -> DataFrame:
         )
         payees, purposes = (stage(_uses(history, trait), f"{trait}-uses") for trait in ("payee", "purpose"))
         habits = habits.join(_usual(payees, "payee"), _PAYER).join(_usual(purposes, "purpose"), _PAYER)
-        habits = stage(habits, "habits")
+        # The habits ride along with the payees, which saves a shuffle of the full rows.
+        payees_with_habits = lookup(payees, stage(habits, "habits"), _PAYER, census=payees)
+        operations = lookup(operations, purposes, [_PAYER, "purpose"], census=history)
+        operations = lookup(operations, payees_with_habits, [_PAYER, "payee"], source=payees, census=history)
 
-    # The habits ride along with the payees, which saves a shuffle of the full rows.
-    payees_with_habits = lookup(payees, habits, _PAYER)
-    operations = lookup(operations, purposes, [_PAYER, "purpose"])
-    operations = lookup(operations, payees_with_habits, [_PAYER, "payee"], source=payees)
     scores = {
         "amount_score": _amount_score(),
         "payee_score": F.col("usual_payee") - F.log("payee_uses"),

@@ -68,7 +68,7 @@ def _behaviour(bank: Bank) -> DataFrame:
         size = F.when(on_side, F.col("size"))
         features += [F.log1p(F.count_if(on_side)), F.coalesce(F.avg(size), F.avg("size")), F.max(size)]
     return (
-        lookup(legs(converted), owners, "account_id", "inner", source=bank.accounts)
+        lookup(legs(converted), owners, "account_id", "inner", source=bank.accounts, census=legs(bank.operations))
         .groupBy("client_id")
         .agg(array_to_vector(F.array(*map(or_zero, features))).alias("features"))
     )

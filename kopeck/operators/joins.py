@@ -1,19 +1,25 @@
 """Joins that hold up when one key owns a large part of the ledger.
 
 Accounts and clients grow with the ledger, so they are broadcast only after their size has been measured.
-Beyond the limit the same join is a shuffle, shaped so that adaptive execution can split its hot keys.
+Beyond the limit the same join is a shuffle. Its hot keys are salted where they are cheap to count, as in the
+ledger itself, and it is always shaped so that adaptive execution can split them.
 """
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType
 
+from kopeck.functions.columns import listed_or
+
 BROADCAST_LIMIT_SETTING = "spark.kopeck.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_CENSUS_BUCKETS = 65_536
 
 
 class _Size(NamedTuple):
@@ -30,16 +36,28 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     source: DataFrame | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``table`` that has few rows per key; null keys match nothing.
 
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
     ``source`` is a stored table from which ``table`` was reduced, so that it has at least as many rows and
     holds the same text columns. It is measured in place of ``table``, which saves computing that twice.
+
+    ``census`` is a stored table with about the keys of ``rows``. If ``table`` is too large to broadcast, the key
+    columns of ``census`` are counted to find the keys to salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, source):
         return rows.join(F.broadcast(table), keys, how)
-    return skew_join(rows, table, keys, how)
+    salts = None if census is None else _salts(census, keys)
+    if salts is None:
+        return skew_join(rows, table, keys, how)
+    # A task's number spreads even copies of one row, and unlike a random number is the same when the task reruns.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def filter_and_reduce(
@@ -97,6 +115,20 @@ def row_count(table: DataFrame) -> int:
     return _measure(table, ()).rows
 
 
+def _salts(census: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a row's key; ``None`` if one is enough for every key.
+
+    Rows are counted per hash bucket rather than per key, so the counts have a fixed size.
+    """
+    typed_keys = [F.col(key).try_cast(census.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.hash(*typed_keys), _CENSUS_BUCKETS)
+    counts = Counter(dict(census.groupBy(bucket).count().collect()))
+    tasks = min(int(census.sparkSession.conf.get("spark.sql.shuffle.partitions")), _CENSUS_BUCKETS // 4)
+    fair_share = counts.total() / tasks
+    hot = {number: math.ceil(count / fair_share) for number, count in counts.most_common() if count > fair_share}
+    return listed_or(bucket, hot, 1) if hot else None
+
+
 def _measure(table: DataFrame, texts: tuple[str, ...]) -> _Size:
     known = _measured.setdefault(table, {})
     if texts not in known:

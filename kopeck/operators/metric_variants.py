@@ -69,7 +69,7 @@ def metrics_by_account_class(bank: Bank, tax_prefix: str = "40702", clearing_pre
     for column, prefix, flag in (("account_cr", tax_prefix, "to_tax"), ("account_db", clearing_prefix, "cleared")):
         in_class = bank.accounts.where(F.col("account_num").startswith(prefix))
         members = in_class.select(F.col("account_id").alias(column), F.lit(True).alias(flag)).distinct()
-        rated = lookup(rated, members, column, source=bank.accounts)
+        rated = lookup(rated, members, column, source=bank.accounts, census=bank.operations)
     metrics = [Metric("TaxAmt", DEBIT, when=F.col("to_tax")), Metric("ClearAmt", CREDIT, when=F.col("cleared"))]
     return _headed(daily_sums(rated, metrics), "AccountId", ["TaxAmt", "ClearAmt"])
 

@@ -119,7 +119,8 @@ def _classified(bank: Bank, names: Sequence[str], rules: MartRules) -> DataFrame
     if "FoodAmt" in names:
         rated = rated.withColumn("for_food", matches_any(purpose, rules.food_masks, rules.loose_masks))
     if "FLAmt" in names:
-        rated = lookup(rated, _person_links(bank, rules.person_type), "account_cr", source=bank.accounts)
+        links = _person_links(bank, rules.person_type)
+        rated = lookup(rated, links, "account_cr", source=bank.accounts, census=bank.operations)
     return rated
 
 

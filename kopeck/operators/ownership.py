@@ -32,9 +32,10 @@ def directory(accounts: DataFrame, clients: DataFrame) -> DataFrame:
 def with_owners(operations: DataFrame, accounts: DataFrame) -> DataFrame:
     """The operations with ``payer_id`` and ``payee_id``, the resolved owners of their accounts, or null."""
     owners = resolved_accounts(accounts).select("account_id", "client_id")
+    owned = operations
     for account, owner in (("account_db", "payer_id"), ("account_cr", "payee_id")):
-        operations = lookup(operations, owners.toDF(account, owner), account, source=accounts)
-    return operations
+        owned = lookup(owned, owners.toDF(account, owner), account, source=accounts, census=operations)
+    return owned
 
 
 def initial_states(accounts: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def metrics_from_rules(bank: Bank, lists: MaskLists, metric_rules: DataFrame) ->
     for side, flags in type_flags.items():
         if flags:
             owner_types = _owner_types(bank, flags).withColumnRenamed("account_id", COUNTER_ACCOUNT[side])
-            rated = lookup(rated, owner_types, COUNTER_ACCOUNT[side], source=bank.accounts)
+            rated = lookup(rated, owner_types, COUNTER_ACCOUNT[side], source=bank.accounts, census=bank.operations)
 
     # Each operation is repeated for the rules that take it, and then summed as if it were that account's payment.
     accounts = [F.when(_applies(rule, list_flags, type_flags), F.col(OWN_ACCOUNT[rule.side])) for rule in rules]

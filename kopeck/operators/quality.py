@@ -53,7 +53,7 @@ def delivery_counters(operations: DataFrame, accounts: DataFrame) -> DataFrame:
     known = accounts.select("account_id", F.lit(True)).distinct()
     unknown = []
     for side in ("account_db", "account_cr"):
-        checked = lookup(checked, known.toDF(side, f"knows_{side}"), side, source=accounts)
+        checked = lookup(checked, known.toDF(side, f"knows_{side}"), side, source=accounts, census=operations)
         unknown.append(F.isnotnull(side) & F.isnull(f"knows_{side}"))
     counters = [F.count("*"), F.count_if("is_incomplete"), F.count_if("is_zero"), F.count_if(any_of(unknown))]
     return checked.groupBy("load_date").agg(*counters).toDF("load_date", *DELIVERY_COUNTERS)
@@ -129,7 +129,7 @@ def dates_out_of_order(bank: Bank) -> DataFrame:
     openings = bank.accounts.groupBy("account_id").agg(F.min("date_open").alias("date_open"))
     distinct_legs = legs(bank.operations).where(F.col("is_debit") | ~F.equal_null("account_db", "account_cr"))
     early = (
-        lookup(distinct_legs, openings, "account_id", "inner", source=bank.accounts)
+        lookup(distinct_legs, openings, "account_id", "inner", source=bank.accounts, census=distinct_legs)
         .where(F.col("date_op") < F.col("date_open"))
         .groupBy("account_id")
         .agg(F.count("*").alias("early_ops"), F.min("date_op").alias("first_early_date"))
@@ -178,7 +178,7 @@ def operation_outcomes(bank: Bank) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        lookup(legs(rated), known_accounts, "account_id", source=bank.accounts)
+        lookup(legs(rated), known_accounts, "account_id", source=bank.accounts, census=legs(bank.operations))
         .groupBy(side_name().alias("side"), "currency", outcome.alias("outcome"))
         .agg(F.count("*").alias("op_count"), F.sum("amount").alias("amount_total"))
     )

@@ -64,5 +64,6 @@ def _neighbours(spellings: DataFrame) -> DataFrame:
     shared = (cut == 0) & (neighbour_cut == 0) & (F.col("ids") > 1)
     replaced = (cut > 0) & (cut == neighbour_cut) & (spelling < neighbour)
     inserted = (cut > 0) & (neighbour_cut == 0)
-    matches = signed.drop("ids").join(others, "signature").where(shared | replaced | inserted)
+    # The planner does not know how much an explode adds, and might take this side for small enough to broadcast.
+    matches = signed.drop("ids").join(others.hint("merge"), "signature").where(shared | replaced | inserted)
     return matches.select("spelling", "neighbour", "ids").distinct()

@@ -1,4 +1,4 @@
--- The sums are over the figures as published, which are doubles; going by way of text rounds them correctly.
+-- The sums are over the figures as published, which are doubles; going by way of text gives the nearest one.
 -- uses: exact_payments_mart
 SELECT AccountId, ClientId, count(DISTINCT CutoffDt) AS active_days,
        sum(COLUMNS('Amt')::VARCHAR::DOUBLE::VARCHAR::DECIMAL(38, 2))::DOUBLE

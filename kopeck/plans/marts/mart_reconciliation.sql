@@ -1,4 +1,4 @@
--- The marts count with their figures as published, which are doubles; going by way of text rounds them correctly.
+-- The marts count with their figures as published, which are doubles; going by way of text gives the nearest one.
 -- uses: daily_metrics, exact_payments_mart, exact_account_mart, exact_client_mart
 WITH mart_figures AS (
     SELECT CutoffDt, unnest([PaymentAmt, EnrollementAmt]) AS payments_amt FROM exact_payments_mart

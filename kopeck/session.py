@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 def start_session(name: str = "kopeck", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and the shared folder come from ``spark-submit``."""
-    # Recording the Python call site of every expression would double the time that building a plan takes.
-    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    defaults = {
+        # Recording the Python call site of every expression would double the time that building a plan takes.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Above 2,000 partitions Spark otherwise reports only average block sizes, which hides skew.
+        "spark.shuffle.accurateBlockSkewedFactor": "5",
+    }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
 

@@ -35,11 +35,25 @@ def grouped_table(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_means_a_plain_join_on_both_of_its_paths(spark, skewed, grouped_table, how):
+def test_a_lookup_means_a_plain_join_on_all_of_its_paths(spark, skewed, grouped_table, how):
     expected = rows_of(skewed.join(grouped_table, "key", how))
     assert rows_of(lookup(skewed, grouped_table, "key", how)) == expected
     with overridden(spark, {BROADCAST_LIMIT_SETTING: "100"}):
         assert rows_of(lookup(skewed, grouped_table, "key", how)) == expected
+        narrow_keys = grouped_table.withColumn("key", F.col("key").cast("int"))
+        assert rows_of(lookup(skewed, narrow_keys, "key", how, census=skewed)) == expected
+
+
+def test_salting_spreads_copies_of_one_row_even_without_adaptive_execution(
+    spark, skewed, grouped_table, without_broadcasts
+):
+    def busiest_task(**options):
+        joined = lookup(skewed.select("key"), grouped_table, "key", **options).dropna(subset="count")
+        return max(made for _, made in joined.groupBy(F.spark_partition_id()).count().collect())
+
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        assert busiest_task() >= 10_000
+        assert busiest_task(census=skewed) < 4_000
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark, skewed, grouped_table, without_broadcasts):
@@ -100,6 +114,13 @@ def test_a_workspace_lies_in_the_shared_folder_and_is_removed_even_after_an_erro
     assert not list(shared.glob("kopeck-trial-*"))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
