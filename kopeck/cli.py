@@ -13,13 +13,12 @@ from kopeck.bank import CLEARING_ACCOUNT, TAX_ACCOUNT, Bank
 from kopeck.functions.arithmetic import EXACT, FLOAT32
 from kopeck.jobs import mart_reports
 from kopeck.jobs.account_table import AccountTable
-from kopeck.jobs.checks import check_exports, quarantine_lines, quarantine_operations
+from kopeck.jobs.checks import check_exports, quarantine_exports, quarantine_operations
 from kopeck.jobs.publish import publish_date, publish_marts, refresh_marts
 from kopeck.operators import quality
 from kopeck.operators.metrics import MartRules
 from kopeck.plans.catalog import all_queries
 from kopeck.session import start_session
-from kopeck.sources.export_lines import read_lines
 from kopeck.sources.exports import OPERATION_FILES, read_exports, stream_export
 from kopeck.sources.mart_store import MartStore
 from kopeck.sources.schemas import MARTS
@@ -84,7 +83,7 @@ def quarantine(args: argparse.Namespace) -> None:
     """Set aside the damaged lines of CSV exports, or the faulty rows of a Parquet ledger."""
     spark = start_session()
     if args.format == "csv":
-        reasons = quarantine_lines(read_lines(spark, args.input), args.output).groupBy("reason")
+        reasons = quarantine_exports(spark, args.input, args.output).groupBy("reason")
     else:
         reasons = quarantine_operations(read_ledger(spark, args.input), args.output)[1].groupBy("reasons")
     reasons.count().orderBy("count", ascending=False).show(truncate=False)

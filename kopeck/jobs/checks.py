@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kopeck.operators import quality
 from kopeck.operators.line_checks import damaged_lines
 from kopeck.operators.rows import where_computed
+from kopeck.scratch import workspace
 from kopeck.sources import files
+from kopeck.sources.export_lines import read_lines
 from kopeck.sources.exports import ACCOUNT_FILES, CLIENT_FILES, OPERATION_FILES, read_export
 from kopeck.sources.tables import replace_table
 
@@ -17,6 +19,12 @@ def check_exports(spark: SparkSession, input_folder: str, missing_ok: bool = Fal
     return quality.summary(*[read_export(spark, input_folder, kind, missing_ok) for kind in kinds])
 
 
+def quarantine_exports(spark: SparkSession, input_folder: str, folder: str) -> DataFrame:
+    """:func:`quarantine_lines` for a folder of export files."""
+    with workspace(spark, "lines") as keep:
+        return quarantine_lines(read_lines(spark, input_folder, keep), folder)
+
+
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Replace the table ``rejected_lines`` in ``folder`` with the damaged export lines, and return it."""
     return replace_table(damaged_lines(lines).hint("rebalance"), files.join(folder, "rejected_lines"))

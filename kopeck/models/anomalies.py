@@ -3,6 +3,7 @@
 Three scores are added up. All are on the scale of natural logarithms of likelihood, and 0 means ordinary.
 
 * ``amount_score``: how far the logarithm of the rouble value lies from that of the payer's other operations.
+  Zero has no logarithm and scores nothing: such rows are faults for the quality checks, and would top the queue.
 * ``payee_score``: how much rarer this payee is for the payer than the payee of its average operation.
 * ``purpose_score``: the same for the purpose's ``key_word``. That is its rarest word in the whole ledger, which
   tends to name what is paid for, where the others are the usual phrases about invoices and VAT.
@@ -36,7 +37,7 @@ def score_operations(converted: DataFrame) -> DataFrame:
     # Hashes serve as keys so that a missing payee or purpose is a value like any other.
     keyed = converted.withColumns({"payee": F.xxhash64("account_cr"), "wording": F.xxhash64(_wording())})
     operations = lookup(keyed, _key_words(converted), "wording", census=keyed).withColumns(
-        {"purpose": F.xxhash64("key_word"), "size": F.log1p(F.abs("rub_amount"))}
+        {"purpose": F.xxhash64("key_word"), "size": F.log(F.abs("rub_amount"))}
     )
     with workspace(converted.sparkSession, "anomalies") as keep:
         history = keep(operations.dropna(subset=_PAYER).select(_PAYER, "payee", "purpose", "size"))

@@ -8,7 +8,7 @@ from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.rows import where_computed
 from kopeck.scratch import stage
 
-IDS_PER_BLOCK = 1_000
+IDS_PER_BLOCK = 100
 
 
 def similar_pairs(clients: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
@@ -36,14 +36,17 @@ def similar_pairs(clients: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> Dat
         "spelling",
         F.pmod(F.xxhash64("client_id"), blocks).alias("block"),
     )
+    # The blocks are small going in and large coming out, so their tasks must not be merged by size.
+    tasks = clients.sparkSession.sparkContext.defaultParallelism
+    pairs = one.repartition(tasks, "spelling", "block").join(other.hint("merge"), ["spelling", "block"])
+
     distance = F.levenshtein("one.name", "other.name", threshold=1)
-    ids = ("one.client_id", "other.client_id")
+    one_id, other_id = F.col("one.client_id"), F.col("other.client_id")
+    is_new_pair = F.when(F.col("one.name") == F.col("other.name"), one_id < other_id).otherwise(one_id != other_id)
     return (
-        one.join(other, ["spelling", "block"])
-        .where((F.col("one.register_date") == F.col("other.register_date")) & (distance >= 0))
-        .groupBy(F.least(*ids).alias("client_id_a"), F.greatest(*ids).alias("client_id_b"))
+        pairs.where(is_new_pair & (F.col("one.register_date") == F.col("other.register_date")) & (distance >= 0))
+        .groupBy(F.least(one_id, other_id).alias("client_id_a"), F.greatest(one_id, other_id).alias("client_id_b"))
         .agg(F.min(distance).alias("distance"))
-        .where(F.col("client_id_a") < F.col("client_id_b"))
     )
 
 

@@ -7,24 +7,19 @@ from kopeck.jobs.checks import check_exports, quarantine_lines
 from kopeck.jobs.mart_reports import control_totals
 from kopeck.jobs.publish import build_from_exports
 from kopeck.operators.ledger import clean_operations
-from kopeck.scratch import new_folder
+from kopeck.scratch import new_folder, temporary_folder
+from kopeck.sources import files
 from kopeck.sources.export_lines import restore_files
-from kopeck.sources.exports import (
-    ACCOUNT_FILES,
-    ALL_KINDS,
-    CLIENT_FILES,
-    OPERATION_FILES,
-    ExportKind,
-    read_export,
-    with_headings,
-)
+from kopeck.sources.exports import ACCOUNT_FILES, CLIENT_FILES, OPERATION_FILES, ExportKind, read_export, with_headings
 from kopeck.sources.tables import read_table
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, from CSV files to three published marts; returns their control totals per date."""
-    exports = _restored(spark, data_dir, *ALL_KINDS)
-    store = build_from_exports(spark, exports, new_folder(spark, "marts"), missing_ok=True)
+    with temporary_folder(spark, "exports") as folder:
+        exports = files.join(folder, "files")
+        restore_files(read_table(spark, data_dir, "export_lines"), exports)
+        store = build_from_exports(spark, exports, new_folder(spark, "marts"), missing_ok=True)
     return totals_as_doubles(control_totals(store))
 
 

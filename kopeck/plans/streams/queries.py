@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kopeck.scratch import new_folder
+from kopeck.scratch import new_folder, temporary_folder
+from kopeck.sources import files
 from kopeck.sources.export_lines import restore_files
 from kopeck.sources.exports import OPERATION_FILES, read_export, stream_export
 from kopeck.sources.tables import read_accounts, read_bank, read_ledger, read_table, table_path
@@ -18,11 +19,12 @@ _POSTINGS_PER_STATE_PARTITION = 50_000_000
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Operation files appended to a typed table as they land, each exactly once."""
-    landing = new_folder(spark, "landing")
-    restore_files(read_table(spark, data_dir, "export_lines"), landing, [OPERATION_FILES])
-    at_a_time = files_per_batch(read_export(spark, landing, OPERATION_FILES, missing_ok=True), batches)
-    job = CsvIngest(spark, new_folder(spark, "ingest"))
-    return job.run(stream_export(spark, landing, OPERATION_FILES, at_a_time))
+    with temporary_folder(spark, "landing") as folder:
+        landing = files.join(folder, "files")
+        restore_files(read_table(spark, data_dir, "export_lines"), landing, [OPERATION_FILES])
+        at_a_time = files_per_batch(read_export(spark, landing, OPERATION_FILES, missing_ok=True), batches)
+        job = CsvIngest(spark, new_folder(spark, "ingest"))
+        return job.run(stream_export(spark, landing, OPERATION_FILES, at_a_time))
 
 
 def stream_corporate_payments(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -39,22 +39,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"kopeck-{label}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute and store ``rows`` now, and return them as stored. The files stay, for reading at any later time."""
     return _stored(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
-    """A function like :func:`stage` for rows needed only inside the ``with`` block; they are removed after it."""
-    folder, numbers = new_folder(spark, label), count()
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_folder` that is made for the ``with`` block and removed after it."""
+    folder = new_folder(spark, label)
+    filesystem, own_folder = files.resolve(spark, folder)
+    filesystem.mkdirs(own_folder)
     try:
-        yield lambda rows: _stored(rows, files.join(folder, str(next(numbers))))
+        yield folder
     finally:
-        filesystem, own_folder = files.resolve(spark, folder)
         filesystem.delete(own_folder, True)
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`stage` for rows needed only inside the ``with`` block; they are removed after it."""
+    numbers = count()
+    with temporary_folder(spark, label) as folder:
+        yield lambda rows: _stored(rows, files.join(folder, str(next(numbers))))
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)

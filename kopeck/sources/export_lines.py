@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kopeck.functions.columns import any_of
 from kopeck.operators.joins import lookup
-from kopeck.scratch import stage
+from kopeck.scratch import Store, stage
 from kopeck.sources import files
 from kopeck.sources.exports import ALL_KINDS, ExportKind, file_pattern, source_file_name
 from kopeck.sources.schemas import TEXT, schema
@@ -19,25 +19,25 @@ from kopeck.sources.tables import read_paths
 LINES_PER_PART = 250_000
 
 
-def read_lines(spark: SparkSession, folder: str, kinds: Sequence[ExportKind] = ALL_KINDS) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, keep: Store = stage) -> DataFrame:
     """The numbered lines of the export files in ``folder``; a file stored in parts counts as one per part.
 
     Large files are read in splits as usual. Each split numbers its own lines and is then shifted by the
-    number of lines in the splits before it.
+    number of lines in the splits before it. The lines are stored through ``keep`` first, so that the splits cannot
+    move between counting and numbering.
     """
-    paths = files.matching(spark, file_pattern(folder, *kinds))
+    paths = files.matching(spark, file_pattern(folder, *ALL_KINDS))
     if not paths:
         raise FileNotFoundError(f"no export file in {folder}")
     text = read_paths(spark, paths, schema(value=TEXT), "text", recursiveFileLookup="true")
-    scanned = stage(
+    scanned = keep(
         text.select(
             source_file_name().alias("file_name"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
-        ),
-        "lines",
+        )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
     shifts = (

@@ -175,7 +175,8 @@ def test_each_kind_of_departure_from_habit_raises_its_own_score(spark):
         "anomaly_score": op(1, 98, "4000000", purpose="возврат займа"),
     }
     ever_new_payees = [op(5, 100 + n, "5000000", purpose="возврат займа") for n in range(60)]
-    bank = bank_of(spark, habitual + list(odd.values()) + ever_new_payees)
+    zero = op(1, 2, "0", purpose="аренда офиса, счёт № 72")
+    bank = bank_of(spark, [*habitual, *odd.values(), *ever_new_payees, zero])
     scored = score_operations(at_rate_of_day(bank.operations, bank.rates)).orderBy(F.desc("anomaly_score")).collect()
 
     by_purpose = {row.comment_text: row for row in scored[:4]}
