@@ -2,7 +2,8 @@
 
 Operators take a DataFrame with a ``doc_id`` (an integer) and a ``text``, and where they say so ``lang`` and
 ``source``. Those that report return ``doc_id`` and their findings and ignore all other columns. Those that filter
-return the rows that stay with every column unchanged, whatever its name. Nothing else in the library needs this package.
+return the rows that stay with every column unchanged, whatever its name. The rest of the library does not need this
+package.
 """
 
 import sys

@@ -1,4 +1,4 @@
-"""A self-join of lines on edit distance, by partitioning them into segments (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+"""A self-join of lines on edit distance, by partitioning them into segments (Li et al., "Pass-Join", 2011).
 
 A line that tolerates ``t`` edits is cut into ``t + 1`` segments, of which the edits must spare one. The segments are
 indexed under the line's length and their number. Every line probes the indexes of its own and slightly smaller lengths

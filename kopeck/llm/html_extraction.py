@@ -8,6 +8,7 @@ pages that have none. Fitting is one aggregation; extraction needs no shuffle.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
         .agg(F.sum("seen"), F.sum("in_content"))
     )
     observed = {(zone, kind): figures for zone, kind, *figures in counts.collect()}
-    return {(zone, kind): _weight(zone, kind, *observed.get((zone, kind), (0, 0))) for zone in _ZONES for kind in _KINDS}
+    return {feature: _weight(*feature, *observed.get(feature, (0, 0))) for feature in product(_ZONES, _KINDS)}
 
 
 def label_by_landmarks(pages: DataFrame, most: int = TRAINING_PAGES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Language identification by words first, backing off to character n-grams (Jauhiainen, Lindén and Jauhiainen, "HeLI", 2016).
+"""Language identification by words first, backing off to character n-grams (Jauhiainen et al., "HeLI", 2016).
 
 A word that the model knows is scored by its log frequency in each language. Any other word is scored by the mean log
 frequency of its longest n-grams that the model knows, from five characters down to one. Words are runs of letters, in
@@ -42,7 +42,7 @@ class LanguageModel(NamedTuple):
 
 
 def train_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` under its ``lang``; rows without a language or a letter teach nothing.
+    """Count the words and n-grams of every ``text`` under its ``lang``. A row that lacks either teaches nothing.
 
     A language's model holds the features that make up at least ``min_share`` of their kind, so there are at most
     ``1 / min_share`` of each kind however large the corpus is. Rarer words are left to the backoff. A feature that

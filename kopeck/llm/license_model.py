@@ -1,4 +1,4 @@
-"""Training the classifier of licence notices: logistic regression on sparse word n-grams, with a calibrated unknown class.
+"""The classifier of licence notices: logistic regression on sparse word n-grams, with a calibrated unknown class.
 
 The families are learnt from their notices, cut short and thinned out in many ways. The unknown class is learnt from
 near misses and from a bounded sample of the corpus's own paragraphs. A quarter of the examples is held out to calibrate
@@ -164,5 +164,6 @@ def _calibration(scored: DataFrame) -> tuple[float, float]:
         .withColumn("logits", logits)
     )
     loss = F.sum(-F.col("count") * F.log(softmax(F.col("logits"))[F.col("label")] + 1e-12))
-    best = trials.groupBy("temperature", "shift").agg(loss.alias("loss")).orderBy("loss", "temperature", "shift").first()
+    losses = trials.groupBy("temperature", "shift").agg(loss.alias("loss"))
+    best = losses.orderBy("loss", "temperature", "shift").first()
     return best.temperature, best.shift

@@ -19,7 +19,7 @@ _WEIGHT_BUCKETS = 512
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.3, min_coverage: float = 0.75
 ) -> DataFrame:
-    """For each row its ``doc_id``, its ``license`` with that one's ``probability``, all ``families`` and the ``notices``.
+    """For each row its ``doc_id``, its ``license`` and ``probability``, all its ``families`` and ``notices``.
 
     A notice is a ``paragraph`` (numbered from 0) for which a ``family`` has at least ``min_probability``, is likelier
     than the unknown class, and has a template of whose n-grams the paragraph holds a ``coverage`` of ``min_coverage``.
@@ -39,7 +39,8 @@ def scan_licenses(
     suspects = F.filter(scored, lambda one: F.array_max(one["logits"]) > one["logits"][0])
     claims = F.flatten(F.transform(suspects, lambda one: _claims(one, model, min_probability)))
     best = F.get(notices, F.array_position(notices["probability"], F.array_max(notices["probability"])).cast("int") - 1)
-    return docs.select(doc_id(), F.filter(claims, lambda claim: claim["coverage"] >= min_coverage).alias("notices")).select(
+    confirmed = F.filter(claims, lambda claim: claim["coverage"] >= min_coverage)
+    return docs.select(doc_id(), confirmed.alias("notices")).select(
         "doc_id",
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("license"),
         best["probability"].alias("probability"),
@@ -49,7 +50,7 @@ def scan_licenses(
 
 
 def _relevant_grams(terms: Column, model: LicenseModel) -> Column:
-    """The distinct n-grams of ``terms`` that start with a term of the model; no other can have a weight or a template."""
+    """The distinct n-grams of ``terms`` that start with a term of the model; no other can count."""
     in_templates = (gram for own in model.templates.values() for template in own for gram in template)
     openers = sorted({gram.partition(" ")[0] for gram in (*model.weights, *in_templates)})
 
@@ -60,7 +61,7 @@ def _relevant_grams(terms: Column, model: LicenseModel) -> Column:
 
 
 def _logits(grams: Column, model: LicenseModel) -> Column:
-    """The intercepts plus the weights of ``grams``. Spark searches a map entry by entry, so there are many small ones."""
+    """The intercepts plus the weights of ``grams``. Spark searches a map entry by entry, hence many small maps."""
     buckets = [{} for _ in range(_WEIGHT_BUCKETS)]
     for gram, weights in model.weights.items():
         buckets[zlib.crc32(gram.encode()) % _WEIGHT_BUCKETS][gram] = weights

@@ -54,7 +54,7 @@ def dedup_lines(docs: DataFrame, limit: EditLimit = EditLimit(), lines_per_block
 
 def _occurrences(keyed: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place and digest."""
-    lines = keyed.select(*_DOCUMENT, "text").select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = keyed.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     digest = {name: F.xxhash64(F.lit(name), "line") for name in _DIGEST}
     return lines.where(_has_word(F.col("line"))).withColumns(digest)
 
@@ -65,7 +65,8 @@ def _first_of_each_class(occurrences: DataFrame, limit: EditLimit, lines_per_blo
     )
     distinct = keep(first_row(signed, _DIGEST, _PLACE).withColumn("line_id", F.monotonically_increasing_id()))
     members = bucket_members(distinct.select("line_id", *_DIGEST, "length", "entries"), keep, lines_per_block)
-    wanted = lookup(occurrences.select(*_DIGEST, "line"), members.select(_DIGEST).distinct(), _DIGEST, "left_semi", members)
+    digests = members.select(_DIGEST).distinct()
+    wanted = lookup(occurrences.select(*_DIGEST, "line"), digests, _DIGEST, "left_semi", source=members)
     links = keep(verified_links(lookup(members, keep(wanted.distinct()), _DIGEST, "inner"), limit))
     places = distinct.select("line_id", *_PLACE)
     classes = connected_components(links).toDF("line_id", "label")

@@ -81,10 +81,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, its ``length``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = F.col("parts")
+    parts, in_order = F.col("parts"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"), F.sum("length").alias("length"))
+        .agg(in_order.alias("parts"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
             F.aggregate(parts["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),

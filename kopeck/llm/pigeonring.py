@@ -45,7 +45,7 @@ def probes_for(max_distance: int) -> list[Probe]:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, crowded: int = CROWDED_BUCKET) -> DataFrame:
-    """Each pair ``low`` < ``high`` of the distinct values of ``fingerprint`` that differ in at most ``max_distance`` bits.
+    """Each pair ``low`` < ``high`` of the distinct ``fingerprint`` values that are within ``max_distance``.
 
     A bucket of more than ``crowded`` fingerprints is split so that its cost grows with its size and not with the
     square of it. No link is lost by that.

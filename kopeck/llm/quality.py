@@ -36,6 +36,7 @@ _SIGNALS = {
     "word_length": _Signal("word_chars", "n_words", 0.3, low_is_bad=True),
     "symbols": _Signal("n_symbols", "word_chars", 0.005),
     "capitals": _Signal("n_capitals", "word_chars", 0.02),
+    "doubled_words": _Signal("n_doubled", "n_words", 0.015),
     "duplicate_lines": _Signal("n_dup_lines", "n_lines", 0.1),
 }
 
@@ -56,7 +57,7 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row of ``docs`` its ``doc_id``, :data:`COUNTS`, ``base_failed``, ``kept`` and the ``reasons`` against it.
+    """For each row its ``doc_id``, :data:`COUNTS`, ``base_failed``, ``kept`` and the ``reasons`` against it.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the
     lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside five-word windows that
@@ -101,7 +102,7 @@ def _deviation(name: str) -> Column:
 
 
 def _norms(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each group the quartiles of every signal and of ``n_words``, from the narrowest scope with enough documents."""
+    """For each group the quartiles of the signals and of ``n_words``, from the narrowest scope that has enough."""
     values = {name: F.try_divide(signal.part, signal.whole) for name, signal in _SIGNALS.items()}
     values["n_words"] = F.col("n_words").cast("double")
     readings = measured.where("n_words > 0").unpivot(
@@ -138,6 +139,7 @@ def _measure(docs: DataFrame, row: Column) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_doubled": F.size(F.filter("words", lambda word, at: word == F.get("words", at - 1))),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_covered(F.col("repeat_starts")),
@@ -170,5 +172,5 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
 
 def _words_covered(starts: Column) -> Column:
     """How many words lie in the windows that begin at the sorted ``starts``; none if that is null."""
-    own_words = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(_WINDOW_WORDS)))
+    own_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS)))
     return F.coalesce(F.aggregate(own_words, F.lit(0), lambda total, more: total + more), F.lit(0))
