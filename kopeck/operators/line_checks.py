@@ -8,7 +8,7 @@ from kopeck.functions.money import parse_amount, parse_rate
 from kopeck.operators.rows import where_computed
 from kopeck.sources import schemas
 from kopeck.sources.export_lines import data_lines, is_of_kind
-from kopeck.sources.exports import ALL_KINDS, CSV_FORMAT, ExportKind, read_field
+from kopeck.sources.exports import ALL_KINDS, ExportKind, field_at, read_field, with_fields
 
 # In order of precedence. The only text columns that can be unreadable are those that hold numbers.
 _REASONS = {schemas.ID: "bad_id", schemas.DATE: "bad_date", schemas.TEXT: "bad_number"}
@@ -19,27 +19,21 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
     """The data lines with a fault, and the first ``reason`` that applies.
 
     The reasons are ``field_count``, ``bad_id``, ``bad_date`` and ``bad_number``. An empty field is no fault.
-    Lines are split and read by the same parser and expressions as the files, so the two cannot disagree.
+    Lines are split and read by the same expressions as the files, so the two cannot disagree.
     """
     exported = data_lines(lines.where(any_of(is_of_kind(kind) for kind in ALL_KINDS)))
-    split = exported.withColumns({kind.prefix: F.when(is_of_kind(kind), _fields(kind)) for kind in ALL_KINDS})
-    judged = split.withColumn("reason", F.coalesce(*[_fault(F.col(kind.prefix), kind) for kind in ALL_KINDS]))
+    split = with_fields(exported, 1 + max(len(kind.headings) for kind in ALL_KINDS))
+    judged = split.withColumn("reason", F.coalesce(*[F.when(is_of_kind(kind), _fault(kind)) for kind in ALL_KINDS]))
     return where_computed(judged, F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
 
 
-def _fields(kind: ExportKind) -> Column:
-    """The line's fields as text. Only a wrong number of them can make the parser fill ``misfit``."""
-    layout = kind.text_schema.add("misfit", schemas.TEXT).simpleString()
-    return F.from_csv("line_text", layout, {**CSV_FORMAT, "columnNameOfCorruptRecord": "misfit"})
-
-
-def _fault(fields: Column, kind: ExportKind) -> Column:
+def _fault(kind: ExportKind) -> Column:
     unreadable: dict[str, list[Column]] = {reason: [] for reason in _REASONS.values()}
-    for heading, column in kind.columns.items():
-        text = fields[heading]
+    for at, column in enumerate(kind.schema):
+        text = field_at(at)
         value = _NUMBERS[column.name](text) if column.name in _NUMBERS else read_field(text, column.dataType)
         unreadable[_REASONS[column.dataType]].append(text.isNotNull() & value.isNull())
-    fault = F.when(fields["misfit"].isNotNull(), "field_count")
+    fault = F.when(F.size("fields") != len(kind.headings), "field_count")
     for reason, conditions in unreadable.items():
         fault = fault.when(any_of(conditions), reason)
     return fault

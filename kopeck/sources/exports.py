@@ -3,7 +3,8 @@
 A file's kind is the start of its name. Files are UTF-8, with or without a byte order mark. Blank lines are
 skipped, and so is the first other line, the header. Fields go by position and are never trimmed: missing and
 empty ones are null and surplus ones are ignored. An unreadable id or date is null and spoils nothing else, so
-every data line gives one row.
+every data line gives one row, however many fields it has. A field is quoted if it starts and ends with a double
+quote; inside, semicolons are text and a backslash escapes a quote. Any other field is taken as it stands.
 """
 
 import logging
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from kopeck.bank import Bank
 from kopeck.sources import files, schemas
@@ -19,13 +20,15 @@ from kopeck.sources.tables import file_stream, read_paths
 
 log = logging.getLogger(__name__)
 
-# The parser fails the job on a line with more fields than maxColumns, which long free text can exceed.
-CSV_FORMAT = {"sep": ";", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "262144"}
-
 # A large file may be stored as a folder of parts, named either like the file or with this in front.
 PARTS_FOLDER_PREFIX = "file_name="
 
-_FILE_OPTIONS = {**CSV_FORMAT, "header": "true", "encoding": "UTF-8", "recursiveFileLookup": "true"}
+# Spark's CSV parser fails the job on a line with too many fields. It is left to skip headers and blank lines, and
+# hands over each line whole because its separator and quote are characters that no line can hold.
+_WHOLE_LINES = {"sep": "\r\r", "quote": "\r", "header": "true", "encoding": "UTF-8", "recursiveFileLookup": "true"}
+_LINE = schemas.schema(line_text=schemas.TEXT)
+_QUOTED = r'"(?:[^"\\]++|\\(?s:.))*+"'
+_FIELD = f"(?>{_QUOTED};|[^;]*+;)"
 _WELL_FORMED = {schemas.ID: r"\A[+-]?[0-9]+\z", schemas.DATE: r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T].*)?\z"}
 
 
@@ -37,16 +40,6 @@ class ExportKind:
     headings: tuple[str, ...]
     schema: StructType
 
-    @property
-    def text_schema(self) -> StructType:
-        """The fields as the CSV parser yields them, before ids and dates are read."""
-        return schemas.schema(**dict.fromkeys(self.headings, schemas.TEXT))
-
-    @property
-    def columns(self) -> dict[str, StructField]:
-        """The table column that each heading stands for."""
-        return dict(zip(self.headings, self.schema))
-
 
 CLIENT_FILES = ExportKind("Clients", ("ClientId", "ClientName", "Type", "Form", "RegisterDate"), schemas.CLIENTS)
 ACCOUNT_FILES = ExportKind("Account", ("AccountId", "AccountNum", "ClientId", "DateOpen"), schemas.ACCOUNTS)
@@ -79,15 +72,34 @@ def read_export(spark: SparkSession, folder: str, kind: ExportKind, missing_ok:
         if not (missing_ok and files.exists(spark, folder)):
             raise FileNotFoundError(f"no {kind.prefix} file in {folder}")
         log.warning("no %s file in %s", kind.prefix, folder)
-    return read_paths(spark, paths, kind.text_schema, "csv", **_FILE_OPTIONS).select(_typed_columns(kind))
+    lines = read_paths(spark, paths, _LINE, "csv", **_WHOLE_LINES)
+    return with_fields(lines, len(kind.headings)).select(_typed_columns(kind))
 
 
 def stream_export(
     spark: SparkSession, folder: str, kind: ExportKind, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_export` as a stream of the files that land in ``folder``, with each row's ``file_name``."""
-    raw = file_stream(spark, kind.text_schema, files_per_batch).options(**_FILE_OPTIONS).csv(file_pattern(folder, kind))
-    return raw.select(source_file_name().alias("file_name"), *_typed_columns(kind))
+    lines = file_stream(spark, _LINE, files_per_batch).options(**_WHOLE_LINES).csv(file_pattern(folder, kind))
+    named = lines.withColumn("file_name", source_file_name())
+    return with_fields(named, len(kind.headings)).select("file_name", *_typed_columns(kind))
+
+
+def with_fields(lines: DataFrame, most: int) -> DataFrame:
+    """Add ``fields``, the first ``most`` of each ``line_text`` without their quotes; the rest is never split.
+
+    A generator adds them, since Spark would otherwise split the line again for every filter on one of its fields.
+    """
+    line = F.col("line_text")
+    leading = F.regexp_extract(F.concat(line, F.lit(";")), rf"\A{_FIELD}{{1,{most}}}", 0)
+    with_quotes = F.transform(F.regexp_extract_all(leading, F.lit(_FIELD), 0), _field_text)
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.slice(F.split(line, ";", most + 1), 1, most))
+    return lines.withColumn("fields", F.explode(F.array(fields)))
+
+
+def field_at(position: int) -> Column:
+    """The text of one of the :func:`with_fields`, counted from 0; null if it is missing or empty."""
+    return F.nullif(F.get("fields", position), F.lit(""))
 
 
 def with_headings(table: DataFrame, kind: ExportKind) -> DataFrame:
@@ -120,4 +132,11 @@ def _unescape(path: Column) -> Column:
 
 
 def _typed_columns(kind: ExportKind) -> list[Column]:
-    return [read_field(F.col(heading), field.dataType).alias(field.name) for heading, field in kind.columns.items()]
+    return [read_field(field_at(at), column.dataType).alias(column.name) for at, column in enumerate(kind.schema)]
+
+
+def _field_text(terminated: Column) -> Column:
+    """What a field says, given with the semicolon that ends it."""
+    length = F.length(terminated)
+    unquoted = F.replace(F.substring(terminated, 2, length - 3), F.lit('\\"'), F.lit('"'))
+    return F.when(terminated.rlike(rf"\A{_QUOTED};\z"), unquoted).otherwise(F.left(terminated, length - 1))

@@ -51,6 +51,18 @@ def test_every_data_line_gives_one_row(spark, exports):
     assert rows_of(read_export(spark, str(exports), OPERATION_FILES)) == ROWS
 
 
+def test_lines_of_a_million_fields_give_typed_rows_and_are_rejected_for_their_count(spark, tmp_path):
+    start, wide = "1;2;2024-01-05;1;RUB;", 1_000_000
+    lines = [start + "a" + ";" * wide, start + '"b;c"' + ';"x"' * wide, start + '"open' + ";" * wide]
+    lines.append(start + '"' + ";" * wide + '"')
+    (tmp_path / "Operation.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    assert rows_of(read_export(spark, str(tmp_path), OPERATION_FILES)) == Counter(
+        (1, 2, JAN_5, "1", "RUB", purpose) for purpose in ("a", "b;c", '"open', ";" * wide)
+    )
+    rejected = quarantine_lines(read_lines(spark, str(tmp_path)), str(tmp_path / "quarantine"))
+    assert rows_of(rejected, "line_no", "reason") == Counter((number, "field_count") for number in (2, 3, 4))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, exports):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_lines(spark, str(exports)).where("file_name = 'Operation 1+2%.csv'")
