@@ -46,8 +46,9 @@ class ExactMoney(Money):
     """Decimal amounts and rates, exact to the kopeck in any order of summing.
 
     Spark's decimal sum unpacks and repacks a big integer for every row and metric, which would make a mart half
-    as costly again. So kopecks are summed as two longs instead, their low 24 bits and the rest. That has room
-    for 1e24 roubles and 5e11 operations per account and day.
+    as costly again. So amounts are summed as two longs instead, the low 24 bits of their kopecks and the rest. Per
+    account, day and rate that has room for 5e11 operations, or 1.5e8 of the largest readable amount. Converted sums
+    are few and may be far larger, so they are added as decimals.
     """
 
     parts = ("high", "low")
@@ -68,11 +69,9 @@ class ExactMoney(Money):
         return f"if(rate = 1 AND rate_copies = 1, NULL, round({_kopecks(*parts)} * (rate * rate_copies)))"
 
     def total(self, converted: str, parts: Sequence[str]) -> str:
-        # The high part may be rough, since the low part is whatever it leaves over.
-        high = f"CAST(CAST({converted} AS DOUBLE) / {_HIGH_UNIT} AS LONG)"
-        low = f"CAST({converted} - {_kopecks(high, '0')} AS LONG)"
-        sums = [f"sum(coalesce({changed}, {unchanged}))" for changed, unchanged in zip((high, low), parts)]
-        return f"{_kopecks(*sums)} * 0.01"
+        changed = f"sum({converted})"
+        unchanged = _kopecks(*[f"sum(if({converted} IS NULL, {part}, NULL))" for part in parts])
+        return f"coalesce({changed} + {unchanged}, {changed}, {unchanged}) * 0.01"
 
 
 class Float32Money(Money):
