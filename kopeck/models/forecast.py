@@ -13,6 +13,7 @@ from kopeck.models.outcome import Outcome
 from kopeck.scratch import stage
 
 _RECENT_MONTHS = 3
+_LARGEST_FINITE_LOG = 709.0
 
 
 def forecast_payments(account_days: DataFrame, month: date) -> Outcome:
@@ -32,12 +33,10 @@ def forecast_payments(account_days: DataFrame, month: date) -> Outcome:
         "monthly-payments",
     )
     examples, cases = _looking_back(monthly, target_age=1), _looking_back(monthly, target_age=0)
-    highest = examples.agg(F.max(F.greatest("label", F.log1p("previous_amt")))).first()[0]
     forecast = F.col("previous_amt")
-    if highest is not None:
+    if not examples.isEmpty():
         cases = LinearRegression(solver="normal", regParam=0.01).fit(examples).transform(cases)
-        # A straight line in logarithms can run away; keep it between nothing and the most that was ever paid.
-        forecast = to_kopecks(F.expm1(F.greatest(F.least("prediction", F.lit(highest)), F.lit(0.0))))
+        forecast = to_kopecks(F.expm1(F.greatest(F.least("prediction", F.lit(_LARGEST_FINITE_LOG)), F.lit(0.0))))
     rows = cases.select(
         F.col("account_id").alias("AccountDB"), "previous_amt", "actual_amt", forecast.alias("forecast_amt")
     )

@@ -34,10 +34,9 @@ def segment_clients(owned: DataFrame, segments: int = 8, seed: int = 0) -> Outco
     if distinct < 2:
         return Outcome(clients.withColumn("segment", F.lit(0)), {"unexplained_variance": None})
 
-    # MLlib fails if its seeding finds fewer than k centres, which on few distinct points takes more steps to avoid.
-    k, seeding_steps = min(segments, distinct), 2 if distinct > 100 * segments else 2 * segments
     points = clients.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=k, initSteps=seeding_steps, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # MLlib fails if its seeding finds fewer than k centres, which its default of two steps does not rule out.
+    model = KMeans(k=min(segments, distinct), initSteps=2 * segments, seed=seed, maxIter=100, tol=0.01).fit(points)
     sizes = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment = F.lit([sorted(sizes).index(size) for size in sizes])[F.col("prediction")]
     return Outcome(
