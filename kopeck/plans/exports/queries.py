@@ -1,5 +1,8 @@
 """Queries that run the CSV jobs on the exports archived in the ``export_lines`` table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kopeck.functions.money import totals_as_doubles
@@ -7,32 +10,39 @@ from kopeck.jobs.checks import check_exports, quarantine_lines
 from kopeck.jobs.mart_reports import control_totals
 from kopeck.jobs.publish import build_from_exports
 from kopeck.operators.ledger import clean_operations
-from kopeck.scratch import new_folder, temporary_folder
+from kopeck.scratch import new_folder, stage, temporary_folder
 from kopeck.sources import files
 from kopeck.sources.export_lines import restore_files
-from kopeck.sources.exports import ACCOUNT_FILES, CLIENT_FILES, OPERATION_FILES, ExportKind, read_export, with_headings
+from kopeck.sources.exports import (
+    ACCOUNT_FILES,
+    ALL_KINDS,
+    CLIENT_FILES,
+    OPERATION_FILES,
+    ExportKind,
+    read_export,
+    with_headings,
+)
 from kopeck.sources.tables import read_table
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, from CSV files to three published marts; returns their control totals per date."""
-    with temporary_folder(spark, "exports") as folder:
-        exports = files.join(folder, "files")
-        restore_files(read_table(spark, data_dir, "export_lines"), exports)
+    with _restored(spark, data_dir, *ALL_KINDS) as exports:
         store = build_from_exports(spark, exports, new_folder(spark, "marts"), missing_ok=True)
     return totals_as_doubles(control_totals(store))
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checking job: repeated ids, incomplete rows and zero amounts in the CSV files."""
-    exports = _restored(spark, data_dir, OPERATION_FILES, ACCOUNT_FILES, CLIENT_FILES)
-    return check_exports(spark, exports, missing_ok=True)
+    with _restored(spark, data_dir, OPERATION_FILES, ACCOUNT_FILES, CLIENT_FILES) as exports:
+        return stage(check_exports(spark, exports, missing_ok=True), "findings")
 
 
 def load_operations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation files as typed rows, one per data line, with null for whatever cannot be read."""
-    operations = read_export(spark, _restored(spark, data_dir, OPERATION_FILES), OPERATION_FILES, missing_ok=True)
-    return with_headings(clean_operations(operations), OPERATION_FILES)
+    with _restored(spark, data_dir, OPERATION_FILES) as exports:
+        operations = clean_operations(read_export(spark, exports, OPERATION_FILES, missing_ok=True))
+        return stage(with_headings(operations, OPERATION_FILES), "operations")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +50,9 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(read_table(spark, data_dir, "export_lines"), new_folder(spark, "quarantine"))
 
 
-def _restored(spark: SparkSession, data_dir: str, *kinds: ExportKind) -> str:
-    folder = new_folder(spark, "exports")
-    restore_files(read_table(spark, data_dir, "export_lines"), folder, kinds)
-    return folder
+@contextmanager
+def _restored(spark: SparkSession, data_dir: str, *kinds: ExportKind) -> Iterator[str]:
+    with temporary_folder(spark, "exports") as folder:
+        exports = files.join(folder, "files")
+        restore_files(read_table(spark, data_dir, "export_lines"), exports, kinds)
+        yield exports

@@ -1,6 +1,5 @@
-"""Queries that train a model, log its quality and return its predictions."""
+"""Queries that train a model, report its quality and return its predictions."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,9 @@ from kopeck.models.segments import FEATURES, segment_clients
 from kopeck.operators.marts import owned_days
 from kopeck.operators.metrics import account_days
 from kopeck.operators.rates import at_rate_of_day
+from kopeck.reports import report
 from kopeck.sources.tables import read_bank, read_ledger, read_rates, read_table
 
-log = logging.getLogger(__name__)
-
 
 def purpose_classifier(spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 3, 1)) -> DataFrame:
     """A category for every payment purpose, learned from the labelled examples in ``purpose_labels``."""
@@ -48,5 +46,5 @@ def operation_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(model: str, outcome: Outcome) -> DataFrame:
-    log.info("%s: %s", model, ", ".join(f"{name} = {value}" for name, value in outcome.quality.items()))
+    report(f"{model}: " + ", ".join(f"{name} = {value}" for name, value in outcome.quality.items()))
     return outcome.rows

@@ -10,14 +10,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kopeck.session import overridden
 from kopeck.sources import files
-from kopeck.sources.tables import read_parquet
+from kopeck.sources.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.kopeck.runFolder"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -30,17 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kopeck-"))
-    return context.getCheckpointDir()
+    return f"file:{_folder_on_this_machine().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return files.join(shared_folder(spark), f"kopeck-{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder, and inside the current :func:`scratch_run` if there is one."""
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
+    return files.join(parent, f"kopeck-{label}-{uuid.uuid4().hex}")
 
 
 def stage(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute and store ``rows`` now, and return them as stored. The files stay, for reading at any later time."""
+    """Compute and store ``rows`` now, and return them as stored. The files stay until a :func:`scratch_run` ends."""
     return _stored(rows, new_folder(rows.sparkSession, label))
 
 
@@ -59,11 +62,31 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function like :func:`stage` for rows needed only inside the ``with`` block; they are removed after it."""
-    numbers = count()
     with temporary_folder(spark, label) as folder:
-        yield lambda rows: _stored(rows, files.join(folder, str(next(numbers))))
+        yield store_in(folder)
+
+
+@contextmanager
+def scratch_run(spark: SparkSession) -> Iterator[None]:
+    """Put all that the session stores during the ``with`` block into one new folder, and remove that afterwards.
+
+    Results that rest on stored tables must be collected or written before the block ends.
+    """
+    with temporary_folder(spark, "run") as folder, overridden(spark, {_RUN_FOLDER_SETTING: folder}):
+        yield
+
+
+def store_in(folder: str) -> Store:
+    """A function like :func:`stage` that numbers its tables within ``folder``."""
+    numbers = count()
+    return lambda rows: _stored(rows, files.join(folder, str(next(numbers))))
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    return replace_table(rows, path, compression="zstd")
+
+
+@cache
+def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
+    """Made once, and removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="kopeck-", ignore_cleanup_errors=True)

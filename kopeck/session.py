@@ -18,6 +18,11 @@ def start_session(name: str = "kopeck", settings: Mapping[str, str] | None = Non
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -20,9 +20,9 @@ def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType, fo
     return spark.read.load([files.escape_glob(path) for path in paths], form, schema, **options)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Make ``rows`` the unpartitioned Parquet table at ``path``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
