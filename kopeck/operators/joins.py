@@ -1,8 +1,9 @@
 """Joins that hold up when one key owns a large part of the ledger.
 
 Accounts and clients grow with the ledger, so they are broadcast only after their size has been measured.
-Beyond the limit the same join is a shuffle. Its hot keys are salted where they are cheap to count, as in the
-ledger itself, and it is always shaped so that adaptive execution can split them.
+Beyond the limit the same join is a shuffle, and says so in a hint, or Spark might broadcast on a wrong estimate. Its
+hot keys are salted where they are cheap to count, as in the ledger itself, and it is always shaped so that adaptive
+execution can split them.
 """
 
 import math
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType
 
 from kopeck.functions.columns import listed_or
+from kopeck.session import shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.kopeck.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _CENSUS_BUCKETS = 65_536
+_FEW_ROWS_PER_KEY = 32
 
 
 class _Size(NamedTuple):
@@ -28,6 +31,7 @@ class _Size(NamedTuple):
 
 
 _measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], _Size]] = WeakKeyDictionary()
+_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Counter[int]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -88,13 +92,30 @@ def skew_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "
     twins = {key: f"_{key}_of_table" for key in on}
     keyed = table.dropna(subset=list(on)).withColumnsRenamed(twins)
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = rows.join(keyed, equal, how).drop(*twins.values())
+    joined = rows.join(keyed.hint("merge"), equal, how).drop(*twins.values())
     return joined.select(*on, *[name for name in joined.columns if name not in on])
 
 
+def pair_join(rows: DataFrame, table: DataFrame, on: str, source: DataFrame) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, though no more in ``table`` than in ``source``.
+
+    Such a key has small inputs and a large result, which adaptive execution cannot foresee. So its ``rows`` are dealt
+    to many tasks, each of which gets all its rows of ``table``.
+    """
+    bucket, tasks = F.pmod(F.hash(on), _CENSUS_BUCKETS), shuffle_tasks(rows.sparkSession)
+    crowded = source.dropna(subset=on).groupBy(on).count().where(F.col("count") > _FEW_ROWS_PER_KEY)
+    spreads = dict(crowded.groupBy(bucket).agg(F.least(F.max("count"), F.lit(tasks))).collect())
+    if not spreads:
+        return rows.join(broadcast_if_small(table, source), on)
+    salts = listed_or(bucket, spreads, 1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)).repartition(tasks, on, "_salt")
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated.hint("merge"), [on, "_salt"]).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """``table``, marked for broadcast if it fits. For joins without hot keys, which can reuse a partitioning."""
-    return F.broadcast(table) if fits_broadcast(table, source) else table
+    """``table``, marked for broadcast if it fits and else for a shuffle. For joins without hot keys."""
+    return table.hint("broadcast" if fits_broadcast(table, source) else "merge")
 
 
 def fits_broadcast(table: DataFrame, source: DataFrame | None = None) -> bool:
@@ -118,12 +139,14 @@ def row_count(table: DataFrame) -> int:
 def _salts(census: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many tasks to spread a row's key; ``None`` if one is enough for every key.
 
-    Rows are counted per hash bucket rather than per key, so the counts have a fixed size.
+    Rows are counted per hash bucket rather than per key, so the counts have a fixed size, and once per DataFrame.
     """
     typed_keys = [F.col(key).try_cast(census.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.hash(*typed_keys), _CENSUS_BUCKETS)
-    counts = Counter(dict(census.groupBy(bucket).count().collect()))
-    tasks = min(int(census.sparkSession.conf.get("spark.sql.shuffle.partitions")), _CENSUS_BUCKETS // 4)
+    known = _counted.setdefault(census, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = Counter(dict(census.groupBy(bucket).count().collect()))
+    counts, tasks = known[tuple(keys)], min(shuffle_tasks(census.sparkSession), _CENSUS_BUCKETS // 4)
     fair_share = counts.total() / tasks
     hot = {number: math.ceil(count / fair_share) for number, count in counts.most_common() if count > fair_share}
     return listed_or(bucket, hot, 1) if hot else None

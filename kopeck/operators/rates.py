@@ -8,8 +8,12 @@ from kopeck.functions.arithmetic import EXACT, Money
 from kopeck.functions.money import PRODUCT, to_kopecks
 from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import clean_operations, legs
+from kopeck.operators.rows import union_all
+from kopeck.scratch import stage
 from kopeck.sources.schemas import POSTING_COLUMNS
 
+_BLOCK_BITS = 9
+
 
 def clean_rates(rates: DataFrame, money: Money = EXACT) -> DataFrame:
     """The rates with ``rate`` as a number, null where the text is unreadable. No row is dropped."""
@@ -57,19 +61,32 @@ def usable_rates(rates: DataFrame) -> DataFrame:
 def at_rate_of_day(operations: DataFrame, rates: DataFrame) -> DataFrame:
     """Every operation, once, with the last usable rate quoted on or before its day; nulls if there is none.
 
-    The quotes are spread over the days until the next one, which turns the as-of join into a lookup by
-    currency and day: the ledger is neither sorted nor partitioned by currency. Days after a currency's last
-    quote look up the day of that quote.
+    The as-of join becomes lookups, so the ledger is neither sorted nor partitioned by currency. Time is cut into
+    blocks of days. A quote is listed under each of its days within its own block, and once for every later block that
+    it reaches, so even quotes millennia apart make small tables. Days after a currency's last quote look up its day.
     """
-    quotes = usable_rates(rates)
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    calendar = quotes.withColumn("until", F.coalesce(F.date_sub(next_quote, 1), "rate_date")).select(
-        "currency", "rate_date", "rate", F.explode(_day_numbers("rate_date", "until")).alias("day")
+    quotes = usable_rates(rates).withColumn("first", F.unix_date("rate_date"))
+    next_quote = F.lead("first").over(Window.partitionBy("currency").orderBy("first"))
+    spans = quotes.withColumn("last", F.coalesce(next_quote - 1, "first"))
+    own_days = F.sequence("first", F.least("last", F.col("first").bitwiseOR(2**_BLOCK_BITS - 1)))
+    later_blocks = F.when(_block("last") > _block("first"), F.sequence(_block("first") + 1, _block("last")))
+    calendar = stage(
+        union_all(
+            spans.select("currency", "rate_date", "rate", F.explode(periods).alias(name))
+            for name, periods in (("day", own_days), ("block", later_blocks))
+        ),
+        "calendar",
+    )
+    by_day = calendar.dropna(subset="day").drop("block")
+    by_block = calendar.dropna(subset="block").drop("day").toDF("currency", "earlier_date", "earlier_rate", "block")
+    last_quotes = by_day.groupBy("currency").agg(F.max("day").alias("last_quote"))
+
+    dated = lookup(clean_operations(operations), last_quotes, "currency", source=calendar)
+    dated = dated.withColumn("day", F.when(F.isnotnull("date_op"), F.least(F.unix_date("date_op"), "last_quote")))
+    rated = lookup(dated, by_day, ["currency", "day"], source=calendar).withColumn("block", _block("day"))
+    rated = lookup(rated, by_block, ["currency", "block"], source=calendar).withColumns(
+        {"rate_date": F.coalesce("rate_date", "earlier_date"), "rate": F.coalesce("rate", "earlier_rate")}
     )
-    last_quotes = quotes.groupBy("currency").agg(F.max("rate_date").alias("last_quote"))
-    day = F.when(F.col("date_op") > F.col("last_quote"), F.col("last_quote")).otherwise(F.col("date_op"))
-    dated = lookup(clean_operations(operations), last_quotes, "currency", source=rates)
-    rated = lookup(dated.withColumn("day", F.unix_date(day)), calendar, ["currency", "day"])
     return rated.select(*POSTING_COLUMNS, "rate_date", "rate", _rub_amount())
 
 
@@ -106,5 +123,5 @@ def _rub_amount() -> Column:
     return (F.col("amount") * F.col("rate")).cast(PRODUCT).alias("rub_amount")
 
 
-def _day_numbers(first: str, last: str) -> Column:
-    return F.sequence(F.unix_date(first), F.unix_date(last))
+def _block(day_number: str) -> Column:
+    return F.shiftright(day_number, _BLOCK_BITS)
