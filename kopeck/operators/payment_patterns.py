@@ -1,6 +1,6 @@
 """Payments that belong together because accounts, currency and amount agree: reversals and standing payments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.functions.columns import month_number
@@ -16,7 +16,8 @@ def match_reversals(operations: DataFrame, window_days: int = 30) -> DataFrame:
     """Every negative operation with the number and the last date of the payments that it may undo.
 
     Those have the opposite amount, the same accounts and currency, and lie up to ``window_days`` before it.
-    Both sides are reduced to one row per day before they meet, so repeats never multiply each other.
+    Both sides are reduced to one row per day before they meet, so repeats never multiply each other. Time is cut
+    into tiles as long as the window, and a reversal meets only the payments of the one or two tiles that it reaches.
     """
     shown = ["account_db", "account_cr", "date_op", "amount", "currency"]
     with_minus = clean_operations(operations.where(F.col("amount").contains("-")))
@@ -29,16 +30,22 @@ def match_reversals(operations: DataFrame, window_days: int = 30) -> DataFrame:
         lambda rows: rows.groupBy(*_SERIES, F.col("date_op").alias("paid_on")).count(),
         source=reversals,
     )
+
+    def tile(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (window_days + 1))
+
+    reached = F.array_distinct(F.array(tile(F.date_sub("date_op", window_days)), tile("date_op")))
     in_window = F.datediff("date_op", "paid_on").between(0, window_days)
     matched = (
-        reversals.join(payment_days, _SERIES, "left")
+        reversals.withColumn("tile", F.explode(reached))
+        .join(payment_days.withColumn("tile", tile("paid_on")), [*_SERIES, "tile"], "left")
         .groupBy(*shown, "copies")
         .agg(
             F.sum(F.when(in_window, F.col("count")).otherwise(0)).alias("candidate_count"),
             F.max(F.when(in_window, F.col("paid_on"))).alias("original_date"),
         )
     )
-    return repeat_rows(matched, spread_by=[])
+    return repeat_rows(matched)
 
 
 def standing_payments(operations: DataFrame, min_months: int = 3) -> DataFrame:

@@ -14,15 +14,14 @@ from kopeck.operators.daily_sums import Metric, daily_sums, rated_operations
 from kopeck.operators.joins import lookup
 from kopeck.operators.ledger import COUNTER_ACCOUNT, DEBIT, OWN_ACCOUNT
 from kopeck.operators.rates import at_newest_rate
-from kopeck.operators.rows import collect_settings
 
 MaskLists = Mapping[str, Sequence[str]]
 
 
 def mask_lists(purpose_masks: DataFrame) -> dict[str, list[str]]:
-    """The masks of each list in a ``purpose_masks`` table, without repeats and incomplete rows."""
+    """The masks of each list in the hand-kept table ``purpose_masks``, without repeats and incomplete rows."""
     lists: dict[str, list[str]] = {}
-    for name, mask in sorted(set(collect_settings(purpose_masks.select("list_name", "mask_text").dropna()))):
+    for name, mask in sorted(set(purpose_masks.select("list_name", "mask_text").dropna().collect())):
         lists.setdefault(name, []).append(mask)
     return lists
 
@@ -96,7 +95,7 @@ def metrics_from_rules(bank: Bank, lists: MaskLists, metric_rules: DataFrame) ->
     the purpose is in and one that it is not in. An unknown list is empty. Unlike with FLAmt, an operation
     counts once per rule however often an account or client is listed.
     """
-    rules = [rule for rule in collect_settings(metric_rules) if rule.side in OWN_ACCOUNT]
+    rules = [rule for rule in metric_rules.collect() if rule.side in OWN_ACCOUNT]
     list_flags = _flag_names("in_list", [name for rule in rules for name in (rule.include_list, rule.exclude_list)])
     rated = rated_operations(bank.operations, bank.rates).withColumns(
         {flag: matches_any(F.col("comment_text"), lists.get(name, ())) for name, flag in list_flags.items()}

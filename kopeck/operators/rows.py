@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.scratch import stage
+from kopeck.session import shuffle_tasks
 
-MAX_SETTINGS_ROWS = 100_000
-_COPIES_PER_LOT = 250_000
+_FEW_COPIES = 100
+_COPIES_PER_LOT = 50_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,17 +61,24 @@ def rank_with_total(rows: DataFrame, per: str, order: Sequence[Column | str], va
     )
 
 
-def repeat_rows(rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+def repeat_rows(rows: DataFrame, gather_by: Sequence[str] | None = None) -> DataFrame:
     """Each row as often as its column ``copies`` says (at least once), without that column.
 
-    Copies are made in lots of limited size. With ``spread_by``, the lots are first rebalanced by those columns,
-    so that the shuffle carries no repeats and a row with very many copies is expanded by many tasks.
+    No shuffle carries repeats. With ``gather_by``, ordinary rows are first rebalanced by those columns. Adaptive
+    execution sizes tasks by the bytes before they are repeated, so rows with many copies take another way: they are cut
+    into lots, and these are dealt to a fixed number of tasks that it may not merge.
     """
-    lots = rows.withColumn("_lot", F.expr(f"explode(sequence(0, (copies - 1) div {_COPIES_PER_LOT}))"))
-    if spread_by is not None:
-        lots = lots.hint("rebalance", *spread_by, "_lot") if spread_by else lots.hint("rebalance")
-    in_lot = F.expr(f"explode(sequence(1, least(copies - _lot * {_COPIES_PER_LOT}, {_COPIES_PER_LOT})))")
-    return lots.withColumn("_copy", in_lot).drop("copies", "_lot", "_copy")
+    few = where_computed(rows, F.col("copies") <= _FEW_COPIES)
+    if gather_by is not None:
+        few = few.hint("rebalance", *gather_by)
+    lots = (
+        where_computed(rows, F.col("copies") > _FEW_COPIES)
+        .withColumn("_made", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_LOT))))
+        .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "_made")
+        .withColumn("copies", F.least(F.col("copies") - F.col("_made"), F.lit(_COPIES_PER_LOT)))
+    )
+    both = few.unionByName(lots.drop("_made"))
+    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "_copy")
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -80,14 +88,3 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     move a generator, so this one emits a row where the condition holds and none elsewhere.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
-
-
-def collect_settings(settings: DataFrame) -> list[Row]:
-    """The rows of a hand-kept table of masks or rules, to be compiled into expressions.
-
-    A table too large to be hand-kept is refused rather than cut short.
-    """
-    rows = settings.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"a table of settings may have at most {MAX_SETTINGS_ROWS} rows")
-    return rows

@@ -42,13 +42,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def any_entry(spark: SparkSession, folder: str) -> str | None:
-    """The path of something directly inside ``folder``, if there is anything."""
-    filesystem, location = resolve(spark, folder)
-    entries = filesystem.listStatus(location) if filesystem.exists(location) else ()
-    return entries[0].getPath().toString() if entries else None
-
-
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

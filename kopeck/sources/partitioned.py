@@ -1,17 +1,16 @@
 """Parquet tables partitioned by a date, replaced whole or date by date."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kopeck.functions.columns import on_any_of
 from kopeck.operators.rows import repeat_rows
 from kopeck.sources import files
-from kopeck.sources.tables import read_parquet
+from kopeck.sources.tables import read_parquet, read_paths
 
 
 @dataclass(frozen=True)
@@ -29,13 +28,15 @@ class DatedTable:
     order: str
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The stored rows. With ``first`` or ``last`` (inclusive), other partitions are not opened."""
-        rows = read_parquet(self.spark, self.path, self.schema)
-        if first is not None:
-            rows = rows.where(F.col(self.partition) >= first)
-        if last is not None:
-            rows = rows.where(F.col(self.partition) <= last)
-        return rows.select(self.schema.names)
+        """The stored rows. With ``first`` or ``last`` (inclusive), other dates' folders are not even listed."""
+        if first is None and last is None:
+            return read_parquet(self.spark, self.path, self.schema).select(self.schema.names)
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"no table at {self.path}")
+        earliest, latest = self._folder(first or date.min), self._folder(last or date.max)
+        if earliest == latest:
+            return self._read_folders([earliest] if files.exists(self.spark, earliest) else [])
+        return self._read_folders([folder for folder in self._stored_folders() if earliest <= folder <= latest])
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -54,13 +55,21 @@ class DatedTable:
         """:meth:`replace_date` for many dates in one job.
 
         That job passes over a stored date that no longer has rows. Such a date shows by an old file surviving,
-        and is then emptied.
+        and is then emptied. Spark lists the folders of these dates, and in parallel if they are many.
         """
-        old_files = {day: files.any_entry(self.spark, self._folder(day)) for day in days}
+        stored = sorted(set(self._stored_folders()) & set(map(self._folder, days)))
+        old_files = set(self._read_folders(stored).inputFiles())
         self.overwrite_dates(rows.where(on_any_of(self.partition, days)))
-        for day, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self.replace_date(rows.limit(0), day)
+        survivors = old_files.intersection(self._read_folders(stored).inputFiles())
+        for folder in {path.split("/")[-2] for path in survivors}:
+            self.replace_date(rows.limit(0), date.fromisoformat(folder.partition("=")[2]))
+
+    def _stored_folders(self) -> list[str]:
+        return [files.join(self.path, name) for name in files.names_in(self.spark, self.path)]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        base = {"basePath": self.path} if folders else {}
+        return read_paths(self.spark, folders, self.schema, "parquet", **base).select(self.schema.names)
 
     def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
         arranged = self._balanced(rows, self.partition).sortWithinPartitions(self.partition, self.order)
@@ -70,7 +79,7 @@ class DatedTable:
         """The rows in the table's types. A small date goes to one task, and a large one to as many as it needs."""
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         if "copies" in rows.columns:
-            return repeat_rows(rows.selectExpr(*columns, "copies"), spread_by=by)
+            return repeat_rows(rows.selectExpr(*columns, "copies"), gather_by=by)
         return rows.selectExpr(*columns).hint("rebalance", *by)
 
     def _folder(self, day: date) -> str:
