@@ -55,7 +55,7 @@ def daily_sums(
 
 
 def sums_per_rate(
-    rated: DataFrame, metrics: Sequence[Metric], money: Money = EXACT, by: Sequence[str] = ()
+    rated: DataFrame, metrics: Sequence[Metric], money: Money = EXACT, by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """The first stage, not yet rounded. Map tasks combine it, so a hot account ships a few rows per day."""
     values = _parts("value", money)
@@ -86,6 +86,12 @@ def merge_sums(sums: DataFrame, names: Sequence[str], money: Money = EXACT) -> D
     return sums.groupBy(*_RATE_GRAIN).agg(*_named(parts | _presences(names)))
 
 
+def multiply_sums(sums: DataFrame, name: str, times: str, money: Money = EXACT) -> DataFrame:
+    """Count one metric of :func:`sums_per_rate` as often as the column ``times`` says; not at all if that is null."""
+    parts = {part: F.col(part) * F.col(times) for part in _parts(name, money)}
+    return sums.withColumns({**parts, presence(name): F.col(presence(name)) & F.isnotnull(times)}).drop(times)
+
+
 def round_and_add(sums: DataFrame, names: Sequence[str], money: Money = EXACT, by: Sequence[str] = ()) -> DataFrame:
     """The second stage.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kopeck.bank import Bank
 from kopeck.functions.money import or_zero
 from kopeck.operators.daily_sums import presence
-from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup, pair_join
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
@@ -22,24 +22,28 @@ from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_
 
 def owned_days(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """The common base of the marts: the named metrics per ``AccountId``, ``ClientId`` and ``CutoffDt``."""
-    return attach_owners(account_days(bank, names, rules), bank.accounts)
+    owners = broadcast_if_small(account_owners(bank.accounts), source=bank.accounts)
+    return attach_owners(account_days(bank, names, rules), owners)
 
 
-def attach_owners(days: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Give the daily metrics of each known account to every owner that the account table names for it.
+def account_owners(accounts: DataFrame) -> DataFrame:
+    """Each account and owner with their number of ``listings``, and the ``account_rows`` over all owners."""
+    listed = accounts.groupBy("account_id", "client_id").agg(F.count("*").alias("listings"))
+    rows = accounts.groupBy("account_id").agg(F.count("*").alias("account_rows"))
+    return lookup(listed, rows, "account_id", source=accounts)
+
+
+def attach_owners(days: DataFrame, owners: DataFrame) -> DataFrame:
+    """Give the daily metrics of each known account to every one of its :func:`account_owners`.
 
     ``copies`` is how often the payments mart holds each figure. The debit and the credit figures are each
     taken once per account row and then paired by account, owner and day, so an account listed k times has k
     copies on a one-sided day and k * k on a two-sided one. A null owner pairs with nothing: ``unpaired``
-    marks the two-sided days whose sides therefore stay in separate rows. ``account_rows`` counts the
-    account's rows over all owners.
+    marks the two-sided days whose sides therefore stay in separate rows.
     """
-    listed = accounts.groupBy("account_id", "client_id").agg(F.count("*").alias("listings"))
-    rows = accounts.groupBy("account_id").agg(F.count("*").alias("account_rows"))
-    owners = lookup(listed, rows, "account_id", source=accounts)
     two_sided = F.col(presence("PaymentAmt")) & F.col(presence("EnrollementAmt"))
     has_owner, listings = F.col("client_id").isNotNull(), F.col("listings")
-    return days.join(broadcast_if_small(owners, source=accounts), "account_id").select(
+    return days.join(owners, "account_id").select(
         F.col("account_id").alias("AccountId"),
         F.col("client_id").alias("ClientId"),
         F.col("date_op").alias("CutoffDt"),
@@ -95,13 +99,15 @@ def client_mart(owned: DataFrame, bank: Bank) -> DataFrame:
         .groupBy("client_id", "CutoffDt")
         .agg(F.sum(_turnover() * (F.col("copies") * F.col("account_rows"))).alias("turnover"))
     )
-    return totals.join(_client_headings(bank.clients), "client_id").select(
+    kinds = bank.clients.groupBy("client_id", "client_type", "legal_form", "register_date").count()
+    with_kinds = totals.join(kinds.hint("merge"), "client_id")
+    return pair_join(with_kinds, _names(bank.clients), "client_id", source=bank.clients).select(
         F.col("client_id").alias("ClientId"),
         F.col("client_name").alias("ClientName"),
         F.col("client_type").alias("Type"),
         F.col("legal_form").alias("Form"),
         F.col("register_date").alias("RegisterDate"),
-        (F.col("turnover") * F.col("pairs")).alias("TotalAmt"),
+        (F.col("turnover") * (F.col("name_rows") * F.col("count"))).alias("TotalAmt"),
         "CutoffDt",
     )
 
@@ -122,12 +128,6 @@ def _names(clients: DataFrame) -> DataFrame:
     return clients.groupBy("client_id", "client_name").agg(F.count("*").alias("name_rows"))
 
 
-def _client_headings(clients: DataFrame) -> DataFrame:
-    """The names of each client with its kinds; ``pairs`` counts the pairs of client rows that give them."""
-    kinds = clients.groupBy("client_id", "client_type", "legal_form", "register_date").count()
-    return _names(clients).join(kinds, "client_id").withColumn("pairs", F.col("name_rows") * F.col("count"))
-
-
 def _keyed_like_inputs(owned: DataFrame) -> DataFrame:
     return owned.withColumnsRenamed({"AccountId": "account_id", "ClientId": "client_id"})
 

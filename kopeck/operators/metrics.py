@@ -19,11 +19,24 @@ from pyspark.sql import functions as F
 
 from kopeck.bank import CLEARING_ACCOUNT, PERSON, TAX_ACCOUNT, Bank
 from kopeck.functions.arithmetic import EXACT, Money
+from kopeck.functions.columns import any_of
 from kopeck.functions.mask_lists import CAR_MASKS, FOOD_MASKS, repaired
 from kopeck.functions.masks import matches_any, matches_none
-from kopeck.operators.daily_sums import Metric, daily_sums, rated_operations, round_and_add, sums_per_rate
-from kopeck.operators.joins import lookup
+from kopeck.operators.daily_sums import (
+    Metric,
+    daily_sums,
+    merge_sums,
+    multiply_sums,
+    presence,
+    rated_operations,
+    round_and_add,
+    sums_per_rate,
+)
+from kopeck.operators.joins import fits_broadcast, lookup, skew_join
 from kopeck.operators.ledger import CREDIT, DEBIT
+from kopeck.operators.rows import where_computed
+from kopeck.operators.screening import KeyScreen, key_screen
+from kopeck.scratch import Store, stage
 from kopeck.sources.schemas import METRICS
 
 SIDE_OF = {
@@ -66,26 +79,49 @@ class MartRules:
 STANDARD_RULES = MartRules()
 
 
+@dataclass(frozen=True)
+class PersonAccounts:
+    """How often a payment to each ``account_cr`` counts for FLAmt; with a ``screen`` if too large to broadcast."""
+
+    links: DataFrame
+    screen: KeyScreen | None = None
+
+
 def account_days(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """The named metrics per ``account_id`` and ``date_op``, both sides of the ledger in one scan."""
     return round_and_add(metric_sums(bank, names, rules), names, rules.money)
 
 
-def metric_sums(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES) -> DataFrame:
-    """The additive first stage of :func:`account_days`."""
-    definitions = _definitions(rules)
-    return sums_per_rate(_classified(bank, names, rules), [definitions[name] for name in names], rules.money)
+def metric_sums(
+    bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES, persons: PersonAccounts | None = None
+) -> DataFrame:
+    """The additive first stage of :func:`account_days`. ``persons`` saves finding them anew for every call."""
+    metrics, rated = [_definitions(rules)[name] for name in names], _classified(bank, names, rules)
+    if "FLAmt" not in names:
+        return sums_per_rate(rated, metrics, rules.money)
+    if persons is None:
+        links = _person_links(bank, rules.person_type)
+        persons = PersonAccounts(links) if fits_broadcast(links, bank.accounts) else person_accounts(bank, rules)
+    if persons.screen is None:
+        return sums_per_rate(rated.join(F.broadcast(persons.links), "account_cr", "left"), metrics, rules.money)
+    return _sums_with_late_join(rated, metrics, rules.money, persons)
+
+
+def person_accounts(bank: Bank, rules: MartRules = STANDARD_RULES, keep: Store = stage) -> PersonAccounts:
+    """The accounts of natural persons, stored through ``keep`` and measured by themselves."""
+    links = keep(_person_links(bank, rules.person_type))
+    return PersonAccounts(links, None if fits_broadcast(links) else key_screen(links, "account_cr", keep))
 
 
 def single_metric(bank: Bank, name: str, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """One metric by itself, for the accounts and days that have an operation counting towards it.
 
-    Its condition becomes a filter, which for the tax and clearing accounts reaches the scan.
+    A condition on the operation alone becomes a filter, which for the tax and clearing accounts reaches the scan.
     """
     metric = _definitions(rules)[name]
-    counting = _classified(bank, [name], rules)
-    if metric.when is not None:
-        counting = counting.where(metric.when)
+    if metric.when is None or metric.times:
+        return _headed(account_days(bank, [name], rules), metric.side, [name])
+    counting = _classified(bank, [name], rules).where(metric.when)
     return _headed(daily_sums(counting, [replace(metric, when=None)], rules.money), metric.side, [name])
 
 
@@ -108,22 +144,33 @@ def _definitions(rules: MartRules) -> dict[str, Metric]:
 
 
 def _classified(bank: Bank, names: Sequence[str], rules: MartRules) -> DataFrame:
-    """Rated operations with the columns that the named metrics test.
-
-    Purposes become flags before the owners are joined, so their text is never shuffled with that join.
-    """
+    """Rated operations with flags for what the named metrics ask of the purpose."""
     rated = rated_operations(bank.operations, bank.rates, rules.money)
     purpose = F.col("comment_text")
     if "CarsAmt" in names:
         rated = rated.withColumn("not_for_cars", matches_none(purpose, rules.car_masks, rules.loose_masks))
     if "FoodAmt" in names:
         rated = rated.withColumn("for_food", matches_any(purpose, rules.food_masks, rules.loose_masks))
-    if "FLAmt" in names:
-        links = _person_links(bank, rules.person_type)
-        rated = lookup(rated, links, "account_cr", source=bank.accounts, census=bank.operations)
     return rated
 
 
+def _sums_with_late_join(rated: DataFrame, metrics: list[Metric], money: Money, persons: PersonAccounts) -> DataFrame:
+    """The first stage for more persons than can be broadcast, still from one scan and without shuffling operations.
+
+    Payments that the screen lets through are summed per payee and provisionally counted once. Only those few sums are
+    joined with the persons; they and the others are read from the same shuffle.
+    """
+    names = [metric.name for metric in metrics]
+    screened = rated.withColumn("person_links", F.when(persons.screen.may_hold(F.col("account_cr")), 1))
+    payee = F.when(F.col(presence("FLAmt")), F.col("account_cr")).alias("payee")
+    sums = sums_per_rate(screened, metrics, money, by=[payee, F.col(presence("FLAmt")).alias("provisional")])
+    provisional, links = where_computed(sums, F.col("provisional")), persons.links.toDF("payee", "links")
+    settled = multiply_sums(skew_join(provisional, links, ["payee"], "left"), "FLAmt", "links", money)
+    both = where_computed(sums, ~F.col("provisional")).unionByName(settled)
+    counting = where_computed(both, any_of(F.col(presence(name)) for name in names))
+    return merge_sums(counting.repartition("account_id"), names, money)
+
+
 def _person_links(bank: Bank, person_type: str) -> DataFrame:
     """Per account, the pairs of one of its rows and a row of a person owning it; each counts a payment."""
     persons = bank.clients.where(F.col("client_type") == person_type).groupBy("client_id").count()

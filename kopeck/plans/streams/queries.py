@@ -1,4 +1,4 @@
-"""Queries that backfill a streaming job from the stored tables, in ``batches`` batches, and return its table."""
+"""Queries that backfill a streaming job from the stored tables, in up to ``batches`` batches, and return its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,28 +4,20 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kopeck.scratch import new_folder
 from kopeck.sources import files, schemas
 from kopeck.sources.tables import file_stream, read_parquet
 
 
-def stream_ledger(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The operations in the Parquet files that land in ``folder``."""
-    return file_stream(spark, schemas.OPERATIONS, files_per_batch).parquet(files.escape_glob(folder))
+def stream_ledger(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The operations in the Parquet files that land in the folder ``path``, or in that one file."""
+    # A stream takes a plain path to be a folder, but a pattern may match a file as well.
+    parent, slash, name = files.escape_glob(path).rstrip("/").rpartition("/")
+    return file_stream(spark, schemas.OPERATIONS, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def replay_ledger(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """A stored ledger as a stream of about ``batches`` batches, to backfill a streaming job.
-
-    It is streamed where it lies, unless it has too few files for that; then a copy in smaller files is.
-    """
-    ledger = read_parquet(spark, path, schemas.OPERATIONS)
-    if len(ledger.inputFiles()) < max(batches, 2):
-        rows_per_file = math.ceil(ledger.count() / (batches * spark.sparkContext.defaultParallelism))
-        path = new_folder(spark, "deliveries")
-        ledger.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        ledger = read_parquet(spark, path, schemas.OPERATIONS)
-    return stream_ledger(spark, path, files_per_batch(ledger, batches))
+    """A stored ledger, streamed where it lies in up to ``batches`` batches of whole files, to backfill a job."""
+    return stream_ledger(spark, path, files_per_batch(read_parquet(spark, path, schemas.OPERATIONS), batches))
 
 
 def files_per_batch(stored: DataFrame, batches: int) -> int:

@@ -1,29 +1,30 @@
 """Streaming jobs on the daily account metrics.
 
-Rounding applies to a day's full sums, so a batch cannot simply be added to published figures. Each batch stores
-its unrounded sums, and the periods that it touches are then rebuilt from the sums of all batches. The sums lie
-in Parquet and not in a state store, as there is one for every account and day and none ever expires.
+Rounding applies to a day's full sums, so a batch cannot simply be added to published figures. The unrounded sums of
+every date are kept, and the periods that a batch touches are rebuilt from them. The sums lie in Parquet and not in a
+state store, as there is one for every account and day and none ever expires.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kopeck.bank import Bank
-from kopeck.functions.columns import month_start, on_any_of
 from kopeck.operators.account_activity import monthly_limit_alerts
 from kopeck.operators.daily_sums import merge_sums, round_and_add
-from kopeck.operators.marts import attach_owners, payments_mart
-from kopeck.operators.metrics import STANDARD_RULES, MartRules, metric_sums
+from kopeck.operators.joins import broadcast_if_small
+from kopeck.operators.marts import account_owners, attach_owners, payments_mart
+from kopeck.operators.metrics import STANDARD_RULES, MartRules, PersonAccounts, metric_sums, person_accounts
+from kopeck.scratch import store_in
 from kopeck.sources import files
 from kopeck.sources.partitioned import DatedTable
 from kopeck.sources.schemas import DATE, DOUBLE, ID, MARTS, METRICS, PAYMENTS_MART, schema
-from kopeck.sources.tables import read_paths
+from kopeck.streaming.dated_state import DatedState
 from kopeck.streaming.job import StreamJob
 
 _ALERTS = schema(AccountDB=ID, month_start=DATE, alert_date=DATE, alert_amt=DOUBLE, month_amt=DOUBLE)
@@ -36,31 +37,21 @@ class _MetricJob(StreamJob):
     bank: Bank
     rules: MartRules = STANDARD_RULES
 
-    def _store_sums(self, batch: DataFrame, batch_id: int, names: Sequence[str]) -> tuple[list[date], DataFrame]:
-        """Store the batch's sums; returns the dates that they are on, and all sums so far of those dates' months.
-
-        Sums are filed by month and batch. A batch that is run again thus replaces its own, and the files of months
-        that it does not touch are not opened, however long the job has been running.
-        """
-        sums = metric_sums(replace(self.bank, operations=batch), names, self.rules).dropna(subset="account_id")
-        folder = files.join(self.folder, "sums")
-        (
-            sums.withColumns({"month": month_start("date_op"), "batch": F.lit(batch_id)})
-            .sortWithinPartitions("month", "batch", "date_op")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(folder, mode="overwrite", partitionBy=["month", "batch"])
+    @cached_property
+    def _persons(self) -> PersonAccounts:
+        return person_accounts(self.bank, self.rules, store_in(files.join(self.folder, "persons")))
+
+    def _add_sums(self, batch: DataFrame, batch_id: int, names: Sequence[str]) -> DatedState:
+        """The sums of all operations up to and including this batch."""
+        sums = metric_sums(replace(self.bank, operations=batch), names, self.rules, self._persons)
+        return DatedState.after_batch(
+            files.join(self.folder, "sums"),
+            batch_id,
+            sums.dropna(subset="account_id"),
+            "date_op",
+            lambda rows: merge_sums(rows, names, self.rules.money),
         )
 
-        def stored(months: str, batches: str) -> DataFrame:
-            pattern = files.join(files.escape_glob(folder), f"month={months}", f"batch={batches}")
-            return read_paths(self.spark, files.matching(self.spark, pattern), sums.schema, "parquet")
-
-        days = stored("*", str(batch_id)).agg(F.collect_set("date_op")).first()[0]
-        return days, stored("{" + ",".join(map(str, _months_of(days))) + "}", "*")
-
-    def _account_days(self, sums: DataFrame, names: Sequence[str]) -> DataFrame:
-        return round_and_add(merge_sums(sums, names, self.rules.money), names, self.rules.money)
-
 
 class LivePaymentsMart(_MetricJob):
     """Keeps the payments mart equal to a full build from all operations seen so far."""
@@ -72,13 +63,18 @@ class LivePaymentsMart(_MetricJob):
     def _mart(self) -> DatedTable:
         return DatedTable(self.spark, self.table_path, MARTS[PAYMENTS_MART], "CutoffDt", "AccountId")
 
+    @cached_property
+    def _owners(self) -> DataFrame:
+        keep = store_in(files.join(self.folder, "owners"))
+        return broadcast_if_small(keep(account_owners(self.bank.accounts)))
+
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"mart": stream.writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        days, sums = self._store_sums(batch, batch_id, METRICS)
-        touched = self._account_days(sums.where(on_any_of("date_op", days)), METRICS)
-        self._mart.overwrite_dates(payments_mart(attach_owners(touched, self.bank.accounts)))
+        sums = self._add_sums(batch, batch_id, METRICS)
+        days = round_and_add(sums.read(sums.touched), METRICS, self.rules.money)
+        self._mart.overwrite_dates(payments_mart(attach_owners(days, self._owners)))
 
 
 @dataclass(frozen=True)
@@ -102,10 +98,8 @@ class PersonLimitAlerts(_MetricJob):
         return {"alerts": stream.drop("comment_text").writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        days, sums = self._store_sums(batch, batch_id, ["FLAmt"])
-        alerts = monthly_limit_alerts(self._account_days(sums, ["FLAmt"]), "FLAmt", self.limit)
-        self._alerts.replace_dates(alerts.withColumnRenamed("account_id", "AccountDB"), _months_of(days))
-
-
-def _months_of(days: Sequence[date]) -> list[date]:
-    return sorted({day.replace(day=1) for day in days})
+        sums = self._add_sums(batch, batch_id, ["FLAmt"])
+        months = {day.replace(day=1) for day in sums.touched}
+        of_months = sums.read([day for day in sums.slots if day.replace(day=1) in months])
+        alerts = monthly_limit_alerts(round_and_add(of_months, ["FLAmt"], self.rules.money), "FLAmt", self.limit)
+        self._alerts.replace_dates(alerts.withColumnRenamed("account_id", "AccountDB"), months)
