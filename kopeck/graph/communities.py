@@ -5,9 +5,10 @@ nodes moving at once: nodes join the neighbouring community that raises modulari
 merged into one node, and the same is done to the smaller graph.
 """
 
-import logging
 import math
+from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,88 +17,112 @@ from kopeck.graph.edges import both_directions, undirected
 from kopeck.graph.merging import final_labels, name_by_lowest, relabel, with_labels
 from kopeck.operators.joins import lookup
 from kopeck.operators.rows import union_all
+from kopeck.reports import report
 from kopeck.scratch import Store, stage, workspace
 
-log = logging.getLogger(__name__)
+EDGES_PER_TASK = 2_000_000
 
 
-def find_communities(flows: DataFrame, resolution: float = 1.0, sweeps: int = 3, min_gain: float = 0.005) -> DataFrame:
+def find_communities(
+    flows: DataFrame, resolution: float = 1.0, min_gain: float = 0.005, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every account of ``flows`` (``payer``, ``payee``, ``weight``) with its community.
 
     A community is named by its lowest account id. ``internal_share`` is the part of the account's flows, in both
-    directions, that stays inside it. A higher ``resolution`` gives smaller communities. Nodes move ``sweeps``
-    times between merges, and merging stops once it adds less than ``min_gain`` to the modularity.
+    directions, that stays inside it. A higher ``resolution`` gives smaller communities. Nodes move until a sweep adds
+    no more than ``min_gain`` to the modularity, and communities are merged until a whole level adds no more.
     """
     with workspace(flows.sparkSession, "communities") as keep:
-        network = keep(_summed(undirected(flows, "payer", "payee")))
-        labels = keep(final_labels(_merges(network, keep, resolution, sweeps, min_gain)))
-        return stage(_described(labels, network), "communities")
-
-
-def _merges(edges: DataFrame, keep: Store, resolution: float, sweeps: int, min_gain: float) -> list[DataFrame]:
-    nodes = keep(_singletons(edges))
-    volume, modularity = _modularity(nodes, resolution)
-    merges, gain = [], math.inf
-    while gain > min_gain:
-        merge = nodes
-        for sweep in range(sweeps):
-            coin = F.lit(sweep > 0) & (F.xxhash64("node", F.lit(len(merges)), F.lit(sweep)) > 0)
-            merge = keep(_moved(merge, edges, nodes, resolution / volume, coin))
-        edges = keep(_summed(relabel(edges, merge)))
-        nodes = keep(_singletons(edges))
-        gain = _modularity(nodes, resolution)[1] - modularity
-        if gain > 0 or not merges:
+        edges = network = keep(_summed(undirected(flows, "payer", "payee")))
+        merges = []
+        for level in count():
+            merge, before, modularity = _settle(edges, keep, level, resolution, min_gain, edges_per_task)
             merges.append(merge)
-            modularity += gain
-    log.info("communities have modularity %.3f after %d merges", modularity, len(merges))
-    return merges
+            if modularity - before <= min_gain:
+                break
+            edges = keep(_summed(relabel(edges, merge)))
+        report(f"communities have modularity {modularity:.3f} after {len(merges)} merges")
+        return stage(_described(keep(final_labels(merges)), network), "communities")
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("low", "high").agg(F.sum("weight").alias("weight"))
-
+def _settle(
+    edges: DataFrame, keep: Store, level: int, resolution: float, min_gain: float, edges_per_task: int
+) -> tuple[DataFrame, float, float]:
+    """The nodes with their best ``label``, and the modularity before and after they moved.
 
-def _singletons(edges: DataFrame) -> DataFrame:
-    """Each node as a community, with the weight of its edge ends (``strength``) and of those on loops."""
-    on_loop = F.when(F.col("node") == F.col("neighbour"), F.col("weight"))
-    nodes = both_directions(edges).groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(on_loop).alias("inner"))
-    return nodes.withColumn("label", F.col("node"))
+    The edges are partitioned once, those of a hub into several shards, and each sweep ships only labels to them.
+    """
+    by_node = both_directions(edges).groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("ends"))
+    nodes = keep(by_node.withColumns({"label": F.col("node"), "shards": F.ceil(F.col("ends") / edges_per_task)}))
+    volume, end_count = nodes.agg(F.sum("strength"), F.sum("ends")).first()
+    if not volume:
+        return nodes, 0.0, 0.0
+    hubs = keep(nodes.where("shards > 1").select(F.col("node").alias("neighbour"), "shards"))
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(end_count / edges_per_task))
+    ends = (
+        lookup(both_directions(edges), hubs, "neighbour")
+        .select("node", "neighbour", "weight", or_zero(F.pmod(F.xxhash64("node"), "shards")).alias("shard"))
+        .repartition(tasks, "neighbour", "shard")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        # The planner sees the partitioning of a cached table only once it is filled.
+        ends.count()
+        members, tried = nodes, []
+        while len(tried) < 2 or tried[-1][0] - tried[-2][0] > min_gain:
+            coin = F.lit(bool(tried)) & (F.xxhash64("node", F.lit(level), F.lit(len(tried))) > 0)
+            moved = keep(_moved(members, ends, nodes, resolution / volume, coin))
+            tried.append((moved.agg(F.sum("worth_before")).first()[0] / volume, members))
+            members = moved
+    finally:
+        ends.unpersist()
+    modularity, best = max(tried, key=lambda attempt: attempt[0])
+    return best, tried[0][0], modularity
 
 
-def _modularity(nodes: DataFrame, resolution: float) -> tuple[float, float]:
-    """The total strength, and the modularity of keeping these nodes apart."""
-    volume, inner, squares = nodes.agg(F.sum("strength"), or_zero(F.sum("inner")), F.sum(F.pow("strength", 2))).first()
-    return (volume, inner / volume - resolution * squares / volume**2) if volume else (1.0, 0.0)
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("low", "high").agg(F.sum("weight").alias("weight"))
 
 
-def _moved(members: DataFrame, edges: DataFrame, nodes: DataFrame, penalty: float, coin: Column) -> DataFrame:
-    """One sweep.
+def _moved(members: DataFrame, ends: DataFrame, nodes: DataFrame, penalty: float, coin: Column) -> DataFrame:
+    """One sweep. ``worth_before`` is what a node contributed to the modularity before it, in units of weight.
 
-    Two nodes moving at once could swap communities for ever, so a node follows its best choice only into a
-    heavier community than its own, or when its ``coin`` says so. Totals are attached after the links have been
-    summed per community, and the best choice is a plain aggregate, so hubs need no special care.
+    Two nodes moving at once could swap communities for ever, so a node follows its best choice only into a heavier
+    community than its own, or when its ``coin`` says so. The best choice is a plain aggregate, even for a hub.
     """
-    neighbours = members.select(F.col("node").alias("neighbour"), "label")
-    ends = both_directions(edges.where(F.col("low") != F.col("high")))
-    offers = lookup(ends, neighbours, "neighbour", "inner", source=nodes, census=ends).drop("neighbour")
-    staying = members.select("node", "label", F.lit(0.0).alias("weight"))
-    links = union_all([offers, staying]).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
-
     totals = members.groupBy("label").agg(F.sum("strength").alias("total"))
-    current = members.select("node", F.col("label").alias("current"), "strength")
-    options = lookup(lookup(links, totals, "label", "inner", source=nodes), current, "node", "inner", source=nodes)
+    placed = lookup(members, totals, "label", "inner", source=nodes, census=members)
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    sent = placed.select(F.col("node").alias("neighbour"), "label", "total", every_shard)
+    offers = ends.join(sent.hint("shuffle_hash"), ["neighbour", "shard"])
+    on_loop = F.col("node") == F.col("neighbour")
+    options = (
+        union_all([offers, placed.select("node", "label", "total", "shards")])
+        .groupBy("node", "label")
+        .agg(
+            or_zero(F.sum(F.when(~on_loop, F.col("weight")))).alias("weight"),
+            or_zero(F.sum(F.when(on_loop, F.col("weight")))).alias("loop"),
+            F.max("total").alias("total"),
+            F.max("shards").alias("shards"),
+        )
+    )
+    options = lookup(options, nodes.select("node", "strength"), "node", "inner", source=nodes, census=ends)
 
-    is_current, strength, total = F.col("label") == F.col("current"), F.col("strength"), F.col("total")
+    is_current, strength, total = F.isnotnull("shards"), F.col("strength"), F.col("total")
     others = F.when(is_current, total - strength).otherwise(total)
     # A tiny jitter that depends on the label alone settles ties the same way for all nodes.
     jitter = 1 + F.hash("label") * 1e-18
     benefit, heaviness = (F.col("weight") - penalty * strength * others) * jitter, total * jitter
-    choices = options.groupBy("node", "current", "strength").agg(
-        F.max_by("label", benefit).alias("best"),
-        (F.max_by(heaviness, benefit) > F.max(F.when(is_current, heaviness))).alias("is_heavier"),
+
+    def current(value: Column) -> Column:
+        return F.max(F.when(is_current, value))
+
+    moves = (F.max_by(heaviness, benefit) > current(heaviness)) | coin
+    return options.groupBy("node", "strength").agg(
+        F.when(moves, F.max_by("label", benefit)).otherwise(current(F.col("label"))).alias("label"),
+        F.max("shards").alias("shards"),
+        current(F.col("weight") + F.col("loop") - penalty * strength * total).alias("worth_before"),
     )
-    label = F.when(F.col("is_heavier") | coin, F.col("best")).otherwise(F.col("current"))
-    return choices.select("node", "strength", label.alias("label"))
 
 
 def _described(labels: DataFrame, network: DataFrame) -> DataFrame:

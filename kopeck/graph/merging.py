@@ -33,7 +33,7 @@ def final_labels(merges: Sequence[DataFrame]) -> DataFrame:
     """
     labels, source = merges[-1].select("node", "label"), merges[-1]
     for merge in reversed(merges[:-1]):
-        traced = lookup(merge, labels.toDF("label", "later_label"), "label", source=source)
+        traced = lookup(merge, labels.toDF("label", "later_label"), "label", source=source, census=merge)
         labels, source = traced.select("node", F.coalesce("later_label", "label").alias("label")), merge
     return labels
 
@@ -41,4 +41,4 @@ def final_labels(merges: Sequence[DataFrame]) -> DataFrame:
 def name_by_lowest(labels: DataFrame) -> DataFrame:
     """Each ``node`` with the ``lowest`` node of the same label and their number, ``size``."""
     groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    return lookup(labels, groups, "label", "inner", source=labels).select("node", "lowest", "size")
+    return lookup(labels, groups, "label", "inner", source=labels, census=labels).select("node", "lowest", "size")

@@ -80,9 +80,10 @@ def _parts(
 def _transitions(flows: DataFrame, accounts: DataFrame, total: int) -> DataFrame:
     """The ``share`` of its part that each ``payer`` hands each ``payee``, null being the common node."""
     paid = accounts.select("payer", "paid")
+    with_totals = lookup(flows, paid, "payer", "inner", source=accounts, census=flows)
     own = union_all(
         [
-            lookup(flows, paid, "payer", "inner", source=accounts).withColumn("share", F.col("weight") / F.col("paid")),
+            with_totals.withColumn("share", F.col("weight") / F.col("paid")),
             paid.where(F.isnull("paid")).withColumn("share", F.lit(1 / total)),
         ]
     )

@@ -24,6 +24,7 @@ from kopeck.operators.ledger import payments
 from kopeck.scratch import stage, workspace
 
 _CELL = ["payer", "payee", "currency", "day", "band"]
+_CELLS_PER_SALT = 100_000
 
 
 def find_rings(
@@ -68,20 +69,33 @@ def find_rings(
 
 
 def _triangles(cells: DataFrame, busyness: DataFrame, reach: Mapping[str, int]) -> DataFrame:
-    """Cells ``into`` an account, ``out`` of it, and ``back`` from that payee to the first payer."""
+    """Cells ``into`` an account, ``out`` of it, and ``back`` from that payee to the first payer.
+
+    Two busy accounts can be the ends of about as many paths as the quieter has cells, so such a pair is salted by
+    the account in between.
+    """
     weighed = cells
     for end in ("payer", "payee"):
         weighed = lookup(weighed, busyness.toDF(end, f"{end}_cells"), end, "inner", source=busyness, census=cells)
     payer_is_quieter = F.struct("payer_cells", "payer") < F.struct("payee_cells", "payee")
-    cell = F.struct(*cells.columns)
+    cell = F.struct(*weighed.columns)
+
+    def salts(one_end: str, other_end: str) -> Column:
+        return F.ceil(F.least(one_end, other_end) / _CELLS_PER_SALT)
 
     into = weighed.where(~payer_is_quieter).select(F.col("payee").alias("payer"), "currency", cell.alias("into"))
     out = weighed.where(payer_is_quieter).select("payer", "currency", cell.alias("out"))
     paths = _join_near(into, out, "out", ["payer", "currency"], reach).select(
-        F.col("out.payee").alias("payer"), F.col("into.payer").alias("payee"), "currency", "into", "out"
+        F.col("out.payee").alias("payer"),
+        F.col("into.payer").alias("payee"),
+        F.pmod(F.xxhash64("out.payer"), salts("out.payee_cells", "into.payer_cells")).alias("salt"),
+        "currency",
+        "into",
+        "out",
     )
-    back = cells.select("payer", "payee", "currency", cell.alias("back"))
-    return _join_near(paths, back, "back", ["payer", "payee", "currency"], reach)
+    every_salt = F.explode(F.sequence(F.lit(0), salts("payer_cells", "payee_cells") - 1))
+    back = weighed.select("payer", "payee", "currency", cell.alias("back"), every_salt.alias("salt"))
+    return _join_near(paths, back, "back", ["payer", "payee", "salt", "currency"], reach)
 
 
 def _join_near(paths: DataFrame, cells: DataFrame, cell: str, on: Sequence[str], reach: Mapping[str, int]) -> DataFrame:

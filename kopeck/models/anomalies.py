@@ -18,10 +18,11 @@ from kopeck.functions.money import or_zero
 from kopeck.functions.text import distinct_words
 from kopeck.operators.joins import lookup
 from kopeck.operators.rows import first_row
-from kopeck.scratch import stage, workspace
+from kopeck.scratch import Store, stage, workspace
 from kopeck.sources.schemas import POSTING_COLUMNS
 
 _PAYER = "account_db"
+_SCORES = ("amount_score", "payee_score", "purpose_score")
 
 # A payer's spread of log amounts starts from this variance, which weighs as much as this many operations.
 _PRIOR_VARIANCE, _PRIOR_OPERATIONS = 1.0, 3
@@ -31,37 +32,51 @@ _DEGREES_OF_FREEDOM = 8
 def score_operations(converted: DataFrame) -> DataFrame:
     """Every row of ``converted``, which carries ``rub_amount``, with the three scores and ``anomaly_score``.
 
-    A payer's history is summed up by aggregates and joined back, never gathered in a window. Where there is
-    nothing to compare with, as for a null payer, a score is 0.
+    The rows are stored once and scored by a few narrow columns; their texts meet the scores in one last join. A
+    payer's history is summed up by aggregates and joined back, never gathered in a window. Where there is nothing to
+    compare with, as for a null payer, a score is 0.
     """
     # Hashes serve as keys so that a missing payee or purpose is a value like any other.
-    keyed = converted.withColumns({"payee": F.xxhash64("account_cr"), "wording": F.xxhash64(_wording())})
-    operations = lookup(keyed, _key_words(converted), "wording", census=keyed).withColumns(
-        {"purpose": F.xxhash64("key_word"), "size": F.log(F.abs("rub_amount"))}
+    operations = stage(
+        converted.select(
+            *POSTING_COLUMNS,
+            F.col("rub_amount").cast("double"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.xxhash64(_wording()).alias("wording"),
+        ),
+        "operations",
     )
     with workspace(converted.sparkSession, "anomalies") as keep:
-        history = keep(operations.dropna(subset=_PAYER).select(_PAYER, "payee", "purpose", "size"))
-        habits = history.groupBy(_PAYER).agg(
-            F.count("size").alias("sizes"), F.sum("size").alias("size_sum"), F.sum(F.pow("size", 2)).alias("squares")
+        scores = stage(_scores(operations, keep), "scores")
+    scored = lookup(operations, scores, "row_id", "inner")
+    return scored.select(*POSTING_COLUMNS, "rub_amount", "key_word", *_SCORES).withColumn(
+        "anomaly_score", sum(map(F.col, _SCORES))
+    )
+
+
+def _scores(operations: DataFrame, keep: Store) -> DataFrame:
+    history = keep(
+        lookup(operations, _key_words(operations, keep), "wording", census=operations).select(
+            "row_id",
+            _PAYER,
+            "key_word",
+            F.xxhash64("account_cr").alias("payee"),
+            F.xxhash64("key_word").alias("purpose"),
+            F.log(F.abs("rub_amount")).alias("size"),
         )
-        payees, purposes = (stage(_uses(history, trait), f"{trait}-uses") for trait in ("payee", "purpose"))
-        habits = habits.join(_usual(payees, "payee"), _PAYER).join(_usual(purposes, "purpose"), _PAYER)
-        # The habits ride along with the payees, which saves a shuffle of the full rows.
-        payees_with_habits = lookup(payees, stage(habits, "habits"), _PAYER, census=payees)
-        operations = lookup(operations, purposes, [_PAYER, "purpose"], census=history)
-        operations = lookup(operations, payees_with_habits, [_PAYER, "payee"], source=payees, census=history)
-
-    scores = {
-        "amount_score": _amount_score(),
-        "payee_score": F.col("usual_payee") - F.log("payee_uses"),
-        "purpose_score": F.col("usual_purpose") - F.log("purpose_uses"),
-    }
-    return operations.select(
-        *POSTING_COLUMNS,
-        F.col("rub_amount").cast("double"),
-        "key_word",
-        *[F.greatest(score, F.lit(0.0)).alias(name) for name, score in scores.items()],
-    ).withColumn("anomaly_score", sum(map(F.col, scores)))
+    )
+    habits = history.groupBy(_PAYER).agg(
+        F.count("size").alias("sizes"), F.sum("size").alias("size_sum"), F.sum(F.pow("size", 2)).alias("squares")
+    )
+    payees, purposes = (keep(_uses(history, trait)) for trait in ("payee", "purpose"))
+    habits = habits.join(_usual(payees, "payee"), _PAYER).join(_usual(purposes, "purpose"), _PAYER)
+    # The habits ride along with the payees, which saves a shuffle of all rows.
+    payees_with_habits = lookup(payees, habits, _PAYER, source=payees, census=payees)
+    rows = lookup(history, purposes, [_PAYER, "purpose"], census=history)
+    rows = lookup(rows, payees_with_habits, [_PAYER, "payee"], source=payees, census=history)
+    rarities = [F.col(f"usual_{trait}") - F.log(f"{trait}_uses") for trait in ("payee", "purpose")]
+    scores = [F.greatest(score, F.lit(0.0)).alias(name) for name, score in zip(_SCORES, [_amount_score(), *rarities])]
+    return rows.select("row_id", "key_word", *scores)
 
 
 def _wording() -> Column:
@@ -69,14 +84,13 @@ def _wording() -> Column:
     return F.regexp_replace("comment_text", "[0-9]+", " ")
 
 
-def _key_words(operations: DataFrame) -> DataFrame:
-    with workspace(operations.sparkSession, "wordings") as keep:
-        wordings = operations.groupBy(_wording().alias("text")).count()
-        words = F.explode(distinct_words(F.col("text"), min_length=3)).alias("key_word")
-        uses = keep(wordings.select(F.xxhash64("text").alias("wording"), "count", words))
-        frequencies = uses.groupBy("key_word").agg(F.sum("count").alias("frequency"))
-        rarest = first_row(lookup(uses, frequencies, "key_word"), ["wording"], ["frequency", "key_word"])
-        return stage(rarest.select("wording", "key_word"), "key-words")
+def _key_words(operations: DataFrame, keep: Store) -> DataFrame:
+    wordings = operations.groupBy(_wording().alias("text")).count()
+    words = F.explode(distinct_words(F.col("text"), min_length=3)).alias("key_word")
+    uses = keep(wordings.select(F.xxhash64("text").alias("wording"), "count", words))
+    frequencies = uses.groupBy("key_word").agg(F.sum("count").alias("frequency"))
+    rarest = first_row(lookup(uses, frequencies, "key_word", census=uses), ["wording"], ["frequency", "key_word"])
+    return keep(rarest.select("wording", "key_word"))
 
 
 def _uses(history: DataFrame, trait: str) -> DataFrame:

@@ -2,44 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.functions.columns import fingerprint
 from kopeck.operators.joins import lookup
-from kopeck.operators.rows import first_rows, repeat_rows
+from kopeck.operators.rows import first_rows
 from kopeck.scratch import stage
 
+BUCKETS = 1024
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int, buckets: int = BUCKETS
+) -> DataFrame:
     """``size`` rows of each stratum, drawn evenly and without replacement, with its count ``stratum_rows``.
 
-    Every row waits a random time that depends only on ``seed`` and its content, and the first to arrive are
-    drawn, so the order of the rows does not matter. Copies of a row wait independently of each other. The draw
-    runs on hashes; the rows themselves are fetched afterwards and never shuffled in bulk.
+    A first scan counts the rows of each stratum in hash ``buckets``, and a draw from those counts decides how many
+    each bucket gives. A second scan draws that many from the few chosen buckets, so the bulk of the rows is never
+    shuffled. Both draws depend only on ``seed`` and the content of the rows, and not on their order.
     """
-    keyed = rows.withColumns({"stratum": fingerprint(strata), "content": fingerprint(rows.columns)})
-    contents = keyed.groupBy("stratum", "content").agg(F.count("*").alias("copies"))
-    copy_no = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
-    arrivals = contents.withColumn("copy_no", copy_no).withColumn("arrival", _arrival_time(seed))
-    drawn = (
-        first_rows(arrivals, ["stratum"], ["arrival", "content"], size)
-        .groupBy("stratum", "content")
+    keyed = rows.withColumns({"stratum": fingerprint(strata), "content": fingerprint(rows.columns)}).withColumn(
+        "bucket", F.xxhash64("stratum", F.pmod(F.xxhash64(F.lit(seed), "content"), buckets))
+    )
+    counts = (
+        keyed.groupBy("stratum", "bucket")
         .agg(F.count("*").alias("copies"))
-        .join(keyed.groupBy("stratum").agg(F.count("*").alias("stratum_rows")), "stratum")
+        .withColumn("stratum_rows", F.sum("copies").over(Window.partitionBy("stratum")))
     )
-    fetched = lookup(keyed, stage(drawn, "drawn"), ["stratum", "content"], "inner").distinct()
-    return repeat_rows(fetched).select(*rows.columns, "stratum_rows")
+    chosen = _draw(counts, "stratum", "bucket", size, seed)
+    quotas = chosen.groupBy("bucket", "stratum_rows").agg(F.count("*").alias("quota"))
+    candidates = lookup(keyed, stage(quotas, "quotas"), "bucket", "inner")
+    distinct = candidates.groupBy(candidates.columns).agg(F.count("*").alias("copies"))
+    drawn = _draw(distinct, "bucket", "content", size, seed).where(F.col("place") <= F.col("quota"))
+    return drawn.select(*rows.columns, "stratum_rows")
+
+
+def _draw(lots: DataFrame, per: str, lot: str, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` draws from each group, in order of ``place``, where every ``lot`` is in the urn ``copies`` times.
+
+    Every copy waits a random time, independently of the others, and the first to arrive are drawn.
+    """
+    copy_no = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
+    arrivals = lots.withColumn("copy_no", copy_no).withColumn("arrival", _arrival_time(lot, seed))
+    return first_rows(arrivals, [per], ["arrival", lot], size)
 
 
-def _arrival_time(seed: int) -> Column:
+def _arrival_time(lot: str, seed: int) -> Column:
     """The ``copy_no``-th smallest of ``copies`` exponential waiting times, without generating the others.
 
     The gaps between successive ones are themselves exponential, with the number still waiting as their rate.
     """
 
     def gap(number: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content", number), 11) + 1) / float(2**53)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), lot, number), 11) + 1) / float(2**53)
         return -F.log(uniform) / (F.col("copies") - number + 1)
 
     return F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda time, number: time + gap(number))
