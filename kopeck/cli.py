@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -14,10 +15,13 @@ from kopeck.functions.arithmetic import EXACT, FLOAT32
 from kopeck.jobs import mart_reports
 from kopeck.jobs.account_table import AccountTable
 from kopeck.jobs.checks import check_exports, quarantine_exports, quarantine_operations
+from kopeck.jobs.mart_comparison import compare_stores
 from kopeck.jobs.publish import publish_date, publish_marts, refresh_marts
+from kopeck.jobs.sql_views import run_sql
 from kopeck.operators import quality
 from kopeck.operators.metrics import MartRules
 from kopeck.plans.catalog import all_queries
+from kopeck.scratch import scratch_run
 from kopeck.session import start_session
 from kopeck.sources.exports import OPERATION_FILES, read_exports, stream_export
 from kopeck.sources.mart_store import MartStore
@@ -45,8 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("kopeck").setLevel(logging.INFO)
+    stores_tables = any(vars(args).get(name) for name in ("input", "tables")) and args.run is not check
     try:
-        args.run(args)
+        with scratch_run(start_session()) if stores_tables else nullcontext():
+            args.run(args)
     except (FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"kopeck: {error}") from error
 
@@ -54,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build(args: argparse.Namespace) -> None:
     """Publish the three marts, for all dates or for one, and print their schemas."""
     spark = start_session()
-    bank, store = _bank(spark, args), MartStore(spark, args.marts)
+    bank, store = _bank(spark, args), _store(spark, args)
     if args.date:
         publish_date(bank, store, args.date, _rules(args))
     else:
@@ -65,7 +71,7 @@ def build(args: argparse.Namespace) -> None:
 def refresh(args: argparse.Namespace) -> None:
     """Rebuild the dates of the marts that deliveries since the last refresh have touched."""
     spark = start_session()
-    refresh_marts(read_bank(spark, args.tables), MartStore(spark, args.marts), args.up_to, _rules(args))
+    refresh_marts(read_bank(spark, args.tables), _store(spark, args), args.up_to, _rules(args))
 
 
 def check(args: argparse.Namespace) -> None:
@@ -91,23 +97,30 @@ def quarantine(args: argparse.Namespace) -> None:
 
 def show(args: argparse.Namespace) -> None:
     """Print some rows of each published mart."""
-    store = MartStore(start_session(), args.marts)
+    store = _store(start_session(), args)
     for name in MARTS:
         print(name)
         store[name].read(args.date, args.date).show(args.rows)
 
 
 def sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL on the published marts, which are views under their own names."""
+    """Run Spark SQL on the marts, and with --input on the inputs, newest rates and both ledger sides too."""
     spark = start_session()
-    MartStore(spark, args.marts).register_views()
-    _present(spark.sql(args.statement), args)
+    bank = _bank(spark, args) if args.input else None
+    _present(run_sql(args.statement, _store(spark, args), bank, _rules(args)), args)
+
+
+def compare(args: argparse.Namespace) -> None:
+    """List the accounts, clients and dates on which two publications of the marts differ."""
+    spark = start_session()
+    old, new = MartStore(spark, args.old, dict(args.old_path)), MartStore(spark, args.new, dict(args.new_path))
+    _present(compare_stores(old, new, args.allowance), args)
 
 
 def reconcile(args: argparse.Namespace) -> None:
     """Compare each day's turnover in the ledger and in the published marts."""
     spark = start_session()
-    days = mart_reports.reconcile(_bank(spark, args), MartStore(spark, args.marts), _rules(args))
+    days = mart_reports.reconcile(_bank(spark, args), _store(spark, args), _rules(args))
     _present(days.orderBy("CutoffDt"), args)
 
 
@@ -163,6 +176,17 @@ def _bank(spark: SparkSession, args: argparse.Namespace) -> Bank:
     return read_exports(spark, args.input) if args.format == "csv" else read_bank(spark, args.input)
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> MartStore:
+    return MartStore(spark, args.marts, dict(args.path))
+
+
+def _mart_and_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in MARTS or not path:
+        raise argparse.ArgumentTypeError(f"expected MART=PATH with one of {', '.join(MARTS)}")
+    return name, path
+
+
 def _rules(args: argparse.Namespace) -> MartRules:
     rules = MartRules(args.tax_account, args.clearing_account, loose_masks=args.loose_masks, money=_MONEY[args.money])
     return rules.with_repaired_masks() if args.repaired_masks else rules
@@ -194,16 +218,24 @@ def _parse_parameters(function: Callable[..., DataFrame], assignments: Sequence[
     return parsed
 
 
+_MART_PATH = {"type": _mart_and_path, "action": "append", "default": [], "metavar": "MART=PATH"}
 _ARGUMENTS = {
     "input": {"help": "folder of CSV exports, or of Parquet tables with --format parquet"},
     "tables": {"help": "folder of Parquet input tables"},
     "landing": {"help": "folder in which Operation*.csv files arrive"},
     "marts": {"help": "folder of the published marts"},
+    "old": {"help": "folder of the earlier marts"},
+    "new": {"help": "folder of the later marts"},
     "output": {"help": "folder in which the job keeps its tables"},
     "job": {"choices": _LEDGER_STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those that the command 'queries' lists"},
     "parameters": {"nargs": "*", "metavar": "name=value", "help": "parameters of the query"},
     "statement": {"help": "a SELECT statement"},
+    "--input": {"help": "folder of CSV exports, or of Parquet tables with --format parquet"},
+    "--path": {**_MART_PATH, "help": "a mart that lies elsewhere or under another name; may be repeated"},
+    "--old-path": {**_MART_PATH, "help": "an earlier mart that lies elsewhere; may be repeated"},
+    "--new-path": {**_MART_PATH, "help": "a later mart that lies elsewhere; may be repeated"},
+    "--allowance": {"type": int, "default": 0, "help": "kopecks by which sums may differ (default: %(default)s)"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "format of the input (default: csv)"},
     "--date": {"type": date.fromisoformat, "help": "only this CutoffDt, as YYYY-MM-DD"},
     "--up-to": {"type": date.fromisoformat, "help": "the last complete load date, as YYYY-MM-DD"},
@@ -219,13 +251,14 @@ _ARGUMENTS = {
 }
 _RULES = ("--tax-account", "--clearing-account", "--money", "--repaired-masks", "--loose-masks")
 _COMMANDS = {
-    build: ("input", "marts", "--format", "--date", *_RULES),
-    refresh: ("tables", "marts", "--up-to", *_RULES),
+    build: ("input", "marts", "--path", "--format", "--date", *_RULES),
+    refresh: ("tables", "marts", "--path", "--up-to", *_RULES),
     check: ("input", "--format"),
     quarantine: ("input", "output", "--format"),
-    show: ("marts", "--date", "--rows"),
-    sql: ("marts", "statement", "--rows", "--save"),
-    reconcile: ("input", "marts", "--format", *_RULES, "--rows", "--save"),
+    show: ("marts", "--path", "--date", "--rows"),
+    sql: ("marts", "statement", "--path", "--input", "--format", *_RULES, "--rows", "--save"),
+    compare: ("old", "new", "--old-path", "--new-path", "--allowance", "--rows", "--save"),
+    reconcile: ("input", "marts", "--path", "--format", *_RULES, "--rows", "--save"),
     merge_accounts: ("tables", "output"),
     ingest: ("landing", "output", "--every", "--files-per-batch"),
     stream: ("job", "tables", "output", "--every", "--files-per-batch"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from kopeck.bank import Bank
+from kopeck.functions.columns import all_of
 from kopeck.functions.money import TOTAL, or_zero
 from kopeck.operators.metrics import STANDARD_RULES, TURNOVER, MartRules, account_days
 from kopeck.operators.rows import union_all
@@ -16,6 +17,12 @@ from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, MARTS, METRICS, PA
 
 _AMOUNTS = (*METRICS, "TotalAmt")
 _DESCRIPTIONS = ("AccountId", "AccountNum", "DateOpen", "ClientId", "ClientName", "Type", "Form", "RegisterDate")
+_TURNOVER_IN_MARTS = {
+    "payments_amt": (PAYMENTS_MART, TURNOVER),
+    "account_amt": (ACCOUNT_MART, ["TotalAmt"]),
+    "info_amt": (CLIENT_MART, ["TotalAmt"]),
+}
+_DOUBLES_HOLD_KOPECKS_BELOW = 2.0**46
 
 
 def preview(store: MartStore, rows: int = 20) -> DataFrame:
@@ -43,18 +50,16 @@ def control_totals(store: MartStore) -> DataFrame:
 def period_report(store: MartStore, first: date, last: date) -> DataFrame:
     """Each account's seven metrics summed from ``first`` to ``last``, with its number of active days.
 
-    The payments mart is registered under its name for further SQL, and only the period's partitions are read.
+    Only the period's partitions are opened. They stay registered under the payments mart's name for further SQL.
     """
-    store.register_views(PAYMENTS_MART)
+    store.register_views(PAYMENTS_MART, first=first, last=last)
     sums = ", ".join(f"sum(CAST({name} AS {TOTAL.simpleString()})) AS {name}" for name in METRICS)
     return store.spark.sql(
         f"""
         SELECT AccountId, ClientId, count(DISTINCT CutoffDt) AS active_days, {sums}
         FROM {PAYMENTS_MART}
-        WHERE CutoffDt BETWEEN :first AND :last
         GROUP BY AccountId, ClientId
-        """,
-        args={"first": first, "last": last},
+        """
     )
 
 
@@ -62,22 +67,25 @@ def reconcile(bank: Bank, store: MartStore, rules: MartRules = STANDARD_RULES) -
     """Each day's turnover in the converted ledger beside that in each published mart.
 
     Unknown accounts and owners lose turnover on the way and repeated ids multiply it; the first column that
-    differs from its left neighbour shows at which step.
+    differs from its left neighbour shows at which step. A day is ``balanced`` if the marts agree with the ledger to
+    the kopeck, but for what their doubles cannot hold of figures above 7e13 roubles.
     """
-    turnover = sum(or_zero(_exact(name)) for name in TURNOVER)
-    ledger = account_days(bank, TURNOVER, rules).withColumnRenamed("date_op", "CutoffDt")
-    steps = {
-        "ledger_amt": (ledger, turnover),
-        "payments_amt": (store[PAYMENTS_MART].read(), turnover),
-        "account_amt": (store[ACCOUNT_MART].read(), _exact("TotalAmt")),
-        "info_amt": (store[CLIENT_MART].read(), _exact("TotalAmt")),
-    }
-    return (
-        union_all(rows.groupBy("CutoffDt").agg(F.sum(value).alias(name)) for name, (rows, value) in steps.items())
-        .groupBy("CutoffDt")
-        .agg(*[or_zero(F.sum(name)).alias(name) for name in steps])
-        .withColumn("balanced", F.least(*steps) == F.greatest(*steps))
-    )
+    days = account_days(bank, TURNOVER, rules).groupBy(F.col("date_op").alias("CutoffDt"))
+    steps = [days.agg(F.sum(sum(map(or_zero, TURNOVER))).alias("ledger_amt"))]
+    for name, (mart, figures) in _TURNOVER_IN_MARTS.items():
+        turnover, leeway = sum(or_zero(_exact(figure)) for figure in figures), sum(map(_imprecision, figures))
+        published = store[mart].read().groupBy("CutoffDt")
+        steps.append(published.agg(F.sum(turnover).alias(name), F.sum(leeway).alias(f"{name}_leeway")))
+    stacked = union_all(steps)
+    totals = stacked.groupBy("CutoffDt").agg(*[or_zero(F.sum(name)).alias(name) for name in stacked.columns[1:]])
+    agree = [F.abs(F.col(name) - F.col("ledger_amt")) <= F.col(f"{name}_leeway") for name in _TURNOVER_IN_MARTS]
+    return totals.select("CutoffDt", "ledger_amt", *_TURNOVER_IN_MARTS, all_of(agree).alias("balanced"))
+
+
+def _imprecision(name: str) -> Column:
+    """How far :func:`_exact` can be from the figure that was published: the gap between doubles, if over a kopeck."""
+    size = F.abs(name)
+    return F.when(size >= _DOUBLES_HOLD_KOPECKS_BELOW, F.pow(2, F.floor(F.log2(size)) - 52) + 0.005).otherwise(0.0)
 
 
 def _exact(name: str) -> Column:

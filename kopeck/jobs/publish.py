@@ -13,6 +13,7 @@ from kopeck.bank import Bank
 from kopeck.functions.columns import on_any_of
 from kopeck.operators.marts import derive_mart, metrics_needed, owned_days
 from kopeck.operators.metrics import STANDARD_RULES, MartRules
+from kopeck.reports import report
 from kopeck.scratch import workspace
 from kopeck.sources.exports import read_exports
 from kopeck.sources.mart_store import MartStore
@@ -31,22 +32,29 @@ def build_from_exports(
     rules: MartRules = STANDARD_RULES,
     missing_ok: bool = False,
 ) -> MartStore:
-    """The main job: read a folder of CSV exports, replace the three marts and log their schemas.
+    """The main job: read a folder of CSV exports, replace the three marts and report their schemas.
 
     Unless ``missing_ok``, an export that lacks a kind of file is refused before any mart is touched.
     """
     store = MartStore(spark, output_folder)
     publish_marts(read_exports(spark, input_folder, missing_ok), store, rules=rules)
-    log.info("published\n%s", store.describe())
+    report(f"published\n{store.describe()}")
     return store
 
 
 def publish_marts(
     bank: Bank, store: MartStore, marts: Sequence[str] = ALL_MARTS, rules: MartRules = STANDARD_RULES
 ) -> None:
-    """Replace the named marts entirely."""
-    store.forget_load_dates()
-    _publish(bank, store, marts, rules, DatedTable.replace_all)
+    """Replace the named marts entirely.
+
+    If these are all three and the operations have a ``load_date``, the newest one is recorded as complete, and
+    :func:`refresh_marts` carries on from there.
+    """
+    _replace_marts(bank, store, marts, rules)
+    if set(marts) == set(ALL_MARTS) and "load_date" in bank.operations.columns:
+        (newest_load,) = bank.operations.agg(F.max("load_date")).first()
+        if newest_load is not None:
+            store.record_load_date(newest_load)
 
 
 def publish_date(bank: Bank, store: MartStore, day: date, rules: MartRules = STANDARD_RULES) -> None:
@@ -61,9 +69,9 @@ def publish_date(bank: Bank, store: MartStore, day: date, rules: MartRules = STA
 def refresh_marts(
     bank: Bank, store: MartStore, up_to: date | None = None, rules: MartRules = STANDARD_RULES
 ) -> list[date]:
-    """Take in the deliveries since the last refresh and return the operation dates that they touch.
+    """Take in the deliveries since the last build or refresh and return the operation dates that they touch.
 
-    Those dates are rebuilt from their old and new rows together; the first refresh builds everything. A load
+    Those dates are rebuilt from their old and new rows together; without earlier marts, all are built. A load
     date is taken in once, so pass the last complete one as ``up_to`` while a later one is still arriving. It
     is recorded only after all marts are written, which makes an interrupted refresh simply start over. Changed
     accounts, clients or rates affect all dates and call for :func:`publish_marts`.
@@ -74,7 +82,7 @@ def refresh_marts(
     touched, newest_load = fresh.operations.agg(F.collect_set("date_op"), F.max("load_date")).first()
 
     if taken_in is None:
-        publish_marts(delivered, store, rules=rules)
+        _replace_marts(delivered, store, ALL_MARTS, rules)
     elif touched:
         affected = delivered.where(on_any_of("date_op", touched))
         _publish(affected, store, ALL_MARTS, rules, lambda mart, rows: mart.replace_dates(rows, touched))
@@ -84,6 +92,11 @@ def refresh_marts(
     return sorted(touched)
 
 
+def _replace_marts(bank: Bank, store: MartStore, marts: Sequence[str], rules: MartRules) -> None:
+    store.forget_load_dates()
+    _publish(bank, store, marts, rules, DatedTable.replace_all)
+
+
 def _publish(
     bank: Bank,
     store: MartStore,

@@ -1,15 +1,19 @@
 """Queries that publish marts from the Parquet tables and answer from what was published."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kopeck.functions.arithmetic import FLOAT32
 from kopeck.functions.columns import on_any_of
 from kopeck.functions.money import totals_as_doubles
 from kopeck.jobs import mart_reports
+from kopeck.jobs.mart_comparison import compare_stores
 from kopeck.jobs.publish import ALL_MARTS, publish_date, publish_marts, refresh_marts
+from kopeck.jobs.sql_views import DRILL_DOWN, run_sql
 from kopeck.operators.metrics import MartRules
 from kopeck.scratch import new_folder
 from kopeck.sources.mart_store import MartStore
@@ -76,6 +80,22 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_as_doubles(mart_reports.reconcile(bank, store))
 
 
+def compare_marts(
+    spark: SparkSession, data_dir: str, old_up_to: date = date(2024, 2, 18), allowance_kopecks: int = 0
+) -> DataFrame:
+    """Where today's marts differ from those built from the deliveries and rates known on ``old_up_to``."""
+    bank, old, new = read_bank(spark, data_dir), _new_store(spark), _new_store(spark)
+    known_rates = bank.rates.where(F.col("rate_date") <= old_up_to)
+    publish_marts(replace(bank.where(F.col("load_date") <= old_up_to), rates=known_rates), old)
+    publish_marts(bank, new)
+    return totals_as_doubles(compare_stores(old, new, allowance_kopecks))
+
+
+def sql_drilldown(spark: SparkSession, data_dir: str, statement: str = "") -> DataFrame:
+    """SQL over the inputs, both ledger sides and the marts; by default each daily figure with its top operation."""
+    return run_sql(statement or DRILL_DOWN, _published(spark, data_dir, ALL_MARTS), read_bank(spark, data_dir))
+
+
 def _published(spark: SparkSession, data_dir: str, marts: Sequence[str]) -> MartStore:
     store = _new_store(spark)
     publish_marts(read_bank(spark, data_dir), store, marts)

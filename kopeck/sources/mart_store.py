@@ -1,6 +1,7 @@
 """The folder in which the three marts are published."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,27 @@ _INTAKE_LOG = schemas.schema(load_date=schemas.DATE)
 
 @dataclass(frozen=True)
 class MartStore:
-    """The marts under ``folder``, each partitioned by ``CutoffDt``, and a log of the deliveries they cover."""
+    """The marts under ``folder``, each partitioned by ``CutoffDt``, and a log of the deliveries they cover.
+
+    ``paths`` places marts elsewhere, such as those that another system wrote; their ids may have 32 bits.
+    """
 
     spark: SparkSession
     folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.paths) - set(schemas.MARTS):
+            raise ValueError(f"no mart is called {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DatedTable:
-        schema = schemas.MARTS[name]
-        return DatedTable(self.spark, files.join(self.folder, name), schema, "CutoffDt", order=schema.names[0])
+        schema, path = schemas.MARTS[name], self.paths.get(name) or files.join(self.folder, name)
+        return DatedTable(self.spark, str(path), schema, "CutoffDt", order=schema.names[0])
 
-    def register_views(self, *names: str) -> None:
-        """Make the named marts, or all three, available to ``spark.sql`` under their names."""
+    def register_views(self, *names: str, first: date | None = None, last: date | None = None) -> None:
+        """Make the named marts, or all three, available to ``spark.sql`` under their names: whole, or a period."""
         for name in names or schemas.MARTS:
-            self[name].read().createOrReplaceTempView(name)
+            self[name].read(first, last).createOrReplaceTempView(name)
 
     def describe(self) -> str:
         """The location and schema of each mart, for people to read."""
