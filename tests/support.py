@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
-from collections import Counter
+import tempfile
+from collections import Counter, namedtuple
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -17,6 +20,8 @@ from kopeck.sources import schemas
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+Task = namedtuple("Task", "read shuffled written")
+
 DAY = date(2024, 3, 1)
 ROUBLE_RATE = ("RUB", "1", date(2020, 1, 1))
 
@@ -111,6 +116,30 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_tasks(spark, folder):
+    """A list that, after the ``with`` block, holds the rows that each of its tasks read, shuffled and wrote."""
+    log_folder, tasks = Path(tempfile.mkdtemp(dir=folder)), []
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+    )
+    event_log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(event_log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    for line in (log_folder / "events").read_bytes().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            read, written = metrics["Input Metrics"]["Records Read"], metrics["Output Metrics"]["Records Written"]
+            tasks.append(Task(read, metrics["Shuffle Write Metrics"]["Shuffle Records Written"], written))
+
+
 def file_states(folder):
     """The size and modification time of every file under ``folder``."""
     return {

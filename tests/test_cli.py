@@ -1,10 +1,15 @@
 """The commands, from files to printed output. The bank in these files is made up."""
 
+import logging
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from kopeck import build_from_exports, reports
 from kopeck.cli import main
 from kopeck.plans.catalog import all_queries
+from kopeck.scratch import shared_folder
 from kopeck.sources import schemas
 from tests.support import ROUBLE_RATE, account, arrow_table, client, day, op, write_tables
 
@@ -53,6 +58,35 @@ def test_build_then_show_query_and_reconcile(run, exports, tmp_path):
     assert "|198098763.62|99049381.81|99049381.81|99049381.81|false|" in run("reconcile", exports, marts)
 
 
+def test_sql_reaches_the_inputs_and_steps_and_marts_may_lie_anywhere(spark, run, exports, tmp_path):
+    shared = Path(shared_folder(spark))
+    before, moved = set(shared.iterdir()), f"corporate_info={tmp_path / 'clients'}"
+    run("build", exports, tmp_path / "old", "--money", "float", "--path", moved)
+    assert (tmp_path / "clients").is_dir() and not (tmp_path / "old" / "corporate_info").exists()
+    views = ["operations_clean", "bank_accounts", "bank_clients", "latest_rate", "debit_side", "credit_side"]
+    counts = ", ".join(f"(SELECT count(*) FROM {view})" for view in [*views, *schemas.MARTS])
+    answer = run("sql", tmp_path / "old", f"SELECT {counts}", "--input", exports, "--path", moved)
+    assert "|2|1|1|1|1|1|1|1|1|" in answer
+    run("build", exports, tmp_path / "new")
+    differences = run("compare", tmp_path / "old", tmp_path / "new", "--old-path", moved)
+    assert "|corporate_info|10|2020-01-02|changed|1|1|TotalAmt|2.19|" in differences
+    assert set(shared.iterdir()) == before
+
+
+def test_reports_show_without_any_logging_set_up_and_can_be_silenced(monkeypatch, capsys, caplog):
+    monkeypatch.setattr(reports.log, "propagate", False)
+    monkeypatch.setattr(reports.log, "handlers", [])
+    reports.report("seen")
+    with caplog.at_level(logging.WARNING, reports.log.name):
+        reports.report("silenced")
+    assert capsys.readouterr().err == "seen\n"
+
+
+def test_a_build_from_python_reports_the_schemas(spark, exports, tmp_path, caplog):
+    build_from_exports(spark, str(exports), str(tmp_path / "marts"))
+    assert all(schema.treeString() in caplog.text for schema in schemas.MARTS.values())
+
+
 def test_build_one_date_with_other_rules(run, exports, tmp_path):
     run("build", exports, tmp_path / "marts", "--date", "2020-01-02", "--money", "float", "--tax-account", 7)
     assert "|9.9049384E7|" in run("sql", tmp_path / "marts", "SELECT TaxAmt FROM corporate_payments")

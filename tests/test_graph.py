@@ -78,7 +78,9 @@ def test_a_ring_needs_its_dates_in_order_and_its_amounts_in_range(spark):
     )
 
 
-def test_no_ring_is_lost_among_accounts_that_pay_each_other_all_the_time(spark, tmp_path):
+@pytest.mark.parametrize("cells_per_salt", [100_000, 100])
+def test_no_ring_is_lost_among_accounts_that_pay_each_other_all_the_time(spark, tmp_path, monkeypatch, cells_per_salt):
+    monkeypatch.setattr("kopeck.graph.rings._CELLS_PER_SALT", cells_per_salt)
     rng = random.Random(6)
     accounts = [1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 5, 6]
     operations = [
@@ -140,14 +142,16 @@ def test_the_trace_equals_brute_force(spark, request, without_broadcasts, tables
     assert rows_of(queries.funds_trace(spark, data_dir)) == expected
 
 
-def test_cliques_joined_by_weak_links_come_out_as_communities(spark, without_broadcasts):
+def test_cliques_joined_by_weak_links_come_out_as_communities_also_with_sharded_hubs(spark, without_broadcasts):
     cliques = [range(start, start + 6) for start in range(0, 80, 10)]
     flows = [(a, b, 10.0) for clique in cliques for a, b in itertools.combinations(clique, 2)]
     flows += [(start + 5, (start + 10) % 80, 1.0) for start in range(0, 80, 10)] + [(100, 101, 3.0)]
-    found = {row.account_id: row for row in find_communities(spark.createDataFrame(flows, FLOWS)).collect()}
-    assert {account: row.community_id for account, row in found.items()} == {a: a // 10 * 10 for a in found}
-    assert len(found) == 50
-    assert (found[5].community_size, found[5].internal_share) == (6, pytest.approx(50 / 51))
+    flows += [(0, spoke, 0.001) for spoke in range(-40, 0)]
+    communities = find_communities(spark.createDataFrame(flows, FLOWS), edges_per_task=20)
+    found = {row.account_id: row for row in communities.collect()}
+    assert all(row.community_id == (account // 10 * 10 if account > 9 else -40) for account, row in found.items())
+    assert len(found) == 90
+    assert (found[15].community_size, found[15].internal_share) == (6, pytest.approx(50 / 51))
 
 
 def test_the_sample_network_falls_into_strong_communities(spark, small_dir):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from kopeck import scratch
 from kopeck.operators import rows
 from kopeck.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from kopeck.operators.purposes import mask_lists
+from kopeck.operators.screening import key_screen
 from kopeck.session import overridden
 from tests.support import final_plan, rows_of
 
@@ -91,8 +93,7 @@ def test_ranking_in_slices_equals_one_window(spark, skewed):
 
 def test_very_many_copies_of_a_row_are_made_by_several_tasks(spark):
     counted = spark.createDataFrame([(1, 1), (2, 250_000), (3, 2_000_001)], "key long, copies long")
-    with overridden(spark, TINY_PARTITIONS):
-        per_task = rows.repeat_rows(counted, spread_by=["key"]).groupBy("key", F.spark_partition_id()).count().collect()
+    per_task = rows.repeat_rows(counted, gather_by=["key"]).groupBy("key", F.spark_partition_id()).count().collect()
     totals = Counter()
     for key, _, made in per_task:
         totals[key] += made
@@ -100,9 +101,25 @@ def test_very_many_copies_of_a_row_are_made_by_several_tasks(spark):
     assert sum(row.key == 3 for row in per_task) > 2
 
 
-def test_an_oversized_settings_table_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError):
-        rows.collect_settings(spark.range(rows.MAX_SETTINGS_ROWS + 1))
+def test_a_long_table_of_masks_is_taken_whole(spark):
+    masks = spark.range(150_000).select(F.lit("long").alias("list_name"), F.col("id").cast("string").alias("mask_text"))
+    assert len(mask_lists(masks)["long"]) == 150_000
+
+
+def test_a_screen_passes_all_its_keys_and_few_others(spark):
+    screen = key_screen(spark.range(0, 40_000, 2), "id", scratch.stage)
+    passed = dict(spark.range(40_000).where(screen.may_hold(F.col("id"))).groupBy(F.col("id") % 2).count().collect())
+    assert passed[0] == 20_000 and passed[1] < 600
+
+
+def test_a_run_keeps_all_that_it_stores_in_one_folder_and_removes_only_that(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), scratch.stage(spark.range(2))
+    before = set(shared.iterdir())
+    with scratch.scratch_run(spark):
+        assert scratch.stage(scratch.stage(spark.range(3))).count() == 3
+        (folder,) = set(shared.iterdir()) - before
+        assert len(list(folder.iterdir())) == 2
+    assert set(shared.iterdir()) == before and earlier.count() == 2
 
 
 def test_a_workspace_lies_in_the_shared_folder_and_is_removed_even_after_an_error(spark):
@@ -115,10 +132,9 @@ def test_a_workspace_lies_in_the_shared_folder_and_is_removed_even_after_an_erro
 
 
 def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
-    folders = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    assert Path(scratch.shared_folder(session).removeprefix("file:")).is_dir()
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():

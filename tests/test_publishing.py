@@ -14,7 +14,7 @@ from kopeck.scratch import shared_folder
 from kopeck.session import overridden
 from kopeck.sources.partitioned import DatedTable
 from kopeck.sources.schemas import CLIENT_MART, MARTS, PAYMENTS_MART
-from tests.support import DAY, account, bank_of, client, day, file_states, final_plan, op, rows_of, stated_rows
+from tests.support import DAY, account, bank_of, client, day, file_states, op, rows_of, stated_rows
 
 ACCOUNTS = [account(n, 10 * n) for n in (1, 2, 3)]
 CLIENTS = [client(10 * n) for n in (1, 2, 3)]
@@ -59,14 +59,20 @@ def test_marts_are_partitioned_by_date_sorted_by_key_and_have_their_declared_sch
 
 
 def test_a_full_publication_leaves_nothing_of_the_one_before(spark, store, bank):
-    refresh_marts(bank(EARLY), store)
+    refresh_marts(bank(EARLY + [op(1, 2, loaded=day(20))]), store)
     with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         publish_marts(bank([op(1, 2, on=day(9))]), store)
     assert all(set(rows_of(store[name].read(), "CutoffDt")) == {(day(9),)} for name in MARTS)
-    assert store.last_load_date() is None
+    assert store.last_load_date() == day(9)
     assert not list(Path(shared_folder(spark)).glob("kopeck-publish-*"))
 
 
+def test_a_refresh_straight_after_a_build_rewrites_nothing(bank, full_build):
+    before = file_states(full_build.folder)
+    assert refresh_marts(bank(EARLY + LATE), full_build) == []
+    assert file_states(full_build.folder) == before
+
+
 def test_the_daily_run_replaces_one_date_and_can_empty_it(store, bank):
     publish_marts(bank(EARLY), store)
     others = files_of(store, day(0), day(2))
@@ -135,10 +141,32 @@ def test_clean_inputs_reconcile_and_stale_marts_do_not(bank, full_build):
     assert unbalanced([*EARLY, *LATE, op(1, 2, "0,01", day(2))]) == [day(2)]
 
 
-def test_a_period_report_prunes_partitions_and_leaves_a_view(spark, full_build):
+def test_amounts_too_long_for_a_double_balance_while_a_real_gap_beside_them_shows(bank, store):
+    huge = [op(1, 2, "900000000000000,01"), op(2, 3, "9999999999999999,99", day(1)), op(1, 3, "0,03", day(1))]
+    ordinary = op(1, 2, "30000000000000,01", day(2))
+    publish_marts(bank([*huge, ordinary]), store)
+    assert rows_of(mart_reports.reconcile(bank([*huge, ordinary]), store), "balanced") == {(True,): 3}
+    missing = [op(1, 2, "1"), op(1, 2, "9", day(1)), op(1, None, "0,01", day(2))]
+    assert rows_of(mart_reports.reconcile(bank([*huge, ordinary, *missing]), store), "balanced") == {(False,): 3}
+
+
+def listed_dates(rows):
+    return {date.fromisoformat(Path(file).parent.name.removeprefix("CutoffDt=")) for file in rows.inputFiles()}
+
+
+def test_reading_some_dates_lists_only_their_folders(full_build):
+    mart = full_build[PAYMENTS_MART]
+    assert listed_dates(mart.read(day(1), day(1))) == {day(1)}
+    assert listed_dates(mart.read(first=day(2))) == {day(2), day(5)}
+    assert mart.read(day(3), day(3)).collect() == []
+
+
+def test_a_period_report_opens_only_its_partitions_and_leaves_a_view_of_them(spark, full_build):
     report = mart_reports.period_report(full_build, day(1), day(2))
-    assert "PartitionFilters: [isnotnull(CutoffDt" in final_plan(report)
+    assert listed_dates(report) == {day(1), day(2)}
     assert rows_of(report, "AccountId", "active_days", "PaymentAmt") == Counter([(1, 1, 20), (2, 2, 8), (3, 1, None)])
+    assert spark.table(PAYMENTS_MART).count() == 4
+    full_build.register_views()
     assert spark.table(PAYMENTS_MART).count() == 9
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kopeck import FLOAT32, MartRules, read_bank
+from kopeck.scratch import shared_folder
 from kopeck.sources import schemas
 from kopeck.sources.exports import OPERATION_FILES, stream_export
 from kopeck.sources.partitioned import DatedTable
@@ -72,7 +73,9 @@ def test_shuffled_deliveries_and_a_crash_give_the_stated_result(spark, awkward_d
     job = JOBS[name](spark, str(tmp_path / "job"), read_bank(spark, awkward_dir))
     deliver(job, operations.take(order[:700]))
     lose_last_commit(job)
-    assert_matches_statement(deliver(job, operations.take(order[700:])), awkward_dir, name)
+    deliver(job, operations.take(order[700:900]))
+    lose_last_commit(job)
+    assert_matches_statement(deliver(job, operations.take(order[900:])), awkward_dir, name)
 
 
 def test_the_live_mart_rounds_whole_sums_and_rewrites_only_touched_dates(spark, tmp_path, deliver):
@@ -80,9 +83,10 @@ def test_the_live_mart_rounds_whole_sums_and_rewrites_only_touched_dates(spark,
     job = LivePaymentsMart(spark, str(tmp_path / "job"), bank)
     half_a_kopeck = op(1, 2, "0,01", currency="USD")
     deliver(job, [half_a_kopeck, op(1, 2, "8", day(1), "USD")])
-    other_date = file_states(f"{job.table_path}/CutoffDt={day(1)}")
+    other_date, owners = file_states(f"{job.table_path}/CutoffDt={day(1)}"), file_states(f"{job.folder}/owners")
     assert rows_of(deliver(job, [half_a_kopeck]), "CutoffDt", "PaymentAmt") == Counter([(DAY, 0.01), (day(1), 4.0)])
     assert file_states(f"{job.table_path}/CutoffDt={day(1)}") == other_date != {}
+    assert file_states(f"{job.folder}/owners") == owners != {}
 
 
 def test_the_live_mart_follows_the_rules_and_survives_a_batch_in_which_nothing_counts(spark, tmp_path, deliver):
@@ -152,7 +156,15 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path, landing):
         query.stop()
 
 
-def test_a_single_file_ledger_is_replayed_in_several_batches(spark, tiny_dir, tmp_path):
-    job = DailyClose(spark, str(tmp_path))
-    job.run(replay_ledger(spark, f"{tiny_dir}/ledger_operations.parquet", batches=3))
-    assert len(list(tmp_path.glob("checkpoints/totals/commits/[0-9]"))) == 3
+def test_a_ledger_is_replayed_where_it_lies_in_as_many_batches_as_its_files_allow(spark, tiny_dir, tmp_path, landing):
+    single_file = f"{tiny_dir}/ledger_operations.parquet"
+    operations = pq.read_table(single_file)
+    for part in range(6):
+        pq.write_table(operations[part::6], landing / f"{part}.parquet")
+    scratch_before, results = set(Path(shared_folder(spark)).iterdir()), []
+    for path, batches in ((single_file, 1), (str(landing), 3)):
+        job = DailyClose(spark, str(tmp_path / str(batches)))
+        results.append(rows_of(job.run(replay_ledger(spark, path, batches=3))))
+        assert len(list(Path(job.folder).glob("checkpoints/totals/commits/[0-9]"))) == batches
+    assert results[0] == results[1] != Counter()
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch_before
