@@ -60,34 +60,41 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     null id is passed on. Repeated rows are separate documents. Sources that tie for a block are served in code point
     order. Reruns agree, however the rows are partitioned. An empty table gives no rows; other columns are ignored.
     """
-    planned = _planned(docs, [], mix)
+    sizes = stage(_sized(docs, mix), "sizes")
+    planned = _planned(sizes, sizes, mix)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix itself: every row, with all its columns, as many times as the ``copies`` of :func:`plan_mix` say."""
-    planned = _planned(docs, [F.struct("*").alias("row")], mix)
+    """The mix itself: every row, with all its columns, as many times as the ``copies`` of :func:`plan_mix` say.
+
+    The texts are read a second time rather than stored, and shuffled once, which leaves them in seeded order.
+    """
+    planned = _planned(_sized(docs, mix, F.struct("*").alias("row")), stage(_sized(docs, mix), "sizes"), mix)
     return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def _planned(docs: DataFrame, carried: list[Column], mix: Mix) -> DataFrame:
-    sized = stage(
-        docs.select(
-            doc_id(),
-            F.col("source").cast("string"),
-            null_safe_key("source").alias("source_key"),
-            F.size(words_of(text_or_empty())).cast("long").alias("size"),
-            F.xxhash64(F.lit(mix.seed), doc_id(), text_or_empty()).alias("lot"),
-            *carried,
-        ),
-        "sizes",
+def _sized(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
+    return docs.select(
+        doc_id(),
+        F.col("source").cast("string"),
+        null_safe_key("source").alias("source_key"),
+        F.size(words_of(text_or_empty())).cast("long").alias("size"),
+        F.xxhash64(F.lit(mix.seed), doc_id(), text_or_empty()).alias("lot"),
+        *carried,
     )
-    sources = stage(_source_quotas(sized, mix), "sources")
-    sharded = lookup(sized, sources.select("source_key", "shards"), "source_key", "inner", census=sized).withColumn(
-        "shard", F.pmod("lot", "shards")
-    )
-    shards = stage(_shard_quotas(sharded, sources), "shards")
-    return _select_blocks(lookup(sharded, shards, ["source_key", "shard"], "inner"), mix)
+
+
+def _planned(rows: DataFrame, sizes: DataFrame, mix: Mix) -> DataFrame:
+    """Select from ``rows`` by quotas worked out from ``sizes``, a stored table of the same documents."""
+    sources = stage(_source_quotas(sizes, mix), "sources")
+    shard_counts = sources.select("source_key", "shards")
+
+    def sharded(sized: DataFrame) -> DataFrame:
+        return lookup(sized, shard_counts, "source_key", census=sizes).withColumn("shard", F.pmod("lot", "shards"))
+
+    shards = stage(_shard_quotas(sharded(sizes), sources), "shards")
+    return _select_blocks(lookup(sharded(rows), shards, ["source_key", "shard"]), mix)
 
 
 def _source_quotas(sized: DataFrame, mix: Mix) -> DataFrame:
