@@ -19,7 +19,7 @@ from kopeck.llm.mixing import mix_sources
 from kopeck.llm.quality import keep_quality
 from kopeck.llm.queries import COPY_TO_KEEP, TRAINING_MIX, packing_plan
 from kopeck.llm.simhash import drop_near_duplicates
-from kopeck.scratch import stage
+from kopeck.scratch import scratch_run, stage, workspace
 from kopeck.session import start_session
 
 
@@ -58,11 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir`` and return the last one's result."""
+    """Apply all stages to the ``documents`` table in ``sf_dir``. Only the last one's result is left in storage."""
     docs = read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    with workspace(spark, "stages") as keep:
+        for _, apply in STAGES:
+            with scratch_run(spark):
+                docs = keep(apply(spark, docs, sf_dir))
+        return stage(docs, "packed")
 
 
 def main() -> None:
@@ -70,7 +72,9 @@ def main() -> None:
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("out", help="a new folder for the placed pieces")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.out)
+    spark = start_session("corpus-pipeline")
+    with scratch_run(spark):
+        run(spark, arguments.tables).write.parquet(arguments.out)
 
 
 if __name__ == "__main__":
