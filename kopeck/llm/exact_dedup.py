@@ -9,6 +9,7 @@ that may go on in another batch are few, and are merged afterwards by their whol
 """
 
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 import numpy as np
@@ -17,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from kopeck.llm.corpus import doc_id, text_or_empty
+from kopeck.llm.corpus import doc_id
 from kopeck.operators.joins import lookup, skew_join
 from kopeck.scratch import stage
 
@@ -28,10 +29,9 @@ Keep = Literal["smallest", "largest"]
 _SPLITTER_CHARACTERS = 24
 
 
-@F.arrow_udf(StringType())
-def normalise(texts: pa.Array) -> pa.Array:
+def normalise(text: Column) -> Column:
     """The form in which texts are compared: A to Z in lower case, all else unchanged, and null as empty."""
-    return pc.ascii_lower(texts.fill_null(""))
+    return F.translate(F.coalesce(text.cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
 
 
 def find_copies(docs: DataFrame, keep: Keep = "smallest", carry: Sequence[str] = ()) -> DataFrame:
@@ -57,15 +57,14 @@ def _sorted_runs(docs: DataFrame, row: Column, keep: Keep, with_text: bool) -> D
     """``row`` with the verdict within its run of equal neighbours. ``with_text`` says that ``row`` holds the text."""
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    keyed = (
-        docs.select(row.alias("row"), doc_id(), text_or_empty().alias("text"))
-        .withColumn("content", normalise("text"))
-        .withColumns({"head": F.substring("content", 1, _SPLITTER_CHARACTERS), "hash": _tie_breaker(F.col("content"))})
+    keyed = docs.select(row.alias("row"), doc_id(), normalise(F.col("text")).alias("content")).withColumns(
+        {"head": F.substring("content", 1, _SPLITTER_CHARACTERS), "hash": _tie_breaker(F.col("content"))}
     )
     # The task's number spreads even repeats of one row, and is the same when the task runs again.
     ranged = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange("head", "hash", "doc_id", "origin")
     if with_text:
-        ranged = ranged.withColumn("content", normalise(F.col("row.text").cast("string")))
+        # Normalising again is cheaper than shuffling every text twice.
+        ranged = ranged.withColumn("content", normalise(F.col("row.text")))
     schema = (
         StructType([keyed.schema["row"]])
         .add("keep_id", "long")

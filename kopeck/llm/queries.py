@@ -31,7 +31,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that have its text, and the digest of that text."""
-    digested = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(normalise("text"), 256))
+    digested = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(normalise(F.col("text")), 256))
     return find_copies(digested, COPY_TO_KEEP, carry=["text_sha256"])
 
 
