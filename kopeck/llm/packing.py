@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kopeck.llm.batches import bounds_of
 from kopeck.llm.corpus import doc_id, text_or_empty
 from kopeck.llm.tokenizing import shared_encoder
-from kopeck.operators.joins import lookup, row_count
+from kopeck.operators.joins import row_count, skew_join
 from kopeck.scratch import stage
 
 PIECES_PER_GROUP = 50_000
@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
         .applyInArrow(place, "piece_id long, sequence_id long, offset long")
     )
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return lookup(numbered, stage(places, "places"), "piece_id", "inner").select(row.alias("row")).select("row.*")
+    return skew_join(numbered, stage(places, "places"), ["piece_id"]).select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
