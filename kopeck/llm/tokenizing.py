@@ -20,7 +20,7 @@ from kopeck.llm.batches import slices, split_words
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _IDS = pa.large_list(pa.uint32())
-_BYTES_PER_STEP = 32 << 20
+_BYTES_PER_STEP = 8 << 20
 _BYTES_PER_CALL = 64 << 10
 _REMEMBERED_BYTES = 128 << 20
 # Every kind of ASCII white space, between letters, digits and marks.
