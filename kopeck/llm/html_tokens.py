@@ -8,7 +8,7 @@ from typing import NamedTuple
 WORDS = "#words"
 
 # Elements by what they mean for the text: those that do not end a block, those that have no content, those whose
-# content is not markup, and those that never hold the article.
+# content is not markup, and those that never hold the article, of which widgets may lie inside a paragraph.
 INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark q s samp script small "
     "span strike strong style sub sup svg time tt u var wbr".split()
@@ -17,17 +17,22 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT_END = {
     name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in ("script", "style", "textarea", "title")
 }
-_FURNITURE = frozenset("aside button dialog footer iframe menu nav noscript select svg template".split())
+_WIDGETS = frozenset("button iframe noscript select svg template".split())
+_FURNITURE = _WIDGETS | frozenset("aside dialog footer menu nav".split())
 # Words that mark page furniture in an element's class, id or role.
 _FURNITURE_HINTS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
     "search share sidebar social sponsor sponsored subscribe".split()
 )
-# Hints that also occur on wrappers of the whole page, as in "with-sidebar".
+# Hints that also occur on wrappers of the whole page, as in "layout-sidebar".
 _WEAK_HINTS = frozenset("ads banner footer menu nav navbar navigation search sidebar".split())
+# Classes such as "has-comments" say nothing about what the element itself is.
+_ABOUT_THE_CONTENT = re.compile(r"\b(?:category|has|no|tag|with)[-_][\w-]*")
 _CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
+_VISIBLE, _HIDDEN_BUT_FOR_LANDMARKS, _HIDDEN_FOR_GOOD = range(3)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.DOTALL,
@@ -47,15 +52,13 @@ class Token(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """``hidden`` is 0 for visible text, 1 where a landmark inside would still be visible, and 2 for good."""
-
     name: str
     in_landmark: bool
     hidden: int
 
 
 def tokenize(page: str) -> list[Token]:
-    """The tags of ``page`` and its text, but for text in scripts, styles and elements marked as page furniture."""
+    """The tags and text of ``page``, but for the text of scripts, styles and elements marked as page furniture."""
     tokens, elements, at = [], _OpenElements(), 0
     while at < len(page):
         markup = _MARKUP.search(page, at)
@@ -74,7 +77,8 @@ def tokenize(page: str) -> list[Token]:
                 at = _RAW_TEXT_END[name].search(page, at).start()
             elif name not in _VOID and not (attributes.endswith("/") and name in _FURNITURE):
                 elements.open(name, attributes)
-            tokens.append(Token(name, "", around.in_landmark and elements.innermost.in_landmark))
+            if not (around.hidden and elements.in_widget):
+                tokens.append(Token(name, "", around.in_landmark and elements.innermost.in_landmark))
     return tokens
 
 
@@ -95,14 +99,18 @@ class _OpenElements:
     """The elements around the current place. A closing tag also closes whatever was left open inside its element."""
 
     def __init__(self) -> None:
-        self._stack, self._names = [_Element("", False, 0)], Counter()
+        self._stack, self._names = [_Element("", False, _VISIBLE)], Counter()
 
     @property
     def innermost(self) -> _Element:
         return self._stack[-1]
 
+    @property
+    def in_widget(self) -> bool:
+        return any(map(self._names.get, _WIDGETS))
+
     def open(self, name: str, attributes: str) -> None:
-        if name not in INLINE and name not in _FURNITURE:
+        if name not in INLINE and name not in _WIDGETS and not self.in_widget:
             self.close("p")
         if name in _CLOSED_BY_SIBLING and self.innermost.name == name:
             self.close(name)
@@ -110,13 +118,13 @@ class _OpenElements:
         hints = _hints(attributes) if attributes and name not in ("html", "body") else frozenset()
         landmark = name in ("article", "main") or "role=main" in hints
         furniture = hints & _FURNITURE_HINTS
-        if name in _FURNITURE or "hidden=" in hints or furniture - _WEAK_HINTS or around.hidden == 2:
-            hidden = 2
-        elif landmark:
-            hidden = 0
+        page_header = not around.in_landmark and (name == "header" or "header" in hints)
+        if name in _FURNITURE or "hidden=" in hints or furniture - _WEAK_HINTS or around.hidden == _HIDDEN_FOR_GOOD:
+            hidden = _HIDDEN_FOR_GOOD
+        elif not landmark and (around.hidden or furniture or page_header or name == "form"):
+            hidden = _HIDDEN_BUT_FOR_LANDMARKS
         else:
-            page_header = not around.in_landmark and (name == "header" or "header" in hints)
-            hidden = int(bool(around.hidden or furniture or page_header or name == "form"))
+            hidden = _VISIBLE
         self._stack.append(_Element(name, around.in_landmark or (landmark and not hidden), hidden))
         self._names[name] += 1
 
@@ -131,7 +139,7 @@ def _hints(attributes: str) -> frozenset[str]:
     found = set()
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role"):
-            found.update(words := re.findall("[a-z]+", value))
+            found.update(words := re.findall("[a-z]+", _ABOUT_THE_CONTENT.sub("", value)))
             found.update(f"role={word}" for word in words if name == "role")
         elif name == "hidden":
             found.add("hidden=")

@@ -27,12 +27,15 @@ PAGES_AND_TEXTS = [
     (f"<article><p>{FIRST}<div class='inline ad'>Buy</div><aside>See</aside><p>{SECOND}</article>", STORY),
     (f"<article>{BODY}<section id=comments><article><p>{OTHER}</p></article></section></article>", STORY),
     (f"<main>{BODY}<form><label>Name</label><textarea></main></textarea><button>Go</button></form></main>", STORY),
-    (f"<body class=comments><form><div class=with-sidebar><article>{BODY}</article>{OTHER}</div></form>", STORY),
+    (f"<body class=comments><form><div class=layout-sidebar><article>{BODY}</article>{OTHER}</div></form>", STORY),
     (f"<title>T</title><SCRIPT>'</p><p>x'</SCRIPT><style>a>b{{}}</style><!-- <p>y -->{BODY}<p hidden>z", STORY),
     (f"<article><header><h1>Title</h1></header>{BODY}<p>End.</article>", f"Title\n{STORY}\nEnd."),
     ("<main><p> a\n\t<b>b</b>c <a title='1>2'>d</a>&nbsp;e<br>f</p><ul><li>g<li>h</ul></main>", "a bc d e\nf\ng\nh"),
     ("<p>1 < 2 &amp;&amp; &lt;b&gt; &eacute;&#233;&#x1F600; &amp;lt; &nosuch;", "1 < 2 && <b> éé😀 &lt; &nosuch;"),
     ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "� A"),
+    (f"<article><p>{FIRST}<aside><ul><li>{OTHER}</ul></aside><p>{SECOND}</article>", STORY),
+    ("<main><p>One <svg><g><text>icon</text></g></svg> sentence.</p></main>", "One sentence."),
+    (f"<div class='post has-comments tag-social'>{BODY}</div><div class=comment-list>{OTHER}</div>", STORY),
     ("plain text", "plain text"),
     (f"<nav>{MENU}</nav><script>never closed", ""),
 ]
