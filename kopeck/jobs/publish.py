@@ -1,8 +1,10 @@
 """Publishing the marts: everything, one calculation date, or just what new deliveries have changed."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 from datetime import date
 
 from pyspark import inheritable_thread_target
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
 from kopeck.functions.columns import on_any_of
-from kopeck.operators.marts import derive_mart, metrics_needed, owned_days
+from kopeck.operators.marts import dates_are_small, derive_mart, metrics_needed, owned_days, owned_days_by_date
 from kopeck.operators.metrics import STANDARD_RULES, MartRules
 from kopeck.reports import report
 from kopeck.scratch import workspace
@@ -104,17 +106,31 @@ def _publish(
     rules: MartRules,
     write: Callable[[DatedTable, DataFrame], None],
 ) -> None:
-    """Scan the ledger once. Several marts are written side by side from a stored copy of their common base."""
-    owned = owned_days(bank, metrics_needed(marts), rules)
-    if len(marts) == 1:
-        write(store[marts[0]], derive_mart(marts[0], owned, bank))
-        return
-    with workspace(store.spark, "publish") as keep, ThreadPoolExecutor(len(marts)) as pool:
-        base = keep(owned)
+    """Scan the ledger once. Several marts are written side by side from a kept copy of their common base."""
+    by_date = dates_are_small(bank)
+    owned = (owned_days_by_date if by_date else owned_days)(bank, metrics_needed(marts), rules)
+    kept = nullcontext(owned) if len(marts) == 1 else _cached(owned) if by_date else _stored(owned)
+    with kept as base, ThreadPoolExecutor(len(marts)) as pool:
 
         def write_mart(name: str) -> None:
-            write(store[name], derive_mart(name, base, bank))
+            write(replace(store[name], gathered=by_date), derive_mart(name, base, bank))
 
         writes = [pool.submit(inheritable_thread_target(store.spark)(write_mart), name) for name in marts]
         for finished in writes:
             finished.result()
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Unlike a stored table, a cached one keeps its partitioning, which the planner sees once it is filled."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _stored(rows: DataFrame) -> Iterator[DataFrame]:
+    with workspace(rows.sparkSession, "publish") as keep:
+        yield keep(rows)

@@ -92,8 +92,10 @@ def multiply_sums(sums: DataFrame, name: str, times: str, money: Money = EXACT)
     return sums.withColumns({**parts, presence(name): F.col(presence(name)) & F.isnotnull(times)}).drop(times)
 
 
-def round_and_add(sums: DataFrame, names: Sequence[str], money: Money = EXACT, by: Sequence[str] = ()) -> DataFrame:
-    """The second stage.
+def round_and_add(
+    sums: DataFrame, names: Sequence[str], money: Money = EXACT, by: Sequence[str] = (), gather_by: str = "account_id"
+) -> DataFrame:
+    """The second stage, partitioned by ``gather_by``.
 
     An account has at most one row per day and rate by now, so shuffling by account alone is safe. Later joins
     and windows by account reuse that partitioning.
@@ -101,7 +103,7 @@ def round_and_add(sums: DataFrame, names: Sequence[str], money: Money = EXACT, b
     converted = {f"{name}_converted": money.converted(_parts(name, money)) for name in names}
     totals = {name: money.total(f"{name}_converted", _parts(name, money)) for name in names}
     return (
-        sums.repartition("account_id")
+        sums.repartition(gather_by)
         .select("*", *_named(converted))
         .groupBy(*by, *_DAY_GRAIN)
         .agg(*_named(totals | _presences(names)))

@@ -30,7 +30,7 @@ class _Size(NamedTuple):
     text_bytes: int
 
 
-_measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], _Size]] = WeakKeyDictionary()
+_measured: WeakKeyDictionary[DataFrame, dict[str, int | None]] = WeakKeyDictionary()
 _counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Counter[int]]] = WeakKeyDictionary()
 
 
@@ -152,10 +152,11 @@ def _salts(census: DataFrame, keys: Sequence[str]) -> Column | None:
     return listed_or(bucket, hot, 1) if hot else None
 
 
-def _measure(table: DataFrame, texts: tuple[str, ...]) -> _Size:
+def _measure(table: DataFrame, texts: Sequence[str]) -> _Size:
+    """Each figure is computed once per DataFrame; the row count is filed under ``*``."""
     known = _measured.setdefault(table, {})
-    if texts not in known:
-        lengths = [F.sum(F.octet_length(name)) for name in texts]
-        ((rows, *text_bytes),) = table.agg(F.count("*"), *lengths).collect()
-        known[texts] = _Size(rows, sum(length or 0 for length in text_bytes))
-    return known[texts]
+    figures = {"*": F.count("*"), **{name: F.sum(F.octet_length(name)) for name in texts}}
+    if missing := [figure.alias(name) for name, figure in figures.items() if name not in known]:
+        (found,) = table.agg(*missing).collect()
+        known.update(found.asDict())
+    return _Size(known["*"], sum(known[name] or 0 for name in texts))

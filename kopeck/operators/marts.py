@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from kopeck.bank import Bank
 from kopeck.functions.money import or_zero
-from kopeck.operators.daily_sums import presence
+from kopeck.operators.daily_sums import presence, round_and_add
 from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup, pair_join
 from kopeck.operators.ledger import CREDIT, DEBIT
-from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days
+from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days, metric_sums
+from kopeck.operators.rows import union_all
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
 
+_ROWS_PER_TASK = 500_000
+
 
 def owned_days(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """The common base of the marts: the named metrics per ``AccountId``, ``ClientId`` and ``CutoffDt``."""
@@ -26,6 +29,28 @@ def owned_days(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = ST
     return attach_owners(account_days(bank, names, rules), owners)
 
 
+def dates_are_small(bank: Bank) -> bool:
+    """Whether accounts and clients can be broadcast and, repeats included, give no mart a date too large for a task."""
+    if not (fits_broadcast(bank.accounts) and fits_broadcast(bank.clients)):
+        return False
+    ids = union_all([bank.accounts.select("account_id").dropna(), bank.clients.select("client_id").dropna()])
+    per_account, per_client = (F.when(F.isnotnull(name), F.col("count")) for name in ids.columns)
+    most_rows = F.greatest(
+        F.sum(F.pow(per_account, 3)) * F.coalesce(F.max(per_client), F.lit(1)), F.sum(F.pow(per_client, 2)), F.lit(0)
+    )
+    return ids.groupBy(ids.columns).count().agg(most_rows <= _ROWS_PER_TASK).collect()[0][0]
+
+
+def owned_days_by_date(bank: Bank, names: Sequence[str] = METRICS, rules: MartRules = STANDARD_RULES) -> DataFrame:
+    """:func:`owned_days` with each date in one partition, so that no mart needs another shuffle.
+
+    Only for a bank whose :func:`dates_are_small`. Unknown accounts drop out before the dates are gathered.
+    """
+    owners = account_owners(bank.accounts)
+    sums = metric_sums(bank, names, rules).join(broadcast_if_small(owners, source=bank.accounts), "account_id")
+    return _with_copies(round_and_add(sums, names, rules.money, by=owners.columns[1:], gather_by="date_op"))
+
+
 def account_owners(accounts: DataFrame) -> DataFrame:
     """Each account and owner with their number of ``listings``, and the ``account_rows`` over all owners."""
     listed = accounts.groupBy("account_id", "client_id").agg(F.count("*").alias("listings"))
@@ -41,9 +66,13 @@ def attach_owners(days: DataFrame, owners: DataFrame) -> DataFrame:
     copies on a one-sided day and k * k on a two-sided one. A null owner pairs with nothing: ``unpaired``
     marks the two-sided days whose sides therefore stay in separate rows.
     """
+    return _with_copies(days.join(owners, "account_id"))
+
+
+def _with_copies(days: DataFrame) -> DataFrame:
     two_sided = F.col(presence("PaymentAmt")) & F.col(presence("EnrollementAmt"))
     has_owner, listings = F.col("client_id").isNotNull(), F.col("listings")
-    return days.join(owners, "account_id").select(
+    return days.select(
         F.col("account_id").alias("AccountId"),
         F.col("client_id").alias("ClientId"),
         F.col("date_op").alias("CutoffDt"),
@@ -100,7 +129,7 @@ def client_mart(owned: DataFrame, bank: Bank) -> DataFrame:
         .agg(F.sum(_turnover() * (F.col("copies") * F.col("account_rows"))).alias("turnover"))
     )
     kinds = bank.clients.groupBy("client_id", "client_type", "legal_form", "register_date").count()
-    with_kinds = totals.join(kinds.hint("merge"), "client_id")
+    with_kinds = totals.join(broadcast_if_small(kinds, source=bank.clients), "client_id")
     return pair_join(with_kinds, _names(bank.clients), "client_id", source=bank.clients).select(
         F.col("client_id").alias("ClientId"),
         F.col("client_name").alias("ClientName"),

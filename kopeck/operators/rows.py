@@ -77,8 +77,12 @@ def repeat_rows(rows: DataFrame, gather_by: Sequence[str] | None = None) -> Data
         .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "_made")
         .withColumn("copies", F.least(F.col("copies") - F.col("_made"), F.lit(_COPIES_PER_LOT)))
     )
-    both = few.unionByName(lots.drop("_made"))
-    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "_copy")
+    return repeat_in_place(few.unionByName(lots.drop("_made")))
+
+
+def repeat_in_place(rows: DataFrame) -> DataFrame:
+    """:func:`repeat_rows` without any shuffle, for rows whose ``copies`` are known to be few."""
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "_copy")
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from kopeck.functions.columns import on_any_of
-from kopeck.operators.rows import repeat_rows
+from kopeck.operators.rows import repeat_in_place, repeat_rows
 from kopeck.sources import files
 from kopeck.sources.tables import read_parquet, read_paths
 
@@ -18,7 +18,8 @@ class DatedTable:
     """A folder with one subfolder per value of the date column ``partition``, its files sorted by ``order``.
 
     Every write is an overwrite, so repeating one, also after an interruption, gives the same table. Rows that
-    come with a column ``copies`` are stored that many times.
+    come with a column ``copies`` are stored that many times. ``gathered`` says that the rows to be written already
+    lie in suitable partitions, so that they need not be shuffled.
     """
 
     spark: SparkSession
@@ -26,6 +27,7 @@ class DatedTable:
     schema: StructType
     partition: str
     order: str
+    gathered: bool = False
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored rows. With ``first`` or ``last`` (inclusive), other dates' folders are not even listed."""
@@ -79,8 +81,10 @@ class DatedTable:
         """The rows in the table's types. A small date goes to one task, and a large one to as many as it needs."""
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         if "copies" in rows.columns:
-            return repeat_rows(rows.selectExpr(*columns, "copies"), gather_by=by)
-        return rows.selectExpr(*columns).hint("rebalance", *by)
+            counted = rows.selectExpr(*columns, "copies")
+            return repeat_in_place(counted) if self.gathered else repeat_rows(counted, gather_by=by)
+        typed = rows.selectExpr(*columns)
+        return typed if self.gathered else typed.hint("rebalance", *by)
 
     def _folder(self, day: date) -> str:
         return files.join(self.path, f"{self.partition}={day.isoformat()}")

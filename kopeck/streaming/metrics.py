@@ -7,7 +7,6 @@ state store, as there is one for every account and day and none ever expires.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from decimal import Decimal
 from functools import cached_property
 
