@@ -92,3 +92,17 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """The pieces of ``docs`` with their places in the sequences, and a checksum standing in for their ids."""
     pieces = cut_pieces(docs, tokenizer_path(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+ALL_QUERIES = (
+    quality_verdicts,
+    exact_copies,
+    deduplicated_lines,
+    simhash_components,
+    token_length_histogram,
+    source_mix,
+    page_texts,
+    predicted_languages,
+    packed_pieces,
+    license_notices,
+)

@@ -1,6 +1,5 @@
 """The stages work on what the one before kept, and every query and stage copes with empty and odd tables."""
 
-import inspect
 import pickle
 import subprocess
 import sys
@@ -11,17 +10,12 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from kopeck.llm import queries
+from kopeck.llm.__main__ import main
 from kopeck.llm.corpus import DOCUMENTS, PAGES
 from kopeck.llm.html_extraction import main_text
 from tests.llm.support import ODD_DOCS, corpus, doc, odd_corpus, prose, words
 from tests.support import rows_of
 
-QUERIES = [
-    function
-    for function in vars(queries).values()
-    if inspect.isfunction(function) and "data_dir" in inspect.signature(function).parameters
-]
-
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
@@ -68,11 +62,17 @@ def test_the_last_stage_packs_every_odd_row(spark):
     assert rows_of(packed.where("piece = 0"), "doc_id") == Counter(row[:1] for row in ODD_DOCS)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.ALL_QUERIES, corpus_pipeline.run])
 def test_an_empty_table_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_the_command_line_writes_a_query_result(spark, tmp_path):
+    corpus(spark, [doc(1, "Same"), doc(2, "same")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["exact_copies", str(tmp_path), str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "doc_id", "keep_id") == Counter([(1, 2), (2, 2)])
+
+
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     load = "import pickle, sys; sys.modules['kopeck'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(main_text, pickle.HIGHEST_PROTOCOL)

@@ -37,6 +37,11 @@ def test_counts_and_base_rule_equal_brute_force_on_random_and_odd_rows(spark):
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
 
 
+def test_a_text_of_a_million_words_is_measured_whole(spark):
+    judged = judge_quality(corpus(spark, [doc(1, prose(1, 996_000) + "\n" + prose(1, 3996))]))
+    assert rows_of(judged, "n_words", "n_dup_lines", "n_repeat_words") == Counter([(999_996, 333, 7992)])
+
+
 def test_a_text_is_judged_by_its_own_language_and_source(spark, without_broadcasts):
     def code(seed):
         return prose(seed, 120).replace(" ", " && ", 40)
