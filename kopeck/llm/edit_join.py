@@ -8,7 +8,7 @@ the lines that meet another in some bucket, and compared there.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -41,7 +41,7 @@ class EditLimit:
         return min(self.max_edits, length // self.characters_per_edit)
 
     def for_column(self, length: Column) -> Column:
-        return F.least(F.lit(self.max_edits), F.floor(length / self.characters_per_edit).cast("int"))
+        return F.least(F.lit(self.max_edits), F.call_function("div", length, F.lit(self.characters_per_edit)))
 
 
 def segment_keys(line: Column, length: Column, limit: EditLimit) -> Column:
@@ -49,19 +49,26 @@ def segment_keys(line: Column, length: Column, limit: EditLimit) -> Column:
 
     Some spared segment has no more edits before it than segments, nor after it, which bounds how far it has moved.
     """
-    entries = []
-    for surplus in range(limit.max_edits + 1):
-        indexed_length = length - surplus
+    most = limit.max_edits
+    # One lambda over a constant list: unrolled, the probes make a method too long for the JVM to compile.
+    probes = [
+        F.struct(F.lit(surplus).alias("surplus"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
+        for surplus, segment, shift in product(range(most + 1), range(most + 1), range(-most, most + 1))
+        if abs(shift) <= segment and segment + abs(surplus - shift) <= most
+    ]
+
+    def entry(probe: Column) -> Column:
+        surplus, segment, shift = probe["surplus"], probe["segment"], probe["shift"]
+        indexed_length = length.cast("long") - surplus
         edits = limit.for_column(indexed_length)
-        for segment in range(limit.max_edits + 1):
-            start, end = (F.floor(indexed_length.cast("long") * cut / (edits + 1)) for cut in (segment, segment + 1))
-            for shift in range(-segment, segment + 1):
-                edits_needed = max(1, segment + abs(surplus - shift))
-                if edits_needed <= limit.max_edits:
-                    key = F.xxhash64(indexed_length, F.lit(segment), F.substring(line, start + shift + 1, end - start))
-                    entry = F.struct(key.alias("key"), F.lit(surplus == shift == 0).alias("indexed"))
-                    entries.append(F.when(edits >= edits_needed, entry))
-    return F.array(*entries).cast("array<struct<key: long, indexed: boolean>>")
+        start, end = (F.call_function("div", indexed_length * cut, edits + 1) for cut in (segment, segment + 1))
+        key = F.xxhash64(indexed_length, segment, F.substring(line, start + shift + 1, end - start))
+        return F.when(
+            (edits > 0) & (segment + F.abs(surplus - shift) <= edits),
+            F.struct(key.alias("key"), ((surplus == 0) & (shift == 0)).alias("indexed")),
+        )
+
+    return F.transform(F.array(*probes), entry)
 
 
 def bucket_members(lines: DataFrame, keep: Store, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
