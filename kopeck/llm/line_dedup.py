@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kopeck.graph.groups import connected_components
 from kopeck.llm.corpus import WORD_CHARACTER, doc_id, text_or_empty
 from kopeck.llm.edit_join import LINES_PER_BLOCK, EditLimit, bucket_members, segment_keys, verified_links
-from kopeck.operators.joins import lookup
+from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.rows import first_row
 from kopeck.scratch import Store, stage, workspace
 
@@ -67,7 +67,7 @@ def _first_of_each_class(occurrences: DataFrame, limit: EditLimit, lines_per_blo
     members = bucket_members(distinct.select("line_id", *_DIGEST, "length", "entries"), keep, lines_per_block)
     digests = members.select(_DIGEST).distinct()
     wanted = lookup(occurrences.select(*_DIGEST, "line"), digests, _DIGEST, "left_semi", source=members)
-    links = keep(verified_links(lookup(members, keep(wanted.distinct()), _DIGEST, "inner"), limit))
+    links = keep(verified_links(skew_join(members, wanted.distinct(), _DIGEST), limit))
     places = distinct.select("line_id", *_PLACE)
     classes = connected_components(links).toDF("line_id", "label")
     firsts = first_row(lookup(places, classes, "line_id", "inner"), ["label"], _PLACE)
