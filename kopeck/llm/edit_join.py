@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from kopeck.llm.edit_distance import within_edits
 from kopeck.operators.joins import lookup
+from kopeck.operators.rows import union_all
 from kopeck.scratch import Store
 
 LINES_PER_BLOCK = 512
 _CHARACTERS_PER_LINE = 8192
 _HISTOGRAM_BINS = 64
+# Above 1, so that a part which is still the whole bucket, having matched constant text, gets another try.
+_ACCEPTED_GROWTH = 1.1
 _TILE = ["key", "first_block", "second_block"]
 
 
@@ -45,53 +48,60 @@ class EditLimit:
 
 
 def segment_keys(line: Column, length: Column, limit: EditLimit) -> Column:
-    """The ``key`` of every bucket that ``line`` probes, and whether it is ``indexed`` there itself.
+    """For each probe the key of the bucket to which it leads ``line``, or null if it does not apply to that length."""
 
-    Some spared segment has no more edits before it than segments, nor after it, which bounds how far it has moved.
-    """
-    most = limit.max_edits
-    # One lambda over a constant list: unrolled, the probes make a method too long for the JVM to compile.
-    probes = [
-        F.struct(F.lit(surplus).alias("surplus"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
-        for surplus, segment, shift in product(range(most + 1), range(most + 1), range(-most, most + 1))
-        if abs(shift) <= segment and segment + abs(surplus - shift) <= most
-    ]
-
-    def entry(probe: Column) -> Column:
-        surplus, segment, shift = probe["surplus"], probe["segment"], probe["shift"]
-        indexed_length = length.cast("long") - surplus
-        edits = limit.for_column(indexed_length)
-        start, end = (F.call_function("div", indexed_length * cut, edits + 1) for cut in (segment, segment + 1))
-        key = F.xxhash64(indexed_length, segment, F.substring(line, start + shift + 1, end - start))
-        return F.when(
-            (edits > 0) & (segment + F.abs(surplus - shift) <= edits),
-            F.struct(key.alias("key"), ((surplus == 0) & (shift == 0)).alias("indexed")),
-        )
+    def key(probe: Column) -> Column:
+        return _key(F.lit(0), line, length, probe, limit.for_column(length - probe["surplus"]))
 
-    return F.transform(F.array(*probes), entry)
+    return F.transform(_probes(limit), key)
 
 
-def bucket_members(lines: DataFrame, keep: Store, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """The entries of the buckets in which an indexed line meets another, with the bucket's number of ``blocks``.
+def bucket_members(lines: DataFrame, limit: EditLimit, lines_per_block: int, keep: Store) -> DataFrame:
+    """``lines`` once for each bucket in which an indexed line meets another, with its ``size`` and its ``blocks``.
 
-    ``lines`` are distinct, and have a ``line_id``, a ``length`` and their :func:`segment_keys` as ``entries``.
+    ``lines`` are distinct, and have a ``line_id``, a ``length`` and their :func:`segment_keys` as ``keys``.
     """
-    entries = lines.select("*", F.inline("entries")).drop("entries").where(F.isnotnull("key"))
+    probe = _probes(limit)[F.col("probe")]
+    entries = (
+        lines.select("*", F.posexplode("keys").alias("probe", "key"))
+        .drop("keys")
+        .where(F.isnotnull("key"))
+        .withColumn("indexed", (probe["surplus"] == 0) & (probe["shift"] == 0))
+    )
     load = F.sum(1 + F.floor(F.col("length") / _CHARACTERS_PER_LINE))
     buckets = (
         entries.groupBy("key")
         .agg(F.count("*").alias("size"), F.bool_or("indexed").alias("indexed"), load.alias("load"))
         .where("size > 1 and indexed")
-        .select("key", F.least(F.ceil(F.col("load") / lines_per_block), F.col("size")).alias("blocks"))
+        .select("key", "size", F.least(F.ceil(F.col("load") / lines_per_block), F.col("size")).alias("blocks"))
     )
-    return keep(lookup(entries, keep(buckets), "key", "inner"))
+    return keep(lookup(entries, keep(buckets), "key", "inner", census=entries))
+
+
+def split_crowds(members: DataFrame, limit: EditLimit, lines_per_block: int, keep: Store) -> DataFrame:
+    """:func:`bucket_members` that have their ``line``, with buckets of several blocks partitioned again and again.
+
+    Lines made from one template share whole segments. Taking out the matched segment, and the start and end that
+    a bucket has in common, leaves alike lines within the same number of edits, so the same join applies to what is
+    left. A bucket whose parts would take more comparisons than it does stays as it is.
+    """
+    pending, settled = keep(members).withColumn("rest", F.col("line")), []
+    while not (crowded := pending.where("blocks > 1")).isEmpty():
+        parts = bucket_members(keep(_recut(crowded, limit, keep)), limit, lines_per_block, keep)
+        costlier = F.sum(F.col("size").cast("double")) > _ACCEPTED_GROWTH * F.pow(F.max("parent_size"), 2)
+        judged = parts.groupBy("parent").agg((costlier | F.bool_or("exhausted")).alias("futile"))
+        futile = keep(judged.where("futile").select("parent"))
+        unsplit = lookup(crowded, futile.toDF("key"), "key", "left_semi", source=futile, census=crowded)
+        settled += [pending.where("blocks = 1"), unsplit]
+        pending = keep(lookup(parts, futile, "parent", "left_anti", census=parts))
+    return union_all(rows.select("key", "blocks", "line_id", "indexed", "line") for rows in [*settled, pending])
 
 
 def verified_links(members: DataFrame, limit: EditLimit) -> DataFrame:
     """Links ``low``-``high`` between line ids that connect, directly or not, every two alike lines of a bucket.
 
-    ``members`` are :func:`bucket_members` with their ``line``. A large bucket is cut into blocks and every two blocks
-    meet in a tile of their own, so a task never holds more than two blocks at a time.
+    ``members`` come from :func:`split_crowds`. A bucket that is still large is cut into its blocks and every two
+    blocks meet in a tile of their own, so a task never holds more than two blocks at a time.
     """
     own, other = F.pmod(F.xxhash64("line_id"), "blocks"), F.col("other_block")
     tiled = members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -116,6 +126,69 @@ def verified_links(members: DataFrame, limit: EditLimit) -> DataFrame:
     return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "line_id").mapInArrow(verify, "low long, high long")
 
 
+def _probes(limit: EditLimit) -> Column:
+    """How much longer a line is than the indexed one, which segment is spared, and how far that has moved.
+
+    Some spared segment has no more edits than segments before it, nor after it, which bounds the move. The probes
+    are a constant array because, unrolled, they would make a method too long for the JVM to compile.
+    """
+    most = limit.max_edits
+    return F.array(
+        *[
+            F.struct(F.lit(surplus).alias("surplus"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
+            for surplus, segment, shift in product(range(most + 1), range(most + 1), range(-most, most + 1))
+            if abs(shift) <= segment and segment + abs(surplus - shift) <= most
+        ]
+    )
+
+
+def _probed_part(probe: Column, length: Column, edits: Column) -> tuple[Column, Column]:
+    """The start, from 1, and the width of the substring that a probe takes from a text of ``length``."""
+    indexed_length = length.cast("long") - probe["surplus"]
+    start, end = (F.call_function("div", indexed_length * (probe["segment"] + cut), edits + 1) for cut in (0, 1))
+    return start + probe["shift"] + 1, end - start
+
+
+def _key(parent: Column, text: Column, length: Column, probe: Column, edits: Column) -> Column:
+    start, width = _probed_part(probe, length, edits)
+    edits_needed = F.greatest(probe["segment"] + F.abs(probe["surplus"] - probe["shift"]), F.lit(1))
+    key = F.xxhash64(parent, length - probe["surplus"], probe["segment"], F.substring(text, start, width))
+    return F.when((edits_needed <= edits) & (start > 0), key)
+
+
+def _recut(crowded: DataFrame, limit: EditLimit, keep: Store) -> DataFrame:
+    """The members with their ``rest`` reduced to what varies within their bucket, and with the ``keys`` of that."""
+    matched, rest = _probes(limit)[F.col("probe")], F.col("rest")
+    edits = limit.for_column(F.col("length") - matched["surplus"])
+    cut = keep(crowded.withColumn("rest", F.overlay(rest, F.lit(""), *_probed_part(matched, F.length(rest), edits))))
+    head, tail = (_common_start(F.min(text), F.max(text)) for text in (rest, F.reverse(rest)))
+    common = cut.groupBy("key").agg(head.alias("head"), F.least(head + tail, F.min(F.length(rest))).alias("ends"))
+
+    def key(probe: Column) -> Column:
+        return F.when(probe["surplus"] == matched["surplus"], _key(F.col("key"), rest, F.length(rest), probe, edits))
+
+    return (
+        lookup(cut, keep(common), "key", "inner", census=cut)
+        .withColumn("rest", F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("ends")))
+        .select(
+            "line_id",
+            "line",
+            "length",
+            rest,
+            F.col("key").alias("parent"),
+            F.col("size").alias("parent_size"),
+            (F.length(rest) - matched["surplus"] <= edits).alias("exhausted"),
+            F.transform(_probes(limit), key).alias("keys"),
+        )
+    )
+
+
+def _common_start(one: Column, other: Column) -> Column:
+    """How many leading characters two texts share, and so all texts that sort between them."""
+    first_difference = F.array_position(F.zip_with(F.split(one, ""), F.split(other, ""), F.equal_null), False)
+    return F.when(first_difference > 0, first_difference - 1).otherwise(F.length(one))
+
+
 def _spanning_links(tile: list[dict], limit: EditLimit) -> Iterator[list[int]]:
     """Enough links to connect all alike lines of a tile; lines already connected are not compared.
 

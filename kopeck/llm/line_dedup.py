@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kopeck.graph.groups import connected_components
 from kopeck.llm.corpus import WORD_CHARACTER, doc_id, text_or_empty
-from kopeck.llm.edit_join import LINES_PER_BLOCK, EditLimit, bucket_members, segment_keys, verified_links
+from kopeck.llm.edit_join import LINES_PER_BLOCK, EditLimit, bucket_members, segment_keys, split_crowds, verified_links
 from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.rows import first_row
 from kopeck.scratch import Store, stage, workspace
@@ -61,13 +61,14 @@ def _occurrences(keyed: DataFrame) -> DataFrame:
 
 def _first_of_each_class(occurrences: DataFrame, limit: EditLimit, lines_per_block: int, keep: Store) -> DataFrame:
     signed = occurrences.withColumn("length", F.length("line")).select(
-        *_DIGEST, *_PLACE, "length", segment_keys(F.col("line"), F.col("length"), limit).alias("entries")
+        *_DIGEST, *_PLACE, "length", segment_keys(F.col("line"), F.col("length"), limit).alias("keys")
     )
     distinct = keep(first_row(signed, _DIGEST, _PLACE).withColumn("line_id", F.monotonically_increasing_id()))
-    members = bucket_members(distinct.select("line_id", *_DIGEST, "length", "entries"), keep, lines_per_block)
+    members = bucket_members(distinct.select("line_id", *_DIGEST, "length", "keys"), limit, lines_per_block, keep)
     digests = members.select(_DIGEST).distinct()
     wanted = lookup(occurrences.select(*_DIGEST, "line"), digests, _DIGEST, "left_semi", source=members)
-    links = keep(verified_links(skew_join(members, wanted.distinct(), _DIGEST), limit))
+    candidates = split_crowds(skew_join(members, wanted.distinct(), _DIGEST), limit, lines_per_block, keep)
+    links = keep(verified_links(candidates, limit))
     places = distinct.select("line_id", *_PLACE)
     classes = connected_components(links).toDF("line_id", "label")
     firsts = first_row(lookup(places, classes, "line_id", "inner"), ["label"], _PLACE)

@@ -11,7 +11,7 @@ from kopeck.llm.edit_distance import within_edits
 from kopeck.llm.edit_join import EditLimit
 from kopeck.llm.line_dedup import dedup_lines
 from tests.llm.support import components, corpus, doc, odd_corpus, prose, words
-from tests.support import rows_of
+from tests.support import recorded_tasks, rows_of
 
 
 def edit_distance(one, other):
@@ -66,6 +66,21 @@ def test_removed_lines_equal_brute_force(spark, without_broadcasts, limit, lines
     assert rows_of(dedup_lines(corpus(spark, rows), limit, lines_per_block)) == deduplicated(rows, limit)
 
 
+def test_lines_of_one_template_are_not_all_compared_yet_no_near_copy_is_missed(spark, tmp_path):
+    def entry():
+        name, code = ("".join(draw.choices("bcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(2))
+        return f"This long notice was posted by {name} and has been filed by us under the code {code} for good"
+
+    draw = random.Random(7)
+    originals = [entry() for _ in range(4000)]
+    near_copies = [mutated(draw, line, 2) for line in originals[:40]]
+    rows = [doc(at, line) for at, line in enumerate(originals + near_copies)]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        removed = rows_of(dedup_lines(corpus(spark, rows), lines_per_block=4).where("n_removed = 1"), "doc_id")
+    assert removed == Counter((at,) for at in range(4000, 4040))
+    assert sum(task.shuffled for task in tasks) < 4000 * 4000 / 4 / 5
+
+
 def test_odd_rows_and_very_long_lines(spark):
     nearly = corpus(spark, [doc(10, "y" + "x" * 199_998 + "z"), doc(11, "abc" + "x" * 199_997)])
     result = dedup_lines(odd_corpus(spark).unionByName(nearly, allowMissingColumns=True))
