@@ -6,7 +6,7 @@ with the few substrings that could be a spared segment. Only hashes are shuffled
 the lines that meet another in some bucket, and compared there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby, product
 from operator import itemgetter
@@ -21,6 +21,8 @@ from kopeck.operators.joins import lookup
 from kopeck.operators.rows import union_all
 from kopeck.scratch import Store
 
+Probe = Mapping[str, int]
+
 LINES_PER_BLOCK = 512
 _CHARACTERS_PER_LINE = 8192
 _HISTOGRAM_BINS = 64
@@ -49,11 +51,7 @@ class EditLimit:
 
 def segment_keys(line: Column, length: Column, limit: EditLimit) -> Column:
     """For each probe the key of the bucket to which it leads ``line``, or null if it does not apply to that length."""
-
-    def key(probe: Column) -> Column:
-        return _key(F.lit(0), line, length, probe, limit.for_column(length - probe["surplus"]))
-
-    return F.transform(_probes(limit), key)
+    return _keys(F.lit(0), line, length, limit, lambda probe: limit.for_column(length - probe["surplus"]))
 
 
 def bucket_members(lines: DataFrame, limit: EditLimit, lines_per_block: int, keep: Store) -> DataFrame:
@@ -61,7 +59,7 @@ def bucket_members(lines: DataFrame, limit: EditLimit, lines_per_block: int, kee
 
     ``lines`` are distinct, and have a ``line_id``, a ``length`` and their :func:`segment_keys` as ``keys``.
     """
-    probe = _probes(limit)[F.col("probe")]
+    probe = _own_probe(limit)
     entries = (
         lines.select("*", F.posexplode("keys").alias("probe", "key"))
         .drop("keys")
@@ -126,46 +124,53 @@ def verified_links(members: DataFrame, limit: EditLimit) -> DataFrame:
     return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "line_id").mapInArrow(verify, "low long, high long")
 
 
-def _probes(limit: EditLimit) -> Column:
+def _probe_list(limit: EditLimit) -> list[Probe]:
     """How much longer a line is than the indexed one, which segment is spared, and how far that has moved.
 
-    Some spared segment has no more edits than segments before it, nor after it, which bounds the move. The probes
-    are a constant array because, unrolled, they would make a method too long for the JVM to compile.
+    Some spared segment has no more edits than segments before it, nor after it, which bounds the move.
     """
     most = limit.max_edits
-    return F.array(
-        *[
-            F.struct(F.lit(surplus).alias("surplus"), F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
-            for surplus, segment, shift in product(range(most + 1), range(most + 1), range(-most, most + 1))
-            if abs(shift) <= segment and segment + abs(surplus - shift) <= most
-        ]
-    )
+    return [
+        {"surplus": surplus, "segment": segment, "shift": shift}
+        for surplus, segment, shift in product(range(most + 1), range(most + 1), range(-most, most + 1))
+        if abs(shift) <= segment and segment + abs(surplus - shift) <= most
+    ]
+
+
+def _own_probe(limit: EditLimit) -> Column:
+    """The probe whose number is in the column ``probe``."""
+    listed = [F.struct(*[F.lit(value).alias(name) for name, value in probe.items()]) for probe in _probe_list(limit)]
+    return F.array(*listed)[F.col("probe")]
 
 
-def _probed_part(probe: Column, length: Column, edits: Column) -> tuple[Column, Column]:
+def _probed_part(probe: Probe | Column, length: Column, edits: Column) -> tuple[Column, Column]:
     """The start, from 1, and the width of the substring that a probe takes from a text of ``length``."""
     indexed_length = length.cast("long") - probe["surplus"]
     start, end = (F.call_function("div", indexed_length * (probe["segment"] + cut), edits + 1) for cut in (0, 1))
     return start + probe["shift"] + 1, end - start
 
 
-def _key(parent: Column, text: Column, length: Column, probe: Column, edits: Column) -> Column:
-    start, width = _probed_part(probe, length, edits)
-    edits_needed = F.greatest(probe["segment"] + F.abs(probe["surplus"] - probe["shift"]), F.lit(1))
-    key = F.xxhash64(parent, length - probe["surplus"], probe["segment"], F.substring(text, start, width))
-    return F.when((edits_needed <= edits) & (start > 0), key)
+def _keys(parent: Column, text: Column, length: Column, limit: EditLimit, edits: Callable[[Probe], Column]) -> Column:
+    """The key for each probe of ``text``, given the ``edits`` that the indexed line of a probe tolerates."""
+    keys = []
+    for probe in _probe_list(limit):
+        start, width = _probed_part(probe, length, edits(probe))
+        edits_needed = max(probe["segment"] + abs(probe["surplus"] - probe["shift"]), 1)
+        key = F.xxhash64(parent, length - probe["surplus"], F.lit(probe["segment"]), F.substring(text, start, width))
+        keys.append(F.when((edits(probe) >= edits_needed) & (start > 0), key))
+    return F.array(*keys)
 
 
 def _recut(crowded: DataFrame, limit: EditLimit, keep: Store) -> DataFrame:
     """The members with their ``rest`` reduced to what varies within their bucket, and with the ``keys`` of that."""
-    matched, rest = _probes(limit)[F.col("probe")], F.col("rest")
+    matched, rest = _own_probe(limit), F.col("rest")
     edits = limit.for_column(F.col("length") - matched["surplus"])
     cut = keep(crowded.withColumn("rest", F.overlay(rest, F.lit(""), *_probed_part(matched, F.length(rest), edits))))
     head, tail = (_common_start(F.min(text), F.max(text)) for text in (rest, F.reverse(rest)))
     common = cut.groupBy("key").agg(head.alias("head"), F.least(head + tail, F.min(F.length(rest))).alias("ends"))
 
-    def key(probe: Column) -> Column:
-        return F.when(probe["surplus"] == matched["surplus"], _key(F.col("key"), rest, F.length(rest), probe, edits))
+    def edits_if_same_length(probe: Probe) -> Column:
+        return F.when(matched["surplus"] == probe["surplus"], edits)
 
     return (
         lookup(cut, keep(common), "key", "inner", census=cut)
@@ -178,7 +183,7 @@ def _recut(crowded: DataFrame, limit: EditLimit, keep: Store) -> DataFrame:
             F.col("key").alias("parent"),
             F.col("size").alias("parent_size"),
             (F.length(rest) - matched["surplus"] <= edits).alias("exhausted"),
-            F.transform(_probes(limit), key).alias("keys"),
+            _keys(F.col("key"), rest, F.length(rest), limit, edits_if_same_length).alias("keys"),
         )
     )
 

@@ -13,10 +13,13 @@ from kopeck.llm.edit_join import LINES_PER_BLOCK, EditLimit, bucket_members, seg
 from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.rows import first_row
 from kopeck.scratch import Store, stage, workspace
+from kopeck.session import overridden
 
 _DOCUMENT = ["unnamed", "id_or_zero", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _DIGEST = ["digest_1", "digest_2"]
+# Fused into one method, the segment keys are too long for the JVM to compile; this makes Spark split them up.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def dedup_lines(docs: DataFrame, limit: EditLimit = EditLimit(), lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -30,10 +33,13 @@ def dedup_lines(docs: DataFrame, limit: EditLimit = EditLimit(), lines_per_block
     different texts that tie in id are ordered by their hash. Repeated rows are one document and get the same result.
     An empty table gives no rows, and other columns are ignored.
     """
-    keyed = docs.select(doc_id(), text_or_empty().alias("text")).withColumns(
-        {"unnamed": F.isnull("doc_id"), "id_or_zero": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    # A generator adds the hash, since generated code would otherwise compute it anew for every line of the text.
+    keyed = (
+        docs.select(doc_id(), text_or_empty().alias("text"))
+        .withColumns({"unnamed": F.isnull("doc_id"), "id_or_zero": F.coalesce("doc_id", F.lit(0))})
+        .withColumn("text_hash", F.explode(F.array(F.xxhash64("text"))))
     )
-    with workspace(docs.sparkSession, "lines") as keep:
+    with workspace(docs.sparkSession, "lines") as keep, overridden(docs.sparkSession, _COMPILABLE_METHODS):
         survivors = _first_of_each_class(_occurrences(keyed), limit, lines_per_block, keep)
         staying = stage(survivors.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("staying")), "lines")
     lines, kept = F.col("lines"), F.coalesce("staying", F.array())
