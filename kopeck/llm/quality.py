@@ -5,6 +5,7 @@ are measured once. Quantile sketches of the measures give each language and sour
 are joined back to the documents. Everything runs as Spark expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from kopeck.scratch import stage, workspace
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_PLACE_BITS = 31
 
 
 class _Signal(NamedTuple):
@@ -152,24 +154,45 @@ def _measure(docs: DataFrame, row: Column) -> DataFrame:
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:
     """Add ``repeat_starts``: in order, the places of the windows of ``words`` that occur more than once.
 
+    A window is first one integer, its hash above its place, since those sort far faster than texts. Only windows that
+    share their hash are spelt out and compared, so a collision costs a comparison and never changes the count.
+
     Each step is a column of its own, since an expression inside a lambda would be computed anew for every element.
     """
-    words, windows, ordered = F.col("words"), F.col("windows"), F.col("ordered")
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+    words, hashes = F.col("words"), F.col("hashes")
+    count = F.greatest(F.size(hashes) - _WINDOW_WORDS + 1, F.lit(0))
+    windows = F.arrays_zip(*[F.slice(hashes, shift + 1, count) for shift in range(_WINDOW_WORDS)])
+
+    def key_of(window: Column, start: Column) -> Column:
+        return F.shiftleft(_window_hash(window), _PLACE_BITS).bitwiseOR(start.cast("long"))
 
-    def has_twin(item: Column, place: Column) -> Column:
-        return item["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS)).alias("text"), start.alias("start"))
 
+    suspects = _twins(F.col("keys"), lambda key: F.shiftright(key, _PLACE_BITS))
     return (
-        rows.withColumn(
-            "windows", F.transform(first_words, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, _WINDOW_WORDS)))
-        )
-        .withColumn("ordered", F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
-        .withColumn("repeat_starts", F.sort_array(F.filter(ordered, has_twin)["start"]))
+        rows.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("keys", F.sort_array(F.transform(windows, key_of)))
+        .withColumn("suspects", F.sort_array(F.transform(suspects, spelt_out)))
+        .withColumn("repeat_starts", F.sort_array(_twins(F.col("suspects"), lambda window: window["text"])["start"]))
     )
 
 
+def _window_hash(window: Column) -> Column:
+    """Narrows down the windows to compare. Any function of the window would give the same result."""
+    return F.xxhash64(window)
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that share their ``key`` with a neighbour."""
+
+    def has_twin(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, has_twin)
+
+
 def _words_covered(starts: Column) -> Column:
     """How many words lie in the windows that begin at the sorted ``starts``; none if that is null."""
     own_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS)))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kopeck.llm import queries
+from kopeck.llm import quality, queries
 from kopeck.llm.quality import COUNTS, QualityRules, judge_quality, keep_quality
 from kopeck.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, read_quantiles
 from tests.llm.support import ODD_DOCS, corpus, doc, odd_corpus, own_columns, prose, with_clashing_columns, words
@@ -37,6 +37,14 @@ def test_counts_and_base_rule_equal_brute_force_on_random_and_odd_rows(spark):
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
 
 
+def test_windows_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_window_hash", lambda window: F.xxhash64(window) % 2)
+    draw = random.Random(2)
+    rows = [doc(n, " ".join(draw.choices("abc", k=n))) for n in range(80)]
+    judged = judge_quality(corpus(spark, rows))
+    assert rows_of(judged, "doc_id", *COUNTS, "base_failed") == Counter((row[0], *counted(row[1])) for row in rows)
+
+
 def test_a_text_of_a_million_words_is_measured_whole(spark):
     judged = judge_quality(corpus(spark, [doc(1, prose(1, 996_000) + "\n" + prose(1, 3996))]))
     assert rows_of(judged, "n_words", "n_dup_lines", "n_repeat_words") == Counter([(999_996, 333, 7992)])
