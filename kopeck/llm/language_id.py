@@ -26,19 +26,24 @@ MIN_SHARE = 1e-6
 
 _WHOLE_WORD = 0
 _GRAM_SIZES = (5, 4, 3, 2, 1)
-_BYTES_PER_STEP = 16 << 20
-_BYTES_PER_BACKOFF = 256 << 10
+_BYTES_PER_STEP = 8 << 20
+# A step of scoring holds a number per language for each word, so these limit bytes of text times languages.
+_CELLS_PER_STEP = 32 << 20
+_CELLS_PER_BACKOFF = 1 << 20
 
 
 class LanguageModel(NamedTuple):
     """``features[n]`` lists the known n-grams, or for 0 the known words; ``scores[n]`` has their log frequencies.
 
-    Its columns follow ``languages``, which are ordered by their amount of training text, largest first.
+    A feature has a ``score`` only for each ``language`` that knows it, so every language adds just its own entries.
+    ``language`` is a place in ``languages``, which are ordered by their amount of training text, largest first. In all
+    other languages the feature scores ``unseen``.
     """
 
     languages: list[str]
     features: dict[int, pa.Array]
-    scores: dict[int, np.ndarray]
+    scores: dict[int, pa.LargeListArray]
+    unseen: float
 
 
 def train_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
@@ -78,7 +83,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(LanguageModel(*shared.value))
         for texts in batches:
-            yield pa.concat_arrays([scorer.verdicts(part) for part in slices(texts, _BYTES_PER_STEP)])
+            yield pa.concat_arrays([scorer.verdicts(part) for part in scorer.steps(texts, _CELLS_PER_STEP)])
 
     return docs.select(doc_id(), identify(text_or_empty()).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -99,6 +104,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words, per_token = _letter_words(tokens)
                 uses = np.repeat(np.bincount(running, minlength=len(tokens)), per_token)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "feature": words, "n": uses})
+    # This worker now idles beside those that predict, and would keep its freed memory from them.
+    pa.default_memory_pool().release_unused()
 
 
 def _model(languages: list[str], frequent: pa.Table, unseen: float) -> LanguageModel:
@@ -107,10 +114,11 @@ def _model(languages: list[str], frequent: pa.Table, unseen: float) -> LanguageM
         own = frequent.filter(pc.equal(frequent["kind"], kind))
         encoded = own["feature"].combine_chunks().dictionary_encode()
         columns = pc.index_in(own["lang"], pa.array(languages, pa.string())).to_numpy()
+        logs, rows = np.log(own["share"].to_numpy()).astype(np.float32), encoded.indices.to_numpy()
+        entries = pa.StructArray.from_arrays([columns, logs], ["language", "score"]).take(np.argsort(rows))
         features[kind] = encoded.dictionary
-        scores[kind] = np.full((len(encoded.dictionary), len(languages)), unseen, np.float32)
-        scores[kind][encoded.indices.to_numpy(), columns] = np.log(own["share"].to_numpy())
-    return LanguageModel(languages, features, scores)
+        scores[kind] = pa.LargeListArray.from_arrays(bounds_of(np.bincount(rows)), entries)
+    return LanguageModel(languages, features, scores, unseen)
 
 
 class _Scorer:
@@ -122,6 +130,10 @@ class _Scorer:
             size: {gram: row for row, gram in enumerate(model.features[size].to_pylist())} for size in _GRAM_SIZES
         }
 
+    def steps(self, texts: pa.Array, cells: int) -> Iterator[pa.Array]:
+        """``texts`` in parts that are the shorter the more languages there are to score."""
+        return slices(texts, min(math.ceil(cells / max(len(self._model.languages), 1)), _BYTES_PER_STEP))
+
     def verdicts(self, texts: pa.Array) -> pa.StructArray:
         names = pa.array([*self._model.languages, UNDETERMINED])
         choice, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
@@ -135,12 +147,20 @@ class _Scorer:
             score[worded] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True))[worded].sum(axis=1)
         return pa.StructArray.from_arrays([names.take(choice), pa.array(score)], ["lang_pred", "score"])
 
+    def _feature_scores(self, kind: int, rows: np.ndarray) -> np.ndarray:
+        """The score in every language of the known features at ``rows``."""
+        scores = np.full((len(rows), len(self._model.languages)), self._model.unseen)
+        entries = self._model.scores[kind].take(rows)
+        languages, logs = (field.to_numpy() for field in entries.flatten().flatten())
+        scores[entries.value_parent_indices().to_numpy(), languages] = logs
+        return scores
+
     def _word_scores(self, words: pa.Array) -> np.ndarray:
         encoded = words.dictionary_encode()
         rows = pc.index_in(encoded.dictionary, self._model.features[_WHOLE_WORD]).fill_null(-1).to_numpy()
         scores = np.empty((len(rows), len(self._model.languages)))
-        scores[rows >= 0] = self._model.scores[_WHOLE_WORD][rows[rows >= 0]]
-        unseen = slices(encoded.dictionary.filter(rows < 0), _BYTES_PER_BACKOFF)
+        scores[rows >= 0] = self._feature_scores(_WHOLE_WORD, rows[rows >= 0])
+        unseen = self.steps(encoded.dictionary.filter(rows < 0), _CELLS_PER_BACKOFF)
         scores[rows < 0] = np.concatenate([self._backoff_scores(part.to_pylist()) for part in unseen])
         return scores[encoded.indices.to_numpy()]
 
@@ -153,7 +173,7 @@ class _Scorer:
             rows = np.fromiter(map(self._gram_rows[size].get, grams, repeat(-1)), np.int64)
             per_word = np.maximum(np.fromiter(map(len, padded), np.int64) - size + 1, 0)
             known = sums_between((rows >= 0).astype(np.int64), bounds_of(per_word))
-            sums = sums_between(self._model.scores[size][rows[rows >= 0]].astype(np.float64), bounds_of(known))
+            sums = sums_between(self._feature_scores(size, rows[rows >= 0]), bounds_of(known))
             scores[pending] = sums / np.maximum(known, 1)[:, None]
             pending = pending[known == 0]
         return scores
