@@ -59,6 +59,15 @@ def test_predictions_and_scores_equal_brute_force(spark):
     assert all(len(known) <= 3 / 0.008 for known in model.features.values())
 
 
+def test_each_of_many_languages_adds_only_its_own_entries(spark):
+    alphabets = [[chr(0x4E00 + 4 * n + at) for at in range(4)] for n in range(120)]
+    model = train_languages(corpus(spark, [doc(n, prose(n, 30, own), f"l{n}") for n, own in enumerate(alphabets)]))
+    assert all(len(model.scores[kind].flatten()) <= len(known) + 120 for kind, known in model.features.items())
+    unseen_words = corpus(spark, [doc(n, "".join(own) * 2) for n, own in enumerate(alphabets)])
+    found = identify_languages(unseen_words, model)
+    assert rows_of(found, "doc_id", "lang_pred") == Counter((n, f"l{n}") for n in range(120))
+
+
 def test_odd_rows_and_texts_without_letters(spark):
     letterless = corpus(spark, [doc(20, "12 + 3 = 15 😀"), doc(21, "́")])
     docs = odd_corpus(spark).unionByName(letterless, allowMissingColumns=True)
