@@ -93,7 +93,7 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
 def _features(tokens: list[Token]) -> Iterator[tuple[tuple[str, str], int]]:
     """For each token the key of its weight, and how many times that weight counts."""
     elsewhere = _OUTSIDE if any(token.in_landmark and token.text.strip() for token in tokens) else _UNMARKED
-    for kind, text, in_landmark in tokens:
+    for kind, text, in_landmark, _ in tokens:
         zone = _INSIDE if in_landmark else elsewhere
         yield (zone, kind if kind in _KINDS else _OTHER_TAG), len(text.split()) if kind == WORDS else 1
 

@@ -21,40 +21,52 @@ _WIDGETS = frozenset("button iframe noscript select svg template".split())
 _FURNITURE = _WIDGETS | frozenset("aside dialog footer menu nav".split())
 # Words that mark page furniture in an element's class, id or role.
 _FURNITURE_HINTS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "search share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies search share sidebar social sponsor "
+    "sponsored subscribe".split()
 )
 # Hints that also occur on wrappers of the whole page, as in "layout-sidebar".
 _WEAK_HINTS = frozenset("ads banner footer menu nav navbar navigation search sidebar".split())
 # Classes such as "has-comments" say nothing about what the element itself is.
 _ABOUT_THE_CONTENT = re.compile(r"\b(?:category|has|no|tag|with)[-_][\w-]*")
+# What templates call the element around the article, as in "entry-content".
+_CONTENT_NAME = re.compile(r"\b(?:article|entry|main|post|story)[-_]?(?:body|content|text)\b")
+_LANDMARK_HINTS = frozenset(["itemprop=article-body", "role=article", "role=main"])
+_CONTENT_HINTS = frozenset(["content=", "id=content", "id=main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
-_VISIBLE, _HIDDEN_BUT_FOR_LANDMARKS, _HIDDEN_FOR_GOOD = range(3)
+_VISIBLE, _HIDDEN_BUT_FOR_CONTENT, _HIDDEN_FOR_GOOD = range(3)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The gap in "cookieNotice". Generated names such as "kAdXeD" have too few letters around their capitals.
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*+:\s*+none", re.IGNORECASE)
 
 
 class Token(NamedTuple):
     """An opening or closing tag, whose ``kind`` is its name, or with the kind ``WORDS`` a decoded run of ``text``.
 
     ``in_landmark`` says whether it lies inside an element that the page itself declares to be its article.
+    ``doubts`` counts the elements around a run of text that may be either furniture or wrappers of the whole page.
     """
 
     kind: str
     text: str
     in_landmark: bool
+    doubts: int = 0
 
 
 class _Element(NamedTuple):
     name: str
     in_landmark: bool
     hidden: int
+    doubts: int
 
 
 def tokenize(page: str) -> list[Token]:
@@ -64,7 +76,7 @@ def tokenize(page: str) -> list[Token]:
         markup = _MARKUP.search(page, at)
         text, around = page[at : markup.start() if markup else len(page)], elements.innermost
         if text and not around.hidden:
-            tokens.append(Token(WORDS, _decode(text), around.in_landmark))
+            tokens.append(Token(WORDS, _decode(text), around.in_landmark, around.doubts))
         if not markup:
             break
         at = markup.end()
@@ -79,7 +91,8 @@ def tokenize(page: str) -> list[Token]:
                 elements.open(name, attributes)
             if not (around.hidden and elements.in_widget):
                 tokens.append(Token(name, "", around.in_landmark and elements.innermost.in_landmark))
-    return tokens
+    wrappers = _wrappers_of_content(tokens)
+    return [token for token in tokens if token.doubts <= wrappers]
 
 
 def blocks(tokens: list[Token]) -> list[tuple[int, int, str]]:
@@ -95,11 +108,25 @@ def blocks(tokens: list[Token]) -> list[tuple[int, int, str]]:
     return found
 
 
+def _wrappers_of_content(tokens: list[Token]) -> int:
+    """How many doubtful elements lie around the content. Text inside more of them, such as a teaser, is furniture.
+
+    The content is the least doubtful landmark, or on a page without any wherever most of the text is.
+    """
+    runs = [token for token in tokens if token.text.strip()]
+    if in_landmarks := [run.doubts for run in runs if run.in_landmark]:
+        return min(in_landmarks)
+    amounts = Counter()
+    for run in runs:
+        amounts[run.doubts] += len(run.text)
+    return max(sorted(amounts), key=amounts.get, default=0)
+
+
 class _OpenElements:
     """The elements around the current place. A closing tag also closes whatever was left open inside its element."""
 
     def __init__(self) -> None:
-        self._stack, self._names = [_Element("", False, _VISIBLE)], Counter()
+        self._stack, self._names = [_Element("", False, _VISIBLE, 0)], Counter()
 
     @property
     def innermost(self) -> _Element:
@@ -115,17 +142,22 @@ class _OpenElements:
         if name in _CLOSED_BY_SIBLING and self.innermost.name == name:
             self.close(name)
         around = self.innermost
-        hints = _hints(attributes) if attributes and name not in ("html", "body") else frozenset()
-        landmark = name in ("article", "main") or "role=main" in hints
+        # Inside a listing, classes such as "comment" only colour the code.
+        in_listing = name == "span" and (self._names["pre"] or self._names["code"])
+        described = attributes and name not in ("html", "body") and not in_listing
+        hints = _hints(name, attributes) if described else frozenset()
+        landmark = name in ("article", "main") or bool(hints & _LANDMARK_HINTS)
         furniture = hints & _FURNITURE_HINTS
         page_header = not around.in_landmark and (name == "header" or "header" in hints)
+        doubtful = not landmark and bool(furniture or page_header or name == "form")
         if name in _FURNITURE or "hidden=" in hints or furniture - _WEAK_HINTS or around.hidden == _HIDDEN_FOR_GOOD:
             hidden = _HIDDEN_FOR_GOOD
-        elif not landmark and (around.hidden or furniture or page_header or name == "form"):
-            hidden = _HIDDEN_BUT_FOR_LANDMARKS
+        elif doubtful or (around.hidden and not (landmark or hints & _CONTENT_HINTS)):
+            hidden = _HIDDEN_BUT_FOR_CONTENT
         else:
             hidden = _VISIBLE
-        self._stack.append(_Element(name, around.in_landmark or (landmark and not hidden), hidden))
+        in_landmark = around.in_landmark or (landmark and not hidden)
+        self._stack.append(_Element(name, in_landmark, hidden, around.doubts + doubtful))
         self._names[name] += 1
 
     def close(self, name: str) -> None:
@@ -134,15 +166,24 @@ class _OpenElements:
             self._names[self._stack.pop().name] -= 1
 
 
-def _hints(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, with ``role=...`` and ``hidden=`` for those attributes."""
+def _hints(element: str, attributes: str) -> frozenset[str]:
+    """The words of an element's class, id and role, and those attributes and ``itemprop`` whole as ``name=value``.
+
+    ``content=`` marks an element named like an article's container, and ``hidden=`` one that is not displayed. The id
+    of a heading is left out, as it is usually made from the heading's own words.
+    """
     found = set()
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role"):
-            found.update(words := re.findall("[a-z]+", _ABOUT_THE_CONTENT.sub("", value)))
-            found.update(f"role={word}" for word in words if name == "role")
-        elif name == "hidden":
+    for written_name, written_value in _ATTRIBUTE.findall(attributes):
+        name = written_name.lower()
+        if name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(written_value)):
             found.add("hidden=")
+        elif name in ("class", "itemprop", "role") or (name == "id" and element not in _HEADINGS):
+            value = _ABOUT_THE_CONTENT.sub("", _CAMEL_HUMP.sub("-", written_value.strip("\"' ")).lower())
+            found.add(f"{name}={value}")
+            if name != "itemprop":
+                found.update(re.findall("[a-z]+", value))
+            if _CONTENT_NAME.search(value):
+                found.add("content=")
     return frozenset(found)
 
 

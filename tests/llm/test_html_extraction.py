@@ -19,6 +19,7 @@ from tests.support import rows_of
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 30).split()) for seed in range(3))
 STORY, BODY = f"{FIRST}\n{SECOND}", f"<p>{FIRST}</p>\n<p>{SECOND}</p>"
 MENU = "<ul>" + "<li><a href='/'>Home</a></li>" * 8 + "</ul>"
+TEASERS = "<div class=sidebar>" + f"<article><p>{OTHER}</p></article>" * 3 + "</div>"
 
 PAGES_AND_TEXTS = [
     (f"<header>Site name</header><nav>{MENU}</nav><article>{BODY}</article><footer>{OTHER}</footer>", STORY),
@@ -36,6 +37,18 @@ PAGES_AND_TEXTS = [
     (f"<article><p>{FIRST}<aside><ul><li>{OTHER}</ul></aside><p>{SECOND}</article>", STORY),
     ("<main><p>One <svg><g><text>icon</text></g></svg> sentence.</p></main>", "One sentence."),
     (f"<div class='post has-comments tag-social'>{BODY}</div><div class=comment-list>{OTHER}</div>", STORY),
+    (f"<article>{BODY}</article>{TEASERS}", STORY),
+    (f"<div class=layout-sidebar>{TEASERS}<article>{BODY}</article></div>", STORY),
+    (f"<form><div>{MENU}</div><div id=content>{BODY}</div><div class=footer>{OTHER}</div></form>", STORY),
+    (f"<div class=sidebar-right><div class=entryContent>{BODY}</div><div id=sidebar>{OTHER}</div></div>", STORY),
+    (f"<div>{BODY}</div><div class=sidebar><div class=post-text>{OTHER}</div></div>", STORY),
+    (f"<div itemprop=articleBody>{BODY}</div><div><p>{OTHER}</p></div>", STORY),
+    (f"<main><p id=cookieNotice>{OTHER}</p>{BODY}<div id=disqus_thread>{OTHER}</div></main>", STORY),
+    (f"<main><p style='color: red; DISPLAY: none'>{OTHER}</p>{BODY}</main>", STORY),
+    (f"<article><h2 id=related-work>Related work</h2>{BODY}</article>", f"Related work\n{STORY}"),
+    (f"<main>{BODY}<pre>x = 1 <span class=comment># one</span></pre></main>", f"{STORY}\nx = 1 # one"),
+    (f"<form><p>{OTHER}</p></form><div class=sidebar>{OTHER}</div>", ""),
+    (f"<div class='sc-kAdXeD hasComments'><article>{BODY}</article></div>", STORY),
     ("plain text", "plain text"),
     (f"<nav>{MENU}</nav><script>never closed", ""),
 ]
