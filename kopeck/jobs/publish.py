@@ -113,7 +113,7 @@ def _publish(
     with kept as base, ThreadPoolExecutor(len(marts)) as pool:
 
         def write_mart(name: str) -> None:
-            write(replace(store[name], gathered=by_date), derive_mart(name, base, bank))
+            write(replace(store[name], gathered=by_date), derive_mart(name, base, bank, by_date))
 
         writes = [pool.submit(inheritable_thread_target(store.spark)(write_mart), name) for name in marts]
         for finished in writes:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kopeck.functions.arithmetic import EXACT, Money
 from kopeck.operators.ledger import DEBIT, OWN_ACCOUNT, clean_operations, legs
 from kopeck.operators.rates import attach_rates, counted_rates
+from kopeck.operators.sizing import gather, spread
 
 _DAY_GRAIN = ("account_id", "date_op")
 _RATE_GRAIN = (*_DAY_GRAIN, "currency", "rate", "rate_copies")
@@ -57,7 +58,10 @@ def daily_sums(
 def sums_per_rate(
     rated: DataFrame, metrics: Sequence[Metric], money: Money = EXACT, by: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """The first stage, not yet rounded. Map tasks combine it, so a hot account ships a few rows per day."""
+    """The first stage, not yet rounded.
+
+    A large ledger is spread by account and day before it is summed, so the days of a hot account go to different tasks.
+    """
     values = _parts("value", money)
     valued = rated.withColumns(dict(zip(values, map(F.expr, money.summands()))))
     sides = {metric.side for metric in metrics}
@@ -77,7 +81,8 @@ def sums_per_rate(
         for part, value in zip(_parts(metric.name, money), values):
             weighted = f"{value} * {metric.times}" if metric.times else value
             sums[part] = f"sum(if({flag}, {weighted}, NULL))"
-    return sided.withColumns(flags).where(" OR ".join(flags)).groupBy(*by, *_RATE_GRAIN).agg(*_named(sums))
+    counting = sided.withColumns(flags).where(" OR ".join(flags))
+    return spread(counting, *_DAY_GRAIN).groupBy(*by, *_RATE_GRAIN).agg(*_named(sums))
 
 
 def merge_sums(sums: DataFrame, names: Sequence[str], money: Money = EXACT) -> DataFrame:
@@ -103,7 +108,7 @@ def round_and_add(
     converted = {f"{name}_converted": money.converted(_parts(name, money)) for name in names}
     totals = {name: money.total(f"{name}_converted", _parts(name, money)) for name in names}
     return (
-        sums.repartition(gather_by)
+        gather(sums, gather_by)
         .select("*", *_named(converted))
         .groupBy(*by, *_DAY_GRAIN)
         .agg(*_named(totals | _presences(names)))

@@ -7,6 +7,7 @@ often they hold each row; writing them, or :func:`kopeck.operators.rows.repeat_r
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup, p
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days, metric_sums
 from kopeck.operators.rows import union_all
+from kopeck.operators.sizing import spread
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
 
 _ROWS_PER_TASK = 500_000
@@ -99,35 +101,35 @@ def account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
         detailed = lookup(rows, details, "account_id", "inner", source=bank.accounts)
         return lookup(detailed, names, "client_id", "inner", source=bank.clients)
 
-    days, ids = _keyed_like_inputs(owned), ["account_id", "client_id"]
+    days, ids = _keyed_like_inputs(owned).withColumn("TotalAmt", _turnover()), ["account_id", "client_id"]
     if fits_broadcast(details, bank.accounts) and fits_broadcast(names, bank.clients):
         headed = with_headings(days)
     else:
         # Putting the headings together first means one shuffle of the daily rows instead of two.
-        headed = days.join(with_headings(bank.accounts.select(ids).distinct()), ids)
+        headed = spread(days, *ids).join(with_headings(bank.accounts.select(ids).distinct()), ids)
     return headed.select(
         F.col("account_id").alias("AccountId"),
         F.col("account_num").alias("AccountNum"),
         F.col("date_open").alias("DateOpen"),
         F.col("client_id").alias("ClientId"),
         F.col("client_name").alias("ClientName"),
-        _turnover().alias("TotalAmt"),
+        "TotalAmt",
         "CutoffDt",
         (F.col("copies") * F.col("detail_rows") * F.col("name_rows")).alias("copies"),
     )
 
 
-def client_mart(owned: DataFrame, bank: Bank) -> DataFrame:
+def client_mart(owned: DataFrame, bank: Bank, by_date: bool = False) -> DataFrame:
     """Daily turnover per client, with its name, type, legal form and registration date.
 
     This is the account mart joined to the client table once more and summed. Turnover is summed by ids first,
-    and the names are attached to the sums, which keeps text out of the shuffle.
+    and the names are attached to the sums, which keeps text out of the shuffle. ``by_date`` says that ``owned``
+    comes from :func:`owned_days_by_date`, whose partitions are then kept.
     """
-    totals = (
-        _keyed_like_inputs(owned)
-        .groupBy("client_id", "CutoffDt")
-        .agg(F.sum(_turnover() * (F.col("copies") * F.col("account_rows"))).alias("turnover"))
-    )
+    days = _keyed_like_inputs(owned).withColumn("turnover", _turnover() * (F.col("copies") * F.col("account_rows")))
+    if not by_date:
+        days = spread(days, "client_id")
+    totals = days.groupBy("client_id", "CutoffDt").agg(F.sum("turnover").alias("turnover"))
     kinds = bank.clients.groupBy("client_id", "client_type", "legal_form", "register_date").count()
     with_kinds = totals.join(broadcast_if_small(kinds, source=bank.clients), "client_id")
     return pair_join(with_kinds, _names(bank.clients), "client_id", source=bank.clients).select(
@@ -146,11 +148,11 @@ def metrics_needed(marts: Sequence[str]) -> Sequence[str]:
     return METRICS if PAYMENTS_MART in marts else TURNOVER
 
 
-def derive_mart(name: str, owned: DataFrame, bank: Bank) -> DataFrame:
-    """The mart of that name."""
+def derive_mart(name: str, owned: DataFrame, bank: Bank, by_date: bool = False) -> DataFrame:
+    """The mart of that name. ``by_date`` is as for :func:`client_mart`."""
     if name == PAYMENTS_MART:
         return payments_mart(owned)
-    return {ACCOUNT_MART: account_mart, CLIENT_MART: client_mart}[name](owned, bank)
+    return {ACCOUNT_MART: account_mart, CLIENT_MART: partial(client_mart, by_date=by_date)}[name](owned, bank)
 
 
 def _names(clients: DataFrame) -> DataFrame:

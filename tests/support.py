@@ -20,7 +20,7 @@ from kopeck.sources import schemas
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-Task = namedtuple("Task", "read shuffled written")
+Task = namedtuple("Task", "read shuffled written grouped")
 
 DAY = date(2024, 3, 1)
 ROUBLE_RATE = ("RUB", "1", date(2020, 1, 1))
@@ -118,7 +118,7 @@ def final_plan(frame):
 
 @contextmanager
 def recorded_tasks(spark, folder):
-    """A list that, after the ``with`` block, holds the rows that each of its tasks read, shuffled and wrote."""
+    """A list that, after the ``with`` block, holds the rows that each of its tasks read, shuffled, wrote and grouped."""
     log_folder, tasks = Path(tempfile.mkdtemp(dir=folder)), []
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -135,9 +135,13 @@ def recorded_tasks(spark, folder):
         context.removeSparkListener(event_log)
         event_log.stop()
     for line in (log_folder / "events").read_bytes().splitlines():
-        if metrics := json.loads(line).get("Task Metrics"):
+        event = json.loads(line)
+        if metrics := event.get("Task Metrics"):
             read, written = metrics["Input Metrics"]["Records Read"], metrics["Output Metrics"]["Records Written"]
-            tasks.append(Task(read, metrics["Shuffle Write Metrics"]["Shuffle Records Written"], written))
+            reported = {figure["Name"] for figure in event["Task Info"]["Accumulables"]}
+            holds_groups = {"time in aggregation build", "peak memory"} <= reported
+            grouped = read + metrics["Shuffle Read Metrics"]["Total Records Read"] if holds_groups else 0
+            tasks.append(Task(read, metrics["Shuffle Write Metrics"]["Shuffle Records Written"], written, grouped))
 
 
 def file_states(folder):
