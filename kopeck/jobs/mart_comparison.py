@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kopeck.functions.columns import labels_that_apply
 from kopeck.functions.money import TOTAL, or_zero
 from kopeck.operators.rows import union_all
+from kopeck.operators.sizing import gather, spread
 from kopeck.sources.mart_store import MartStore
 from kopeck.sources.schemas import DOUBLE, MARTS
 
-_VERSIONS = ("old", "new")
+_OLD, _NEW = 1, 2
 _GROUP = ["entity_id", "CutoffDt"]
 
 
@@ -29,16 +30,16 @@ def compare_stores(old: MartStore, new: MartStore, allowance_kopecks: int = 0) -
 def _differences(mart: str, old: DataFrame, new: DataFrame, allowance: Decimal) -> DataFrame:
     entity, *compared, _ = MARTS[mart].names
     amounts = [name for name in compared if MARTS[mart][name].dataType == DOUBLE]
-    both = union_all(rows.withColumn("version", F.lit(version)) for version, rows in zip(_VERSIONS, (old, new)))
+    both = union_all(rows.withColumn("version", F.lit(version)) for version, rows in ((_OLD, old), (_NEW, new)))
     groups = _summaries(both.withColumnRenamed(entity, "entity_id"), amounts, [n for n in compared if n not in amounts])
 
     def gap(name: str) -> Column:
-        return F.abs(or_zero(f"old_{name}") - or_zero(f"new_{name}"))
+        return F.abs(or_zero(f"{name}_change"))
 
     def differs(name: str) -> Column:
         if name not in amounts:
             return F.col(name)
-        return (F.isnull(f"old_{name}") != F.isnull(f"new_{name}")) | (gap(name) > allowance)
+        return F.col(f"{name}_versions").isin(_OLD, _NEW) | (gap(name) > allowance)
 
     old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
     changed = F.nullif(labels_that_apply({name: differs(name) for name in compared}), F.lit(""))
@@ -54,24 +55,27 @@ def _differences(mart: str, old: DataFrame, new: DataFrame, allowance: Decimal)
 
 
 def _summaries(rows: DataFrame, amounts: list[str], others: list[str]) -> DataFrame:
-    """Per group, each version's count and sums, and for each of ``others`` whether a value is in one version only.
+    """Per group, each version's count, and for each of ``others`` whether a value is in one version only.
 
-    Map tasks first merge the rows that agree in ``others``, so repeats are not shuffled and no set is ever collected.
+    Each amount gives the ``_change`` of its sum and, as bits, the ``_versions`` in which it has a value. The rows that
+    agree in ``others`` are merged first, and no set is ever collected. Large marts are shuffled once, as they are.
     """
-    figures = {}
-    for version in _VERSIONS:
-        own = F.col("version") == version
-        figures[f"{version}_rows"] = F.count_if(own)
-        figures |= {f"{version}_{name}": F.sum(F.when(own, F.col(name).try_cast(TOTAL))) for name in amounts}
-    variants = rows.groupBy(*_GROUP, *others).agg(*[figure.alias(name) for name, figure in figures.items()])
+    version = F.col("version")
+    figures = {"old_rows": F.count_if(version == _OLD), "new_rows": F.count_if(version == _NEW)}
+    for name in amounts:
+        exact = F.col(name).try_cast(TOTAL)
+        figures[f"{name}_change"] = F.sum(F.when(version == _OLD, -exact).otherwise(exact))
+        figures[f"{name}_versions"] = F.bit_or(F.when(exact.isNotNull(), version).otherwise(0))
+    merges = {name: F.bit_or if name.endswith("_versions") else F.sum for name in figures}
+    variants = spread(rows, *_GROUP).groupBy(*_GROUP, *others).agg(*[figures[name].alias(name) for name in figures])
     values = (
-        variants.repartition(*_GROUP)
+        gather(variants, *_GROUP)
         .select("*", F.posexplode(F.array(*[F.col(name).cast("string") for name in others])).alias("column", "value"))
         .groupBy(*_GROUP, "column", "value")
-        .agg(*[F.sum(name).alias(name) for name in figures])
+        .agg(*[merge(name).alias(name) for name, merge in merges.items()])
     )
     column, one_sided = F.col("column"), F.least("old_rows", "new_rows") == 0
     return values.groupBy(_GROUP).agg(
-        *[F.sum(F.when(column == 0, F.col(name))).alias(name) for name in figures],
+        *[merge(F.when(column == 0, F.col(name))).alias(name) for name, merge in merges.items()],
         *[F.bool_or(one_sided & (column == at)).alias(name) for at, name in enumerate(others)],
     )

@@ -91,4 +91,4 @@ class DatedTable:
 
 
 def _overwriting(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    return rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, compression="zstd")

@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from kopeck import MartStore, compare_stores
+from kopeck.operators.sizing import TASK_BYTES_SETTING
 from kopeck.plans.marts.queries import compare_marts
+from kopeck.session import overridden
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, DOUBLE, MARTS, PAYMENTS_MART, TABLES
-from tests.support import DAY, arrow_table, day, file_states, rows_of, stated_rows
+from tests.support import DAY, arrow_table, day, file_states, recorded_tasks, rows_of, stated_rows
 
 
 def foreign_store(spark, folder, **marts):
@@ -108,3 +110,14 @@ def test_the_query_equals_a_comparison_of_the_stated_marts_in_plain_python(spark
                 expected[mart, *key, kind, old_rows, new_rows, changed, gap / 100] += 1
     assert {row[3] for row in expected} == {"added", "removed", "changed"}
     assert rows_of(compare_marts(spark, small_dir)) == expected
+
+
+def test_large_marts_are_shuffled_once_and_compared_by_many_tasks(spark, tmp_path):
+    old = foreign_store(spark, tmp_path / "old", corporate_payments=[payments(n, 1) for n in range(2000)])
+    new = foreign_store(spark, tmp_path / "new", corporate_payments=[payments(n, 2, 1.5, 0.0) for n in range(2000)])
+    small_tasks = {TASK_BYTES_SETTING: "2000", "spark.sql.shuffle.partitions": "2"}
+    with overridden(spark, small_tasks), recorded_tasks(spark, tmp_path) as tasks:
+        found = rows_of(compare_stores(old, new), "changed_columns", "max_gap")
+    assert found == {("ClientId,PaymentAmt,TaxAmt", Decimal("0.5")): 2000}
+    assert sum(task.shuffled for task in tasks) == 4000
+    assert 0 < max(task.grouped for task in tasks) < 1000
