@@ -19,6 +19,10 @@ from tests.support import (
 
 OPERATIONS, ACCOUNTS = 6_000, 150
 
+WITH_STATEMENT = [
+    "marts_incremental_refresh",
+]
+
 
 @pytest.fixture(scope="module")
 def large_dir(tmp_path_factory):
@@ -58,3 +62,10 @@ def test_no_task_groups_half_the_ledger_for_a_preview(spark, large_dir, tmp_path
 def test_awkward_tables_give_the_same_marts_from_small_tasks(spark, awkward_dir, without_broadcasts, name):
     with overridden(spark, {TASK_BYTES_SETTING: "3000", "spark.sql.shuffle.partitions": "2"}):
         assert_matches_statement(all_queries()[name](spark, awkward_dir), awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", WITH_STATEMENT)
+def test_no_task_groups_half_the_ledger(spark, large_dir, tmp_path, small_tasks, name):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()[name](spark, large_dir), large_dir, name)
+    assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
