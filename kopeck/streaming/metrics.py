@@ -19,6 +19,7 @@ from kopeck.operators.daily_sums import merge_sums, round_and_add
 from kopeck.operators.joins import broadcast_if_small
 from kopeck.operators.marts import account_owners, attach_owners, payments_mart
 from kopeck.operators.metrics import STANDARD_RULES, MartRules, PersonAccounts, metric_sums, person_accounts
+from kopeck.operators.sizing import spread
 from kopeck.scratch import store_in
 from kopeck.sources import files
 from kopeck.sources.partitioned import DatedTable
@@ -48,7 +49,7 @@ class _MetricJob(StreamJob):
             batch_id,
             sums.dropna(subset="account_id"),
             "date_op",
-            lambda rows: merge_sums(rows, names, self.rules.money),
+            lambda rows: merge_sums(spread(rows, "account_id"), names, self.rules.money),
         )
 
 
