@@ -7,10 +7,10 @@ from kopeck.operators.joins import broadcast_if_small
 from kopeck.operators.ledger import CREDIT, DEBIT, clean_operations
 from kopeck.operators.metrics import STANDARD_RULES, MartRules, ledger_side
 from kopeck.operators.rates import newest_rates
+from kopeck.operators.sizing import tasks_for
 from kopeck.sources.mart_store import MartStore
 
-# Each account's daily figure on either side, traced back to its operations and forward to the payments mart.
-DRILL_DOWN = """
+_DRILL_DOWN = """
 WITH figures AS (
     SELECT 'debit' AS side, AccountDB AS AccountId, CutoffDt, PaymentAmt AS day_amt FROM debit_side
     UNION ALL
@@ -25,7 +25,7 @@ legs AS (
 behind AS (
     SELECT side, AccountId, CutoffDt, count(*) AS op_count, max(rub_amount) AS top_rub_amount,
            max_by(other, struct(rub_amount, ~other)) AS counter_account
-    FROM legs
+    FROM (SELECT {spread_legs} * FROM legs)
     GROUP BY ALL
 ),
 owners AS (
@@ -37,7 +37,11 @@ names AS (
         PARTITION BY client_id ORDER BY register_date DESC NULLS LAST, client_name NULLS LAST) AS choice
     FROM bank_clients WHERE client_id IS NOT NULL
 ),
-published AS (SELECT AccountId, CutoffDt, count(*) AS mart_rows FROM corporate_payments GROUP BY ALL)
+published AS (
+    SELECT AccountId, CutoffDt, count(*) AS mart_rows
+    FROM (SELECT {spread_mart} * FROM corporate_payments)
+    GROUP BY ALL
+)
 SELECT side, AccountId, CutoffDt, CAST(day_amt AS DOUBLE) AS day_amt, op_count, top_rub_amount, counter_account,
        client_name AS counter_name, coalesce(mart_rows, 0) AS mart_rows
 FROM figures
@@ -48,6 +52,19 @@ LEFT JOIN (owners JOIN names ON owner_id <=> client_id AND choice = 1) ON counte
 """
 
 
+def drill_down(bank: Bank) -> str:
+    """SQL that traces each account's daily figure on either side back to its operations and on to the payments mart.
+
+    For a large ledger it carries hints that size the tasks of its groupings, and so of the joins between them.
+    """
+    tasks = tasks_for(bank.operations)
+
+    def hint(keys: str) -> str:
+        return f"/*+ REPARTITION({tasks}, {keys}) */" if tasks else ""
+
+    return _DRILL_DOWN.format(spread_legs=hint("side, AccountId, CutoffDt"), spread_mart=hint("AccountId, CutoffDt"))
+
+
 def run_sql(statement: str, store: MartStore, bank: Bank | None = None, rules: MartRules = STANDARD_RULES) -> DataFrame:
     """Answer a Spark SQL ``statement`` over the three marts and, given the ``bank``, over :func:`register_steps`."""
     store.register_views()

@@ -13,7 +13,7 @@ from kopeck.functions.money import totals_as_doubles
 from kopeck.jobs import mart_reports
 from kopeck.jobs.mart_comparison import compare_stores
 from kopeck.jobs.publish import ALL_MARTS, publish_date, publish_marts, refresh_marts
-from kopeck.jobs.sql_views import DRILL_DOWN, run_sql
+from kopeck.jobs.sql_views import drill_down, run_sql
 from kopeck.operators.metrics import MartRules
 from kopeck.scratch import new_folder
 from kopeck.sources.mart_store import MartStore
@@ -93,7 +93,8 @@ def compare_marts(
 
 def sql_drilldown(spark: SparkSession, data_dir: str, statement: str = "") -> DataFrame:
     """SQL over the inputs, both ledger sides and the marts; by default each daily figure with its top operation."""
-    return run_sql(statement or DRILL_DOWN, _published(spark, data_dir, ALL_MARTS), read_bank(spark, data_dir))
+    bank = read_bank(spark, data_dir)
+    return run_sql(statement or drill_down(bank), _published(spark, data_dir, ALL_MARTS), bank)
 
 
 def _published(spark: SparkSession, data_dir: str, marts: Sequence[str]) -> MartStore:

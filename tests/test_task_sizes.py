@@ -22,6 +22,7 @@ OPERATIONS, ACCOUNTS = 6_000, 150
 WITH_STATEMENT = [
     "marts_incremental_refresh",
     "stream_corporate_payments",
+    "sql_drilldown",
 ]
 
 
