@@ -23,6 +23,7 @@ WITH_STATEMENT = [
     "marts_incremental_refresh",
     "stream_corporate_payments",
     "sql_drilldown",
+    "mart_reconciliation",
 ]
 
 
