@@ -24,6 +24,7 @@ WITH_STATEMENT = [
     "stream_corporate_payments",
     "sql_drilldown",
     "mart_reconciliation",
+    "client_monthly_profile",
 ]
 
 
