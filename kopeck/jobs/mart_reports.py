@@ -11,6 +11,7 @@ from kopeck.functions.columns import all_of
 from kopeck.functions.money import TOTAL, or_zero
 from kopeck.operators.metrics import STANDARD_RULES, TURNOVER, MartRules, account_days
 from kopeck.operators.rows import union_all
+from kopeck.operators.sizing import spread
 from kopeck.sources import schemas
 from kopeck.sources.mart_store import MartStore
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, MARTS, METRICS, PAYMENTS_MART
@@ -57,9 +58,10 @@ def period_report(store: MartStore, first: date, last: date) -> DataFrame:
     return store.spark.sql(
         f"""
         SELECT AccountId, ClientId, count(DISTINCT CutoffDt) AS active_days, {sums}
-        FROM {PAYMENTS_MART}
+        FROM {{period}}
         GROUP BY AccountId, ClientId
-        """
+        """,
+        period=spread(store.spark.table(PAYMENTS_MART), "AccountId"),
     )
 
 

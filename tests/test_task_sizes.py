@@ -25,6 +25,7 @@ WITH_STATEMENT = [
     "sql_drilldown",
     "mart_reconciliation",
     "client_monthly_profile",
+    "mart_period_query",
 ]
 
 
