@@ -74,3 +74,10 @@ def test_no_task_groups_half_the_ledger(spark, large_dir, tmp_path, small_tasks,
     with recorded_tasks(spark, tmp_path) as tasks:
         assert_matches_statement(all_queries()[name](spark, large_dir), large_dir, name)
     assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
+
+
+def test_no_task_groups_half_the_ledger_for_the_segments(spark, large_dir, tmp_path, small_tasks):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        segments = rows_of(all_queries()["client_segments"](spark, large_dir), "segment")
+    assert segments == {(0,): ACCOUNTS / 2, (1,): ACCOUNTS / 2}
+    assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
