@@ -8,6 +8,7 @@ from kopeck.functions.money import or_zero
 from kopeck.operators.joins import lookup
 from kopeck.operators.metrics import STANDARD_RULES, TURNOVER, MartRules, account_days
 from kopeck.operators.rows import first_row
+from kopeck.operators.sizing import spread, tasks_for
 
 
 def resolved_accounts(accounts: DataFrame) -> DataFrame:
@@ -81,16 +82,20 @@ def turnover_by_owner(bank: Bank, updates: DataFrame, rules: MartRules = STANDAR
     Both sides of the join have at most one row per account and day, so no account can make it large.
     """
     periods = owner_history(bank.accounts, updates).dropna(subset="client_id")
+    days = account_days(bank, TURNOVER, rules)
+    if tasks := tasks_for(days):
+        # If the periods lay in more partitions than the days, Spark would shuffle the days again to match them.
+        periods = periods.repartition(tasks, "account_id")
     day = F.col("date_op")
     has_begun = F.isnull("valid_from") | (F.col("valid_from") <= day)
     has_not_ended = F.isnull("valid_to") | (day < F.col("valid_to"))
-    return (
-        account_days(bank, TURNOVER, rules)
-        .join(periods, "account_id")
+    owned = (
+        days.join(periods, "account_id")
         .where(has_begun & has_not_ended)
+        .withColumn("turnover", or_zero("PaymentAmt") + or_zero("EnrollementAmt"))
+    )
+    return (
+        spread(owned, "client_id", "date_op")
         .groupBy(F.col("client_id").alias("ClientId"), day.alias("CutoffDt"))
-        .agg(
-            F.count("*").alias("account_count"),
-            F.sum(or_zero("PaymentAmt") + or_zero("EnrollementAmt")).alias("TotalAmt"),
-        )
+        .agg(F.count("*").alias("account_count"), F.sum("turnover").alias("TotalAmt"))
     )

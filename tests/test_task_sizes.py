@@ -27,6 +27,7 @@ WITH_STATEMENT = [
     "client_monthly_profile",
     "mart_period_query",
     "corporate_payments",
+    "turnover_by_owner_at_date",
 ]
 
 
