@@ -28,6 +28,7 @@ WITH_STATEMENT = [
     "mart_period_query",
     "corporate_payments",
     "turnover_by_owner_at_date",
+    "segment_turnover_totals",
 ]
 
 
