@@ -29,6 +29,7 @@ WITH_STATEMENT = [
     "corporate_payments",
     "turnover_by_owner_at_date",
     "segment_turnover_totals",
+    "top_clients",
 ]
 
 
