@@ -30,6 +30,7 @@ WITH_STATEMENT = [
     "turnover_by_owner_at_date",
     "segment_turnover_totals",
     "top_clients",
+    "corporate_info",
 ]
 
 
