@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kopeck.functions.money import or_zero
 from kopeck.graph.edges import both_directions, undirected
 from kopeck.graph.merging import final_labels, name_by_lowest, relabel, with_labels
-from kopeck.operators.joins import lookup
+from kopeck.operators.joins import lookup, skew_join
 from kopeck.operators.rows import union_all
 from kopeck.reports import report
 from kopeck.scratch import Store, stage, workspace
@@ -51,6 +51,7 @@ def _settle(
     """The nodes with their best ``label``, and the modularity before and after they moved.
 
     The edges are partitioned once, those of a hub into several shards, and each sweep ships only labels to them.
+    They carry the strength of their node, so that no sweep has to broadcast a table of all nodes.
     """
     by_node = both_directions(edges).groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("ends"))
     nodes = keep(by_node.withColumns({"label": F.col("node"), "shards": F.ceil(F.col("ends") / edges_per_task)}))
@@ -59,9 +60,12 @@ def _settle(
         return nodes, 0.0, 0.0
     hubs = keep(nodes.where("shards > 1").select(F.col("node").alias("neighbour"), "shards"))
     tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(end_count / edges_per_task))
+    directed = both_directions(edges)
+    with_strengths = lookup(directed, nodes.select("node", "strength"), "node", "inner", source=nodes, census=directed)
+    shard = or_zero(F.pmod(F.xxhash64("node"), "shards"))
     ends = (
-        lookup(both_directions(edges), hubs, "neighbour")
-        .select("node", "neighbour", "weight", or_zero(F.pmod(F.xxhash64("node"), "shards")).alias("shard"))
+        lookup(with_strengths, hubs, "neighbour")
+        .select("node", "strength", "neighbour", "weight", shard.alias("shard"))
         .repartition(tasks, "neighbour", "shard")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -71,7 +75,7 @@ def _settle(
         members, tried = nodes, []
         while len(tried) < 2 or tried[-1][0] - tried[-2][0] > min_gain:
             coin = F.lit(bool(tried)) & (F.xxhash64("node", F.lit(level), F.lit(len(tried))) > 0)
-            moved = keep(_moved(members, ends, nodes, resolution / volume, coin))
+            moved = keep(_moved(members, ends, resolution / volume, coin))
             tried.append((moved.agg(F.sum("worth_before")).first()[0] / volume, members))
             members = moved
     finally:
@@ -84,21 +88,21 @@ def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("low", "high").agg(F.sum("weight").alias("weight"))
 
 
-def _moved(members: DataFrame, ends: DataFrame, nodes: DataFrame, penalty: float, coin: Column) -> DataFrame:
+def _moved(members: DataFrame, ends: DataFrame, penalty: float, coin: Column) -> DataFrame:
     """One sweep. ``worth_before`` is what a node contributed to the modularity before it, in units of weight.
 
     Two nodes moving at once could swap communities for ever, so a node follows its best choice only into a heavier
     community than its own, or when its ``coin`` says so. The best choice is a plain aggregate, even for a hub.
     """
     totals = members.groupBy("label").agg(F.sum("strength").alias("total"))
-    placed = lookup(members, totals, "label", "inner", source=nodes, census=members)
+    placed = skew_join(members, totals, ["label"])
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     sent = placed.select(F.col("node").alias("neighbour"), "label", "total", every_shard)
     offers = ends.join(sent.hint("shuffle_hash"), ["neighbour", "shard"])
     on_loop = F.col("node") == F.col("neighbour")
     options = (
-        union_all([offers, placed.select("node", "label", "total", "shards")])
-        .groupBy("node", "label")
+        union_all([offers, placed.select("node", "strength", "label", "total", "shards")])
+        .groupBy("node", "strength", "label")
         .agg(
             or_zero(F.sum(F.when(~on_loop, F.col("weight")))).alias("weight"),
             or_zero(F.sum(F.when(on_loop, F.col("weight")))).alias("loop"),
@@ -106,7 +110,6 @@ def _moved(members: DataFrame, ends: DataFrame, nodes: DataFrame, penalty: float
             F.max("shards").alias("shards"),
         )
     )
-    options = lookup(options, nodes.select("node", "strength"), "node", "inner", source=nodes, census=ends)
 
     is_current, strength, total = F.isnotnull("shards"), F.col("strength"), F.col("total")
     others = F.when(is_current, total - strength).otherwise(total)

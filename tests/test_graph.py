@@ -5,7 +5,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from kopeck.graph import communities as louvain
 from kopeck.graph.communities import find_communities
 from kopeck.graph.groups import connected_components
 from kopeck.graph.rank import page_rank
@@ -154,6 +156,20 @@ def test_cliques_joined_by_weak_links_come_out_as_communities_also_with_sharded_
     assert (found[15].community_size, found[15].internal_share) == (6, pytest.approx(50 / 51))
 
 
+def test_sweeps_send_no_table_of_nodes_through_a_broadcast(spark, monkeypatch):
+    events = []
+
+    def noted(event, function):
+        return lambda *arguments: events.append(event) or function(*arguments)
+
+    monkeypatch.setattr(F, "broadcast", noted("broadcast", F.broadcast))
+    monkeypatch.setattr(louvain, "_moved", noted("sweep", louvain._moved))
+    pairs = spark.createDataFrame([(n, n + 1, 1.0) for n in range(0, 20, 2)], FLOWS)
+    assert rows_of(find_communities(pairs, min_gain=2), "community_size") == {(2,): 20}
+    first = events.index("sweep")
+    assert events[first : first + 2] == ["sweep", "sweep"]
+
+
 def test_the_sample_network_falls_into_strong_communities(spark, small_dir):
     flows = stated_flows(small_dir, "operations_rub_asof", excluded=(40702, 40802))
     community = dict(queries.trading_communities(spark, small_dir).select("account_id", "community_id").collect())
