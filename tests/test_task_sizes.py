@@ -32,6 +32,7 @@ WITH_STATEMENT = [
     "top_clients",
     "corporate_info",
     "corporate_account",
+    "debit_side",
 ]
 
 
