@@ -7,6 +7,7 @@ from kopeck.functions.columns import month_number
 from kopeck.operators.joins import filter_and_reduce
 from kopeck.operators.ledger import clean_operations, payments
 from kopeck.operators.rows import repeat_rows
+from kopeck.operators.sizing import spread
 from kopeck.scratch import stage
 
 _SERIES = ["account_db", "account_cr", "currency", "amount"]
@@ -51,7 +52,7 @@ def match_reversals(operations: DataFrame, window_days: int = 30) -> DataFrame:
 def standing_payments(operations: DataFrame, min_months: int = 3) -> DataFrame:
     """The runs of at least ``min_months`` consecutive months in each of which the same payment was made."""
     months = (
-        payments(operations.dropna(subset="currency"))
+        spread(payments(operations.dropna(subset="currency")), *_SERIES)
         .groupBy(*_SERIES, month_number("date_op").alias("month"))
         .agg(F.min("date_op").alias("first_date"), F.max("date_op").alias("last_date"), F.count("*").alias("ops"))
     )

@@ -33,6 +33,7 @@ WITH_STATEMENT = [
     "corporate_info",
     "corporate_account",
     "debit_side",
+    "recurring_payments",
 ]
 
 
