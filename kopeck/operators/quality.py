@@ -13,6 +13,7 @@ from kopeck.operators.joins import filter_and_reduce, lookup
 from kopeck.operators.ledger import clean_operations, legs, side_name
 from kopeck.operators.rates import newest_rates
 from kopeck.operators.rows import union_all
+from kopeck.operators.sizing import spread
 from kopeck.sources import schemas
 from kopeck.sources.schemas import POSTING_COLUMNS
 
@@ -142,11 +143,15 @@ def dates_out_of_order(bank: Bank) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, and for text its blanks and greatest length."""
+    """Rows, nulls and exact distinct values of every column, and for text its blanks and greatest length.
+
+    A task holds the distinct values of all its rows, so a large table is dealt to small tasks first. It is dealt by
+    whole rows, since a single value may fill most of a column.
+    """
     return union_all(
-        table.agg(F.array(*[_profile(field) for field in table.schema]).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
+        spread(table, *table.columns)
+        .agg(F.array(*[_profile(field) for field in table.schema]).alias("columns"))
+        .select(F.lit(name).alias("table_name"), F.inline("columns"))
         for name, table in tables.items()
     )
 

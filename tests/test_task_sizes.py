@@ -34,6 +34,7 @@ WITH_STATEMENT = [
     "corporate_account",
     "debit_side",
     "recurring_payments",
+    "dq_column_profile",
 ]
 
 
