@@ -59,9 +59,9 @@ def small_tasks(spark):
 
 
 def test_the_number_of_tasks_follows_the_input(spark, small_tasks):
-    """Spark reckons 16 bytes for a row of a range, and does not know the size of an RDD."""
-    assert [tasks_for(spark.range(rows)) for rows in (0, 60, 625, 6_250)] == [None, None, 10, 100]
-    assert tasks_for(spark.range(625).join(spark.range(625), "id")) == 10
+    """Spark reckons 8 bytes for a row of a range, and does not know the size of an RDD."""
+    assert [tasks_for(spark.range(rows)) for rows in (0, 125, 1_250, 12_500)] == [None, None, 10, 100]
+    assert tasks_for(spark.range(1_250).join(spark.range(1_250), "id")) == 10
     assert tasks_for(spark.sparkContext.parallelize([(1,)]).toDF("id long")) is None
 
 
