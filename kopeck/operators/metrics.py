@@ -36,6 +36,7 @@ from kopeck.operators.joins import fits_broadcast, lookup, skew_join
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.rows import where_computed
 from kopeck.operators.screening import KeyScreen, key_screen
+from kopeck.operators.sizing import gather
 from kopeck.scratch import Store, stage
 from kopeck.sources.schemas import METRICS
 
@@ -168,7 +169,7 @@ def _sums_with_late_join(rated: DataFrame, metrics: list[Metric], money: Money,
     settled = multiply_sums(skew_join(provisional, links, ["payee"], "left"), "FLAmt", "links", money)
     both = where_computed(sums, ~F.col("provisional")).unionByName(settled)
     counting = where_computed(both, any_of(F.col(presence(name)) for name in names))
-    return merge_sums(counting.repartition("account_id"), names, money)
+    return merge_sums(gather(counting, "account_id"), names, money)
 
 
 def _person_links(bank: Bank, person_type: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_no_task_groups_half_the_ledger_for_the_segments(spark, large_dir, tmp_p
         segments = rows_of(all_queries()["client_segments"](spark, large_dir), "segment")
     assert segments == {(0,): ACCOUNTS / 2, (1,): ACCOUNTS / 2}
     assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
+
+
+def test_a_refresh_keeps_its_small_tasks_with_too_many_persons_to_broadcast(
+    spark, large_dir, tmp_path, small_tasks, without_broadcasts
+):
+    name = "marts_incremental_refresh"
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()[name](spark, large_dir), large_dir, name)
+    assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
