@@ -19,7 +19,7 @@ from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup, p
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days, metric_sums
 from kopeck.operators.rows import union_all
-from kopeck.operators.sizing import spread
+from kopeck.operators.sizing import count_by, spread
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
 
 _ROWS_PER_TASK = 500_000
@@ -55,8 +55,8 @@ def owned_days_by_date(bank: Bank, names: Sequence[str] = METRICS, rules: MartRu
 
 def account_owners(accounts: DataFrame) -> DataFrame:
     """Each account and owner with their number of ``listings``, and the ``account_rows`` over all owners."""
-    listed = accounts.groupBy("account_id", "client_id").agg(F.count("*").alias("listings"))
-    rows = accounts.groupBy("account_id").agg(F.count("*").alias("account_rows"))
+    listed = count_by(accounts, "account_id", "client_id", name="listings")
+    rows = count_by(accounts, "account_id", name="account_rows")
     return lookup(listed, rows, "account_id", source=accounts)
 
 

@@ -8,6 +8,7 @@ input are dealt out first and grouped afterwards. A small input keeps the plan t
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kopeck.session import shuffle_tasks
 
@@ -28,6 +29,11 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def count_by(rows: DataFrame, *keys: str, name: str = "count") -> DataFrame:
+    """The distinct ``keys`` with their number of rows in the column ``name``, counted in :func:`spread` tasks."""
+    return spread(rows, *keys).groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def tasks_for(rows: DataFrame) -> int | None:
     """One task per ``spark.kopeck.taskBytes`` of the tables behind ``rows``, rounded up so that no core is idle.
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from kopeck import read_bank
+from kopeck.operators.marts import account_owners
 from kopeck.operators.sizing import TASK_BYTES_SETTING, tasks_for
 from kopeck.plans.catalog import all_queries
 from kopeck.session import overridden
@@ -18,6 +20,7 @@ from tests.support import (
 )
 
 OPERATIONS, ACCOUNTS = 6_000, 150
+CLIENTS = 3_000
 
 WITH_STATEMENT = [
     "marts_incremental_refresh",
@@ -58,6 +61,19 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def wide_dir(spark, tmp_path_factory, small_tasks):
+    """Many clients, each with one account that pays and is paid once in two months running. Every table is large."""
+    with overridden(spark, {TASK_BYTES_SETTING: "4000"}):
+        yield write_tables(
+            tmp_path_factory.mktemp("wide"),
+            ledger_operations=[op(n, (n + 1) % CLIENTS, on=day(on)) for on in (-1, 0) for n in range(CLIENTS)],
+            bank_accounts=[account(n, n) for n in range(CLIENTS)],
+            bank_clients=[client(n, kind="Ю" if n % 2 else "Ф") for n in range(CLIENTS)],
+            currency_rates=[ROUBLE_RATE],
+        )
+
+
 def test_the_number_of_tasks_follows_the_input(spark, small_tasks):
     """Spark reckons 8 bytes for a row of a range, and does not know the size of an RDD."""
     assert [tasks_for(spark.range(rows)) for rows in (0, 125, 1_250, 12_500)] == [None, None, 10, 100]
@@ -99,3 +115,10 @@ def test_a_refresh_keeps_its_small_tasks_with_too_many_persons_to_broadcast(
     with recorded_tasks(spark, tmp_path) as tasks:
         assert_matches_statement(all_queries()[name](spark, large_dir), large_dir, name)
     assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
+
+
+def test_no_task_counts_the_owners_of_half_the_accounts(spark, wide_dir, tmp_path):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        owners = rows_of(account_owners(read_bank(spark, wide_dir).accounts))
+    assert owners == {(n, n, 1, 1): 1 for n in range(CLIENTS)}
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
