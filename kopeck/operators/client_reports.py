@@ -7,6 +7,7 @@ from kopeck.bank import Bank
 from kopeck.functions.columns import month_start
 from kopeck.functions.money import or_zero, share, to_kopecks
 from kopeck.operators.ledger import legs
+from kopeck.operators.marts import client_totals
 from kopeck.operators.ownership import with_owners
 from kopeck.operators.rates import at_newest_rate
 from kopeck.operators.rows import first_rows, rank_with_total, where_computed
@@ -22,11 +23,8 @@ def monthly_profile(owned: DataFrame) -> DataFrame:
     Adds the shares of payments that go to tax and to persons, and the change in payments since the calendar
     month before, which is null if the client had no turnover then.
     """
-    monthly = (
-        owned.dropna(subset="ClientId")
-        .groupBy("ClientId", month_start("CutoffDt").alias("month_start"))
-        .agg(*[or_zero(F.sum(F.col(name) * F.col("copies"))).alias(name) for name in METRICS])
-    )
+    totals = client_totals(owned.withColumn("month_start", month_start("CutoffDt")), METRICS, by=["month_start"])
+    monthly = totals.withColumns({name: or_zero(name) for name in METRICS})
     months = Window.partitionBy("ClientId").orderBy("month_start")
     follows_directly = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     paid = F.col("PaymentAmt")

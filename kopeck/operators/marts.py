@@ -19,7 +19,7 @@ from kopeck.operators.joins import broadcast_if_small, fits_broadcast, lookup, p
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.metrics import SIDE_OF, STANDARD_RULES, TURNOVER, MartRules, account_days, metric_sums
 from kopeck.operators.rows import union_all
-from kopeck.operators.sizing import count_by, spread
+from kopeck.operators.sizing import count_by, spread, tasks_for
 from kopeck.sources.schemas import ACCOUNT_MART, CLIENT_MART, METRICS, PAYMENTS_MART
 
 _ROWS_PER_TASK = 500_000
@@ -85,6 +85,18 @@ def _with_copies(days: DataFrame) -> DataFrame:
     )
 
 
+def client_totals(owned: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The named metrics of :func:`owned_days` summed per non-null ``ClientId`` and columns ``by``, repeats included.
+
+    The days of a large ledger are summed per account where they lie, and only those sums are spread by client.
+    """
+    rows = owned.dropna(subset="ClientId").withColumns({name: F.col(name) * F.col("copies") for name in names})
+    sums = [F.sum(name).alias(name) for name in names]
+    if tasks_for(rows):
+        rows = spread(rows.groupBy("AccountId", "ClientId", *by).agg(*sums), "ClientId")
+    return rows.groupBy("ClientId", *by).agg(*sums)
+
+
 def payments_mart(owned: DataFrame) -> DataFrame:
     """The seven metrics per account, owner and day. A metric without operations is null, not 0."""
     sides = F.expr(f"explode(if(unpaired, array('{DEBIT}', '{CREDIT}'), array('both')))")

@@ -3,9 +3,11 @@
 import pytest
 
 from kopeck import read_bank
-from kopeck.operators.marts import account_owners
-from kopeck.operators.sizing import TASK_BYTES_SETTING, tasks_for
+from kopeck.operators import client_reports
+from kopeck.operators.marts import account_owners, owned_days
+from kopeck.operators.sizing import TASK_BYTES_SETTING, spread, tasks_for
 from kopeck.plans.catalog import all_queries
+from kopeck.scratch import stage
 from kopeck.session import overridden
 from tests.support import (
     ROUBLE_RATE,
@@ -122,3 +124,11 @@ def test_no_task_counts_the_owners_of_half_the_accounts(spark, wide_dir, tmp_pat
         owners = rows_of(account_owners(read_bank(spark, wide_dir).accounts))
     assert owners == {(n, n, 1, 1): 1 for n in range(CLIENTS)}
     assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
+
+
+def test_no_task_sums_the_months_of_half_the_clients(spark, wide_dir, tmp_path):
+    owned = spread(stage(owned_days(read_bank(spark, wide_dir)).repartition(1)), "AccountId")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        months = rows_of(client_reports.monthly_profile(owned), "PaymentAmt", "fl_share", "payment_change")
+    assert months == {(100, share, change): CLIENTS / 2 for share in (0, 1) for change in (None, 0)}
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS
