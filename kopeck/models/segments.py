@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.models.outcome import Outcome
+from kopeck.operators.marts import client_totals
+from kopeck.operators.sizing import count_by
 from kopeck.scratch import stage
 
 FEATURES = {
@@ -25,12 +27,10 @@ def segment_clients(owned: DataFrame, segments: int = 8, seed: int = 0) -> Outco
     0. K-means finds the segments, which are numbered from the smallest centre up. ``unexplained_variance`` is the
     squared distance to the segments' centres as a share of that to the overall mean.
     """
-    totals = [
-        F.log1p(F.greatest(F.sum(F.col(metric) * F.col("copies")), F.lit(0))).alias(feature)
-        for feature, metric in FEATURES.items()
-    ]
-    clients = stage(owned.dropna(subset="ClientId").groupBy("ClientId").agg(*totals), "client-totals")
-    scatter, distinct = clients.agg(sum(map(F.var_pop, FEATURES)) * F.count("*"), F.count_distinct(*FEATURES)).first()
+    features = [F.log1p(F.greatest(metric, F.lit(0))).alias(feature) for feature, metric in FEATURES.items()]
+    clients = stage(client_totals(owned, list(FEATURES.values())).select("ClientId", *features), "client-totals")
+    (scatter,) = clients.agg(sum(map(F.var_pop, FEATURES)) * F.count("*")).first()
+    distinct = count_by(clients, *FEATURES).count()
     if distinct < 2:
         return Outcome(clients.withColumn("segment", F.lit(0)), {"unexplained_variance": None})
 

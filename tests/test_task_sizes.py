@@ -3,6 +3,7 @@
 import pytest
 
 from kopeck import read_bank
+from kopeck.models.segments import segment_clients
 from kopeck.operators import client_reports
 from kopeck.operators.marts import account_owners, owned_days
 from kopeck.operators.sizing import TASK_BYTES_SETTING, spread, tasks_for
@@ -132,3 +133,12 @@ def test_no_task_sums_the_months_of_half_the_clients(spark, wide_dir, tmp_path):
         months = rows_of(client_reports.monthly_profile(owned), "PaymentAmt", "fl_share", "payment_change")
     assert months == {(100, share, change): CLIENTS / 2 for share in (0, 1) for change in (None, 0)}
     assert 0 < max(task.grouped for task in tasks) < CLIENTS
+
+
+def test_no_task_sums_the_features_of_half_the_clients(spark, wide_dir, tmp_path):
+    owned = spread(stage(owned_days(read_bank(spark, wide_dir)).repartition(1)), "AccountId")
+    all_different = owned.withColumn("PaymentAmt", owned.PaymentAmt + owned.ClientId / 100)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        segments = rows_of(segment_clients(all_different, segments=2).rows, "segment")
+    assert segments == {(0,): CLIENTS / 2, (1,): CLIENTS / 2}
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
