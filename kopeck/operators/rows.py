@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kopeck.operators.sizing import most_tasks
 from kopeck.scratch import stage
-from kopeck.session import shuffle_tasks
 
 _FEW_COPIES = 100
 _COPIES_PER_LOT = 50_000
@@ -66,7 +66,7 @@ def repeat_rows(rows: DataFrame, gather_by: Sequence[str] | None = None) -> Data
 
     No shuffle carries repeats. With ``gather_by``, ordinary rows are first rebalanced by those columns. Adaptive
     execution sizes tasks by the bytes before they are repeated, so rows with many copies take another way: they are cut
-    into lots, and these are dealt to a fixed number of tasks that it may not merge.
+    into lots, and these are dealt to tasks that it may not merge, whose number follows the size of the input.
     """
     few = where_computed(rows, F.col("copies") <= _FEW_COPIES)
     if gather_by is not None:
@@ -74,7 +74,7 @@ def repeat_rows(rows: DataFrame, gather_by: Sequence[str] | None = None) -> Data
     lots = (
         where_computed(rows, F.col("copies") > _FEW_COPIES)
         .withColumn("_made", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_LOT))))
-        .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "_made")
+        .repartition(most_tasks(rows), *rows.columns, "_made")
         .withColumn("copies", F.least(F.col("copies") - F.col("_made"), F.lit(_COPIES_PER_LOT)))
     )
     return repeat_in_place(few.unionByName(lots.drop("_made")))

@@ -46,6 +46,11 @@ def tasks_for(rows: DataFrame) -> int | None:
     return waves * at_once if waves > 1 else None
 
 
+def most_tasks(rows: DataFrame) -> int:
+    """:func:`tasks_for`, or the session's number of shuffle partitions if that is more."""
+    return max(tasks_for(rows) or 0, shuffle_tasks(rows.sparkSession))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables behind ``rows``, where Spark knows it. One that is used twice counts once."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -142,3 +142,15 @@ def test_no_task_sums_the_features_of_half_the_clients(spark, wide_dir, tmp_path
         segments = rows_of(segment_clients(all_different, segments=2).rows, "segment")
     assert segments == {(0,): CLIENTS / 2, (1,): CLIENTS / 2}
     assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
+
+
+def test_no_task_writes_half_the_repeats_of_the_payments_mart(spark, tmp_path, small_tasks, without_broadcasts):
+    tables = write_tables(
+        tmp_path,
+        ledger_operations=[op(n % 20, n % 20, on=day(n // 20)) for n in range(60)],
+        bank_accounts=[account(n, n) for n in range(20)] * 11,
+        currency_rates=[ROUBLE_RATE],
+    )
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()["corporate_payments"](spark, tables), tables, "corporate_payments")
+    assert 2 * max(task.written for task in tasks) < 60 * 11 * 11 <= sum(task.written for task in tasks)
