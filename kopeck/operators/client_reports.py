@@ -13,8 +13,8 @@ from kopeck.operators.rates import at_newest_rate
 from kopeck.operators.rows import first_rows, rank_with_total, where_computed
 from kopeck.sources.schemas import METRICS
 
-# The names of the roll-up's grains, by its grouping id.
-_GRAINS = {0: "form", 1: "type", 3: "month", 7: "all"}
+# The names of the roll-up's grains, by the number of dimensions that they keep.
+_GRAINS = ["all", "month", "type", "form"]
 
 
 def monthly_profile(owned: DataFrame) -> DataFrame:
@@ -52,7 +52,9 @@ def league_table(client_mart: DataFrame, places: int = 20) -> DataFrame:
 def turnover_rollup(client_mart: DataFrame) -> DataFrame:
     """Turnover and distinct clients by month, type and form, with every subtotal; ``grain`` tells them apart.
 
-    Days are summed into client months first, so the roll-up multiplies those and not the mart's rows.
+    Days are summed into client months first, so the roll-up multiplies those and not the mart's rows. Unlike
+    ``DataFrame.rollup``, a generator keeps the mart's partitioning by client. Each task thus counts its own clients,
+    and only its totals are shuffled.
     """
     dimensions = ("month_start", "Type", "Form")
     client_months = (
@@ -60,13 +62,14 @@ def turnover_rollup(client_mart: DataFrame) -> DataFrame:
         .groupBy(*dimensions, "ClientId")
         .agg(F.sum("TotalAmt").alias("TotalAmt"))
     )
-    totals = client_months.rollup(*dimensions).agg(
-        F.grouping_id().alias("level"),
-        F.count_distinct("ClientId").alias("client_count"),
-        F.sum("TotalAmt").alias("TotalAmt"),
+    return (
+        client_months.select("*", F.posexplode(F.lit(_GRAINS)).alias("depth", "grain"))
+        .withColumns({name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(dimensions)})
+        .groupBy("grain", *dimensions, "ClientId")
+        .agg(F.sum("TotalAmt").alias("TotalAmt"))
+        .groupBy("grain", *dimensions)
+        .agg(F.count("ClientId").alias("client_count"), F.sum("TotalAmt").alias("TotalAmt"))
     )
-    grain = F.coalesce(*[F.when(F.col("level") == level, name) for level, name in _GRAINS.items()])
-    return totals.select(grain.alias("grain"), *dimensions, "client_count", "TotalAmt")
 
 
 def flows_between_clients(bank: Bank) -> DataFrame:

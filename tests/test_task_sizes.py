@@ -5,7 +5,8 @@ import pytest
 from kopeck import read_bank
 from kopeck.models.segments import segment_clients
 from kopeck.operators import client_reports
-from kopeck.operators.marts import account_owners, owned_days
+from kopeck.operators.marts import account_owners, client_mart, owned_days
+from kopeck.operators.metrics import TURNOVER
 from kopeck.operators.sizing import TASK_BYTES_SETTING, spread, tasks_for
 from kopeck.plans.catalog import all_queries
 from kopeck.scratch import stage
@@ -154,3 +155,18 @@ def test_no_task_writes_half_the_repeats_of_the_payments_mart(spark, tmp_path, s
     with recorded_tasks(spark, tmp_path) as tasks:
         assert_matches_statement(all_queries()["corporate_payments"](spark, tables), tables, "corporate_payments")
     assert 2 * max(task.written for task in tasks) < 60 * 11 * 11 <= sum(task.written for task in tasks)
+
+
+def test_the_roll_up_counts_clients_without_shuffling_them_again(spark, wide_dir, tmp_path):
+    bank = read_bank(spark, wide_dir)
+    mart = spread(stage(client_mart(owned_days(bank, TURNOVER), bank).repartition(1)), "ClientId")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        totals = rows_of(client_reports.turnover_rollup(mart), "grain", "client_count", "TotalAmt")
+    assert totals == {
+        ("all", CLIENTS, 400 * CLIENTS): 1,
+        ("month", CLIENTS, 200 * CLIENTS): 2,
+        ("type", CLIENTS / 2, 100 * CLIENTS): 4,
+        ("form", CLIENTS / 2, 100 * CLIENTS): 4,
+    }
+    assert sum(task.shuffled for task in tasks) < 1.1 * mart.count()
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS
