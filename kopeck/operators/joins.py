@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType
 
 from kopeck.functions.columns import listed_or
+from kopeck.operators.sizing import count_by, most_tasks
 from kopeck.session import shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.kopeck.broadcastBytes"
@@ -102,8 +103,8 @@ def pair_join(rows: DataFrame, table: DataFrame, on: str, source: DataFrame) ->
     Such a key has small inputs and a large result, which adaptive execution cannot foresee. So its ``rows`` are dealt
     to many tasks, each of which gets all its rows of ``table``.
     """
-    bucket, tasks = F.pmod(F.hash(on), _CENSUS_BUCKETS), shuffle_tasks(rows.sparkSession)
-    crowded = source.dropna(subset=on).groupBy(on).count().where(F.col("count") > _FEW_ROWS_PER_KEY)
+    bucket, tasks = F.pmod(F.hash(on), _CENSUS_BUCKETS), most_tasks(rows)
+    crowded = count_by(source.dropna(subset=on), on).where(F.col("count") > _FEW_ROWS_PER_KEY)
     spreads = dict(crowded.groupBy(bucket).agg(F.least(F.max("count"), F.lit(tasks))).collect())
     if not spreads:
         return rows.join(broadcast_if_small(table, source), on)

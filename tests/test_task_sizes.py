@@ -170,3 +170,16 @@ def test_the_roll_up_counts_clients_without_shuffling_them_again(spark, wide_dir
     }
     assert sum(task.shuffled for task in tasks) < 1.1 * mart.count()
     assert 0 < max(task.grouped for task in tasks) < CLIENTS
+
+
+def test_one_much_repeated_client_does_not_cost_the_league_table_its_small_tasks(spark, tmp_path, small_tasks):
+    tables = write_tables(
+        tmp_path,
+        ledger_operations=[op(n % ACCOUNTS, None, on=day(-(n // ACCOUNTS))) for n in range(OPERATIONS)],
+        bank_accounts=[account(n, n) for n in range(ACCOUNTS)],
+        bank_clients=[client(n) for n in range(ACCOUNTS)] + [client(7)] * 40,
+        currency_rates=[ROUBLE_RATE],
+    )
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()["top_clients"](spark, tables), tables, "top_clients")
+    assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
