@@ -142,7 +142,7 @@ def client_mart(owned: DataFrame, bank: Bank, by_date: bool = False) -> DataFram
     if not by_date:
         days = spread(days, "client_id")
     totals = days.groupBy("client_id", "CutoffDt").agg(F.sum("turnover").alias("turnover"))
-    kinds = bank.clients.groupBy("client_id", "client_type", "legal_form", "register_date").count()
+    kinds = count_by(bank.clients, "client_id", "client_type", "legal_form", "register_date")
     with_kinds = totals.join(broadcast_if_small(kinds, source=bank.clients), "client_id")
     return pair_join(with_kinds, _names(bank.clients), "client_id", source=bank.clients).select(
         F.col("client_id").alias("ClientId"),
@@ -168,7 +168,7 @@ def derive_mart(name: str, owned: DataFrame, bank: Bank, by_date: bool = False)
 
 
 def _names(clients: DataFrame) -> DataFrame:
-    return clients.groupBy("client_id", "client_name").agg(F.count("*").alias("name_rows"))
+    return count_by(clients, "client_id", "client_name", name="name_rows")
 
 
 def _keyed_like_inputs(owned: DataFrame) -> DataFrame:

@@ -183,3 +183,9 @@ def test_one_much_repeated_client_does_not_cost_the_league_table_its_small_tasks
     with recorded_tasks(spark, tmp_path) as tasks:
         assert_matches_statement(all_queries()["top_clients"](spark, tables), tables, "top_clients")
     assert 0 < max(task.grouped for task in tasks) < OPERATIONS / 2
+
+
+def test_no_task_groups_half_the_clients_for_the_client_mart(spark, wide_dir, tmp_path, without_broadcasts):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()["corporate_info"](spark, wide_dir), wide_dir, "corporate_info")
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
