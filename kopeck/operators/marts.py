@@ -106,7 +106,7 @@ def payments_mart(owned: DataFrame) -> DataFrame:
 
 def account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
     """Daily turnover per account, with its number, opening date and owner; unknown owners drop out."""
-    details = bank.accounts.groupBy("account_id", "account_num", "date_open").agg(F.count("*").alias("detail_rows"))
+    details = count_by(bank.accounts, "account_id", "account_num", "date_open", name="detail_rows")
     names = _names(bank.clients)
 
     def with_headings(rows: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def account_mart(owned: DataFrame, bank: Bank) -> DataFrame:
         headed = with_headings(days)
     else:
         # Putting the headings together first means one shuffle of the daily rows instead of two.
-        headed = spread(days, *ids).join(with_headings(bank.accounts.select(ids).distinct()), ids)
+        headed = spread(days, *ids).join(with_headings(spread(bank.accounts.select(ids), *ids).distinct()), ids)
     return headed.select(
         F.col("account_id").alias("AccountId"),
         F.col("account_num").alias("AccountNum"),

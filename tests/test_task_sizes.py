@@ -189,3 +189,9 @@ def test_no_task_groups_half_the_clients_for_the_client_mart(spark, wide_dir, tm
     with recorded_tasks(spark, tmp_path) as tasks:
         assert_matches_statement(all_queries()["corporate_info"](spark, wide_dir), wide_dir, "corporate_info")
     assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
+
+
+def test_no_task_groups_half_the_accounts_for_the_account_mart(spark, wide_dir, tmp_path, without_broadcasts):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()["corporate_account"](spark, wide_dir), wide_dir, "corporate_account")
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
