@@ -36,7 +36,7 @@ from kopeck.operators.joins import fits_broadcast, lookup, skew_join
 from kopeck.operators.ledger import CREDIT, DEBIT
 from kopeck.operators.rows import where_computed
 from kopeck.operators.screening import KeyScreen, key_screen
-from kopeck.operators.sizing import gather
+from kopeck.operators.sizing import count_by, gather, spread
 from kopeck.scratch import Store, stage
 from kopeck.sources.schemas import METRICS
 
@@ -174,9 +174,9 @@ def _sums_with_late_join(rated: DataFrame, metrics: list[Metric], money: Money,
 
 def _person_links(bank: Bank, person_type: str) -> DataFrame:
     """Per account, the pairs of one of its rows and a row of a person owning it; each counts a payment."""
-    persons = bank.clients.where(F.col("client_type") == person_type).groupBy("client_id").count()
+    persons = count_by(bank.clients.where(F.col("client_type") == person_type), "client_id")
     return (
-        lookup(bank.accounts, persons, "client_id", "inner", source=bank.clients)
+        spread(lookup(bank.accounts, persons, "client_id", "inner", source=bank.clients), "account_id")
         .groupBy(F.col("account_id").alias("account_cr"))
         .agg(F.sum("count").alias("person_links"))
     )

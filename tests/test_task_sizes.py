@@ -195,3 +195,9 @@ def test_no_task_groups_half_the_accounts_for_the_account_mart(spark, wide_dir,
     with recorded_tasks(spark, tmp_path) as tasks:
         assert_matches_statement(all_queries()["corporate_account"](spark, wide_dir), wide_dir, "corporate_account")
     assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
+
+
+def test_no_task_groups_half_the_accounts_to_find_those_of_persons(spark, wide_dir, tmp_path):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert_matches_statement(all_queries()["debit_side"](spark, wide_dir), wide_dir, "debit_side")
+    assert 0 < max(task.grouped for task in tasks) < CLIENTS / 2
